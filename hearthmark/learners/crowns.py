@@ -1,0 +1,178 @@
+"""Grow the parts of trees whose nodes hold too many homes for one task.
+
+Each level is one Spark job for all trees and folds (Panda et al., 2009): blocks of homes yield
+histograms of the open nodes, the histograms are summed by node and bin, splits are chosen where the
+sums land, and only the splits come back.
+"""
+
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hearthmark.learners.splitting import Grower, Sapling, Splits
+from hearthmark.models.ensemble import encode_all
+from hearthmark.models.trees import Binning, Tree
+from hearthmark.operators.blocks import Block, fold_blocks, map_records, pack, rows_by_label, unpack
+from hearthmark.operators.fold_statistics import FoldFit, development_size, fit_folds
+from hearthmark.operators.recipes import TARGET, Recipe
+from hearthmark.schema import KEY
+
+BLOCK_ROWS = 65_536
+
+# The cell that carries a node's totals, and the edge that gives null a bin below every value.
+_WHOLE_NODE = -1
+_BELOW_ALL = -sys.float_info.max
+
+TreeId = tuple[int, int]
+Weigh = Callable[[int, Block, int], np.ndarray]
+
+
+class BinnedHomes(NamedTuple):
+    """The development homes, binned by each fold's training homes.
+
+    A block has ``id``, ``codes``, whether a home is ``training`` and its ``residual``, which
+    starts as the log price less the training mean.
+    """
+
+    blocks: DataFrame
+    count: int
+    binnings: dict[int, Binning]
+    means: dict[int, float]
+
+
+def bin_homes(
+    development: DataFrame, folds: int, recipe: Recipe, bins: int, block_rows: int
+) -> BinnedHomes:
+    prepared = recipe.training_frame(development)
+    fits = fit_folds(prepared, recipe, folds, bins)
+    binnings = {fold: _binning(fit) for fold, fit in fits.items()}
+    means = {fold: fit.target.center for fold, fit in fits.items()}
+
+    def encode(fold: int, homes: pa.Table) -> Block:
+        return {
+            "id": np.asarray(homes[KEY]),
+            "codes": encode_all(binnings[fold], homes),
+            "training": np.asarray(homes["fold"]) != fold,
+            "residual": np.asarray(homes[TARGET]) - means[fold],
+        }
+
+    count = development_size(fits)
+    return BinnedHomes(
+        fold_blocks(prepared, count, list(fits), encode, block_rows), count, binnings, means
+    )
+
+
+def grow_crowns(
+    blocks: DataFrame,
+    growers: dict[int, Grower],
+    trees: Iterable[TreeId],
+    weigh: Weigh,
+    down_to: int = 0,
+) -> dict[TreeId, Sapling]:
+    """Grow the (fold, number) trees until no node of more than ``down_to`` homes can be split.
+
+    ``weigh(fold, block, tree key)`` gives the ``weighted`` targets of a block's homes.
+    """
+    saplings = {(f, n): Sapling(growers[f], growers[f].tree_key(n)) for f, n in trees}
+    open_nodes = {tree: np.zeros(1, np.intp) for tree in saplings}
+    while open_nodes:
+        found = _split_level(blocks, growers, saplings, open_nodes, weigh)
+        children = {tree: [] for tree in open_nodes}
+        for fold, number, first, outcome in sorted(found, key=lambda row: row[:3]):
+            sapling, (totals, *splits) = saplings[fold, number], unpack(outcome)
+            nodes = open_nodes[fold, number][first : first + len(totals)]
+            sapling.totals[nodes] = totals
+            allowed = sapling.is_open(nodes[Splits(*splits).slot])
+            splits = Splits(*(part[allowed] for part in splits))
+            born = sapling.split(nodes[splits.slot], splits)
+            children[fold, number].extend(
+                born[sapling.is_open(born) & (sapling.totals[born].real > down_to)]
+            )
+        open_nodes = {tree: np.array(nodes) for tree, nodes in children.items() if nodes}
+    return saplings
+
+
+def _split_level(
+    blocks: DataFrame,
+    growers: dict[int, Grower],
+    saplings: dict[TreeId, Sapling],
+    open_nodes: dict[TreeId, np.ndarray],
+    weigh: Weigh,
+) -> list:
+    """Rows (fold, tree, first, outcome): totals and splits of the open nodes from ``first`` on."""
+    frontier = {
+        t: (saplings[t].nodes, nodes, saplings[t].keys(nodes)) for t, nodes in open_nodes.items()
+    }
+
+    def count(records: Iterator[dict]) -> Iterator[dict]:
+        for record in records:
+            block = unpack(record["block"])
+            for (fold, number), (nodes, opened, keys) in frontier.items():
+                if fold == record["fold"]:
+                    sums = weigh(fold, block, growers[fold].tree_key(number))
+                    for cells in _count_cells(
+                        growers[fold], block["codes"], sums, Tree(nodes), opened, keys
+                    ):
+                        yield {"fold": fold, "tree": number, **cells}
+
+    def choose(key: tuple, cells: pa.Table) -> pa.Table:
+        fold, number, first = (part.as_py() for part in key)
+        cells = cells.sort_by([("slot", "ascending"), ("bin", "ascending")])
+        slots, bins = (np.asarray(cells[name], np.intp) for name in ("slot", "bin"))
+        sums, whole = (
+            np.asarray(cells["weight"]) + 1j * np.asarray(cells["total"]), bins == _WHOLE_NODE
+        )
+        splits = growers[fold].best_splits(slots[~whole], bins[~whole], sums[~whole], sums[whole])
+        outcome = pack((sums[whole], *splits))
+        return pa.table({"fold": [fold], "tree": [number], "first": [first], "outcome": [outcome]})
+
+    cell = "fold int, tree int, first int, slot int, bin int"
+    return (
+        map_records(blocks, count, f"{cell}, weight double, total double")
+        .groupBy("fold", "tree", "first", "slot", "bin")
+        .agg(F.expr("sum(weight) AS weight"), F.expr("sum(total) AS total"))
+        .groupBy("fold", "tree", "first")
+        .applyInArrow(choose, "fold bigint, tree bigint, first bigint, outcome binary")
+        .collect()
+    )
+
+
+def _count_cells(
+    grower: Grower,
+    codes: np.ndarray,
+    sums: np.ndarray,
+    tree: Tree,
+    opened: np.ndarray,
+    keys: np.ndarray,
+) -> Iterator[dict]:
+    position = np.full(len(tree.nodes), -1)
+    position[opened] = np.arange(len(opened))
+    positions, step = position[tree.leaves(codes)], grower.nodes_at_once
+    for batch, rows in rows_by_label(positions // step):
+        if batch >= 0:
+            first, own_keys = batch * step, keys[batch * step : (batch + 1) * step]
+            histogram = grower.histogram(
+                codes[rows], sums[rows], positions[rows] - first, len(own_keys)
+            )
+            totals = histogram[:, : grower.binning.sizes[0]].sum(axis=1)
+            for slot, bin_no, cell in (
+                grower.cells(histogram, own_keys), (np.arange(len(totals)), _WHOLE_NODE, totals)
+            ):
+                yield {
+                    "first": first,
+                    "slot": slot,
+                    "bin": bin_no,
+                    "weight": cell.real,
+                    "total": cell.imag,
+                }
+
+
+def _binning(fit: FoldFit) -> Binning:
+    return Binning(
+        {name: [_BELOW_ALL, *number.edges[:-1]] for name, number in fit.numbers.items()}, fit.levels
+    )

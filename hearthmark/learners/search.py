@@ -1,0 +1,272 @@
+"""Resumable parameter searches on fixed folds.
+
+A search runs in stages. A stage's candidates depend only on the seed and on the trials of earlier
+stages, so a search that is stopped and resumed tries exactly what an unbroken one would. Within a
+stage, trials run as concurrent Spark jobs and are stored as they finish.
+"""
+
+import json
+import math
+from collections.abc import Iterator, Sequence
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from dataclasses import asdict, dataclass, replace
+from datetime import UTC, datetime
+from statistics import fmean
+from typing import NamedTuple, Protocol
+
+import numpy as np
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hearthmark.functions.errors import PREDICTION
+from hearthmark.learners.boosting import NativeBoosting, OneHotBoosting
+from hearthmark.learners.crowns import BinnedHomes
+from hearthmark.learners.forest import Forest, Pruning, RandomForest
+from hearthmark.operators.blocks import persisted
+from hearthmark.operators.evaluation import fold_errors
+from hearthmark.operators.trials import COMPLETE, trial_store
+from hearthmark.runtime import DataError, collect_at_most, small_frame
+from hearthmark.schema import KEY, PRICE, TABLE_SCHEMAS
+from hearthmark.sources.folders import Folder
+
+STORE_SCHEMA = f"{TABLE_SCHEMAS['trial_log']}, oof_rmse double, best_rounds array<int>"
+TRIAL_LIMIT = 100_000
+_CONCURRENT_JOBS = 4
+
+
+class Outcome(NamedTuple):
+    """One candidate's results, in the order of the folds."""
+
+    fold_scores: list[float]
+    fold_homes: list[int]
+    best_rounds: list[int] | None = None
+
+
+class Search(Protocol):
+    """A frozen dataclass, which is stored as the settings of its study."""
+
+    learner: NativeBoosting | RandomForest
+
+    def stage(self, number: int, leaders: list[dict]) -> list[list[dict]]:
+        """The next candidates, in groups that are evaluated together, given the best so far."""
+
+    def evaluate(
+        self, group: list[dict], homes: BinnedHomes, development: DataFrame
+    ) -> list[Outcome]: ...
+
+
+def run_study(
+    development: DataFrame, folds: int, search: Search, budget: int, folder: Folder, study: str
+) -> DataFrame:
+    """Run those of the first ``budget`` trials that ``folder`` does not hold yet; return them all."""
+    spark, store = development.sparkSession, trial_store(folder, STORE_SCHEMA)
+    of_study = F.col("study") == study
+    homes, digest = development.selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
+    settings = json.dumps(
+        {"kind": type(search.learner).__name__, **asdict(search), "homes": homes, "digest": digest}
+    )
+    stored = collect_at_most(store.read().where(of_study), TRIAL_LIMIT, "trials in one study")
+    if any(trial.settings_json != settings for trial in stored):
+        raise DataError(f"The study {study} was begun with other settings or homes.")
+    finished = {trial.trial_no: trial.asDict() for trial in stored}
+    common = {"study": study, "trial_state": COMPLETE, "budget": budget, "settings_json": settings}
+    if not finished.keys() >= set(range(budget)):
+        binned = search.learner.bin(development, folds)
+        with persisted(binned.blocks):
+            for trials in _remaining_trials(search, binned, development, budget, finished):
+                store.upsert(small_frame(spark, [common | trial for trial in trials], STORE_SCHEMA))
+    return store.read().where(of_study & (F.col("trial_no") < budget))
+
+
+def _remaining_trials(
+    search: Search,
+    homes: BinnedHomes,
+    development: DataFrame,
+    budget: int,
+    finished: dict[int, dict],
+) -> Iterator[list[dict]]:
+    """Yield trials as they finish, having added them to ``finished``."""
+
+    @inheritable_thread_target(development.sparkSession)
+    def run(group: dict[int, dict]) -> list[dict]:
+        outcomes = search.evaluate(list(group.values()), homes, development)
+        return [_trial(*numbered, outcome) for numbered, outcome in zip(group.items(), outcomes)]
+
+    proposed, stage = 0, 0
+    pool = ThreadPoolExecutor(_CONCURRENT_JOBS)
+    try:
+        while proposed < budget:
+            ranked = sorted(
+                range(proposed), key=lambda n: round(fmean(finished[n]["fold_scores"]), 9)
+            )
+            running = set()
+            for group in search.stage(
+                stage, [json.loads(finished[n]["params_json"]) for n in ranked]
+            ):
+                due = {
+                    n: params
+                    for n, params in enumerate(group, proposed)
+                    if n < budget and n not in finished
+                }
+                running |= {pool.submit(run, due)} if due else set()
+                proposed += len(group)
+            while running:
+                done, running = wait(running, return_when=FIRST_COMPLETED)
+                trials = [trial for job in done if not job.exception() for trial in job.result()]
+                finished.update({trial["trial_no"]: trial for trial in trials})
+                if trials:
+                    yield trials
+                for job in done:
+                    job.result()
+            stage += 1
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def _trial(number: int, params: dict, outcome: Outcome) -> dict:
+    return {
+        "trial_no": number,
+        "logged_at": datetime.now(UTC),
+        "params_json": json.dumps(params),
+        "fold_scores": outcome.fold_scores,
+        "oof_rmse": math.sqrt(
+            fmean([score**2 for score in outcome.fold_scores], outcome.fold_homes)
+        ),
+        "best_rounds": outcome.best_rounds,
+    }
+
+
+class Range(NamedTuple):
+    """The values of one parameter: whole numbers if ``low`` is one. ``baseline`` is for trial 0."""
+
+    low: float
+    high: float
+    baseline: float
+    logarithmic: bool = False
+
+    def draw(self, random: np.random.Generator, near: float | None = None) -> float:
+        """Any value or, given ``near``, one that is typically a fifth of the range away."""
+        forth, back = (math.log, math.exp) if self.logarithmic else (float, float)
+        margin = 0.5 if isinstance(self.low, int) else 0
+        low, high = forth(self.low - margin), forth(self.high + margin)
+        drawn = random.uniform(low, high) if near is None else random.normal(
+            forth(near), (high - low) / 5
+        )
+        value = min(max(back(drawn), self.low), self.high)
+        return round(value) if margin else value
+
+
+@dataclass(frozen=True)
+class BoostingSearch:
+    """The baseline and random candidates first; later stages look near the best trials."""
+
+    learner: NativeBoosting
+    ranges: dict[str, Range]
+    stage_size: int
+    parents: int = 4
+
+    def stage(self, number: int, leaders: list[dict]) -> list[list[dict]]:
+        random = np.random.default_rng([self.learner.seed, number])
+        candidates = [] if leaders else [{name: r.baseline for name, r in self.ranges.items()}]
+        parents = leaders[: self.parents] or [{}]
+        while len(candidates) < self.stage_size:
+            parent = parents[len(candidates) % len(parents)]
+            candidates.append(
+                {name: r.draw(random, parent.get(name)) for name, r in self.ranges.items()}
+            )
+        return [[candidate] for candidate in candidates]
+
+    def evaluate(
+        self, group: list[dict], homes: BinnedHomes, development: DataFrame
+    ) -> list[Outcome]:
+        (params,) = group
+        folds = replace(self.learner, **params).boost(homes, keep_trees=False).values()
+        return [
+            Outcome(
+                *map(
+                    list,
+                    zip(*[(f.curve.best_rmse, f.held_homes, f.curve.best_step) for f in folds]),
+                )
+            )
+        ]
+
+
+ONEHOT_BOOSTING_SEARCH = BoostingSearch(
+    OneHotBoosting(),
+    {
+        "rate": Range(0.05, 0.2, baseline=0.05, logarithmic=True),
+        "max_depth": Range(2, 6, baseline=4),
+        "min_leaf": Range(1, 15, baseline=1),
+        "row_share": Range(0.65, 1.0, baseline=1.0),
+        "column_share": Range(0.65, 1.0, baseline=1.0),
+        "l2": Range(0.1, 30.0, baseline=1.0, logarithmic=True),
+    },
+    stage_size=25,
+)
+
+NATIVE_BOOSTING_SEARCH = BoostingSearch(
+    NativeBoosting(),
+    {"max_depth": Range(4, 8, baseline=6), "l2": Range(1.0, 30.0, baseline=3.0, logarithmic=True)},
+    stage_size=10,
+)
+
+
+@dataclass(frozen=True)
+class ForestSearch:
+    """Fewer trees, less depth and larger splits only cut a forest back, so each grown forest is
+    scored under several such prunings. One stage compares the column shares on small forests; the
+    next grows the best kind so far at all sizes."""
+
+    learner: RandomForest = RandomForest()
+    trees: Sequence[int] = tuple(range(200, 1201, 100))
+    max_depth: Sequence[int | None] = (5, 8, 12, 16, 24, 32, None)
+    min_split: Sequence[int] = tuple(range(2, 21))
+    min_leaf: Sequence[int] = tuple(range(1, 11))
+    column_share: Sequence[str] = ("sqrt", "log2", "0.2", "0.4", "0.6", "0.8", "1.0")
+    prunings: int = 10
+
+    def stage(self, number: int, leaders: list[dict]) -> list[list[dict]]:
+        random = np.random.default_rng([self.learner.seed, number])
+
+        def pick(values: Sequence):
+            return values[random.integers(len(values))]
+
+        if number % 2:
+            kinds, sizes = leaders[:1], self.trees
+        else:
+            sizes = self.trees[:1]
+            kinds = [
+                {
+                    "min_leaf": pick(self.min_leaf),
+                    "column_share": share,
+                    "bootstrap": pick((False, True)),
+                }
+                for share in self.column_share
+            ]
+        return [
+            [
+                kind | Pruning(pick(sizes), pick(self.max_depth), pick(self.min_split))._asdict()
+                for _ in range(self.prunings)
+            ]
+            for kind in kinds
+        ]
+
+    def evaluate(
+        self, group: list[dict], homes: BinnedHomes, development: DataFrame
+    ) -> list[Outcome]:
+        prunings = [Pruning(*(params[name] for name in Pruning._fields)) for params in group]
+        trees, depths, splits = zip(*prunings)
+        largest = Pruning(max(trees), None if None in depths else max(depths), min(splits))
+        waves = list(replace(self.learner, **group[0] | largest._asdict()).grow(homes))
+        predicted = Forest(homes.binnings, homes.means, waves, largest).predict_pruned(
+            development, prunings, [KEY, "fold", PRICE]
+        )
+        each = predicted.selectExpr(
+            "fold", PRICE, f"posexplode(predictions) AS (position, {PREDICTION})"
+        )
+        outcomes = [Outcome([], []) for _ in group]
+        for row in sorted(fold_errors(each, ["position"]).collect()):
+            outcomes[row.position].fold_scores.append(row.rmse_log)
+            outcomes[row.position].fold_homes.append(row.homes)
+        return outcomes
