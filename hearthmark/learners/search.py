@@ -8,7 +8,7 @@ stage, trials run as concurrent Spark jobs and are stored as they finish.
 import json
 import math
 from collections.abc import Iterator, Sequence
-from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from statistics import fmean
@@ -111,19 +111,28 @@ def _remaining_trials(
                 }
                 running |= {pool.submit(run, due)} if due else set()
                 proposed += len(group)
-            while running:
-                done, running = wait(running, return_when=FIRST_COMPLETED)
-                trials = [trial for job in done if not job.exception() for trial in job.result()]
+            for trials in _as_they_finish(running):
                 finished.update({trial["trial_no"]: trial for trial in trials})
-                if trials:
-                    yield trials
-                for job in done:
-                    job.result()
+                yield trials
             stage += 1
     finally:
         pool.shutdown(cancel_futures=True)
 
 
+def _as_they_finish(jobs: set[Future]) -> Iterator[list[dict]]:
+    """If a job fails, no other is started, but those under way are kept before it is raised."""
+    failures = []
+    while jobs:
+        done, jobs = wait(jobs, return_when=FIRST_COMPLETED)
+        failures += [job.exception() for job in done if job.exception()]
+        if failures:
+            jobs = {job for job in jobs if not job.cancel()}
+        if trials := [trial for job in done if not job.exception() for trial in job.result()]:
+            yield trials
+    if failures:
+        raise failures[0]
+
+
 def _trial(number: int, params: dict, outcome: Outcome) -> dict:
     return {
         "trial_no": number,

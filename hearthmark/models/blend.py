@@ -34,16 +34,11 @@ class Blend:
         require_weights(self.weights, self.components)
 
     @classmethod
-    def load(
-        cls, spark: SparkSession, models: str | Mapping[str, str], weights: Mapping[str, float]
-    ) -> Self:
-        """``models`` is the folder with all three kinds of checkpoints, or a folder for each kind."""
-        folders = dict.fromkeys(ENSEMBLES, models) if isinstance(models, str) else models
-        require_weights(weights, [kind for kind in folders if kind in ENSEMBLES])
-        loaded = concurrently(
-            spark, [partial(ENSEMBLES[kind].load, spark, folders[kind]) for kind in weights]
-        )
-        return cls(dict(zip(weights, loaded)), weights)
+    def load(cls, spark: SparkSession, models_dir: str, weights: Mapping[str, float]) -> Self:
+        """The blend of the three kinds of checkpoints in a folder."""
+        require_weights(weights, ENSEMBLES)
+        loads = [partial(ENSEMBLES[kind].load, spark, models_dir) for kind in weights]
+        return cls(dict(zip(weights, concurrently(spark, loads))), weights)
 
     def price(self, homes: DataFrame, key: tuple[str, ...] = (KEY,)) -> DataFrame:
         """Add ``<component>_log``, ``prediction_log`` and ``prediction_price``.

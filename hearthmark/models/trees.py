@@ -161,18 +161,30 @@ def _read_tree(saved: dict[int, dict], binning: Binning) -> Tree:
 
 
 def _write_tree(tree: Tree, binning: Binning) -> list[dict]:
-    saved, sends_right = [], tree.sends_right.tolist()
-    for number, (feature, _, left, value, cover, gain, _) in enumerate(tree.nodes.tolist()):
-        node = {"node": number, "cover": cover}
-        if left == number:
+    """Nodes are numbered level by level, whatever the order in which they were grown."""
+    fields, sends_right = tree.nodes[
+        ["feature", "left", "value", "cover", "gain"]
+    ].tolist(), tree.sends_right
+    visits, saved = [0], []
+    for at in visits:
+        feature, left, value, cover, gain = fields[at]
+        node = {"node": len(saved), "cover": cover}
+        if left == at:
             node["leaf_value"] = value
         else:
-            name, goes_right = binning.features[feature], sends_right[number]
-            node |= {"feature": name, "left_node": left, "right_node": left + 1, "gain": gain}
+            name, going_left = binning.features[feature], np.flatnonzero(
+                sends_right[at, : binning.sizes[feature]] == 0
+            )
+            node |= {
+                "feature": name,
+                "left_node": len(visits),
+                "right_node": len(visits) + 1,
+                "gain": gain,
+            }
             if name in binning.edges:
-                node["threshold"] = binning.edges[name][goes_right.index(1) - 1]
+                node["threshold"] = binning.edges[name][going_left[-1]]
             else:
-                sides = zip(binning.levels[name], goes_right)
-                node["levels"] = [level for level, right in sides if not right]
+                node["levels"] = [binning.levels[name][code] for code in going_left]
+            visits += [left, left + 1]
         saved.append(node)
     return saved

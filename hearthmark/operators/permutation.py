@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from hearthmark.functions.columns import is_finite, name_at
 from hearthmark.functions.errors import PREDICTION, log_error
 from hearthmark.learners.base import Predictor
-from hearthmark.models.ensemble import Ensemble, FoldModel
-from hearthmark.operators.blocks import rows_by_label
+from hearthmark.models.ensemble import Ensemble, FoldModel, rows_served
 from hearthmark.operators.guards import require_none
 from hearthmark.operators.ordering import rank_randomly
 from hearthmark.operators.splits import SEED
@@ -129,7 +128,7 @@ def _errors_in_tasks(
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for fold, rows in rows_by_label(np.asarray(batch["fold"])):
+            for fold, rows in rows_served(np.asarray(batch["fold"]), list(models)):
                 homes = batch.take(rows)
                 repeats, of_home = np.unique(homes["repeat"], return_inverse=True)
                 errors = (

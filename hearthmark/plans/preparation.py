@@ -1,7 +1,6 @@
 """From deliveries to model inputs: loading, cleaning, splitting and per-fold preparation."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthmark.functions.columns import folder_name
 from hearthmark.operators import cleaning, encoding, fold_statistics, recipes

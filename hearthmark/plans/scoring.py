@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from hearthmark.functions.errors import PREDICTION
 from hearthmark.learners.neighbours import NearestHomes, comparable_sales
-from hearthmark.models.blend import SAVED_MODEL_WEIGHTS, Blend
+from hearthmark.models.blend import ENSEMBLES, SAVED_MODEL_WEIGHTS, Blend
 from hearthmark.runtime import checkpointed, concurrently
 from hearthmark.schema import KEY, PRICE
-from hearthmark.sources.folders import Folder
+from hearthmark.sources.folders import Folder, read_csv
 from hearthmark.sources.tables import read_table
 
 
@@ -38,7 +38,7 @@ def score_network_ensemble(
 def score_saved_blend(
     spark: SparkSession,
     data_dir: str,
-    models: str | Mapping[str, str] | None = None,
+    models_dir: str | None = None,
     weights: Mapping[str, float] = SAVED_MODEL_WEIGHTS,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -46,7 +46,7 @@ def score_saved_blend(
 
     Every price is computed and checked before the submission is begun.
     """
-    priced = Blend.load(spark, models or data_dir, weights).price(
+    priced = Blend.load(spark, models_dir or data_dir, weights).price(
         read_table(spark, data_dir, "homes_unpriced")
     )
     prices = checkpointed(
@@ -66,6 +66,12 @@ def score_saved_blend(
     return prices
 
 
+def read_submission(spark: SparkSession, output_dir: str, name: str = "prices") -> DataFrame:
+    """The current submission of ``score_saved_blend``, or of the experiment ``name``."""
+    path = (Folder.for_output(spark, output_dir, name).latest() / "submission").path
+    return read_csv(spark, path, f"{KEY} bigint, {PRICE} double", sep=",")
+
+
 def approx_nearest_homes(
     spark: SparkSession, data_dir: str, count: int = 5, reach: float = 0.5
 ) -> DataFrame:
@@ -77,7 +83,7 @@ def approx_nearest_homes(
 
 
 def _score(spark: SparkSession, data_dir: str, kind: str, models_dir: str | None) -> DataFrame:
-    alone = Blend.load(spark, {kind: models_dir or data_dir}, {kind: 1.0})
+    alone = Blend({kind: ENSEMBLES[kind].load(spark, models_dir or data_dir)}, {kind: 1.0})
     return alone.price(read_table(spark, data_dir, "homes_unpriced")).select(
         KEY, PREDICTION, "prediction_price"
     )

@@ -15,7 +15,7 @@ from hearthmark.streaming.queries import run_stream
 def stream_score_homes(
     spark: SparkSession,
     data_dir: str,
-    models: str | Mapping[str, str] | None = None,
+    models_dir: str | None = None,
     weights: Mapping[str, float] = SAVED_MODEL_WEIGHTS,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
@@ -24,7 +24,7 @@ def stream_score_homes(
     """Append the saved blend's price of each arriving home exactly once; return all prices so far."""
     folder = Folder.for_output(spark, output_dir, "streamed_prices")
     homes = stream_table(spark, data_dir, "homes_unpriced", files_per_batch)
-    priced = Blend.load(spark, models or data_dir, weights).price(homes)
+    priced = Blend.load(spark, models_dir or data_dir, weights).price(homes)
     prices, path = (
         priced.select(KEY, F.col("prediction_price").alias(PRICE)), (folder / "prices").path
     )
