@@ -22,6 +22,7 @@ from hearthmark.plans import (
     scoring,
     tuning,
 )
+from hearthmark.session import build_session
 from hearthmark.sources.folders import Folder
 from hearthmark.streaming import deliveries, metrics
 from hearthmark.streaming import scoring as stream_scoring
@@ -66,8 +67,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     started = time.monotonic()
     try:
-        session = SparkSession.builder.appName("hearthmark").config("spark.ui.enabled", "false")
-        options.run(session.getOrCreate(), options)
+        options.run(build_session(), options)
     except KeyboardInterrupt:
         log.error("Interrupted.")
         return 130

@@ -7,14 +7,15 @@ sums land, and only the splits come back.
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from hearthmark.learners.splitting import Grower, Sapling, Splits
+from hearthmark.learners.splitting import Frontier, Grower, Sapling, Splits
 from hearthmark.models.ensemble import encode_all
 from hearthmark.models.trees import Binning, Tree
 from hearthmark.operators.blocks import Block, fold_blocks, map_records, pack, rows_by_label, unpack
@@ -78,47 +79,43 @@ def grow_crowns(
 
     ``weigh(fold, block, tree key)`` gives the ``weighted`` targets of a block's homes.
     """
-    saplings = {(f, n): Sapling(growers[f], growers[f].tree_key(n)) for f, n in trees}
-    open_nodes = {tree: np.zeros(1, np.intp) for tree in saplings}
-    while open_nodes:
-        found = _split_level(blocks, growers, saplings, open_nodes, weigh)
-        children = {tree: [] for tree in open_nodes}
-        for fold, number, first, outcome in sorted(found, key=lambda row: row[:3]):
-            sapling, (totals, *splits) = saplings[fold, number], unpack(outcome)
-            nodes = open_nodes[fold, number][first : first + len(totals)]
-            sapling.totals[nodes] = totals
-            allowed = sapling.is_open(nodes[Splits(*splits).slot])
-            splits = Splits(*(part[allowed] for part in splits))
-            born = sapling.split(nodes[splits.slot], splits)
-            children[fold, number].extend(
-                born[sapling.is_open(born) & (sapling.totals[born].real > down_to)]
-            )
-        open_nodes = {tree: np.array(nodes) for tree, nodes in children.items() if nodes}
+    saplings, frontiers = {}, {tree: Frontier.root() for tree in trees}
+    while frontiers:
+        grown = {t: saplings.get(t) or Sapling(growers[t[0]], f) for t, f in frontiers.items()}
+        found = _split_level(
+            blocks, growers, {t: s.tree() for t, s in grown.items()}, frontiers, weigh
+        )
+        for tree, outcomes in groupby(sorted(found, key=lambda row: row[:3]), lambda row: row[:2]):
+            totals, *splits = map(np.concatenate, zip(*(unpack(row.outcome) for row in outcomes)))
+            grower, frontier = growers[tree[0]], frontiers[tree]._replace(totals=totals)
+            # The root's size is known only now, and may forbid its split.
+            allowed = grower.is_open(frontier)[Splits(*splits).slot]
+            sapling = saplings.setdefault(tree, Sapling(grower, frontier))
+            born = sapling.split(frontier, Splits(*(part[allowed] for part in splits)))
+            frontiers[tree] = born.pick(grower.is_open(born) & (born.totals.real > down_to))
+        frontiers = {tree: frontier for tree, frontier in frontiers.items() if len(frontier.nodes)}
     return saplings
 
 
 def _split_level(
     blocks: DataFrame,
     growers: dict[int, Grower],
-    saplings: dict[TreeId, Sapling],
-    open_nodes: dict[TreeId, np.ndarray],
+    trees: dict[TreeId, Tree],
+    frontiers: dict[TreeId, Frontier],
     weigh: Weigh,
-) -> list:
+) -> list[Row]:
     """Rows (fold, tree, first, outcome): totals and splits of the open nodes from ``first`` on."""
-    frontier = {
-        t: (saplings[t].nodes, nodes, saplings[t].keys(nodes)) for t, nodes in open_nodes.items()
-    }
 
     def count(records: Iterator[dict]) -> Iterator[dict]:
         for record in records:
-            block = unpack(record["block"])
-            for (fold, number), (nodes, opened, keys) in frontier.items():
-                if fold == record["fold"]:
-                    sums = weigh(fold, block, growers[fold].tree_key(number))
-                    for cells in _count_cells(
-                        growers[fold], block["codes"], sums, Tree(nodes), opened, keys
-                    ):
-                        yield {"fold": fold, "tree": number, **cells}
+            fold, block = record["fold"], unpack(record["block"])
+            for tree in (tree for tree in trees if tree[0] == fold):
+                key = growers[fold].tree_key(tree[1])
+                sums = weigh(fold, block, key)
+                for cells in _count_cells(
+                    growers[fold], block["codes"], sums, trees[tree], key, frontiers[tree]
+                ):
+                    yield {"fold": fold, "tree": tree[1], **cells}
 
     def choose(key: tuple, cells: pa.Table) -> pa.Table:
         fold, number, first = (part.as_py() for part in key)
@@ -128,7 +125,7 @@ def _split_level(
             np.asarray(cells["weight"]) + 1j * np.asarray(cells["total"]), bins == _WHOLE_NODE
         )
         splits = growers[fold].best_splits(slots[~whole], bins[~whole], sums[~whole], sums[whole])
-        outcome = pack((sums[whole], *splits))
+        outcome = pack((sums[whole], *splits._replace(slot=first + splits.slot)))
         return pa.table({"fold": [fold], "tree": [number], "first": [first], "outcome": [outcome]})
 
     cell = "fold int, tree int, first int, slot int, bin int"
@@ -147,29 +144,25 @@ def _count_cells(
     codes: np.ndarray,
     sums: np.ndarray,
     tree: Tree,
-    opened: np.ndarray,
-    keys: np.ndarray,
+    tree_key: int,
+    frontier: Frontier,
 ) -> Iterator[dict]:
+    """One block's cells, for a batch of open nodes at a time."""
     position = np.full(len(tree.nodes), -1)
-    position[opened] = np.arange(len(opened))
+    position[frontier.nodes] = np.arange(len(frontier.nodes))
     positions, step = position[tree.leaves(codes)], grower.nodes_at_once
-    for batch, rows in rows_by_label(positions // step):
-        if batch >= 0:
-            first, own_keys = batch * step, keys[batch * step : (batch + 1) * step]
-            histogram = grower.histogram(
-                codes[rows], sums[rows], positions[rows] - first, len(own_keys)
-            )
-            totals = histogram[:, : grower.binning.sizes[0]].sum(axis=1)
-            for slot, bin_no, cell in (
-                grower.cells(histogram, own_keys), (np.arange(len(totals)), _WHOLE_NODE, totals)
-            ):
-                yield {
-                    "first": first,
-                    "slot": slot,
-                    "bin": bin_no,
-                    "weight": cell.real,
-                    "total": cell.imag,
-                }
+    for first, rows in rows_by_label(positions // step * step):
+        if first < 0:
+            continue
+        paths = frontier.paths[first : first + step]
+        histogram = grower.histogram(codes[rows], sums[rows], positions[rows] - first, len(paths))
+        totals = (
+            np.arange(len(paths)), _WHOLE_NODE, histogram[:, : grower.binning.sizes[0]].sum(1)
+        )
+        for slot, bin_no, cell in (grower.cells(histogram, tree_key, paths), totals):
+            yield {
+                "first": first, "slot": slot, "bin": bin_no, "weight": cell.real, "total": cell.imag
+            }
 
 
 def _binning(fit: FoldFit) -> Binning:

@@ -25,7 +25,7 @@ from hearthmark.operators.blocks import pack, rows_by_label, sum_by_fold
 from hearthmark.operators.fold_statistics import FoldFit, fit_folds
 from hearthmark.operators.model_summaries import coefficient_summary
 from hearthmark.operators.recipes import TARGET, Recipe
-from hearthmark.runtime import DataError, small_frame
+from hearthmark.runtime import DataError, small_frame, spread
 
 RAW_COLUMN_LIMIT = 2500
 
@@ -159,7 +159,8 @@ def fold_designs(
     raw = _RawColumns(list(fits.values()))
     if raw.width > RAW_COLUMN_LIMIT:
         raise DataError(f"{raw.width} columns are too many for the normal equations.")
-    partials = prepared.mapInArrow(raw.sum_products, "fold int, total binary")
+    homes = spread(prepared, "fold")
+    partials = homes.mapInArrow(raw.sum_products, "fold int, total binary")
     sums = sum_by_fold(partials, prepared.rdd.getNumPartitions(), 8 * raw.width**2)
     return {
         fold: raw.design(fit, sum(sums[other] for other in fits if other != fold), sums[fold])

@@ -147,12 +147,16 @@ def _trial(number: int, params: dict, outcome: Outcome) -> dict:
 
 
 class Range(NamedTuple):
-    """The values of one parameter: whole numbers if ``low`` is one. ``baseline`` is for trial 0."""
+    """The values of one parameter: whole numbers if ``low`` is one. ``baseline`` is for trial 0.
+
+    ``quick`` marks a parameter that mainly trades time for accuracy, and is its fastest value.
+    """
 
     low: float
     high: float
     baseline: float
     logarithmic: bool = False
+    quick: float | None = None
 
     def draw(self, random: np.random.Generator, near: float | None = None) -> float:
         """Any value or, given ``near``, one that is typically a fifth of the range away."""
@@ -168,21 +172,31 @@ class Range(NamedTuple):
 
 @dataclass(frozen=True)
 class BoostingSearch:
-    """The baseline and random candidates first; later stages look near the best trials."""
+    """The baseline and random candidates first; later stages look near the best trials.
+
+    As is usual for boosting, the shape of the trees is explored at the quick rate, and each stage
+    retries its ``retried`` leaders at a slower one.
+    """
 
     learner: NativeBoosting
     ranges: dict[str, Range]
     stage_size: int
     parents: int = 4
+    retried: int = 2
 
     def stage(self, number: int, leaders: list[dict]) -> list[list[dict]]:
-        random = np.random.default_rng([self.learner.seed, number])
-        candidates = [] if leaders else [{name: r.baseline for name, r in self.ranges.items()}]
+        random, ranges = np.random.default_rng([self.learner.seed, number]), self.ranges
+        quick = {name: allowed.quick for name, allowed in ranges.items() if allowed.quick}
+        candidates = (
+            [] if leaders else [{name: allowed.baseline for name, allowed in ranges.items()}]
+        )
+        for leader in leaders[: self.retried if quick else 0]:
+            candidates.append(leader | {name: ranges[name].draw(random) for name in quick})
         parents = leaders[: self.parents] or [{}]
         while len(candidates) < self.stage_size:
             parent = parents[len(candidates) % len(parents)]
             candidates.append(
-                {name: r.draw(random, parent.get(name)) for name, r in self.ranges.items()}
+                {name: ranges[name].draw(random, parent.get(name)) for name in ranges} | quick
             )
         return [[candidate] for candidate in candidates]
 
@@ -204,7 +218,7 @@ class BoostingSearch:
 ONEHOT_BOOSTING_SEARCH = BoostingSearch(
     OneHotBoosting(),
     {
-        "rate": Range(0.05, 0.2, baseline=0.05, logarithmic=True),
+        "rate": Range(0.05, 0.2, baseline=0.05, logarithmic=True, quick=0.2),
         "max_depth": Range(2, 6, baseline=4),
         "min_leaf": Range(1, 15, baseline=1),
         "row_share": Range(0.65, 1.0, baseline=1.0),
@@ -225,7 +239,7 @@ NATIVE_BOOSTING_SEARCH = BoostingSearch(
 class ForestSearch:
     """Fewer trees, less depth and larger splits only cut a forest back, so each grown forest is
     scored under several such prunings. One stage compares the column shares on small forests; the
-    next grows the best kind so far at all sizes."""
+    next grows the best kind so far larger, twice as large each time round."""
 
     learner: RandomForest = RandomForest()
     trees: Sequence[int] = tuple(range(200, 1201, 100))
@@ -242,7 +256,9 @@ class ForestSearch:
             return values[random.integers(len(values))]
 
         if number % 2:
-            kinds, sizes = leaders[:1], self.trees
+            kinds, sizes = leaders[:1], [
+                n for n in self.trees if n <= self.trees[0] * 2 ** (number // 2 + 1)
+            ]
         else:
             sizes = self.trees[:1]
             kinds = [

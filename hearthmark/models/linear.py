@@ -17,6 +17,8 @@ from hearthmark.models.ensemble import Ensemble, as_numbers, level_positions
 from hearthmark.operators import recipes
 from hearthmark.schema import CATEGORIES
 
+_TERMS = "array<struct<if_null double, slope double, shift double, weights map<string, double>>>"
+
 
 class Term(NamedTuple):
     """What one feature adds to a prediction: ``if_null``, or else ``slope * value + shift`` for a
@@ -96,29 +98,34 @@ class LinearEnsemble(Ensemble):
         intercepts = [model.intercept for model in self.models.values()]
         return choice_sql([*intercepts, fmean(intercepts)], "double", slot)
 
-    def terms_sql(self, slot: str) -> str:
-        """SQL for the list of the terms of the numbers and then the categories."""
+    def term_sql(self, features: list[str], position: str, value: str, slot: str) -> str:
+        """SQL for the term of a prepared value of the feature at ``position``, from 0."""
+        return _apply_sql(features, f"{self._fitted_sql(features, slot)}[{position}]", value)
 
-        def by_slot(features: list[str], part: str, data_type: str) -> str:
-            terms = [[m.terms.get(name, Term()) for name in features] for m in self.models.values()]
-            terms.append([Term.mean(across_folds) for across_folds in zip(*terms)])
-            values = [[getattr(term, part) for term in model] for model in terms]
-            return f"{choice_sql(values, f'array<{data_type}>', slot)}[i]"
+    def terms_sql(self, slot: str) -> str:
+        """SQL for the list of a home's terms: those of the numbers, then of the categories."""
 
-        def terms_of(features: list[str], known: str) -> str:
-            values, if_null = array_sql(map(self.recipe.sql, features)), by_slot(
-                features, "if_null", "double"
+        def terms_of(features: list[str]) -> str:
+            values, apply = (
+                array_sql(map(self.recipe.sql, features)), _apply_sql(features, "t", "x")
             )
-            return f"transform({values}, (x, i) -> if(x IS NULL, {if_null}, {known}))"
+            return f"zip_with({values}, {self._fitted_sql(features, slot)}, (x, t) -> {apply})"
 
-        numbers, categories = self.recipe.numbers, self.recipe.categories
-        line = f"x * {by_slot(numbers, 'slope', 'double')} + {by_slot(numbers, 'shift', 'double')}"
-        weights = by_slot(categories, "weights", "map<string, double>")
-        weight = f"coalesce(try_element_at({weights}, x), 0D)"
-        return f"concat({terms_of(numbers, line)}, {terms_of(categories, weight)})"
+        return f"concat({terms_of(self.recipe.numbers)}, {terms_of(self.recipe.categories)})"
+
+    def _fitted_sql(self, features: list[str], slot: str) -> str:
+        terms = [[m.terms.get(name, Term()) for name in features] for m in self.models.values()]
+        terms.append([Term.mean(across_folds) for across_folds in zip(*terms)])
+        return choice_sql([[term._asdict() for term in model] for model in terms], _TERMS, slot)
 
     def _prediction(self, fold: str) -> Column:
-        total = (
-            f"aggregate({self.terms_sql('slot')}, {self.intercept_sql('slot')}, (a, b) -> a + b)"
-        )
-        return F.expr(f"transform(array({self.slot_sql(fold)}), slot -> {total})[0]")
+        slot = self.slot_sql(fold)
+        terms, intercept = self.terms_sql(slot), self.intercept_sql(slot)
+        return F.expr(f"aggregate({terms}, {intercept}, (total, term) -> total + term)")
+
+
+def _apply_sql(features: list[str], term: str, value: str) -> str:
+    """SQL that applies a ``Term`` to a value; the features are all numbers or all categories."""
+    if features[0] in CATEGORIES:
+        return f"nvl2({value}, coalesce({term}.weights[{value}], 0D), {term}.if_null)"
+    return f"coalesce({value} * {term}.slope + {term}.shift, {term}.if_null)"

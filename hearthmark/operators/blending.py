@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthmark.functions.columns import is_finite, literal_sql, name_at, quoted
+from hearthmark.functions.columns import is_finite, name_at, quoted
 from hearthmark.functions.errors import PREDICTION
 from hearthmark.operators.association import list_correlations
 from hearthmark.operators.evaluation import fold_errors, summarise_folds
@@ -96,20 +96,25 @@ def blend(homes: DataFrame, weights: Mapping[str, float]) -> DataFrame:
     return homes.withColumn(PREDICTION, weighted_sum(parts, weights.values()))
 
 
-def component_summary(homes: DataFrame, weights: Mapping[str, float]) -> DataFrame:
-    """Weight and scores of each component and of their blend, on the same homes and folds."""
+def by_component(homes: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+    """One row per home and ``component``, the blend included, with its weight and prediction."""
     every = F.posexplode(F.array_append("predictions", F.col(PREDICTION)))
     long = blend(homes, weights).select("fold", PRICE, every.alias("position", PREDICTION))
-    return summarise_folds(fold_errors(long, ["position"]), ["position"]).select(
-        name_at([*weights, BLEND], "position").alias("component"),
-        F.lit([*map(float, weights.values()), 1.0])[F.col("position")].alias("weight"),
-        "homes",
-        "mean_cv_rmse",
-        "cv_std",
-        "oof_rmse",
+    return long.withColumns(
+        {
+            "component": name_at([*weights, BLEND], "position"),
+            "weight": F.lit([*map(float, weights.values()), 1.0])[F.col("position")],
+        }
     )
 
 
+def component_summary(homes: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+    """Weight and scores of each component and of their blend, on the same homes and folds."""
+    by = ["component", "weight"]
+    summary = summarise_folds(fold_errors(by_component(homes, weights), by), by)
+    return summary.select(*by, "homes", "mean_cv_rmse", "cv_std", "oof_rmse")
+
+
 def experiment_names(saved: DataFrame) -> list[str]:
     names = collect_at_most(saved.select("experiment").distinct(), EXPERIMENT_LIMIT, "experiments")
     return sorted(name for (name,) in names)
@@ -117,12 +122,8 @@ def experiment_names(saved: DataFrame) -> list[str]:
 
 def side_by_side(usable: DataFrame, experiments: Sequence[str]) -> DataFrame:
     """Per id and price, the list of the experiments' ``predictions``, null where one has none."""
-    names = literal_sql(list(experiments), "array<string>")
-    by_name = f"map_from_entries(collect_list(struct(experiment, {PREDICTION}))) AS by_name"
-    per_home = usable.groupBy(KEY, PRICE).agg(F.expr(by_name))
-    return per_home.selectExpr(
-        KEY, PRICE, f"transform({names}, name -> by_name[name]) AS predictions"
-    )
+    own = [F.max(F.when(F.col("experiment") == name, F.col(PREDICTION))) for name in experiments]
+    return usable.groupBy(KEY, PRICE).agg(F.array(*own).cast("array<double>").alias("predictions"))
 
 
 def correlate_residuals(homes: DataFrame, experiments: Sequence[str]) -> DataFrame:

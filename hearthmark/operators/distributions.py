@@ -4,7 +4,7 @@ Rows are first reduced to frequency tables, so a value or group that holds much
 no more than a rare one.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,9 +23,7 @@ def price_counts(homes: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     return homes.groupBy(*group, F.col(PRICE).alias("value")).agg(F.count("*").alias("homes"))
 
 
-def fences(
-    counts: DataFrame, group: Sequence[str], scale: Callable[[Column], Column] = lambda value: value
-) -> DataFrame:
+def fences(counts: DataFrame, group: Sequence[str], scale: str = "double") -> DataFrame:
     """Quartiles and interquartile fences of each group of a frequency table."""
     shares = {"q1": 0.25, "median": 0.5, "q3": 0.75}
     reach = FENCE_FACTOR * (F.col("q3") - F.col("q1"))
@@ -73,7 +71,7 @@ def describe_price(homes: DataFrame) -> DataFrame:
 
 def price_outliers(homes: DataFrame) -> DataFrame:
     """The homes whose log price lies beyond the fences, with the ``direction``."""
-    bounds = fences(price_counts(homes), [], F.ln).first()
+    bounds = fences(price_counts(homes), [], "ln").first()
     low, high = F.ln(PRICE) < bounds.lower_fence, F.ln(PRICE) > bounds.upper_fence
     return homes.where(low | high).withColumn("direction", F.when(low, "low").otherwise("high"))
 
@@ -150,7 +148,7 @@ def box_figures(homes: DataFrame, categories: Sequence[str]) -> DataFrame:
     order = Window.partitionBy("feature").orderBy("grade", F.round("median", 9), "level_name")
     figures = ["homes", "q1", "median", "q3", "low_whisker", "high_whisker"]
     return (
-        counts.join(fences(counts, group, F.ln), group)
+        counts.join(fences(counts, group, "ln"), group)
         .groupBy(*group, "q1", "median", "q3")
         .agg(
             F.sum("homes").alias("homes"),

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmark.functions.columns import array_sql, choice_sql, literal_sql, name_at, quoted
+from hearthmark.functions.columns import array_sql, choice_sql, name_at, quoted
 from hearthmark.operators import recipes
 from hearthmark.operators.fold_statistics import (
     FoldFit,
@@ -19,7 +19,7 @@ from hearthmark.operators.fold_statistics import (
 from hearthmark.operators.ordering import top_per_group
 from hearthmark.operators.profiling import melt
 from hearthmark.operators.recipes import TARGET, Recipe
-from hearthmark.runtime import checkpointed, concurrently
+from hearthmark.runtime import checkpointed, concurrently, spread
 from hearthmark.schema import KEY
 
 INLINED_LEVELS = 128
@@ -45,7 +45,7 @@ def with_level_codes(
         return f"try_element_at({choice_sql(maps, 'map<string, int>', 'fold')}, {quoted(name)})"
 
     overflowing = sorted({entry.feature for entry in frequent if entry.place == INLINED_LEVELS})
-    coded = homes.withColumn("codes", F.expr(array_sql(map(code_sql, categories))))
+    coded = spread(homes).withColumn("codes", F.expr(array_sql(map(code_sql, categories))))
     if not overflowing:
         return coded.withColumn("codes", F.expr("transform(codes, code -> coalesce(code, 0))"))
     rare = (
@@ -151,9 +151,8 @@ def _standardised_sql(name: str, fits: dict[int, FoldFit]) -> str:
 def _with_indicators(homes: DataFrame, recipe: Recipe, columns: DataFrame, folds: int) -> DataFrame:
     """The numbers, the sorted names of the home's ``columns`` and the fold's ``width``."""
     coded = with_level_codes(homes, recipe.categories, columns.withColumn("code", F.lit(1)), folds)
-    prefixes = literal_sql([f"{name}=" for name in recipe.categories], "array<string>")
-    names = f"""transform({array_sql(recipe.categories)},
-        (level, i) -> if(codes[i] > 0, {prefixes}[i] || level, NULL))"""
+    levels = array_sql(f"'{name}=' || {name}" for name in recipe.categories)
+    names = f"zip_with({levels}, codes, (name, code) -> if(code > 0, name, NULL))"
     # There is one count per fold.
     counts = F.broadcast(columns.groupBy("fold").count())
     return coded.join(counts, "fold", "left").selectExpr(

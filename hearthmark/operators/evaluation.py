@@ -32,7 +32,7 @@ def usable_predictions(saved: DataFrame) -> DataFrame:
     """
     row = F.struct(*saved.drop("experiment", KEY).columns)
     unique = (
-        saved.groupBy("experiment", KEY)
+        saved.groupBy(KEY, "experiment")
         .agg(F.min(row).alias("row"), F.max(row).alias("last"))
         .where(F.col("row") == F.col("last"))
         .select("experiment", KEY, "row.*")

@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmark.functions.columns import literal_sql
+from hearthmark.models.ensemble import as_numbers
 from hearthmark.operators.fold_statistics import FoldFit
 from hearthmark.operators.ordering import quantile, running_counts
-from hearthmark.operators.recipes import Recipe
+from hearthmark.operators.recipes import LINEAR, Recipe
+from hearthmark.runtime import checkpointed
 
 # Groups of derived numbers, each as SQL over a home's own columns.
 DERIVED_NUMBERS = {
@@ -59,35 +62,37 @@ def group_medians(development: DataFrame, number: str, group: str, folds: int) -
     )
 
 
-def fill_by_group(
-    homes: DataFrame, number: str, group: str, medians: DataFrame, fold: int
-) -> DataFrame:
-    """Fill a number's nulls with one fold's ``group_medians``, where the home's level has one."""
-    filled = F.coalesce(number, F.try_element_at("medians", F.lit(fold)))
-    return homes.join(medians, group, "left").withColumn(number, filled).drop("medians")
+def with_group_fills(homes: DataFrame, number: str, group: str, folds: int) -> DataFrame:
+    """Add ``<number>_filled_<fold>``: nulls take that fold's median for the home's ``group``."""
+    medians = checkpointed(group_medians(homes, number, group, folds))
+    filled = [
+        f"{LINEAR.sql(number, lambda raw: f'coalesce({raw}, medians[{fold}])')} AS {number}_filled_{fold}"
+        for fold in range(1, folds + 1)
+    ]
+    return homes.join(medians, group, "left").selectExpr(*homes.columns, *filled)
 
 
-def scale_to_quantiles(
-    homes: DataFrame, recipe: Recipe, numbers: Sequence[str], fit: FoldFit
+def with_quantile_ranks(
+    homes: DataFrame, numbers: Sequence[str], fits: dict[int, FoldFit]
 ) -> DataFrame:
-    """Add ``<number>_rank``: the share of training values below it, read off the fitted edges."""
-
-    def rank_sql(name: str) -> str:
-        edges, ranks = fit.numbers[name].edges[:-1], fit.numbers[name].edge_ranks
-        return f"get({literal_sql(ranks, 'array<double>')}, {_bin_sql(f'{name}_rank', edges)})"
-
-    prepared = homes.withColumns({f"{name}_rank": F.expr(recipe.sql(name)) for name in numbers})
-    return prepared.withColumns(
-        {f"{name}_rank": F.expr(f"nvl2({name}_rank, {rank_sql(name)}, NULL)") for name in numbers}
-    )
-
-
-def _bin_sql(value: str, edges: Sequence[float], first: int = 0) -> str:
-    """SQL for the number of edges below the value, as a binary search."""
-    if not edges:
-        return str(first)
-    middle = len(edges) // 2
-    low, high = _bin_sql(value, edges[:middle], first), _bin_sql(
-        value, edges[middle + 1 :], first + middle + 1
-    )
-    return f"if({value} <= {edges[middle]!r}D, {low}, {high})"
+    """Add ``<number>_rank_<fold>``: the share of that fold's training values below the home's,
+    interpolated between the fitted edges."""
+    names = {
+        f"{name}_rank_{fold}": (name, fit.numbers[name])
+        for fold, fit in fits.items()
+        for name in numbers
+    }
+
+    @F.arrow_udf(", ".join(f"{name} double" for name in names))
+    def ranks(values: pa.Array) -> pa.Array:
+        columns = []
+        for number, fit in names.values():
+            own = values.field(number)
+            shares = np.interp(as_numbers(own, 0.0), fit.edges or [0], fit.edge_ranks or [0])
+            columns.append(pa.array(shares, mask=np.asarray(own.is_null())))
+        return pa.StructArray.from_arrays(columns, list(names))
+
+    prepared = ", ".join(Recipe(tuple(numbers)).columns_sql())
+    # Without the checkpoint, the optimiser would copy the call into each of its many fields.
+    ranked = checkpointed(homes.withColumn("ranks", ranks(F.expr(f"struct({prepared})"))))
+    return ranked.selectExpr(*homes.columns, "ranks.*")

@@ -43,17 +43,17 @@ class FoldFit:
 
 
 def training_counts(prepared: DataFrame, columns: Sequence[str], folds: int) -> DataFrame:
-    """(feature, fold, value, homes): how many of a fold's training homes have the value."""
+    """(position, fold, value, homes): how many of a fold's training homes have a column's value."""
     counters = array_sql(f"count_if(fold != {fold})" for fold in range(1, folds + 1))
-    counts = (
+    return (
         melt(prepared, columns, ["fold"])
-        .groupBy("position", "value")
-        .agg(F.expr(counters).alias("counters"))
-        .selectExpr("position", "value", "posexplode(counters) AS (counter, homes)")
-        .where("homes > 0")
+        # Whole doubles share their low bits, which crowds Spark's first-level hash table.
+        .groupBy("position", "value", F.hash("value"))
+        .agg(F.expr(f"{counters} AS counters"))
+        .selectExpr("position", "value", "posexplode_outer(counters) AS (counter, homes)")
         .selectExpr("position", "counter + 1 AS fold", "value", "homes")
+        .where("homes > 0")
     )
-    return name_features(counts, columns)
 
 
 def number_statistics(
@@ -62,41 +62,47 @@ def number_statistics(
     """Per fold and number: the exact median as ``fill``, and the mean and population spread once
     nulls are filled. ``edges`` cut the values into about ``bins`` equally full ranges."""
     crosses_quantile = f"(below + homes) * {bins} DIV total > below * {bins} DIV total"
-    is_edge = f"value IS NOT NULL AND (`distinct` <= {bins} OR below = 0 OR {crosses_quantile})"
+    is_edge = f"value IS NOT NULL AND (kinds <= {bins} OR below = 0 OR {crosses_quantile})"
     edge = "struct(value, (below + homes / 2) / total AS rank)"
+    no_edges = "cast(array() AS array<struct<value double, rank double>>)"
     # Moments are taken about the least value, which keeps their sums small.
+    totals = [
+        "sum(homes) AS homes",
+        "sum(nvl2(value, 0, homes)) AS missing_count",
+        "sum(homes * (value - least)) AS first",
+        "sum(homes * (value - least) * (value - least)) AS second",
+        f"sort_array(collect_list(if({is_edge}, {edge}, NULL))) AS edges"
+        if bins
+        else f"{no_edges} AS edges",
+    ]
     sums = (
-        running_counts(training_counts(prepared, numbers, folds), ["fold", "feature"])
-        .groupBy("fold", "feature", "least", "distinct")
-        .agg(
-            F.expr("sum(homes) AS homes"),
-            F.expr("sum(if(value IS NULL, homes, 0)) AS missing_count"),
-            F.coalesce(quantile(0.5), F.lit(0.0)).alias("fill"),
-            F.expr("sum(homes * (value - least)) AS first"),
-            F.expr("sum(homes * (value - least) * (value - least)) AS second"),
-            F.expr(f"sort_array(collect_list(if({is_edge}, {edge}, NULL))) AS edges"),
-        )
+        running_counts(training_counts(prepared, numbers, folds), ["position", "fold"])
+        .groupBy("position", "fold", "least", "kinds")
+        .agg(F.coalesce(quantile(0.5), F.lit(0.0)).alias("fill"), *map(F.expr, totals))
     )
     mean = "(first + missing_count * (fill - least)) / homes"
     variance = f"(second + missing_count * pow(fill - least, 2)) / homes - pow({mean}, 2)"
-    return sums.selectExpr(
+    statistics = sums.selectExpr(
+        "position",
         "fold",
-        "feature",
         "missing_count",
         "fill",
         f"coalesce(least + {mean}, 0D) AS center",
-        f"if(`distinct` > 1, sqrt({variance}), 1D) AS spread",
+        f"if(kinds > 1, sqrt({variance}), 1D) AS spread",
         "least",
-        "`distinct` > 1 AS varies",
+        "kinds > 1 AS varies",
         "edges.value AS edges",
         "edges.rank AS edge_ranks",
         "homes",
     )
+    return name_features(statistics, numbers)
 
 
 def level_counts(prepared: DataFrame, categories: Sequence[str], folds: int) -> DataFrame:
-    counts = training_counts(prepared, categories, folds).where(F.col("value").isNotNull())
-    return counts.select("fold", "feature", F.col("value").alias("level_name"), "homes")
+    counts = name_features(training_counts(prepared, categories, folds), categories)
+    return counts.where("value IS NOT NULL").selectExpr(
+        "fold", "feature", "value AS level_name", "homes"
+    )
 
 
 def vocabulary(prepared: DataFrame, categories: Sequence[str], folds: int) -> DataFrame:

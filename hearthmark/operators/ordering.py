@@ -4,7 +4,7 @@ Ranks and quantiles share one idea: cut the order into buckets, total each bucke
 bucket's offset to the running count inside it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,48 +76,43 @@ def running_counts(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     """Place each row of a frequency table (group, value, homes) in its group's sorted values.
 
     Adds ``below``, the homes with a smaller value, and the group's ``total`` homes with a value,
-    number of ``distinct`` values and ``least`` value. A row for null stays but is not counted.
+    its ``kinds`` of values and ``least`` value. A row for null stays but is not counted.
     """
     keys = [*group, "_bucket"]
-    value = F.col("value")
-    magnitude = F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_LOG_UNIT
-    bucketed = counts.withColumns(
-        {
-            "_bucket": F.coalesce(F.floor(magnitude), F.lit(0)),
-            "_homes": F.when(value.isNotNull(), F.col("homes")).otherwise(0),
-        }
+    bucketed = counts.selectExpr(
+        "*",
+        f"coalesce(floor(sign(value) * log1p(abs(double(value))) * {_BUCKETS_PER_LOG_UNIT}), 0) AS _bucket",
+        "nvl2(value, homes, 0) AS _homes",
     )
-    so_far = Window.partitionBy(*group).orderBy("_bucket")
-    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        bucketed.groupBy(*keys)
-        .agg(F.sum("_homes").alias("n"), F.count(value).alias("values"), F.min(value).alias("low"))
-        .select(
-            *keys,
-            (F.sum("n").over(so_far) - F.col("n")).alias("_offset"),
-            F.sum("n").over(whole).alias("total"),
-            F.sum("values").over(whole).alias("distinct"),
-            F.min("low").over(whole).alias("least"),
-        )
+    per_bucket = bucketed.groupBy(*keys).agg(
+        F.expr("sum(_homes) AS n"), F.expr("count(value) AS kinds"), F.expr("min(value) AS low")
     )
-    inside = F.sum("_homes").over(Window.partitionBy(*keys).orderBy(value))
-    return (
-        bucketed.join(offsets, keys)
-        .withColumn("below", F.col("_offset") + inside - F.col("_homes"))
-        .drop("_bucket", "_homes", "_offset")
+    buckets = f"{_partition_sql(group)} ORDER BY _bucket"
+    whole = f"{buckets} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    offsets = per_bucket.selectExpr(
+        *keys,
+        f"sum(n) OVER ({buckets}) - n AS _offset",
+        f"sum(n) OVER ({whole}) AS total",
+        f"sum(kinds) OVER ({whole}) AS kinds",
+        f"min(low) OVER ({whole}) AS least",
+    )
+    inside = f"sum(_homes) OVER ({_partition_sql(keys)} ORDER BY value ROWS UNBOUNDED PRECEDING)"
+    return bucketed.join(offsets, keys).selectExpr(
+        *counts.columns, f"_offset + {inside} - _homes AS below", "total", "kinds", "least"
     )
 
 
-def quantile(share: float, scale: Callable[[Column], Column] = lambda value: value) -> Column:
+def quantile(share: float, scale: str = "double") -> Column:
     """Aggregate ``running_counts`` into an exact, linearly interpolated quantile.
 
-    ``scale`` is a rising function that is applied before the interpolation.
+    ``scale`` names a rising SQL function that is applied before the interpolation.
     """
-    position = (F.col("total") - 1) * share
+    position = f"(total - 1) * {share}D"
+    low, high = (
+        f"{scale}(max(if(below <= {end}({position}), value, NULL)))" for end in ("floor", "ceil")
+    )
+    return F.expr(f"{low} + ({high} - {low}) * max({position} % 1)")
 
-    def value_at(index: Column) -> Column:
-        reached = F.max(F.when(F.col("below") <= index, F.col("value")))
-        return scale(reached.cast("double"))
 
-    low, high = value_at(F.floor(position)), value_at(F.ceil(position))
-    return low + (high - low) * F.max(position - F.floor(position))
+def _partition_sql(columns: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(columns)}" if columns else ""

@@ -20,13 +20,12 @@ from hearthmark.models.ensemble import Ensemble, FoldModel, rows_served
 from hearthmark.operators.guards import require_none
 from hearthmark.operators.ordering import rank_randomly
 from hearthmark.operators.splits import SEED
-from hearthmark.runtime import checkpointed, cores
+from hearthmark.runtime import checkpointed
 from hearthmark.schema import KEY, PRICE
 
 REPEATS = 5
 
 _UNSHUFFLED = -1
-_ROWS_PER_TASK = 500_000
 _FEATURES_PER_PASS = 8
 
 
@@ -34,15 +33,17 @@ def pair_with_donors(
     homes: DataFrame, features: Sequence[str], repeats: int, seed: int
 ) -> DataFrame:
     """Each home once per ``repeat``, with the raw features of its ``donor`` in that repeat."""
-    receivers = rank_randomly(homes, ["fold"], KEY, F.lit(seed))
-    copies = homes.selectExpr(
-        KEY,
-        "fold",
-        f"struct({', '.join(features)}) AS donor",
-        f"explode(sequence(1, {repeats})) AS repeat",
-    )
+    ids = homes.select(KEY, "fold")
+    receivers = rank_randomly(ids, ["fold"], KEY, F.lit(seed))
+    copies = ids.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
     donors = rank_randomly(copies, ["fold", "repeat"], KEY, F.lit(seed), F.col("repeat"))
-    return receivers.join(donors.drop(KEY), ["fold", "place"])
+    pairs = donors.withColumnRenamed(KEY, "donor_id").join(receivers, ["fold", "place"])
+    offered = homes.selectExpr(f"{KEY} AS donor_id", f"struct({', '.join(features)}) AS donor")
+    return (
+        pairs.join(offered, "donor_id")
+        .select(KEY, "repeat", "donor")
+        .join(homes.hint("merge"), KEY)
+    )
 
 
 def permutation_importance(
@@ -56,8 +57,7 @@ def permutation_importance(
     count = homes.count()
     pairs = pair_with_donors(homes, features, repeats, seed)
     if isinstance(predictor, Ensemble):
-        tasks = max(cores(homes.sparkSession), count * repeats // _ROWS_PER_TASK)
-        errors = _errors_in_tasks(pairs, predictor, features, tasks)
+        errors = _errors_in_tasks(pairs, predictor, features)
     else:
         errors = _errors_of_copies(checkpointed(pairs), predictor, features)
     sums = checkpointed(_add_up(errors, "fold"))
@@ -112,7 +112,7 @@ def _summarise(sums: DataFrame) -> DataFrame:
 
 
 def _errors_in_tasks(
-    pairs: DataFrame, ensemble: Ensemble, features: Sequence[str], tasks: int
+    pairs: DataFrame, ensemble: Ensemble, features: Sequence[str]
 ) -> DataFrame:
     """For models that travel with tasks: a home is encoded once, and only the inputs that depend
     on the shuffled feature are replaced."""
@@ -148,8 +148,7 @@ def _errors_in_tasks(
                 )
 
     return (
-        pairs.repartition(tasks, "fold", "place")
-        .selectExpr(
+        pairs.selectExpr(
             "fold", "repeat", f"ln({PRICE}) AS actual", *recipe.columns_sql(), *replacements
         )
         .mapInArrow(

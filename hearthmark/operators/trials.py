@@ -14,7 +14,11 @@ TRIAL = ("study", "trial_no")
 COMPLETE = "COMPLETE"
 FINISHED_STATES = (COMPLETE, "PRUNED")
 LEADERS = 15
+
 _SCORE_DECIMALS = 9
+_TRIALS_PER_STRETCH = 100_000
+_RANGES = 4
+_NO_VARIANCE = 1e-12
 
 
 def trial_store(folder: Folder, schema: str = TABLE_SCHEMAS["trial_log"]) -> KeyedTable:
@@ -77,3 +81,80 @@ def resume_plan(log: DataFrame) -> DataFrame:
             "next_trial_no",
         )
     )
+
+
+def progress(trials: DataFrame) -> DataFrame:
+    """Each scored trial with the best score of its study up to it, and whether it set that score."""
+    stretch = ["study", "stretch"]
+    scored = (
+        with_scores(trials)
+        .dropna(subset="mean_cv_rmse")
+        .selectExpr(
+            *TRIAL,
+            f"round(mean_cv_rmse, {_SCORE_DECIMALS}) AS mean_cv_rmse",
+            f"trial_no DIV {_TRIALS_PER_STRETCH} AS stretch",
+        )
+    )
+    # A long study is taken in stretches, each of which starts from the best of those before it.
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    starts = scored.groupBy(*stretch).agg(
+        F.expr(
+            f"min(min(mean_cv_rmse)) OVER (PARTITION BY study ORDER BY stretch {earlier}) AS start"
+        )
+    )
+    before = (
+        f"least(start, min(mean_cv_rmse) OVER (PARTITION BY study, stretch ORDER BY trial_no {earlier}))"
+    )
+    return scored.join(starts, stretch).selectExpr(
+        *TRIAL,
+        "mean_cv_rmse",
+        f"least(mean_cv_rmse, {before}) AS best_so_far",
+        f"coalesce(mean_cv_rmse < {before}, true) AS is_new_best",
+    )
+
+
+def parameter_effects(trials: DataFrame) -> DataFrame:
+    """Per study and parameter, the share of the scores' variance that the parameter explains alone.
+
+    A numeric parameter is cut into a few equally wide ranges. The share is epsilon squared, which
+    unlike eta squared does not credit a parameter for merely having many values.
+    """
+    group = ["study", "parameter"]
+    settings = (
+        with_scores(trials)
+        .dropna(subset="mean_cv_rmse")
+        .selectExpr(
+            "study",
+            "mean_cv_rmse",
+            "explode(from_json(params_json, 'map<string, string>')) AS (parameter, text)",
+        )
+        .withColumn("number", F.col("text").try_cast("double"))
+        .withColumn("number", F.when(is_finite("number"), F.col("number")))
+    )
+    spans = settings.groupBy(*group).agg(
+        F.min("number").alias("low"), F.max("number").alias("high")
+    )
+    position = f"least(floor(try_divide((number - low) * {_RANGES}, high - low)), {_RANGES - 1})"
+    within = F.sum(F.col("trials") * F.col("variance"))
+    between = F.expr("sum(trials * mean * mean) - pow(sum(trials * mean), 2) / sum(trials)")
+    unexplained = F.try_divide(
+        within * (F.sum("trials") - 1), (within + between) * (F.sum("trials") - F.count("*"))
+    )
+    return (
+        settings.join(spans, group)
+        .groupBy(*group, F.expr(f"nvl2(number, string({position}), text)"))
+        .agg(
+            F.count("*").alias("trials"),
+            F.avg("mean_cv_rmse").alias("mean"),
+            F.var_pop("mean_cv_rmse").alias("variance"),
+        )
+        .groupBy(*group)
+        .agg(
+            F.sum("trials").alias("trials"),
+            F.count("*").alias("ranges"),
+            F.when(
+                within + between > _NO_VARIANCE,
+                F.when(unexplained > 1, 0.0).otherwise(1 - unexplained),
+            ).alias("explained"),
+        )
+    )

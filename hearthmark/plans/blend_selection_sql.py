@@ -3,7 +3,7 @@
 Every candidate is scored on every home here, which is the cost that the jobs avoid.
 """
 
-from hearthmark.plans.saved_predictions_sql import WITH_USABLE
+from hearthmark.plans.saved_predictions_sql import METRIC_COLUMNS, WITH_USABLE
 
 _WITH_ALIGNED = f"""
 {WITH_USABLE}, pair AS (
@@ -82,6 +82,24 @@ SELECT component, weight, sum(n)::BIGINT AS homes, avg(sqrt(mse)) AS mean_cv_rms
 FROM folds GROUP BY ALL
 """
 
+BLEND_HOLDOUT_METRICS = f"""
+{WITH_USABLE}, components AS (
+    SELECT sale_price, unnest(['e11_lasso', 'e17_boost', 'e23_network', 'blend']) AS component,
+        unnest([0.4, 0.275, 0.325, 1]::DOUBLE[]) AS weight,
+        unnest([a.error_log, b.error_log, c.error_log,
+            0.4 * a.error_log + 0.275 * b.error_log + 0.325 * c.error_log]) AS error_log
+    FROM holdout a JOIN holdout b USING (id, sale_price) JOIN holdout c USING (id, sale_price)
+    WHERE (a.experiment, b.experiment, c.experiment) = ('e11_lasso', 'e17_boost', 'e23_network')
+)
+SELECT component, weight, {METRIC_COLUMNS}
+FROM (
+    SELECT *, sale_price * exp(error_log) AS prediction_price,
+        prediction_price - sale_price AS error_price
+    FROM components
+)
+GROUP BY component, weight
+"""
+
 TWO_MODEL_WEIGHT_GRID = f"""
 {_WITH_ALIGNED}
 SELECT i::INT AS lasso_step, lasso_weight, boost_weight,

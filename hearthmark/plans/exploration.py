@@ -32,6 +32,11 @@ BOX_CATEGORIES = ("neighborhood", *cleaning.RANKS)
 MATRIX_NUMBERS = 15
 
 
+def column_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the features with their kinds and types, and the number of homes."""
+    return profiling.column_overview(_sold(spark, data_dir), FEATURES)
+
+
 def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count repeated sales: as whole rows, apart from the id, and by their features alone."""
     return profiling.count_duplicates(_sold(spark, data_dir), FEATURES)

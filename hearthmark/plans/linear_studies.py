@@ -1,6 +1,6 @@
 """Controlled comparisons with linear models: penalties, seeds, outliers and feature sets."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -12,7 +12,6 @@ from hearthmark.functions.errors import PREDICTION, log_error, rmse
 from hearthmark.learners import linear_solvers
 from hearthmark.learners.linear import (
     ElasticNet,
-    FoldDesign,
     FoldScore,
     Lasso,
     Ridge,
@@ -26,7 +25,7 @@ from hearthmark.operators.fold_statistics import fit_numbers
 from hearthmark.operators.recipes import LINEAR, Recipe
 from hearthmark.operators.splits import Split, on_side, with_fold, with_side
 from hearthmark.plans.preparation import read_development
-from hearthmark.runtime import checkpointed, concurrently, small_frame
+from hearthmark.runtime import concurrently, small_frame, spread
 from hearthmark.schema import FEATURES, SELECTED, UNSELECTED
 from hearthmark.sources.tables import read_table
 
@@ -52,7 +51,7 @@ DROPPED_GROUPS = {
 QUANTILE_BINS = 100
 
 _SCORES = "candidate int, fold int, homes bigint, rmse_log double, nonzero int"
-Designs = dict[int, FoldDesign]
+FeaturesByFold = Mapping[int, Sequence[str]]
 
 
 def design_matrix_rank(spark: SparkSession, data_dir: str, split: Split = Split()) -> DataFrame:
@@ -162,9 +161,12 @@ def feature_group_ablation(
     split: Split = Split(),
 ) -> DataFrame:
     """Cross-validate ridge without one group of features at a time, to see which can go."""
-    designs = fold_designs(read_development(spark, data_dir, split), split.folds, Recipe(FEATURES))
-    kept = {variant: set(FEATURES) - set(dropped) for variant, dropped in groups.items()}
-    return _compare(spark, {variant: (features, designs) for variant, features in kept.items()})
+    folds = range(1, split.folds + 1)
+    variants = {
+        variant: dict.fromkeys(folds, [name for name in FEATURES if name not in dropped])
+        for variant, dropped in groups.items()
+    }
+    return _compare(read_development(spark, data_dir, split), split, variants)
 
 
 def engineered_feature_trials(
@@ -176,46 +178,32 @@ def engineered_feature_trials(
     the variant wins. Whatever a variant fits, it fits on each fold's training homes.
     """
     development = read_development(spark, data_dir, split)
-    derived = feature_ideas.DERIVED_NUMBERS
-    ranked = Recipe((*(f"{name}_rank" for name in LINEAR.numbers), *LINEAR.categories))
-
-    def per_fold(prepare, recipe: Recipe) -> Designs:
-        folds = range(1, split.folds + 1)
-        designs = concurrently(
-            spark, [partial(fold_designs, prepare(f), split.folds, recipe) for f in folds]
-        )
-        return {fold: of_all[fold] for fold, of_all in zip(folds, designs)}
-
-    def with_derived() -> Designs:
-        recipe = Recipe((*SELECTED, *(name for group in derived.values() for name in group)))
-        return fold_designs(feature_ideas.with_derived_numbers(development), split.folds, recipe)
-
-    def with_local_frontage() -> Designs:
-        columns = ("lot_frontage", "neighborhood")
-        medians = checkpointed(feature_ideas.group_medians(development, *columns, split.folds))
-        return per_fold(
-            partial(feature_ideas.fill_by_group, development, *columns, medians), LINEAR
-        )
-
-    def with_ranks() -> Designs:
-        fits = fit_numbers(
-            LINEAR.training_frame(development), LINEAR.numbers, split.folds, QUANTILE_BINS
-        )
-        return per_fold(
-            lambda f: feature_ideas.scale_to_quantiles(
-                development, LINEAR, LINEAR.numbers, fits[f]
+    derived, folds = feature_ideas.DERIVED_NUMBERS, range(1, split.folds + 1)
+    filled, fits = concurrently(
+        spark,
+        [
+            lambda: feature_ideas.with_group_fills(
+                spread(development), "lot_frontage", "neighborhood", split.folds
             ),
-            ranked,
-        )
+            lambda: fit_numbers(
+                LINEAR.training_frame(development), LINEAR.numbers, split.folds, QUANTILE_BINS
+            ),
+        ],
+    )
+    homes = feature_ideas.with_quantile_ranks(
+        feature_ideas.with_derived_numbers(filled), LINEAR.numbers, fits
+    )
+
+    def swapped(numbers: Sequence[str], form: str) -> dict[int, list[str]]:
+        return {f: [f"{c}_{form}_{f}" if c in numbers else c for c in SELECTED] for f in folds}
 
-    extended, filled, scaled = concurrently(spark, [with_derived, with_local_frontage, with_ranks])
     variants = {
-        "baseline": (SELECTED, extended),
-        **{variant: ((*SELECTED, *numbers), extended) for variant, numbers in derived.items()},
-        "neighborhood_median_fill": (SELECTED, filled),
-        "quantile_scaling": (ranked.features, scaled),
+        "baseline": dict.fromkeys(folds, SELECTED),
+        **{name: dict.fromkeys(folds, (*SELECTED, *added)) for name, added in derived.items()},
+        "neighborhood_median_fill": swapped(["lot_frontage"], "filled"),
+        "quantile_scaling": swapped(LINEAR.numbers, "rank"),
     }
-    return _compare(spark, variants, "gain", "folds_improved")
+    return _compare(homes, split, variants, "gain", "folds_improved")
 
 
 def _sweep(
@@ -228,24 +216,32 @@ def _sweep(
 
 
 def _compare(
-    spark: SparkSession, variants: Mapping[str, tuple[Sequence[str], Designs]], *more: str
+    homes: DataFrame, split: Split, variants: Mapping[str, FeaturesByFold], *more: str
 ) -> DataFrame:
-    """Score ridge on each variant's features; gains are over the first variant."""
+    """Score ridge on each variant's features, from one design that has them all.
 
-    def score(features: Sequence[str], designs: Designs) -> Iterable[FoldScore]:
-        return score_candidates(
-            {f: d.restricted_to(features) for f, d in designs.items()}, [Ridge()]
-        )
+    Gains are over the first variant.
+    """
+    used = [name for variant in variants.values() for names in variant.values() for name in names]
+    designs = fold_designs(homes, split.folds, Recipe(tuple(dict.fromkeys(used))))
+
+    def score(features: FeaturesByFold) -> list[FoldScore]:
+        restricted = {
+            fold: design.restricted_to(features[fold]) for fold, design in designs.items()
+        }
+        return list(score_candidates(restricted, [Ridge()]))
 
-    scores = {variant: list(score(*inputs)) for variant, inputs in variants.items()}
+    scores = {variant: score(features) for variant, features in variants.items()}
     baseline = next(iter(scores.values()))
     rows = [
-        (variant, len(variants[variant][0]), base.rmse_log - own.rmse_log, *own)
+        (variant, len(variants[variant][own.fold]), base.rmse_log - own.rmse_log, *own)
         for variant in variants
         for own, base in zip(scores[variant], baseline)
     ]
     summary = summarise_folds(
-        small_frame(spark, rows, f"variant string, features int, gain double, {_SCORES}"),
+        small_frame(
+            homes.sparkSession, rows, f"variant string, features int, gain double, {_SCORES}"
+        ),
         ["variant", "features"],
         F.avg("gain").alias("gain"),
         F.count_if(F.col("gain") > 0).cast("int").alias("folds_improved"),

@@ -14,7 +14,7 @@ from hearthmark.operators.splits import (
     require_partition,
     with_side,
 )
-from hearthmark.runtime import DataError, collect_at_most, concurrently, small_frame
+from hearthmark.runtime import DataError, collect_at_most, concurrently, small_frame, spread
 from hearthmark.schema import CATEGORIES, FEATURES, KEY, NUMBERS
 from hearthmark.sources import deliveries
 from hearthmark.sources.folders import Folder
@@ -93,7 +93,7 @@ def remove_listed_outliers(
         def apply_lists() -> list:
             rows = collect_at_most(verdicts, LIST_LIMIT, "lists")
             remaining = cleaning.homes_off_lists(
-                homes, lists, [row.list_name for row in rows if row.verdict == "applied"]
+                spread(homes), lists, [row.list_name for row in rows if row.verdict == "applied"]
             )
             edition.write_parquet(
                 "homes", remaining.withColumn("list", folder_name("list_name")), "list"

@@ -25,14 +25,17 @@ SELECT experiment, id, fold, sale_price, prediction_log, prediction_price, error
 FROM oof
 """
 
-REGRESSION_METRICS = f"""
-{WITH_USABLE}
-SELECT experiment, side, count(*) AS homes, sqrt(avg(error_log ** 2)) AS rmse_log,
+METRIC_COLUMNS = """
+    count(*) AS homes, sqrt(avg(error_log ** 2)) AS rmse_log,
     avg(abs(error_price)) AS mae, avg(error_price ** 2) AS mse, sqrt(mse) AS rmse,
     1 - mse / nullif(var_pop(sale_price), 0) AS r2,
     100 * avg(abs(error_price) / sale_price) AS mape_pct,
     100 * avg(2 * abs(error_price) / (sale_price + prediction_price)) AS smape_pct,
-    100 * sum(abs(error_price)) / sum(sale_price) AS wape_pct
+    100 * sum(abs(error_price)) / sum(sale_price) AS wape_pct"""
+
+REGRESSION_METRICS = f"""
+{WITH_USABLE}
+SELECT experiment, side, {METRIC_COLUMNS}
 FROM (
     SELECT *, 'oof' AS side FROM oof UNION ALL BY NAME SELECT *, 'holdout' AS side FROM holdout
 )

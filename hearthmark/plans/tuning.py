@@ -97,6 +97,16 @@ def trial_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return _leaders(trials.current_trials(read_table(spark, data_dir, "trial_log")))
 
 
+def search_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each logged study's best score trial by trial, to see when searching stopped paying."""
+    return trials.progress(trials.current_trials(read_table(spark, data_dir, "trial_log")))
+
+
+def search_parameter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which parameters of each logged study moved its scores, and so are worth searching."""
+    return trials.parameter_effects(trials.current_trials(read_table(spark, data_dir, "trial_log")))
+
+
 def learning_curve_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

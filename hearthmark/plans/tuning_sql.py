@@ -40,3 +40,35 @@ SELECT study, (row_number() OVER (PARTITION BY study ORDER BY score, trial_no)):
     max(score) FILTER (trial_no = 0) OVER (PARTITION BY study) - score AS gain
 FROM scored QUALIFY place <= 15
 """
+
+SEARCH_PROGRESS = f"""
+{_WITH_TRIALS}
+SELECT *, min(mean_cv_rmse) OVER so_far AS best_so_far,
+    coalesce(mean_cv_rmse < min(mean_cv_rmse) OVER (
+        so_far ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS is_new_best
+FROM (
+    SELECT study, trial_no, round(list_avg(scores), 9) AS mean_cv_rmse
+    FROM trials WHERE scores IS NOT NULL
+)
+WINDOW so_far AS (PARTITION BY study ORDER BY trial_no)
+"""
+
+SEARCH_PARAMETER_EFFECTS = f"""
+{_WITH_TRIALS}, settings AS (
+    SELECT study, list_avg(scores) AS score, parameter, params_json ->> parameter AS text,
+        try_cast(text AS DOUBLE) AS x
+    FROM (SELECT *, unnest(json_keys(params_json)) AS parameter FROM trials)
+    WHERE scores IS NOT NULL
+), ranged AS (
+    SELECT *, if(x IS NULL, text, least(3, floor((x - min(x) OVER own) * 4
+        / nullif(max(x) OVER own - min(x) OVER own, 0)))::VARCHAR) AS part
+    FROM settings WINDOW own AS (PARTITION BY study, parameter)
+), centred AS (
+    SELECT *, score - avg(score) OVER (PARTITION BY study, parameter, part) AS residual FROM ranged
+)
+SELECT study, parameter, count(*) AS trials, count(DISTINCT [part]) AS ranges,
+    if(count(*) > ranges AND count(*) * var_pop(score) > 1e-12,
+        greatest(1 - sum(residual ** 2) / (count(*) - ranges) / var_samp(score), 0), NULL)
+        AS explained
+FROM centred GROUP BY study, parameter
+"""

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hearthmark.schema import KEY
+
 CONCURRENT_ACTIONS = 8
 
 
@@ -49,12 +51,12 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(frame: DataFrame) -> DataFrame:
+def spread(frame: DataFrame, by: str = KEY) -> DataFrame:
     """Give every core a share of costly per-row work. Inputs with enough splits stay in place."""
     wanted = cores(frame.sparkSession)
     if frame.isStreaming or 2 * frame.rdd.getNumPartitions() > wanted:
         return frame
-    return frame.repartition(wanted)
+    return frame.repartition(wanted, by)
 
 
 def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

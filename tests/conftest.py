@@ -2,8 +2,8 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from hearthmark.session import build_session
 from tests import made_up
 
 MADE_UP = "made_up"
@@ -25,14 +25,15 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .getOrCreate()
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "6g",
+            # The queries are too short for the optimising compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        }
     )
     session.sparkContext.setLogLevel("OFF")
     return session

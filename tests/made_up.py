@@ -227,9 +227,9 @@ def saved_oof(homes: list[dict]) -> list[dict]:
 
 
 def saved_holdout(homes: list[dict]) -> list[dict]:
-    rows = (
-        _spoiled(_predictions("e11_lasso", homes, 0.05)) + _predictions("only_held", homes[:1], 0)
-    )
+    rows = _spoiled(_predictions("e11_lasso", homes, 0.05))
+    for experiment, count in (("e17_boost", 80), ("e23_network", 90), ("only_held", 1)):
+        rows += _predictions(experiment, homes[:count], 0.06)
     return [
         {name: row[name] for name in ("experiment", "id", "sale_price", "prediction_log")}
         for row in rows

@@ -1,7 +1,6 @@
 """The neighbour join finds what comparing all pairs finds."""
 
 import numpy as np
-import pytest
 
 from hearthmark.operators import cells
 from hearthmark.operators.neighbours import NeighbourJoin
