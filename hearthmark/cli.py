@@ -1,4 +1,4 @@
-"""Run home-price jobs on Spark. The exit code is 0 on success, 1 on failure and 130 if interrupted."""
+"""Run home-price jobs on Spark. Exits with 0 on success, 1 on failure and 130 if interrupted."""
 
 import argparse
 import inspect
@@ -46,7 +46,7 @@ _JOB_MODULES = (
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by its name: the public functions of the job modules that take (spark, data_dir)."""
+    """Every job by name: the job modules' public functions that take (spark, data_dir)."""
     return {
         name: function
         for module in _JOB_MODULES

@@ -44,6 +44,14 @@ def name_at(names: Sequence[str], position: str) -> Column:
     return F.expr(choice_sql(names, "string", f"{position} + 1"))
 
 
+def computed_once(*columns: Column) -> Column:
+    """Select named columns so that later filters and projections reuse them.
+
+    The optimiser otherwise copies a costly expression into every place that mentions its column.
+    """
+    return F.inline_outer(F.array(F.struct(*columns)))
+
+
 def folder_name(text: str) -> Column:
     """A readable folder name for any text, distinct even where file names ignore case."""
     readable = F.regexp_replace(F.substring(text, 1, 60), "[^A-Za-z0-9_]", "_")

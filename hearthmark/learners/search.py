@@ -59,7 +59,7 @@ class Search(Protocol):
 def run_study(
     development: DataFrame, folds: int, search: Search, budget: int, folder: Folder, study: str
 ) -> DataFrame:
-    """Run those of the first ``budget`` trials that ``folder`` does not hold yet; return them all."""
+    """Run those of the first ``budget`` trials that ``folder`` lacks; return them all."""
     spark, store = development.sparkSession, trial_store(folder, STORE_SCHEMA)
     of_study = F.col("study") == study
     homes, digest = development.selectExpr("count(*)", "bit_xor(xxhash64(*))").first()

@@ -48,7 +48,7 @@ def as_numbers(values: pa.Array, fill: float) -> np.ndarray:
 
 
 def level_positions(values: pa.Array, levels: Sequence[str]) -> np.ndarray:
-    """Each value's position in ``levels``; null and unlisted ones get the position after the end."""
+    """Each value's position in ``levels``; null and unlisted ones get that after the end."""
     listed = pa.array(levels, values.type)
     return np.asarray(pc.index_in(values, listed, skip_nulls=True).fill_null(len(levels)))
 
@@ -81,6 +81,7 @@ class Ensemble:
         used = [name for model in self.models.values() for name in model.features]
         features = tuple(dict.fromkeys([*self.base_recipe.features, *used]))
         self.recipe = replace(self.base_recipe, features=features)
+        self._checkpoints = None
 
     @classmethod
     def load(cls, spark: SparkSession, models_dir: str) -> Self:
@@ -91,8 +92,11 @@ class Ensemble:
         return cls({row["fold"].as_py(): cls.model_type.from_checkpoint(row) for row in rows})
 
     def checkpoints(self, spark: SparkSession) -> DataFrame:
-        rows = [{"fold": fold, **model.to_checkpoint()} for fold, model in self.models.items()]
-        return small_frame(spark, rows, TABLE_SCHEMAS[self.table])
+        """The models as a frame with the schema of their table."""
+        if self._checkpoints is None:
+            rows = [{"fold": fold, **model.to_checkpoint()} for fold, model in self.models.items()]
+            self._checkpoints = small_frame(spark, rows, TABLE_SCHEMAS[self.table])
+        return self._checkpoints
 
     def predict(self, homes: DataFrame, name: str, key: Sequence[str] = (KEY,)) -> DataFrame:
         """Add the column ``name``. A prediction that is not finite fails the query."""

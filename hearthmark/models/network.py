@@ -28,7 +28,9 @@ class Layer(NamedTuple):
 
 def forward(layers: list[Layer], signal: np.ndarray) -> np.ndarray:
     for layer in layers[:-1]:
-        signal = np.maximum(signal @ layer.weights.T + layer.biases, 0)
+        signal = signal @ layer.weights.T
+        signal += layer.biases
+        np.maximum(signal, 0, out=signal)
     return signal @ layers[-1].weights[0] + layers[-1].biases[0]
 
 

@@ -1,6 +1,8 @@
 """Regression trees over binned features, and boosted sums of them."""
 
 import io
+import math
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import cached_property
@@ -102,13 +104,13 @@ class BoostedTrees:
         """Only the trees up to the best round are kept."""
         saved, used = defaultdict(dict), row["trees_used"].as_py()
         edges, levels = defaultdict(set), defaultdict(set)
-        for node in row["nodes"].as_py():
-            if node["tree"] <= used:
-                saved[node["tree"]][node["node"]] = node
-                if node["threshold"] is not None:
-                    edges[node["feature"]].add(node["threshold"])
-                elif node["feature"] is not None:
-                    levels[node["feature"]].update(node["levels"])
+        nodes = pa.RecordBatch.from_struct_array(row["nodes"].values).to_pandas()
+        for node in nodes[nodes["tree"] <= used].itertuples():
+            saved[node.tree][node.node] = node
+            if node.levels is not None:
+                levels[node.feature].update(node.levels)
+            elif not math.isnan(node.threshold):
+                edges[node.feature].add(node.threshold)
         binning = Binning(
             *({name: sorted(v) for name, v in cuts.items()} for cuts in (edges, levels))
         )
@@ -140,24 +142,26 @@ class TreeEnsemble(Ensemble):
     base_recipe = recipes.BOOSTING
 
 
-def _read_tree(saved: dict[int, dict], binning: Binning) -> Tree:
+def _read_tree(saved: dict[int, tuple], binning: Binning) -> Tree:
     visits, nodes = [(saved[0], 0)], []
-    for node, depth in visits:
-        name, sends_right = node["feature"], np.zeros(binning.width, bool)
-        if name is None:
-            fields = (0, depth, len(nodes), node["leaf_value"], node["cover"], 0)
+    sends_right = np.zeros((len(saved), binning.width), bool)
+    for (node, depth), goes_right in zip(visits, sends_right):
+        name = node.feature
+        if math.isnan(node.left_node):
+            nodes.append((0, depth, len(nodes), node.leaf_value, node.cover, 0, 0))
+            continue
+        if name in binning.edges:
+            goes_right[bisect_right(binning.edges[name], node.threshold) :] = True
         else:
-            if node["threshold"] is not None:
-                sends_right[binning.edges[name].index(node["threshold"]) + 1 :] = True
-            else:
-                sends_right[:] = True
-                sends_right[[binning.levels[name].index(level) for level in node["levels"]]] = False
-            fields = (
-                binning.features.index(name), depth, len(visits), 0, node["cover"], node["gain"]
-            )
-            visits += [(saved[node[side]], depth + 1) for side in ("left_node", "right_node")]
-        nodes.append((*fields, np.packbits(sends_right)))
-    return Tree(np.array(nodes, binning.node_type))
+            goes_right[:] = True
+            goes_right[[bisect_left(binning.levels[name], level) for level in node.levels]] = False
+        nodes.append(
+            (binning.features.index(name), depth, len(visits), 0, node.cover, node.gain, 0)
+        )
+        visits += [(saved[node.left_node], depth + 1), (saved[node.right_node], depth + 1)]
+    tree = Tree(np.array(nodes, binning.node_type))
+    tree.nodes["sends_right"] = np.packbits(sends_right[: len(nodes)], axis=1)
+    return tree
 
 
 def _write_tree(tree: Tree, binning: Binning) -> list[dict]:

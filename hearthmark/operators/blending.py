@@ -127,7 +127,7 @@ def side_by_side(usable: DataFrame, experiments: Sequence[str]) -> DataFrame:
 
 
 def correlate_residuals(homes: DataFrame, experiments: Sequence[str]) -> DataFrame:
-    """Correlate the errors in the list ``predictions`` for every two experiments that share homes."""
+    """Correlate the errors of the ``predictions`` of every two experiments that share homes."""
     errors = F.transform("predictions", lambda prediction: prediction - F.ln(PRICE))
     return (
         list_correlations(homes, errors)

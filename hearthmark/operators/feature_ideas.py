@@ -42,7 +42,7 @@ def with_derived_numbers(homes: DataFrame) -> DataFrame:
 
 
 def group_medians(development: DataFrame, number: str, group: str, folds: int) -> DataFrame:
-    """Per level of ``group``, a map from each fold to the number's median over its training homes."""
+    """Per level of ``group``, a map from each fold to the median over its training homes."""
     counts = (
         development.dropna(subset=[number, group])
         .selectExpr(
@@ -65,10 +65,11 @@ def group_medians(development: DataFrame, number: str, group: str, folds: int) -
 def with_group_fills(homes: DataFrame, number: str, group: str, folds: int) -> DataFrame:
     """Add ``<number>_filled_<fold>``: nulls take that fold's median for the home's ``group``."""
     medians = checkpointed(group_medians(homes, number, group, folds))
-    filled = [
-        f"{LINEAR.sql(number, lambda raw: f'coalesce({raw}, medians[{fold}])')} AS {number}_filled_{fold}"
-        for fold in range(1, folds + 1)
-    ]
+
+    def filled_sql(fold: int) -> str:
+        return LINEAR.sql(number, lambda raw: f"coalesce({raw}, medians[{fold}])")
+
+    filled = [f"{filled_sql(fold)} AS {number}_filled_{fold}" for fold in range(1, folds + 1)]
     return homes.join(medians, group, "left").selectExpr(*homes.columns, *filled)
 
 

@@ -79,9 +79,10 @@ def running_counts(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     its ``kinds`` of values and ``least`` value. A row for null stays but is not counted.
     """
     keys = [*group, "_bucket"]
+    magnitude = "sign(value) * log1p(abs(double(value)))"
     bucketed = counts.selectExpr(
         "*",
-        f"coalesce(floor(sign(value) * log1p(abs(double(value))) * {_BUCKETS_PER_LOG_UNIT}), 0) AS _bucket",
+        f"coalesce(floor({magnitude} * {_BUCKETS_PER_LOG_UNIT}), 0) AS _bucket",
         "nvl2(value, homes, 0) AS _homes",
     )
     per_bucket = bucketed.groupBy(*keys).agg(

@@ -6,7 +6,7 @@ another as donors, and equal ranks are paired. That is a uniform permutation of
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import batched
+from itertools import accumulate, batched, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hearthmark.functions.columns import is_finite, name_at
 from hearthmark.functions.errors import PREDICTION, log_error
 from hearthmark.learners.base import Predictor
-from hearthmark.models.ensemble import Ensemble, FoldModel, rows_served
+from hearthmark.models.ensemble import Ensemble, FoldModel, encode_all, rows_served
 from hearthmark.operators.guards import require_none
 from hearthmark.operators.ordering import rank_randomly
 from hearthmark.operators.splits import SEED
@@ -120,8 +120,12 @@ def _errors_in_tasks(
     affected = [
         [name for name in recipe.features if raw in recipe.inputs(name)] for raw in features
     ]
+
+    def donated_sql(name: str, raw: str) -> str:
+        return recipe.sql(name, lambda column: f"donor.{raw}" if column == raw else column)
+
     replacements = [
-        f"{recipe.sql(name, lambda column: f'donor.{raw}' if column == raw else column)} AS {name}_{position}"
+        f"{donated_sql(name, raw)} AS {name}_{position}"
         for position, raw in enumerate(features)
         for name in affected[position]
     ]
@@ -161,33 +165,42 @@ def _errors_in_tasks(
 def _shuffled_predictions(
     model: FoldModel, homes: pa.RecordBatch, affected: list[list[str]]
 ) -> Iterator[np.ndarray]:
-    """The predictions without a shuffle, and then with each feature's."""
-    own = {name: model.encode(name, homes[name]).reshape(len(homes), -1) for name in model.features}
-    inputs = np.hstack(list(own.values()) or [np.zeros((len(homes), 1), np.uint8)])
-    views = dict(
-        zip(own, np.hsplit(inputs, np.cumsum([part.shape[1] for part in own.values()], dtype=int)))
-    )
+    """The predictions without a shuffle, and then with each feature's.
+
+    A home whose donor has the same value keeps its prediction without being priced again.
+    """
+
+    def encode(feature: str, column: str) -> np.ndarray:
+        return model.encode(feature, homes[column]).reshape(len(homes), -1)
+
+    own = {name: encode(name, name) for name in model.features}
+    bounds = accumulate((part.shape[1] for part in own.values()), initial=0)
+    columns = dict(zip(own, starmap(slice, pairwise(bounds))))
+    inputs = encode_all(model, homes)
     yield (unshuffled := model.predict(inputs))
     for position, names in enumerate(affected):
-        used = [name for name in names if name in own]
-        for name in used:
-            views[name][:] = model.encode(name, homes[f"{name}_{position}"]).reshape(len(homes), -1)
-        yield model.predict(inputs) if used else unshuffled
-        for name in used:
-            views[name][:] = own[name]
+        donated = {name: encode(name, f"{name}_{position}") for name in names if name in own}
+        differs = [(part != own[name]).any(axis=1) for name, part in donated.items()]
+        rows = np.flatnonzero(np.any(differs, axis=0))
+        changed, predictions = inputs[rows], unshuffled.copy()
+        for name, part in donated.items():
+            changed[:, columns[name]] = part[rows]
+        predictions[rows] = model.predict(changed)
+        yield predictions
 
 
 def _errors_of_copies(pairs: DataFrame, predictor: Predictor, features: Sequence[str]) -> DataFrame:
-    """For models that are tables: a changed copy of each home is priced, a few features per pass."""
+    """For models that are tables: changed copies of the homes are priced, a few per pass."""
 
     def measure(positions: tuple[int, ...]) -> DataFrame:
-        copies = pairs.withColumn("position", F.explode(F.lit([_UNSHUFFLED, *positions]))).withColumns(
-            {
-                features[p]: F.expr(f"if(position = {p}, donor.{features[p]}, {features[p]})")
-                for p in positions
-            }
-        )
-        priced = predictor.predict(copies.drop("donor"), PREDICTION, [KEY, "repeat", "position"])
+        swaps = {
+            name: F.expr(f"if(position = {position}, donor.{name}, {name})")
+            for position, name in enumerate(features)
+            if position in positions
+        }
+        copies = pairs.withColumn("position", F.explode(F.lit([_UNSHUFFLED, *positions])))
+        shuffled = copies.withColumns(swaps).drop("donor")
+        priced = predictor.predict(shuffled, PREDICTION, [KEY, "repeat", "position"])
         own = F.first(log_error()).over(Window.partitionBy(KEY, "repeat").orderBy("position"))
         # Rounding hides the noise of summing the same votes in another order.
         growth = F.round(log_error() - own, 12) * (log_error() + own)

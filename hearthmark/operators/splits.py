@@ -86,7 +86,7 @@ def development_folds(homes: DataFrame, split: Split = Split()) -> DataFrame:
 
 
 def require_partition(homes: DataFrame, assigned: DataFrame, part: str, wanted=()) -> None:
-    """Fail unless ``assigned`` gives each home exactly one ``part`` and all ``wanted`` ones occur."""
+    """Fail unless ``assigned`` gives each home one ``part``, and all ``wanted`` ones occur."""
     per_home = (
         homes.select(KEY, F.lit(True).alias("given"))
         .unionByName(assigned.select(KEY, part), allowMissingColumns=True)
@@ -109,7 +109,7 @@ def _order(seed: int) -> Column:
 
 
 class _Search(NamedTuple):
-    """The home looked for is number ``rank`` of the ``size`` whose digests start with ``prefix``."""
+    """The wanted home is number ``rank`` of the ``size`` whose digests start with ``prefix``."""
 
     prefix: str
     rank: int

@@ -31,7 +31,7 @@ def current_trials(log: DataFrame) -> DataFrame:
 
 
 def with_scores(trials: DataFrame) -> DataFrame:
-    """Add ``mean_cv_rmse`` and ``cv_std`` to the complete trials whose fold scores are all finite."""
+    """Add ``mean_cv_rmse`` and ``cv_std`` to complete trials whose fold scores are all finite."""
     scores = F.col("fold_scores")
     scored = (F.col("trial_state") == COMPLETE) & (F.size(scores) > 0) & F.forall(scores, is_finite)
     averaged = trials.withColumn("mean_cv_rmse", F.when(scored, array_mean(scores)))
@@ -52,7 +52,7 @@ def leading_trials(trials: DataFrame, count: int = LEADERS) -> DataFrame:
 
 
 def resume_plan(log: DataFrame) -> DataFrame:
-    """Per study: 'refuse' if its settings ever changed, else 'done' or 'resume' and how much is left."""
+    """Per study: 'refuse' if its settings changed, else 'done' or 'resume' and what is left."""
     finished = F.col("trial_state").isin(*FINISHED_STATES)
     settings = F.sha2("settings_json", 256)
     per_trial = log.groupBy(*TRIAL).agg(
@@ -84,7 +84,7 @@ def resume_plan(log: DataFrame) -> DataFrame:
 
 
 def progress(trials: DataFrame) -> DataFrame:
-    """Each scored trial with the best score of its study up to it, and whether it set that score."""
+    """Each scored trial with its study's best score up to it, and whether it set that score."""
     stretch = ["study", "stretch"]
     scored = (
         with_scores(trials)
@@ -102,9 +102,8 @@ def progress(trials: DataFrame) -> DataFrame:
             f"min(min(mean_cv_rmse)) OVER (PARTITION BY study ORDER BY stretch {earlier}) AS start"
         )
     )
-    before = (
-        f"least(start, min(mean_cv_rmse) OVER (PARTITION BY study, stretch ORDER BY trial_no {earlier}))"
-    )
+    in_stretch = f"PARTITION BY study, stretch ORDER BY trial_no {earlier}"
+    before = f"least(start, min(mean_cv_rmse) OVER ({in_stretch}))"
     return scored.join(starts, stretch).selectExpr(
         *TRIAL,
         "mean_cv_rmse",

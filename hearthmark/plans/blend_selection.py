@@ -69,7 +69,7 @@ def blend_component_summary(
 def blend_holdout_metrics(
     spark: SparkSession, data_dir: str, weights: Mapping[str, float] = SAVED_WEIGHTS
 ) -> DataFrame:
-    """Score a blend and its components on the holdout, which had no part in choosing the weights."""
+    """Score a blend and its components on the holdout, which played no part in choosing it."""
     saved = read_table(spark, data_dir, "saved_holdout").withColumn("fold", F.lit(0))
     homes = blending.aligned(blending.match_by_home(saved, list(weights)))
     return evaluation.metrics(blending.by_component(homes, weights), ["component", "weight"])

@@ -48,7 +48,7 @@ def feature_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each feature's nulls, telling an absent garage, pool or basement from a gap in the data."""
+    """Count each feature's nulls, telling an absent garage or pool from a gap in the data."""
     return profiling.missing_values(_sold(spark, data_dir), FEATURES)
 
 

@@ -1,4 +1,4 @@
-"""The summaries of saved models stated directly in DuckDB SQL, which the tests compare them with."""
+"""The summaries of saved models stated in DuckDB SQL, which the tests compare them with."""
 
 LINEAR_COEFFICIENT_SUMMARY = """
 WITH terms (term, feature, weight) AS (

@@ -29,7 +29,7 @@ def read_development(spark: SparkSession, data_dir: str, split: Split = Split())
 
 
 def load_home_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn the table of delivered lines into typed homes, shown with their features as two lists."""
+    """Turn the table of delivered lines into typed homes, their features shown as two lists."""
     homes = load_lines(read_table(spark, data_dir, "home_csv_lines"), output_dir)
     return deliveries.with_feature_lists(homes, "file_name", "line_no", KEY)
 

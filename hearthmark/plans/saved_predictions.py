@@ -15,7 +15,8 @@ from hearthmark.sources.tables import read_table
 BASELINE_EXPERIMENT = "e11_lasso"
 ERROR_FILE_SCHEMA = """
     experiment string, id bigint, fold int, sale_price bigint, prediction_log double,
-    prediction_price double, error_log double, abs_error_log double, error_price double, place bigint
+    prediction_price double, error_log double, abs_error_log double, error_price double,
+    place bigint
 """
 
 

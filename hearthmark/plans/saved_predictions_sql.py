@@ -1,4 +1,4 @@
-"""The jobs on saved predictions stated directly in DuckDB SQL, which the tests compare them with."""
+"""The jobs on saved predictions stated in DuckDB SQL, which the tests compare them with."""
 
 
 def _usable(table: str) -> str:

@@ -29,7 +29,7 @@ def tune(
     output_dir: str | None = None,
     split: Split = Split(),
 ) -> DataFrame:
-    """Bring a study up to ``budget`` finished trials on the development homes, and publish its best.
+    """Bring a study up to ``budget`` trials on the development homes, and publish its best.
 
     Running it again with the same ``output_dir`` and ``study`` resumes it.
     """
@@ -52,7 +52,8 @@ def tune_forest(
 ) -> DataFrame:
     """Search the random forest's size, depth, leaf size, column share and bootstrap."""
     parameters = (
-        "trees int, max_depth int, min_split int, min_leaf int, column_share string, bootstrap boolean"
+        "trees int, max_depth int, min_split int, min_leaf int, "
+        "column_share string, bootstrap boolean"
     )
     return _with_parameters(
         tune(spark, data_dir, ForestSearch(), budget, study, **options), parameters, "oof_rmse"

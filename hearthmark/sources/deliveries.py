@@ -47,7 +47,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Give each distinct line a ``status``: 'header', 'accepted', or 'rejected' with a ``reason``."""
+    """Each distinct line's ``status``: 'header', 'accepted', or 'rejected' with a ``reason``."""
     split = f"""if(contains(line_text, '"'),
         regexp_extract_all(line_text || ',', r'{_FIELD}', 1), split(line_text, ','))"""
     unquoted = """transform(raw, field -> if(startswith(field, '"'),

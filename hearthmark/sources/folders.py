@@ -97,7 +97,7 @@ class Folder:
         )
 
     def write_summary(self, name: str, summary: DataFrame, *order: Column | str) -> DataFrame:
-        """Write and log a table with a row per fold, feature or model as ``<name>.csv``; return it."""
+        """Log a table with a row per fold, feature or model, write it as one CSV, and return it."""
         if order:
             summary = summary.orderBy(*order)
         rows = collect_at_most(summary, SUMMARY_LIMIT, f"rows in the summary {name}")

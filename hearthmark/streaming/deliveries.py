@@ -13,7 +13,7 @@ from hearthmark.streaming.queries import run_stream
 
 
 def current_homes(folder: Folder) -> KeyedTable:
-    """Each id's latest accepted line. Lateness does not matter: export time decides, not arrival."""
+    """Each id's latest accepted line. The time of export decides, not that of arrival."""
     schema = (
         f"file_name string, line_no bigint, exported_at timestamp, {TABLE_SCHEMAS['homes_sold']}"
     )

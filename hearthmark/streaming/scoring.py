@@ -21,7 +21,7 @@ def stream_score_homes(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Append the saved blend's price of each arriving home exactly once; return all prices so far."""
+    """Append the saved blend's price of each arriving home exactly once; return all prices."""
     folder = Folder.for_output(spark, output_dir, "streamed_prices")
     homes = stream_table(spark, data_dir, "homes_unpriced", files_per_batch)
     priced = Blend.load(spark, models_dir or data_dir, weights).price(homes)

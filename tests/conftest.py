@@ -8,12 +8,15 @@ from tests import made_up
 
 MADE_UP = "made_up"
 
+# The queries are too short for the optimising compiler to pay off.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         default=f"{MADE_UP},sf0.001",
-        help=f"Tables to run the jobs on: '{MADE_UP}' or folders in TEST_DATA_DIR, comma-separated.",
+        help=f"Comma-separated tables to test on: '{MADE_UP}' or folders in TEST_DATA_DIR.",
     )
 
 
@@ -30,8 +33,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # The queries are too short for the optimising compiler to pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         }
     )

@@ -100,7 +100,8 @@ def test_unknown_components_and_unsound_weights_are_refused(spark, made_up_dir,
 def test_the_command_line_passes_its_options_on(spark, made_up_dir, tmp_path):
     paths = ["--data", made_up_dir, "--output", str(tmp_path)]
     options = (
-        "--name mix --learner ridge=0.5 --learner lasso=0.5 --set lasso.alpha=9 --folds 3 --skip-holdout"
+        "--name mix --learner ridge=0.5 --learner lasso=0.5 --set lasso.alpha=9 "
+        "--folds 3 --skip-holdout"
     )
     assert cli.main(["experiment", *paths, *options.split()]) == 0
     reports = tmp_path / "mix/run-000001/reports"
