@@ -1,171 +1,17 @@
-"""Least squares, ridge, lasso and elastic net for all folds from one pass over the homes.
+"""Least squares, ridge, the lasso and the elastic net, which differ only in their penalties."""
 
-Spark sums, per fold, the products of the raw columns: each number, its null flag and every level.
-Filling, scaling and dropping levels are linear in those columns, so each fold's normal equations
-follow from the other folds' sums, and its validation error from its own. Further penalties or
-feature subsets then cost no further pass.
-"""
-
-import math
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hearthmark.learners import linear_solvers
 from hearthmark.learners.base import Fit
-from hearthmark.models.ensemble import as_numbers, level_positions
-from hearthmark.models.linear import LinearEnsemble, LinearModel
-from hearthmark.operators import recipes
-from hearthmark.operators.blocks import pack, rows_by_label, sum_by_fold
-from hearthmark.operators.fold_statistics import FoldFit, fit_folds
+from hearthmark.learners.linear_designs import FoldDesign, Solution, fold_designs
+from hearthmark.models.linear import LinearEnsemble
 from hearthmark.operators.model_summaries import coefficient_summary
-from hearthmark.operators.recipes import TARGET, Recipe
-from hearthmark.runtime import DataError, small_frame, spread
-
-RAW_COLUMN_LIMIT = 2500
-
-# Every product matrix starts with a column of ones and the target.
-_ONE, _TARGET, _LEADING = 0, 1, 2
-
-
-class DesignColumn(NamedTuple):
-    """An encoded column and the feature that it comes from."""
-
-    feature: str
-    level: str | None = None
-
-
-@dataclass(frozen=True)
-class FoldDesign:
-    """One fold's encoded columns and their products over its training and its own homes."""
-
-    fit: FoldFit
-    columns: list[DesignColumn]
-    training: np.ndarray
-    held: np.ndarray
-
-    def restricted_to(self, features: Collection[str]) -> "FoldDesign":
-        kept = [j for j, column in enumerate(self.columns) if column.feature in features]
-        square = np.ix_(*[[_ONE, _TARGET, *(j + _LEADING for j in kept)]] * 2)
-        columns = [self.columns[j] for j in kept]
-        return FoldDesign(self.fit, columns, self.training[square], self.held[square])
-
-    @property
-    def held_homes(self) -> int:
-        return round(self.held[_ONE, _ONE])
-
-    @cached_property
-    def means(self) -> np.ndarray:
-        return self.training[_ONE] / self.fit.homes
-
-    @cached_property
-    def equations(self) -> tuple[np.ndarray, np.ndarray]:
-        centred = self.training - np.outer(self.training[_ONE], self.means)
-        return centred[_LEADING:, _LEADING:], centred[_TARGET, _LEADING:]
-
-    def held_rmse(self, weights: np.ndarray) -> float:
-        error = np.concatenate([[self._offset(weights), -1], weights])
-        return math.sqrt(max(error @ self.held @ error, 0) / self.held_homes)
-
-    def model(self, weights: np.ndarray) -> LinearModel:
-        numbers = []
-        categories = {
-            name: {"feature": name, "fill": self.fit.modes.get(name), "levels": [], "weights": []}
-            for name in self.fit.levels
-        }
-        for (name, level), weight in zip(self.columns, weights.tolist()):
-            if level is None:
-                fill, center, spread, *_ = self.fit.numbers[name]
-                scaling = {"fill": fill, "center": center, "spread": spread}
-                numbers.append({"feature": name, **scaling, "weight": weight})
-            else:
-                categories[name]["levels"].append(level)
-                categories[name]["weights"].append(weight)
-        intercept = self.fit.target.center + self._offset(weights)
-        return LinearModel(intercept, numbers, list(categories.values()))
-
-    def _offset(self, weights: np.ndarray) -> float:
-        return float(self.means[_TARGET] - self.means[_LEADING:] @ weights)
-
-
-class _RawColumns:
-    """Positions of the columns that all folds share. Numbers are shifted to keep the sums small."""
-
-    def __init__(self, fits: Sequence[FoldFit]):
-        first = fits[0]
-        self.shifts = {TARGET: first.target.fill} | {n: f.fill for n, f in first.numbers.items()}
-        self.levels = {n: sorted({v for fit in fits for v in fit.levels[n]}) for n in first.levels}
-        # A feature has a column per level, or one for its value, and then its null flag.
-        sizes = dict.fromkeys(self.shifts, 1) | {n: len(v) for n, v in self.levels.items()}
-        self.start, self.null, self.width = {}, {}, _TARGET
-        for name, size in sizes.items():
-            self.start[name], self.null[name] = self.width, self.width + size
-            self.width += size + 1
-
-    def sum_products(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
-        for batch in batches:
-            columns, values = self._entries(batch)
-            for fold, rows in rows_by_label(np.asarray(batch["fold"])):
-                matrix = np.zeros((len(rows), self.width))
-                matrix[:, _ONE] = 1
-                np.put_along_axis(matrix, columns[rows], values[rows], axis=1)
-                totals[fold] = totals.get(fold, 0) + matrix.T @ matrix
-        for fold, total in totals.items():
-            yield pa.record_batch({"fold": pa.array([fold], pa.int32()), "total": [pack(total)]})
-
-    def _entries(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """Per home and feature, the one column that may not be 0 and its value."""
-        columns, values = [], []
-        for name, start in self.start.items():
-            null = np.asarray(batch[name].is_null())
-            if name in self.levels:
-                column, value = start + level_positions(batch[name], self.levels[name]), 1.0
-            else:
-                column, value = start, as_numbers(batch[name], 0.0) - self.shifts[name]
-            columns.append(np.where(null, self.null[name], column))
-            values.append(np.where(null, 1.0, value))
-        return np.column_stack(columns), np.column_stack(values)
-
-    def design(self, fit: FoldFit, training: np.ndarray, held: np.ndarray) -> FoldDesign:
-        columns = [DesignColumn(name) for name in fit.numbers]
-        columns += [
-            DesignColumn(n, level) for n, levels in fit.levels.items() for level in levels[1:]
-        ]
-        mix = np.zeros((_LEADING + len(columns), self.width))
-        mix[_ONE, _ONE] = 1
-        mix[_TARGET, [_ONE, _TARGET]] = self.shifts[TARGET] - fit.target.center, 1
-        for parts, (name, level) in zip(mix[_LEADING:], columns):
-            if level is not None:
-                parts[self.start[name] + self.levels[name].index(level)] = 1
-                parts[self.null[name]] = level == fit.modes[name]
-            elif (number := fit.numbers[name]).varies:
-                parts[_ONE] = (self.shifts[name] - number.center) / number.spread
-                parts[self.start[name]] = 1 / number.spread
-                parts[self.null[name]] = (number.fill - self.shifts[name]) / number.spread
-        return FoldDesign(fit, columns, mix @ training @ mix.T, mix @ held @ mix.T)
-
-
-def fold_designs(
-    development: DataFrame, folds: int, recipe: Recipe = recipes.LINEAR
-) -> dict[int, FoldDesign]:
-    prepared = recipe.training_frame(development)
-    fits = fit_folds(prepared, recipe, folds)
-    raw = _RawColumns(list(fits.values()))
-    if raw.width > RAW_COLUMN_LIMIT:
-        raise DataError(f"{raw.width} columns are too many for the normal equations.")
-    homes = spread(prepared, "fold")
-    partials = homes.mapInArrow(raw.sum_products, "fold int, total binary")
-    sums = sum_by_fold(partials, prepared.rdd.getNumPartitions(), 8 * raw.width**2)
-    return {
-        fold: raw.design(fit, sum(sums[other] for other in fits if other != fold), sums[fold])
-        for fold, fit in fits.items()
-    }
+from hearthmark.runtime import small_frame
 
 
 @dataclass(frozen=True)
@@ -176,23 +22,21 @@ class LeastSquares:
         """The L1 and L2 penalties that go with half the sum of squared errors."""
         return 0.0, 0.0
 
-    def solve(self, design: FoldDesign, start: np.ndarray | None = None) -> np.ndarray:
-        return linear_solvers.penalised(*design.equations, *self.penalties(design.fit.homes), start)
+    def solve(self, design: FoldDesign, start: Solution | None = None) -> Solution:
+        return design.solve(*self.penalties(design.fit.homes), start)
 
     def fit(self, development: DataFrame, folds: int) -> Fit:
         spark = development.sparkSession
         models, facts = {}, []
         for fold, design in fold_designs(development, folds).items():
-            weights = self.solve(design)
-            models[fold] = design.model(weights)
-            zeros, rank = int((weights == 0).sum()), linear_solvers.rank(design.equations[0])
-            facts.append((fold, models[fold].intercept, len(weights), zeros, rank))
+            intercept, weights = solution = self.solve(design)
+            models[fold] = design.model(solution)
+            facts.append((fold, intercept, len(weights), int((weights == 0).sum()), design.rank()))
         ensemble = LinearEnsemble(models)
+        coefficients = coefficient_summary(ensemble.checkpoints(spark))
         schema = "fold int, intercept double, width int, zero_coefficients int, design_rank int"
         reports = {
-            "coefficients": coefficient_summary(ensemble.checkpoints(spark)).orderBy(
-                "mean_abs_coefficient", ascending=False
-            ),
+            "coefficients": coefficients.orderBy("mean_abs_coefficient", ascending=False),
             "fold_models": small_frame(spark, facts, schema),
         }
         return Fit(ensemble, reports)
@@ -237,10 +81,10 @@ class FoldScore(NamedTuple):
 def score_candidates(
     designs: dict[int, FoldDesign], candidates: Sequence[LeastSquares]
 ) -> Iterator[FoldScore]:
-    """Cross-validate linear learners without touching the homes again."""
+    """Cross-validate linear learners on the same designs; each starts from the one before it."""
     for fold, design in designs.items():
-        weights = None
+        solution = None
         for number, candidate in enumerate(candidates):
-            weights = candidate.solve(design, weights)
-            error, nonzero = design.held_rmse(weights), int(np.count_nonzero(weights))
-            yield FoldScore(number, fold, design.held_homes, error, nonzero)
+            solution = candidate.solve(design, solution)
+            nonzero = int(np.count_nonzero(solution.weights))
+            yield FoldScore(number, fold, *design.held_error(solution), nonzero)

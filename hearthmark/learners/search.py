@@ -23,10 +23,9 @@ from hearthmark.functions.errors import PREDICTION
 from hearthmark.learners.boosting import NativeBoosting, OneHotBoosting
 from hearthmark.learners.crowns import BinnedHomes
 from hearthmark.learners.forest import Forest, Pruning, RandomForest
-from hearthmark.operators.blocks import persisted
 from hearthmark.operators.evaluation import fold_errors
 from hearthmark.operators.trials import COMPLETE, trial_store
-from hearthmark.runtime import DataError, collect_at_most, small_frame
+from hearthmark.runtime import DataError, collect_at_most, persisted, small_frame
 from hearthmark.schema import KEY, PRICE, TABLE_SCHEMAS
 from hearthmark.sources.folders import Folder
 

@@ -47,6 +47,10 @@ def as_numbers(values: pa.Array, fill: float) -> np.ndarray:
     return np.asarray(values.fill_null(fill))
 
 
+def standardised(values: pa.Array, fill: float, center: float, spread: float) -> np.ndarray:
+    return (as_numbers(values, fill) - center) / spread
+
+
 def level_positions(values: pa.Array, levels: Sequence[str]) -> np.ndarray:
     """Each value's position in ``levels``; null and unlisted ones get that after the end."""
     listed = pa.array(levels, values.type)

@@ -19,6 +19,9 @@ from hearthmark.schema import CATEGORIES
 
 _TERMS = "array<struct<if_null double, slope double, shift double, weights map<string, double>>>"
 
+# Spark searches a map entry by entry, so longer lists of levels are hashed in Arrow instead.
+_SCANNED_LEVELS = 500
+
 
 class Term(NamedTuple):
     """What one feature adds to a prediction: ``if_null``, or else ``slope * value + shift`` for a
@@ -119,6 +122,9 @@ class LinearEnsemble(Ensemble):
         return choice_sql([[term._asdict() for term in model] for model in terms], _TERMS, slot)
 
     def _prediction(self, fold: str) -> Column:
+        listed = [len(term.weights) for m in self.models.values() for term in m.terms.values()]
+        if max(listed, default=0) > _SCANNED_LEVELS:
+            return super()._prediction(fold)
         slot = self.slot_sql(fold)
         terms, intercept = self.terms_sql(slot), self.intercept_sql(slot)
         return F.expr(f"aggregate({terms}, {intercept}, (total, term) -> total + term)")

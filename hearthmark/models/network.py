@@ -6,17 +6,9 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 
-from hearthmark.models.ensemble import Ensemble, as_numbers, level_positions
+from hearthmark.models.ensemble import Ensemble, level_positions, standardised
 from hearthmark.operators import recipes
-
-
-class Scaling(NamedTuple):
-    fill: float
-    center: float
-    spread: float
-
-    def apply(self, values: pa.Array) -> np.ndarray:
-        return (as_numbers(values, self.fill) - self.center) / self.spread
+from hearthmark.operators.fold_statistics import Scaling
 
 
 class Layer(NamedTuple):
@@ -76,7 +68,7 @@ class Network:
 
     def encode(self, feature: str, values: pa.Array) -> np.ndarray:
         if feature in self.numbers:
-            return self.numbers[feature].apply(values)
+            return standardised(values, *self.numbers[feature])
         vectors = self.vectors[feature]
         with_zeros = np.vstack([vectors, np.zeros(vectors.shape[1])])
         return with_zeros[level_positions(values, self.levels[feature])]

@@ -7,7 +7,6 @@ later pass the conversion of eighty columns row by row.
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
 from itertools import groupby
 
 import numpy as np
@@ -99,14 +98,6 @@ def fold_blocks(
     )
 
 
-@contextmanager
-def persisted(frame: DataFrame) -> Iterator[DataFrame]:
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()
-
-
 def map_records(
     frame: DataFrame, work: Callable[[Iterator[dict]], Iterable[dict]], schema: str
 ) -> DataFrame:

@@ -21,7 +21,15 @@ from hearthmark.runtime import DataError, collect_at_most, concurrently
 MODEL_LEVEL_LIMIT = 50_000
 
 
+class Scaling(NamedTuple):
+    fill: float
+    center: float
+    spread: float
+
+
 class NumberFit(NamedTuple):
+    """A row of ``number_statistics``."""
+
     fill: float
     center: float
     spread: float
@@ -30,6 +38,10 @@ class NumberFit(NamedTuple):
     edges: list[float]
     edge_ranks: list[float]
 
+    @property
+    def scaling(self) -> Scaling:
+        return Scaling(self.fill, self.center, self.spread)
+
 
 @dataclass(frozen=True)
 class FoldFit:

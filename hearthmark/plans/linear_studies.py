@@ -9,15 +9,8 @@ from pyspark.sql import functions as F
 
 from hearthmark.functions.columns import name_at
 from hearthmark.functions.errors import PREDICTION, log_error, rmse
-from hearthmark.learners import linear_solvers
-from hearthmark.learners.linear import (
-    ElasticNet,
-    FoldScore,
-    Lasso,
-    Ridge,
-    fold_designs,
-    score_candidates,
-)
+from hearthmark.learners.linear import ElasticNet, FoldScore, Lasso, Ridge, score_candidates
+from hearthmark.learners.linear_designs import fold_designs
 from hearthmark.models.linear import LinearEnsemble
 from hearthmark.operators import feature_ideas
 from hearthmark.operators.evaluation import summarise_folds
@@ -57,10 +50,7 @@ FeaturesByFold = Mapping[int, Sequence[str]]
 def design_matrix_rank(spark: SparkSession, data_dir: str, split: Split = Split()) -> DataFrame:
     """Count each fold's independent linear inputs; a shortfall makes least squares unstable."""
     designs = fold_designs(read_development(spark, data_dir, split), split.folds)
-    rows = [
-        (fold, d.fit.homes, len(d.columns), linear_solvers.rank(d.equations[0]))
-        for fold, d in designs.items()
-    ]
+    rows = [(fold, d.fit.homes, len(d.columns), d.rank()) for fold, d in designs.items()]
     return small_frame(spark, rows, "fold int, training_homes bigint, width int, design_rank int")
 
 

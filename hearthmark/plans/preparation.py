@@ -1,10 +1,11 @@
 """From deliveries to model inputs: loading, cleaning, splitting and per-fold preparation."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthmark.functions.columns import folder_name
 from hearthmark.operators import cleaning, encoding, fold_statistics, recipes
-from hearthmark.operators.blocks import persisted
 from hearthmark.operators.guards import require_sound_homes
 from hearthmark.operators.profiling import audit_scoring_input
 from hearthmark.operators.splits import (
@@ -12,9 +13,17 @@ from hearthmark.operators.splits import (
     development_folds,
     on_side,
     require_partition,
+    with_fold,
     with_side,
 )
-from hearthmark.runtime import DataError, collect_at_most, concurrently, small_frame, spread
+from hearthmark.runtime import (
+    DataError,
+    collect_at_most,
+    concurrently,
+    persisted,
+    small_frame,
+    spread,
+)
 from hearthmark.schema import CATEGORIES, FEATURES, KEY, NUMBERS
 from hearthmark.sources import deliveries
 from hearthmark.sources.folders import Folder
@@ -45,15 +54,12 @@ def load_lines(lines: DataFrame, output_dir: str | None) -> DataFrame:
     folder = Folder.for_output(spark, output_dir, "deliveries")
     with folder.new_edition() as edition, persisted(deliveries.parse_lines(lines)) as parsed:
         delivered, headers = parsed.selectExpr("count(*)", "count_if(line_no = 1)").first()
-        homes, rejected = concurrently(
-            spark,
-            [
-                lambda: edition.write_parquet(
-                    "homes", deliveries.accepted_homes(parsed).drop("exported_at")
-                ),
-                lambda: edition.write_parquet("rejected", deliveries.rejected_lines(parsed)),
-            ],
-        )
+        tables = {
+            "homes": deliveries.accepted_homes(parsed).drop("exported_at"),
+            "rejected": deliveries.rejected_lines(parsed),
+        }
+        writes = [partial(edition.write_parquet, *table) for table in tables.items()]
+        homes, rejected = concurrently(spark, writes)
         written = sum(concurrently(spark, [homes.count, rejected.count]))
         if headers + written != delivered:
             raise DataError(
@@ -72,8 +78,11 @@ def holdout_split(spark: SparkSession, data_dir: str, split: Split = Split()) ->
 
 def assign_folds(spark: SparkSession, data_dir: str, split: Split = Split()) -> DataFrame:
     """Give each development home the fold that every learner uses for it."""
-    folds = read_development(spark, data_dir, split).select(KEY, "fold")
-    require_partition(folds.select(KEY), folds, "fold", range(1, split.folds + 1))
+    development = on_side(
+        with_side(read_table(spark, data_dir, "homes_sold"), split), "development"
+    )
+    folds = with_fold(development, split).select(KEY, "fold")
+    require_partition(development, folds, "fold", range(1, split.folds + 1))
     return folds
 
 
@@ -88,31 +97,24 @@ def remove_listed_outliers(
     homes, lists = (read_table(spark, data_dir, name) for name in ("homes_sold", "outlier_lists"))
     matched = cleaning.match_listed_ids(homes, lists)
     verdicts = cleaning.judge_lists(matched, homes.count())
+    judged = collect_at_most(verdicts, LIST_LIMIT, "lists")
+    applied = [row.list_name for row in judged if row.verdict == "applied"]
+    remaining = cleaning.homes_off_lists(spread(homes), lists, applied)
     with Folder.for_output(spark, output_dir, "outlier_removal").new_edition() as edition:
-
-        def apply_lists() -> list:
-            rows = collect_at_most(verdicts, LIST_LIMIT, "lists")
-            remaining = cleaning.homes_off_lists(
-                spread(homes), lists, [row.list_name for row in rows if row.verdict == "applied"]
-            )
-            edition.write_parquet(
-                "homes", remaining.withColumn("list", folder_name("list_name")), "list"
-            )
-            return rows
-
-        missing = matched.where("missing").drop("missing")
-        judged, _ = concurrently(
-            spark, [apply_lists, lambda: edition.write_parquet("missing_ids", missing)]
-        )
+        by_list = remaining.withColumn("list", folder_name("list_name"))
+        writes = [
+            partial(edition.write_parquet, "homes", by_list, "list"),
+            partial(edition.write_parquet, "missing_ids", matched.where("missing").drop("missing")),
+        ]
+        concurrently(spark, writes)
     return small_frame(spark, judged, verdicts.schema.toDDL())
 
 
 def fill_structural_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the categories in which null can mean "has none", with those nulls labelled."""
     labelled = [name for rule in cleaning.ABSENCES for name in rule.categories]
-    return (
-        cleaning.fill_structural(read_table(spark, data_dir, "homes_sold")).select(KEY, *labelled)
-    )
+    homes = read_table(spark, data_dir, "homes_sold")
+    return cleaning.fill_structural(homes).select(KEY, *labelled)
 
 
 def encode_quality_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs on the predictions that earlier experiments saved: errors, metrics and audits."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,9 +9,11 @@ from hearthmark.functions.columns import folder_name
 from hearthmark.functions.errors import PREDICTION, error_columns
 from hearthmark.operators import evaluation
 from hearthmark.operators.ordering import rank_rows
+from hearthmark.operators.splits import on_side
 from hearthmark.runtime import DataError, concurrently, small_frame
-from hearthmark.schema import KEY, PRICE
+from hearthmark.schema import KEY, PRICE, TABLE_SCHEMAS
 from hearthmark.sources.folders import Folder, read_csv
+from hearthmark.sources.histories import read_history_files
 from hearthmark.sources.tables import read_table
 
 BASELINE_EXPERIMENT = "e11_lasso"
@@ -24,6 +28,51 @@ def read_usable(spark: SparkSession, data_dir: str, table: str = "saved_oof") ->
     return evaluation.usable_predictions(read_table(spark, data_dir, table))
 
 
+def gather_experiments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn the latest results of the experiments in a folder into the tables that these jobs read.
+
+    Publishes ``saved_oof``, ``saved_holdout`` and ``training_histories``, and returns the first.
+    """
+    results, predictions = Folder(spark, data_dir), []
+    histories = small_frame(spark, [], TABLE_SCHEMAS["training_histories"])
+    for name in results.children():
+        latest = next((results / name).editions(), None)
+        if latest and (latest / "predictions").exists():
+            own = spark.read.parquet((latest / "predictions").path).withColumn(
+                "experiment", F.lit(name)
+            )
+            predictions.append(
+                own.select(
+                    "side",
+                    "experiment",
+                    KEY,
+                    "neighborhood",
+                    PRICE,
+                    "fold",
+                    F.ln(PRICE).alias("actual_log"),
+                    PREDICTION,
+                )
+            )
+        if latest and (latest / "history").exists():
+            label = F.concat(F.lit(f"{name}/"), F.get_json_object("history_json", "$.model"))
+            histories = histories.union(
+                read_history_files(spark, (latest / "history").path).withColumn("experiment", label)
+            )
+    if not predictions:
+        raise DataError(f"{data_dir} holds no finished experiment.")
+    oof, holdout = (
+        on_side(reduce(DataFrame.union, predictions), side) for side in ("development", "holdout")
+    )
+    with Folder.for_output(spark, output_dir, "saved").new_edition() as edition:
+        edition.write_parquet("training_histories.parquet", histories)
+        edition.write_parquet(
+            "saved_holdout.parquet", holdout.select("experiment", KEY, PRICE, PREDICTION)
+        )
+        return edition.write_parquet("saved_oof.parquet", oof.drop("side"))
+
+
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every experiment by eight metrics, out of fold and on the holdout."""
     oof, holdout = (

@@ -1,14 +1,17 @@
-"""Parse delivered CSV lines of sold homes strictly.
+"""Parse delivered CSV lines of homes strictly.
 
 Spark's CSV reader knows one null token, forgives stray quotes and gives no reason or line number
 for a bad record, so lines are split and checked here with built-in functions instead.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthmark.functions.columns import array_sql, literal_sql
-from hearthmark.schema import CATEGORIES, KEY, NUMBERS, PRICE, SOLD_TYPES
+from hearthmark.runtime import DataError, checkpointed, persisted
+from hearthmark.schema import CATEGORIES, NUMBERS, PRICE, SOLD_TYPES
 
 # The only texts that mean null. 'None' is a level.
 NULL_TOKENS = ("", "NA")
@@ -16,8 +19,6 @@ NULL_TOKENS = ("", "NA")
 # One field and the comma after it: quoted, with doubled quotes inside, or free of both.
 _FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
 _WHOLE_NUMBER = r"\A(-?[0-9]++)(?:\.0)?\z"
-_NUMERIC = (KEY, *NUMBERS, PRICE)
-_POSITION = {name: position for position, name in enumerate(SOLD_TYPES)}
 _LINE_COLUMNS = ("file_name", "line_no", "exported_at", "line_text")
 
 
@@ -46,30 +47,34 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.withColumn("line_no", F.expr("offset + position")).select(*_LINE_COLUMNS)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Each distinct line's ``status``: 'header', 'accepted', or 'rejected' with a ``reason``."""
+def parse_lines(lines: DataFrame, types: Mapping[str, str] = SOLD_TYPES) -> DataFrame:
+    """Each distinct line's ``status``: 'header', 'accepted', or 'rejected' with a ``reason``.
+
+    ``types`` declares the fields, the id first and any price last.
+    """
+    numeric = _numeric(types)
     split = f"""if(contains(line_text, '"'),
         regexp_extract_all(line_text || ',', r'{_FIELD}', 1), split(line_text, ','))"""
     unquoted = """transform(raw, field -> if(startswith(field, '"'),
         replace(substring(field, 2, length(field) - 2), '""', '"'), field))"""
     nulls = literal_sql(list(NULL_TOKENS), "array<string>")
-    numeric = array_sql(str(_POSITION[name]) for name in _NUMERIC)
-    is_wide = array_sql(str(SOLD_TYPES[name] == "bigint") for name in _NUMERIC)
-    bad_numbers = f"""filter({literal_sql(list(_NUMERIC), "array<string>")}, (name, i) ->
+    is_wide = array_sql(str(types[name] == "bigint") for name in numeric)
+    bad_numbers = f"""filter({literal_sql(numeric, "array<string>")}, (name, i) ->
         texts[i] IS NOT NULL
         AND if({is_wide}[i], numbers[i], try_cast(numbers[i] AS int)) IS NULL)"""
     reason = f"""CASE
         WHEN line_no = 1 THEN NULL
         WHEN array_join(raw, ',') != line_text THEN 'misplaced quote'
-        WHEN size(raw) != {len(SOLD_TYPES)} THEN size(raw) || ' fields instead of {len(SOLD_TYPES)}'
+        WHEN size(raw) != {len(types)} THEN size(raw) || ' fields instead of {len(types)}'
         WHEN size(bad) > 0 THEN 'malformed number in ' || array_join(bad, ', ')
         WHEN element_at(numbers, 1) IS NULL THEN 'no id'
-        WHEN coalesce(element_at(numbers, -1), 0) <= 0 THEN 'no price above 0'
+        WHEN {PRICE in types} AND coalesce(element_at(numbers, -1), 0) <= 0 THEN 'no price above 0'
     END"""
+    positions = array_sql(str(list(types).index(name)) for name in numeric)
     steps = {
         "raw": split,
         "fields": f"transform({unquoted}, text -> if(array_contains({nulls}, text), NULL, text))",
-        "texts": f"transform({numeric}, position -> get(fields, position))",
+        "texts": f"transform({positions}, position -> get(fields, position))",
         "numbers": f"""transform(texts,
             text -> try_cast(regexp_extract(text, r'{_WHOLE_NUMBER}', 1) AS bigint))""",
         "bad": bad_numbers,
@@ -82,18 +87,27 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.drop("raw", "texts", "bad")
 
 
-def accepted_homes(parsed: DataFrame) -> DataFrame:
-    """The accepted lines: where they came from, then the typed columns of ``homes_sold``."""
+def accepted_homes(parsed: DataFrame, types: Mapping[str, str] = SOLD_TYPES) -> DataFrame:
+    """The accepted lines: where they came from, then their typed fields."""
+    numeric = _numeric(types)
     columns = [
-        f"cast(numbers[{_NUMERIC.index(name)}] AS {kind}) AS {name}"
-        if name in _NUMERIC
-        else f"fields[{_POSITION[name]}] AS {name}"
-        for name, kind in SOLD_TYPES.items()
+        f"cast(numbers[{numeric.index(name)}] AS {kind}) AS {name}"
+        if name in numeric
+        else f"fields[{position}] AS {name}"
+        for position, (name, kind) in enumerate(types.items())
     ]
     accepted = parsed.where(F.col("status") == "accepted")
     return accepted.selectExpr("file_name", "line_no", "exported_at", *columns)
 
 
+def read_homes_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """Read CSV files that must be wholly sound: any rejected line fails."""
+    with persisted(parse_lines(read_lines(spark, path), types)) as parsed:
+        if line := rejected_lines(parsed).first():
+            raise DataError(f"Line {line.line_no} of {line.file_name}: {line.reason}.")
+        return checkpointed(accepted_homes(parsed, types).select(*types))
+
+
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == "rejected").select(*_LINE_COLUMNS, "reason")
 
@@ -102,3 +116,7 @@ def with_feature_lists(homes: DataFrame, *leading: str) -> DataFrame:
     """The ``leading`` columns, the features packed as ``numbers`` and ``categories``, the price."""
     lists = [f"{array_sql(NUMBERS)} AS numbers", f"{array_sql(CATEGORIES)} AS categories"]
     return homes.selectExpr(*leading, *lists, PRICE)
+
+
+def _numeric(types: Mapping[str, str]) -> list[str]:
+    return [name for name, kind in types.items() if kind != "string"]

@@ -120,9 +120,9 @@ class Folder:
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema, sep: str = ";") -> DataFrame:
     """Read files written by ``Folder.write_csv``; a field that does not fit the schema fails."""
-    return spark.read.csv(
-        paths, schema, sep=sep, header=True, escape='"', multiLine=True, mode="FAILFAST"
-    )
+    # With a null token that never occurs, only a bare empty field is null and "" stays empty text.
+    options = {"header": True, "escape": '"', "nullValue": "\0null", "multiLine": True}
+    return spark.read.csv(paths, schema, sep, mode="FAILFAST", **options)
 
 
 class RollingCheckpoint:

@@ -7,15 +7,26 @@ from pyspark.sql.types import DataType, NumericType, StructType, TimestampNTZTyp
 
 from hearthmark.runtime import DataError
 from hearthmark.schema import TABLE_SCHEMAS
+from hearthmark.sources.deliveries import read_homes_csv
+from hearthmark.sources.folders import Folder
+
+_HOME_TABLES = ("homes_sold", "homes_unpriced")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with exactly its declared columns.
 
     Parquet would fill a declared column that the files lack with nulls, so the stored schema is
-    checked first.
+    checked first. The tables of homes may also be ``<name>.csv``, with the columns in order.
     """
     declared = StructType.fromDDL(TABLE_SCHEMAS[name])
+    csv = Folder(spark, data_dir) / f"{name}.csv"
+    if name in _HOME_TABLES and csv.exists() and not Folder(
+        spark, table_path(data_dir, name)
+    ).exists():
+        return read_homes_csv(
+            spark, csv.path, {f.name: f.dataType.simpleString() for f in declared}
+        )
     stored = spark.read.parquet(table_path(data_dir, name))
     kinds = {field.name: _kind(field.dataType) for field in stored.schema}
     faults = [

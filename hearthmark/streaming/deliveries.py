@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthmark.operators.blocks import persisted
-from hearthmark.runtime import concurrently
+from hearthmark.runtime import concurrently, persisted
 from hearthmark.schema import KEY, TABLE_SCHEMAS
 from hearthmark.sources import deliveries
 from hearthmark.sources.folders import Folder

@@ -222,6 +222,7 @@ def saved_oof(homes: list[dict]) -> list[dict]:
         *boost[::9],
         *_spoiled(_predictions("e23_network", homes, 0.06)),
         *[row | same_error for row in _predictions('E11_Lasso; "prøve"/2 ', homes[:30], 0)],
+        *_predictions("", homes[:1], 0),
         *[row | {"prediction_log": None} for row in _predictions("unusable", homes[:3], 0)],
     ]
 

@@ -4,10 +4,8 @@ import numpy as np
 import pytest
 
 from hearthmark import cli
-from hearthmark.operators.curves import best_steps
-from hearthmark.plans import experiments, scoring
+from hearthmark.plans import experiments, saved_predictions, scoring, tuning
 from hearthmark.schema import FEATURES
-from hearthmark.sources import histories
 from tests import brute_force, made_up
 from tests.support import assert_same, read_files, rows_of, to_pandas
 
@@ -48,14 +46,16 @@ def test_the_blend_experiment(spark, data_dir, tmp_path):
         read_files(edition / "reports/fold_scores.csv")["rmse_log"].std(ddof=0)
     )
 
-    parsed = histories.parse_histories(
-        histories.read_history_files(spark, str(edition / "history"))
-    )
+    saved_predictions.gather_experiments(spark, str(tmp_path), str(tmp_path))
+    saved = str(tmp_path / "saved/run-000001")
     best = (
-        to_pandas(best_steps(histories.fold_curves(parsed)))
-        .groupby("experiment")["validation_rmse"]
+        to_pandas(tuning.best_step_per_fold(spark, saved)).groupby("experiment")["validation_rmse"]
     )
     assert np.allclose(best.mean(), summary.loc[["boosting", "network"], "mean_cv_rmse"])
+    leader = saved_predictions.experiment_leaderboard(spark, saved).first()
+    assert (leader.experiment, leader.holdout_rmse) == (
+        "main", pytest.approx(metrics["rmse_log"][1])
+    )
     rescored = scoring.score_saved_blend(spark, data_dir, str(edition / "models"))
     assert_same(
         scoring.read_submission(spark, str(tmp_path), "main"), rescored.select("id", "sale_price")
@@ -112,7 +112,7 @@ def test_the_command_line_passes_its_options_on(spark, made_up_dir, tmp_path):
     assert cli.main(["run", "worst_errors_overall", *paths, "--set", "count=1"]) == 0
     assert spark.read.parquet(
         f"{tmp_path}/results/worst_errors_overall/run-000001/table"
-    ).count() == 6
+    ).count() == 7
 
 
 @pytest.mark.parametrize("fault", [{"id": 1}, {"sale_price": 0}, {"lot_area": -1}])

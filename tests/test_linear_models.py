@@ -4,9 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from hearthmark.learners import linear_solvers
+from hearthmark.learners import linear_designs, linear_solvers
 from hearthmark.learners.linear import ElasticNet, Lasso
+from hearthmark.operators.recipes import Recipe
 from hearthmark.plans import experiments, interpretation, linear_studies
+from hearthmark.plans.preparation import read_development
 from hearthmark.schema import FEATURES, SELECTED
 from tests import brute_force
 from tests.brute_force import cross_validate, development, fold_parts, linear_learner
@@ -32,6 +34,18 @@ def test_experiment_equals_a_plain_fit(spark, data_dir, job, penalty, share_with
     assert ((actual - expected).abs() < distance).mean() >= share_within
 
 
+def test_designs_too_wide_to_sum_are_fitted_iteratively(spark, made_up_dir, monkeypatch):
+    homes, learner = read_development(spark, made_up_dir), ElasticNet(0.01, 0.3)
+    recipe = Recipe(("lot_frontage", "overall_qual", "neighborhood", "utilities", "garage_type"))
+    summed = linear_designs.fold_designs(homes, 5, recipe)[2]
+    monkeypatch.setattr(linear_designs, "RAW_COLUMN_LIMIT", 10)
+    monkeypatch.setattr("hearthmark.models.linear._SCANNED_LEVELS", 1)
+    sparse = linear_designs.fold_designs(homes, 5, recipe)[2]
+    exact, iterated = learner.solve(summed), learner.solve(sparse)
+    assert sparse.rank() is None and np.allclose(iterated.weights, exact.weights, atol=1e-4)
+    assert sparse.held_error(iterated) == pytest.approx(summed.held_error(exact), abs=1e-5)
+
+
 def test_design_rank(spark, data_dir):
     expected = []
     for fold, training, _ in fold_parts(development(data_dir)):

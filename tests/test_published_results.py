@@ -77,7 +77,7 @@ def test_an_export_replaces_only_its_own_experiments_files(spark, made_up_dir, t
     for folder in tmp_path.glob("prediction_errors/run-000001/errors/of=*"):
         files = read_files(folder)
         assert files["place"].tolist() == list(range(1, len(files) + 1))
-        assert files["experiment"].nunique() == 1
+        assert files["experiment"].nunique(dropna=False) == 1
     again = made_up.write_tables(
         tmp_path / "again", saved_oof=rows_of(made_up_dir, "saved_oof")[:4]
     )
