@@ -12,24 +12,33 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmark.learners.splitting import Frontier, Grower, Sapling, Splits
 from hearthmark.models.ensemble import encode_all
 from hearthmark.models.trees import Binning, Tree
-from hearthmark.operators.blocks import Block, fold_blocks, map_records, pack, rows_by_label, unpack
+from hearthmark.operators.blocks import (
+    BLOCK_ROWS,
+    Block,
+    fold_blocks,
+    map_records,
+    pack,
+    rows_by_label,
+    unpack,
+)
 from hearthmark.operators.fold_statistics import FoldFit, development_size, fit_folds
 from hearthmark.operators.recipes import TARGET, Recipe
 from hearthmark.schema import KEY
 
-BLOCK_ROWS = 65_536
-
-# The cell that carries a node's totals, and the edge that gives null a bin below every value.
+# The bin that carries a node's totals, and the edge that gives null a bin below every value.
 _WHOLE_NODE = -1
 _BELOW_ALL = -sys.float_info.max
 
+# A tree is named by its fold and number.
 TreeId = tuple[int, int]
+
+# Gives the ``weighted`` targets of a block's homes for a fold and a tree key.
 Weigh = Callable[[int, Block, int], np.ndarray]
 
 
@@ -47,7 +56,7 @@ class BinnedHomes(NamedTuple):
 
 
 def bin_homes(
-    development: DataFrame, folds: int, recipe: Recipe, bins: int, block_rows: int
+    development: DataFrame, folds: int, recipe: Recipe, bins: int, task_rows: int
 ) -> BinnedHomes:
     prepared = recipe.training_frame(development)
     fits = fit_folds(prepared, recipe, folds, bins)
@@ -63,9 +72,8 @@ def bin_homes(
         }
 
     count = development_size(fits)
-    return BinnedHomes(
-        fold_blocks(prepared, count, list(fits), encode, block_rows), count, binnings, means
-    )
+    blocks = fold_blocks(prepared, count, list(fits), encode, min(BLOCK_ROWS, task_rows))
+    return BinnedHomes(blocks, count, binnings, means)
 
 
 def grow_crowns(
@@ -75,79 +83,56 @@ def grow_crowns(
     weigh: Weigh,
     down_to: int = 0,
 ) -> dict[TreeId, Sapling]:
-    """Grow the (fold, number) trees until no node of more than ``down_to`` homes can be split.
-
-    ``weigh(fold, block, tree key)`` gives the ``weighted`` targets of a block's homes.
-    """
-    saplings, frontiers = {}, {tree: Frontier.root() for tree in trees}
+    """Grow the trees until no node of more than ``down_to`` homes can be split."""
+    saplings = {(fold, number): Sapling(growers[fold]) for fold, number in trees}
+    frontiers = dict.fromkeys(saplings, Frontier.root())
     while frontiers:
-        grown = {t: saplings.get(t) or Sapling(growers[t[0]], f) for t, f in frontiers.items()}
-        found = _split_level(
-            blocks, growers, {t: s.tree() for t, s in grown.items()}, frontiers, weigh
-        )
-        for tree, outcomes in groupby(sorted(found, key=lambda row: row[:3]), lambda row: row[:2]):
-            totals, *splits = map(np.concatenate, zip(*(unpack(row.outcome) for row in outcomes)))
+        growing = {tree: (saplings[tree].tree(), frontier) for tree, frontier in frontiers.items()}
+        cells = _sum_cells(blocks, growers, growing, weigh)
+        for tree, totals, splits in _choose_splits(cells, growers):
             grower, frontier = growers[tree[0]], frontiers[tree]._replace(totals=totals)
-            # The root's size is known only now, and may forbid its split.
-            allowed = grower.is_open(frontier)[Splits(*splits).slot]
-            sapling = saplings.setdefault(tree, Sapling(grower, frontier))
-            born = sapling.split(frontier, Splits(*(part[allowed] for part in splits)))
+            if frontier.depth == 0:
+                # The root's size is known only now, and may forbid its split.
+                saplings[tree] = Sapling(grower, frontier)
+                splits = Splits(*(part[: int(grower.is_open(frontier)[0])] for part in splits))
+            born = saplings[tree].split(frontier, splits)
             frontiers[tree] = born.pick(grower.is_open(born) & (born.totals.real > down_to))
         frontiers = {tree: frontier for tree, frontier in frontiers.items() if len(frontier.nodes)}
     return saplings
 
 
-def _split_level(
+def _sum_cells(
     blocks: DataFrame,
     growers: dict[int, Grower],
-    trees: dict[TreeId, Tree],
-    frontiers: dict[TreeId, Frontier],
+    growing: dict[TreeId, tuple[Tree, Frontier]],
     weigh: Weigh,
-) -> list[Row]:
-    """Rows (fold, tree, first, outcome): totals and splits of the open nodes from ``first`` on."""
+) -> DataFrame:
+    """Weight and target sum per tree, open node and bin.
+
+    Open nodes are taken in batches: a node is number ``first + slot`` of its frontier.
+    """
 
     def count(records: Iterator[dict]) -> Iterator[dict]:
         for record in records:
-            fold, block = record["fold"], unpack(record["block"])
-            for tree in (tree for tree in trees if tree[0] == fold):
-                key = growers[fold].tree_key(tree[1])
-                sums = weigh(fold, block, key)
-                for cells in _count_cells(
-                    growers[fold], block["codes"], sums, trees[tree], key, frontiers[tree]
-                ):
-                    yield {"fold": fold, "tree": tree[1], **cells}
-
-    def choose(key: tuple, cells: pa.Table) -> pa.Table:
-        fold, number, first = (part.as_py() for part in key)
-        cells = cells.sort_by([("slot", "ascending"), ("bin", "ascending")])
-        slots, bins = (np.asarray(cells[name], np.intp) for name in ("slot", "bin"))
-        sums, whole = (
-            np.asarray(cells["weight"]) + 1j * np.asarray(cells["total"]), bins == _WHOLE_NODE
-        )
-        splits = growers[fold].best_splits(slots[~whole], bins[~whole], sums[~whole], sums[whole])
-        outcome = pack((sums[whole], *splits._replace(slot=first + splits.slot)))
-        return pa.table({"fold": [fold], "tree": [number], "first": [first], "outcome": [outcome]})
+            block, grower = unpack(record["block"]), growers[record["fold"]]
+            for (fold, number), (tree, frontier) in growing.items():
+                if fold == record["fold"]:
+                    key = grower.tree_key(number)
+                    homes = block["codes"], weigh(fold, block, key)
+                    for cells in _cells_of_block(grower, *homes, tree, key, frontier):
+                        yield {"fold": fold, "tree": number, **cells}
 
     cell = "fold int, tree int, first int, slot int, bin int"
     return (
         map_records(blocks, count, f"{cell}, weight double, total double")
         .groupBy("fold", "tree", "first", "slot", "bin")
-        .agg(F.expr("sum(weight) AS weight"), F.expr("sum(total) AS total"))
-        .groupBy("fold", "tree", "first")
-        .applyInArrow(choose, "fold bigint, tree bigint, first bigint, outcome binary")
-        .collect()
+        .agg(F.sum("weight").alias("weight"), F.sum("total").alias("total"))
     )
 
 
-def _count_cells(
-    grower: Grower,
-    codes: np.ndarray,
-    sums: np.ndarray,
-    tree: Tree,
-    tree_key: int,
-    frontier: Frontier,
+def _cells_of_block(
+    grower: Grower, codes: np.ndarray, sums: np.ndarray, tree: Tree, key: int, frontier: Frontier
 ) -> Iterator[dict]:
-    """One block's cells, for a batch of open nodes at a time."""
     position = np.full(len(tree.nodes), -1)
     position[frontier.nodes] = np.arange(len(frontier.nodes))
     positions, step = position[tree.leaves(codes)], grower.nodes_at_once
@@ -156,16 +141,34 @@ def _count_cells(
             continue
         paths = frontier.paths[first : first + step]
         histogram = grower.histogram(codes[rows], sums[rows], positions[rows] - first, len(paths))
-        totals = (
-            np.arange(len(paths)), _WHOLE_NODE, histogram[:, : grower.binning.sizes[0]].sum(1)
-        )
-        for slot, bin_no, cell in (grower.cells(histogram, tree_key, paths), totals):
-            yield {
-                "first": first, "slot": slot, "bin": bin_no, "weight": cell.real, "total": cell.imag
-            }
+        totals = histogram[:, : grower.binning.sizes[0]].sum(axis=1)
+        whole_nodes = np.arange(len(paths)), _WHOLE_NODE, totals
+        for slots, bins, cell in (grower.cells(histogram, key, paths), whole_nodes):
+            yield dict(first=first, slot=slots, bin=bins, weight=cell.real, total=cell.imag)
+
+
+def _choose_splits(
+    cells: DataFrame, growers: dict[int, Grower]
+) -> Iterator[tuple[TreeId, np.ndarray, Splits]]:
+    """Per tree, the totals of its open nodes and their best splits."""
+
+    def choose(key: tuple, batch: pa.Table) -> pa.Table:
+        fold, number, first = (part.as_py() for part in key)
+        batch = batch.sort_by([("slot", "ascending"), ("bin", "ascending")])
+        slots, bins = (np.asarray(batch[name], np.intp) for name in ("slot", "bin"))
+        sums = np.asarray(batch["weight"]) + 1j * np.asarray(batch["total"])
+        whole = bins == _WHOLE_NODE
+        splits = growers[fold].best_splits(slots[~whole], bins[~whole], sums[~whole], sums[whole])
+        outcome = pack((sums[whole], *splits._replace(slot=first + splits.slot)))
+        return pa.table({"fold": [fold], "tree": [number], "first": [first], "outcome": [outcome]})
+
+    schema = "fold bigint, tree bigint, first bigint, outcome binary"
+    chosen = cells.groupBy("fold", "tree", "first").applyInArrow(choose, schema)
+    for tree, rows in groupby(sorted(chosen.collect()), lambda row: (row.fold, row.tree)):
+        totals, *splits = map(np.concatenate, zip(*(unpack(row.outcome) for row in rows)))
+        yield tree, totals, Splits(*splits)
 
 
 def _binning(fit: FoldFit) -> Binning:
-    return Binning(
-        {name: [_BELOW_ALL, *number.edges[:-1]] for name, number in fit.numbers.items()}, fit.levels
-    )
+    edges = {name: [_BELOW_ALL, *number.edges[:-1]] for name, number in fit.numbers.items()}
+    return Binning(edges, fit.levels)

@@ -165,14 +165,13 @@ class SparseDesign(FoldDesign):
         filled = {c: F.concat(F.lit("="), F.coalesce(c, F.lit(self.fit.modes[c]))) for c in labels}
         training = self.development.where(F.col("fold") != self.fold)
         homes = self.recipe.training_frame(training).withColumns(scaled | filled)
-        indices, flags = ([f"{name}_{form}" for name in labels] for form in ("index", "flags"))
-        if labels:
+        for name, known in labels.items():
             # First and unseen levels share the last index, which the encoder drops.
-            indexer = StringIndexerModel.from_arrays_of_labels(
-                list(labels.values()), list(labels), indices, "keep"
-            )
+            indexer = StringIndexerModel.from_labels(known, name, f"{name}_index", "keep")
+            encoder = OneHotEncoder(inputCol=f"{name}_index", outputCol=f"{name}_flags")
             homes = indexer.transform(homes)
-            homes = OneHotEncoder(inputCols=indices, outputCols=flags).fit(homes).transform(homes)
+            homes = encoder.fit(homes).transform(homes)
+        flags = [f"{name}_flags" for name in labels]
         return VectorAssembler(inputCols=[*scaled, *flags], outputCol="features").transform(homes)
 
 

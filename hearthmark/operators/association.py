@@ -1,7 +1,6 @@
 """How strongly columns relate to the target and to each other."""
 
 from collections.abc import Iterator, Sequence
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,7 @@ MISSING_LEVEL = "Missing"
 # Strengths are compared at this precision, so that rounding noise does not decide a place.
 _PLACE_DECIMALS = 9
 _ROWS_PER_COUNT = 131_072
+_CELL_COLUMNS = ["i", "j", "a", "b", "homes"]
 _MOMENTS = ("mean_x", "mean_y", "low_x", "low_y", "high_x", "high_y", "xx", "yy", "xy")
 
 
@@ -40,32 +40,24 @@ def target_correlations(frame: DataFrame, numbers: Sequence[str], target: str) -
 def list_correlations(frame: DataFrame, values: Column) -> DataFrame:
     """(i, j, homes, correlation) for all positions of a list of fixed length, over the rows that
     have both. Batches are reduced to moments by matrix products, so no row is ever expanded."""
-    x, y, homes = (
-        F.col("mean_x") - F.col("center_x"), F.col("mean_y") - F.col("center_y"), F.col("homes")
-    )
-    pair = Window.partitionBy("i", "j")
-    varies = (F.min("low_x") < F.max("high_x")) & (F.min("low_y") < F.max("high_y"))
-    xy, xx, yy = (
-        F.sum(F.col(c) + homes * a * b) for c, a, b in (("xy", x, y), ("xx", x, x), ("yy", y, y))
-    )
+
+    def offset_sql(side: str) -> str:
+        """How far a batch's mean lies from the mean of all batches."""
+        pair = "OVER (PARTITION BY i, j)"
+        overall = f"try_divide(sum(homes * mean_{side}) {pair}, sum(homes) {pair})"
+        return f"mean_{side} - {overall} AS {side}"
+
+    coefficient = """CASE WHEN min(low_x) < max(high_x) AND min(low_y) < max(high_y)
+        THEN try_divide(
+            sum(xy + homes * x * y), sqrt(sum(xx + homes * x * x) * sum(yy + homes * y * y)))
+        END"""
+    moments = ", ".join(f"{name} double" for name in _MOMENTS)
     return (
         frame.select(values)
-        .mapInArrow(
-            _pair_moments, f"i int, j int, homes bigint, {' double, '.join(_MOMENTS)} double"
-        )
-        .withColumns(
-            {
-                f"center_{s}": F.try_divide(
-                    F.sum(homes * F.col(f"mean_{s}")).over(pair), F.sum(homes).over(pair)
-                )
-                for s in "xy"
-            }
-        )
+        .mapInArrow(_pair_moments, f"i int, j int, homes bigint, {moments}")
+        .selectExpr("*", offset_sql("x"), offset_sql("y"))
         .groupBy("i", "j")
-        .agg(
-            F.sum(homes).alias("homes"),
-            F.when(varies, F.try_divide(xy, F.sqrt(xx * yy))).alias("correlation"),
-        )
+        .agg(F.sum("homes").alias("homes"), F.expr(coefficient).alias("correlation"))
     )
 
 
@@ -140,32 +132,23 @@ def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for table in tables_of(batches, _ROWS_PER_COUNT):
         values = np.asarray(pc.list_flatten(table[0])).reshape(len(table), -1).T.copy()
         present = ~np.isnan(values)
-        weights = present.astype(float)
-        shift = np.nansum(values, axis=1, keepdims=True) / np.maximum(
-            weights.sum(axis=1, keepdims=True), 1
+        low, high = (
+            np.column_stack(
+                [extreme.reduce(values, 1, where=rows, initial=none) for rows in present]
+            )
+            for extreme, none in ((np.fmin, np.inf), (np.fmax, -np.inf))
         )
-        shifted = np.where(present, values - shift, 0)
-        homes, sums = weights @ weights.T, shifted @ weights.T
+        # Products are taken about each position's least value, which keeps their sums small.
+        shift = np.nan_to_num(low.diagonal(), posinf=0)[:, None]
+        shifted, weights = np.where(present, values - shift, 0), present.T.astype(float)
+        homes, sums = weights.T @ weights, shifted @ weights
         means = sums / np.maximum(homes, 1)
-        squares = np.square(shifted) @ weights.T - sums * means
-        low = np.array(
-            [np.fmin.reduce(values, 1, where=both, initial=np.inf) for both in present]
-        ).T
-        high = np.array(
-            [np.fmax.reduce(values, 1, where=both, initial=-np.inf) for both in present]
-        ).T
-        moments = [
-            side for matrix in (means + shift, low, high, squares) for side in (matrix, matrix.T)
-        ]
-        columns = [
-            *np.indices(homes.shape, np.int32),
-            homes.astype(np.int64),
-            *moments,
-            shifted @ shifted.T - sums * means.T,
-        ]
-        yield pa.record_batch(
-            [column.ravel() for column in columns], ["i", "j", "homes", *_MOMENTS]
-        )
+        squares = np.square(shifted) @ weights - sums * means
+        products = shifted @ shifted.T - sums * means.T
+        means += shift
+        moments = [means, means.T, low, low.T, high, high.T, squares, squares.T, products]
+        columns = [*np.indices(homes.shape, np.int32), homes.astype(np.int64), *moments]
+        yield pa.record_batch([c.ravel() for c in columns], ["i", "j", "homes", *_MOMENTS])
 
 
 def _count_level_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,24 +159,15 @@ def _count_level_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             for column in table.columns
         ]
         codes = [column.indices.to_numpy().astype(np.int64) for column in encoded]
-        counted = []
-        for i, j in combinations(range(len(encoded)), 2):
-            first, second = encoded[i].dictionary, encoded[j].dictionary
-            cells, homes = _tally(codes[i] * len(second) + codes[j], len(first) * len(second))
-            counted.append(
-                pa.record_batch(
-                    {
-                        "i": np.full(len(cells), i, np.int32),
-                        "j": np.full(len(cells), j, np.int32),
-                        "a": first.take(cells // len(second)),
-                        "b": second.take(cells % len(second)),
-                        "homes": homes,
-                    }
-                )
-            )
-            if j == len(encoded) - 1:
-                yield pa.concat_batches(counted)
-                counted = []
+        for i, first in enumerate(encoded[:-1]):
+            counted = []
+            for j in range(i + 1, len(encoded)):
+                rows, columns = first.dictionary, encoded[j].dictionary
+                cells, homes = _tally(codes[i] * len(columns) + codes[j], len(rows) * len(columns))
+                pair = [np.full(len(cells), position, np.int32) for position in (i, j)]
+                levels = [rows.take(cells // len(columns)), columns.take(cells % len(columns))]
+                counted.append(pa.record_batch([*pair, *levels, homes], _CELL_COLUMNS))
+            yield pa.concat_batches(counted)
 
 
 def _tally(codes: np.ndarray, possible: int) -> tuple[np.ndarray, np.ndarray]:

@@ -21,6 +21,8 @@ from hearthmark.schema import KEY
 
 Block = dict[str, np.ndarray]
 
+BLOCK_ROWS = 65_536
+
 _ROWS_PER_PARTITION = 1_000_000
 _BYTES_PER_SUM = 64 * 2**20
 
@@ -128,7 +130,7 @@ def map_records(
 def map_groups(
     frame: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[Column | str],
     placement: tuple[int, Column],
     work: Callable[[tuple, Iterator[dict]], Iterable[dict]],
     schema: str,

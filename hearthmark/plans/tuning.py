@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmark.learners.search import (
+from hearthmark.learners.searches import (
     NATIVE_BOOSTING_SEARCH,
     ONEHOT_BOOSTING_SEARCH,
     ForestSearch,
     Search,
-    run_study,
 )
+from hearthmark.learners.studies import run_study
 from hearthmark.operators import curves, trials
 from hearthmark.operators.splits import Split
 from hearthmark.plans.preparation import read_development

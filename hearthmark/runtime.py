@@ -9,6 +9,7 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -88,5 +89,5 @@ def small_frame(spark: SparkSession, rows: Iterable[tuple | dict], schema: str)
     struct = StructType.fromDDL(schema)
     records = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
     if not records:
-        return spark.createDataFrame([], struct)
+        return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in struct])
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

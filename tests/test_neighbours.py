@@ -45,7 +45,7 @@ def test_join_over_many_cells_and_lanes(spark):
         [(1, *q) for q in enumerate(queries.tolist())],
         "space int, q int, point array<double>",
     )
-    found = NeighbourJoin(cell_rows=60, lane_rows=50).nearest(
+    found = NeighbourJoin(cell_rows=50).nearest(
         known, asking, ["q"], {1: SCALE}, 1500
     )
     neighbours = to_pandas(found).sort_values(["q", "place"])["neighbour_id"]
