@@ -23,7 +23,7 @@ from hearthmark.plans import (
     tuning,
 )
 from hearthmark.session import build_session
-from hearthmark.sources.folders import Folder
+from hearthmark.sources.folders import publish
 from hearthmark.streaming import deliveries, metrics
 from hearthmark.streaming import scoring as stream_scoring
 
@@ -112,9 +112,7 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         name: value for name, value in common.items() if name in accepted or "options" in accepted
     }
     result = job(spark, options.data, **given, **dict(options.set))
-    with Folder.for_output(
-        spark, f"{options.output}/results", options.job
-    ).new_edition() as edition:
+    with publish(spark, f"{options.output}/results", options.job) as edition:
         edition.write_parquet("table", result).show()
 
 

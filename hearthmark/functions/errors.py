@@ -37,7 +37,8 @@ def rmse(error: Column) -> Column:
 
 def metric_columns() -> list[Column]:
     """The row count and the eight metrics as aggregates; all but the first are in dollars."""
-    price, miss = F.col(PRICE).cast("double"), F.abs(price_error())
+    price = F.col(PRICE).cast("double")
+    miss = F.abs(price_error())
     mse = F.avg(miss * miss)
     return [
         F.count("*").alias("homes"),

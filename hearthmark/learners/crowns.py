@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthmark.learners.histograms import Tally
 from hearthmark.learners.splitting import Frontier, Grower, Sapling, Splits
 from hearthmark.models.ensemble import encode_all
 from hearthmark.models.trees import Binning, Tree
@@ -90,7 +91,8 @@ def grow_crowns(
         growing = {tree: (saplings[tree].tree(), frontier) for tree, frontier in frontiers.items()}
         cells = _sum_cells(blocks, growers, growing, weigh)
         for tree, totals, splits in _choose_splits(cells, growers):
-            grower, frontier = growers[tree[0]], frontiers[tree]._replace(totals=totals)
+            grower = growers[tree[0]]
+            frontier = frontiers[tree]._replace(totals=totals)
             if frontier.depth == 0:
                 # The root's size is known only now, and may forbid its split.
                 saplings[tree] = Sapling(grower, frontier)
@@ -114,7 +116,8 @@ def _sum_cells(
 
     def count(records: Iterator[dict]) -> Iterator[dict]:
         for record in records:
-            block, grower = unpack(record["block"]), growers[record["fold"]]
+            block = unpack(record["block"])
+            grower = growers[record["fold"]]
             for (fold, number), (tree, frontier) in growing.items():
                 if fold == record["fold"]:
                     key = grower.tree_key(number)
@@ -133,14 +136,16 @@ def _sum_cells(
 def _cells_of_block(
     grower: Grower, codes: np.ndarray, sums: np.ndarray, tree: Tree, key: int, frontier: Frontier
 ) -> Iterator[dict]:
+    tally = Tally(codes, grower.binning.sizes)
     position = np.full(len(tree.nodes), -1)
     position[frontier.nodes] = np.arange(len(frontier.nodes))
-    positions, step = position[tree.leaves(codes)], grower.nodes_at_once
+    positions = position[tree.leaves(codes)]
+    step = grower.nodes_at_once
     for first, rows in rows_by_label(positions // step * step):
         if first < 0:
             continue
         paths = frontier.paths[first : first + step]
-        histogram = grower.histogram(codes[rows], sums[rows], positions[rows] - first, len(paths))
+        histogram = tally.histogram(sums, rows, positions[rows] - first, len(paths))
         totals = histogram[:, : grower.binning.sizes[0]].sum(axis=1)
         whole_nodes = np.arange(len(paths)), _WHOLE_NODE, totals
         for slots, bins, cell in (grower.cells(histogram, key, paths), whole_nodes):

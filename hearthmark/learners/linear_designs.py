@@ -190,7 +190,8 @@ def fold_designs(
     sums = sum_by_fold(partials, prepared.rdd.getNumPartitions(), 8 * raw.width**2)
     designs = {}
     for fold, fit in fits.items():
-        mix, training = raw.mix(fit, _columns(fit)), sum(sums[f] for f in fits if f != fold)
+        mix = raw.mix(fit, _columns(fit))
+        training = sum(sums[f] for f in fits if f != fold)
         designs[fold] = SummedDesign(
             fit, _columns(fit), mix @ training @ mix.T, mix @ sums[fold] @ mix.T
         )
@@ -213,7 +214,8 @@ class _RawColumns:
         sizes = dict.fromkeys(self.shifts, 1) | {n: len(v) for n, v in self.levels.items()}
         self.start, self.null, self.width = {}, {}, _TARGET
         for name, size in sizes.items():
-            self.start[name], self.null[name] = self.width, self.width + size
+            self.start[name] = self.width
+            self.null[name] = self.width + size
             self.width += size + 1
 
     def sum_products(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,9 +236,11 @@ class _RawColumns:
         for name, start in self.start.items():
             null = np.asarray(batch[name].is_null())
             if name in self.levels:
-                column, value = start + level_positions(batch[name], self.levels[name]), 1.0
+                column = start + level_positions(batch[name], self.levels[name])
+                value = 1.0
             else:
-                column, value = start, as_numbers(batch[name], 0.0) - self.shifts[name]
+                column = start
+                value = as_numbers(batch[name], 0.0) - self.shifts[name]
             columns.append(np.where(null, self.null[name], column))
             values.append(np.where(null, 1.0, value))
         return np.column_stack(columns), np.column_stack(values)

@@ -22,7 +22,8 @@ def rank(gram: np.ndarray) -> int:
 def least_norm(gram: np.ndarray, pull: np.ndarray) -> np.ndarray:
     """Of all least-squares solutions, that with the least sum of squared coefficients."""
     lengths, values, vectors = _spectrum(gram)
-    real, directions = values > _RANK_TOLERANCE, vectors / lengths[:, None]
+    real = values > _RANK_TOLERANCE
+    directions = vectors / lengths[:, None]
     solution = directions[:, real] @ (pull @ directions[:, real] / values[real])
     idle, _ = np.linalg.qr(directions[:, ~real])
     return np.where(gram.diagonal() > 0, solution - idle @ (solution @ idle), 0)

@@ -55,7 +55,8 @@ class Range(NamedTuple):
         """Any value or, given ``near``, one that is typically a fifth of the range away."""
         forth, back = (math.log, math.exp) if self.logarithmic else (float, float)
         margin = 0.5 if isinstance(self.low, int) else 0
-        low, high = forth(self.low - margin), forth(self.high + margin)
+        low = forth(self.low - margin)
+        high = forth(self.high + margin)
         if near is None:
             drawn = random.uniform(low, high)
         else:
@@ -81,7 +82,8 @@ class BoostingSearch:
     retried: int = 2
 
     def stage(self, number: int, leaders: list[dict]) -> list[list[dict]]:
-        random, ranges = np.random.default_rng([self.learner.seed, number]), self.ranges
+        random = np.random.default_rng([self.learner.seed, number])
+        ranges = self.ranges
         quick = {name: ranges[name].quick for name in ranges if ranges[name].quick}
         candidates = [] if leaders else [{name: ranges[name].baseline for name in ranges}]
         for leader in leaders[: self.retried if quick else 0]:
@@ -159,9 +161,11 @@ class ForestSearch:
             return kind | Pruning(trees, pick(self.max_depth), pick(self.min_split))._asdict()
 
         if number % 2:
-            kinds, most_trees = leaders[:1], self.trees[0] * 2 ** (number // 2 + 1)
+            kinds = leaders[:1]
+            most_trees = self.trees[0] * 2 ** (number // 2 + 1)
         else:
-            kinds, most_trees = list(map(kind_with, self.column_share)), self.trees[0]
+            kinds = list(map(kind_with, self.column_share))
+            most_trees = self.trees[0]
         return [[pruned(kind, most_trees) for _ in range(self.prunings)] for kind in kinds]
 
     def evaluate(

@@ -36,7 +36,8 @@ def run_study(
 ) -> DataFrame:
     """Run those of the first ``budget`` trials that ``folder`` lacks; return them all."""
     spark = development.sparkSession
-    store, of_study = trial_store(folder, STORE_SCHEMA), F.col("study") == study
+    store = trial_store(folder, STORE_SCHEMA)
+    of_study = F.col("study") == study
     settings = _settings(development, search)
     stored = collect_at_most(store.read().where(of_study), TRIAL_LIMIT, "trials in one study")
     if any(trial.settings_json != settings for trial in stored):

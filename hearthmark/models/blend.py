@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from hearthmark.functions.columns import is_positive
 from hearthmark.functions.errors import PREDICTION
 from hearthmark.learners.base import Predictor
+from hearthmark.models.ensemble import Ensemble
 from hearthmark.models.linear import LinearEnsemble
 from hearthmark.models.network import NetworkEnsemble
 from hearthmark.models.trees import TreeEnsemble
 from hearthmark.operators.blending import require_weights, weighted_sum
 from hearthmark.operators.guards import checked
-from hearthmark.runtime import concurrently, spread
+from hearthmark.runtime import DataError, concurrently, spread
 from hearthmark.schema import KEY
 
 ENSEMBLES = {"linear": LinearEnsemble, "tree": TreeEnsemble, "network": NetworkEnsemble}
@@ -32,6 +33,9 @@ class Blend:
 
     def __post_init__(self):
         require_weights(self.weights, self.components)
+        ensembles = [each for each in self.components.values() if isinstance(each, Ensemble)]
+        if len({tuple(ensemble.models) for ensemble in ensembles}) > 1:
+            raise DataError("The components of the blend have models for different folds.")
 
     @classmethod
     def load(cls, spark: SparkSession, models_dir: str, weights: Mapping[str, float]) -> Self:

@@ -95,6 +95,11 @@ class Ensemble:
         rows = saved.to_struct_array() if len(saved) else []
         return cls({row["fold"].as_py(): cls.model_type.from_checkpoint(row) for row in rows})
 
+    @property
+    def features(self) -> list[str]:
+        """The numbers and then the categories, whether or not a model uses them."""
+        return [*self.recipe.numbers, *self.recipe.categories]
+
     def checkpoints(self, spark: SparkSession) -> DataFrame:
         """The models as a frame with the schema of their table."""
         if self._checkpoints is None:

@@ -60,7 +60,8 @@ class LinearModel:
     def terms(self) -> dict[str, Term]:
         terms = {}
         for entry in self.numbers:
-            slope, center = entry["weight"] / entry["spread"], entry["center"]
+            slope = entry["weight"] / entry["spread"]
+            center = entry["center"]
             terms[entry["feature"]] = Term(slope * (entry["fill"] - center), slope, -slope * center)
         for entry in self.categories:
             weights = {level: w for level, w in zip(entry["levels"], entry["weights"]) if w}
@@ -109,9 +110,8 @@ class LinearEnsemble(Ensemble):
         """SQL for the list of a home's terms: those of the numbers, then of the categories."""
 
         def terms_of(features: list[str]) -> str:
-            values, apply = (
-                array_sql(map(self.recipe.sql, features)), _apply_sql(features, "t", "x")
-            )
+            values = array_sql(map(self.recipe.sql, features))
+            apply = _apply_sql(features, "t", "x")
             return f"zip_with({values}, {self._fitted_sql(features, slot)}, (x, t) -> {apply})"
 
         return f"concat({terms_of(self.recipe.numbers)}, {terms_of(self.recipe.categories)})"
@@ -126,7 +126,8 @@ class LinearEnsemble(Ensemble):
         if max(listed, default=0) > _SCANNED_LEVELS:
             return super()._prediction(fold)
         slot = self.slot_sql(fold)
-        terms, intercept = self.terms_sql(slot), self.intercept_sql(slot)
+        terms = self.terms_sql(slot)
+        intercept = self.intercept_sql(slot)
         return F.expr(f"aggregate({terms}, {intercept}, (total, term) -> total + term)")
 
 

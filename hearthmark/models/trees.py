@@ -82,7 +82,8 @@ class Tree:
     def leaves(self, codes: np.ndarray) -> np.ndarray:
         """The leaf that each row of ``codes`` ends in."""
         feature, left = (self.nodes[name].astype(np.intp) for name in ("feature", "left"))
-        sends_right, row_starts = self.sends_right, np.arange(0, codes.size, codes.shape[1])
+        sends_right = self.sends_right
+        row_starts = np.arange(0, codes.size, codes.shape[1])
         at = np.zeros(len(codes), np.intp)
         for _ in range(self.height):
             code = codes.take(row_starts + feature.take(at))
@@ -112,7 +113,8 @@ class BoostedTrees:
             elif not math.isnan(node.threshold):
                 edges[node.feature].add(node.threshold)
         binning = Binning(
-            *({name: sorted(v) for name, v in cuts.items()} for cuts in (edges, levels))
+            {name: sorted(thresholds) for name, thresholds in edges.items()},
+            {name: sorted(listed) for name, listed in levels.items()},
         )
         trees = [_read_tree(saved[number], binning) for number in sorted(saved)]
         return cls(row["bias"].as_py(), binning, trees)
@@ -143,6 +145,7 @@ class TreeEnsemble(Ensemble):
 
 
 def _read_tree(saved: dict[int, tuple], binning: Binning) -> Tree:
+    """Saved nodes may be numbered in any way; they are laid out level by level."""
     visits, nodes = [(saved[0], 0)], []
     sends_right = np.zeros((len(saved), binning.width), bool)
     for (node, depth), goes_right in zip(visits, sends_right):
@@ -155,9 +158,8 @@ def _read_tree(saved: dict[int, tuple], binning: Binning) -> Tree:
         else:
             goes_right[:] = True
             goes_right[[bisect_left(binning.levels[name], level) for level in node.levels]] = False
-        nodes.append(
-            (binning.features.index(name), depth, len(visits), 0, node.cover, node.gain, 0)
-        )
+        feature = binning.features.index(name)
+        nodes.append((feature, depth, len(visits), 0, node.cover, node.gain, 0))
         visits += [(saved[node.left_node], depth + 1), (saved[node.right_node], depth + 1)]
     tree = Tree(np.array(nodes, binning.node_type))
     tree.nodes["sends_right"] = np.packbits(sends_right[: len(nodes)], axis=1)
@@ -166,9 +168,8 @@ def _read_tree(saved: dict[int, tuple], binning: Binning) -> Tree:
 
 def _write_tree(tree: Tree, binning: Binning) -> list[dict]:
     """Nodes are numbered level by level, whatever the order in which they were grown."""
-    fields, sends_right = tree.nodes[
-        ["feature", "left", "value", "cover", "gain"]
-    ].tolist(), tree.sends_right
+    fields = tree.nodes[["feature", "left", "value", "cover", "gain"]].tolist()
+    sends_right = tree.sends_right
     visits, saved = [0], []
     for at in visits:
         feature, left, value, cover, gain = fields[at]
@@ -176,9 +177,8 @@ def _write_tree(tree: Tree, binning: Binning) -> list[dict]:
         if left == at:
             node["leaf_value"] = value
         else:
-            name, going_left = binning.features[feature], np.flatnonzero(
-                sends_right[at, : binning.sizes[feature]] == 0
-            )
+            name = binning.features[feature]
+            going_left = np.flatnonzero(sends_right[at, : binning.sizes[feature]] == 0)
             node |= {
                 "feature": name,
                 "left_node": len(visits),

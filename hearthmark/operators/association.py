@@ -140,7 +140,8 @@ def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
         # Products are taken about each position's least value, which keeps their sums small.
         shift = np.nan_to_num(low.diagonal(), posinf=0)[:, None]
-        shifted, weights = np.where(present, values - shift, 0), present.T.astype(float)
+        shifted = np.where(present, values - shift, 0)
+        weights = present.T.astype(float)
         homes, sums = weights.T @ weights, shifted @ weights
         means = sums / np.maximum(homes, 1)
         squares = np.square(shifted) @ weights - sums * means

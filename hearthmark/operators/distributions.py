@@ -72,7 +72,8 @@ def describe_price(homes: DataFrame) -> DataFrame:
 def price_outliers(homes: DataFrame) -> DataFrame:
     """The homes whose log price lies beyond the fences, with the ``direction``."""
     bounds = fences(price_counts(homes), [], "ln").first()
-    low, high = F.ln(PRICE) < bounds.lower_fence, F.ln(PRICE) > bounds.upper_fence
+    low = F.ln(PRICE) < bounds.lower_fence
+    high = F.ln(PRICE) > bounds.upper_fence
     return homes.where(low | high).withColumn("direction", F.when(low, "low").otherwise("high"))
 
 
@@ -93,7 +94,9 @@ def price_summary(homes: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def histograms(homes: DataFrame, numbers: Sequence[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width bins of each number, 'raw' and 'log'; the last bin includes its upper edge."""
-    group, value, low = ["feature", "scaling"], F.col("value"), F.col("low")
+    group = ["feature", "scaling"]
+    value = F.col("value")
+    low = F.col("low")
     logged = F.when(F.col("feature") == PRICE, F.ln(value)).when(value >= 0, F.log1p(value))
     counts = (
         value_counts(homes, numbers)

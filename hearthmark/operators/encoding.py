@@ -10,7 +10,6 @@ from hearthmark.functions.columns import array_sql, choice_sql, name_at, quoted
 from hearthmark.operators import recipes
 from hearthmark.operators.fold_statistics import (
     FoldFit,
-    NumberFit,
     fit_numbers,
     level_counts,
     require_varying_target,
@@ -140,12 +139,10 @@ def network_features(development: DataFrame, folds: int) -> DataFrame:
 
 def _standardised_sql(name: str, fits: dict[int, FoldFit]) -> str:
     per_fold = [fit.target if name == TARGET else fit.numbers[name] for fit in fits.values()]
-    fitted = NumberFit(*zip(*per_fold))
-    fill, center, spread = (
-        choice_sql(values, "double", "fold")
-        for values in (fitted.fill, fitted.center, fitted.spread)
+    fill, center, scale = (
+        choice_sql(values, "double", "fold") for values in zip(*(fit.scaling for fit in per_fold))
     )
-    return f"(coalesce({name}, {fill}) - {center}) / {spread}"
+    return f"(coalesce({name}, {fill}) - {center}) / {scale}"
 
 
 def _with_indicators(homes: DataFrame, recipe: Recipe, columns: DataFrame, folds: int) -> DataFrame:

@@ -13,12 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthmark.functions.columns import is_finite, name_at
+from hearthmark.functions.columns import is_finite
 from hearthmark.functions.errors import PREDICTION, log_error
 from hearthmark.learners.base import Predictor
 from hearthmark.models.ensemble import Ensemble, FoldModel, encode_all, rows_served
 from hearthmark.operators.guards import require_none
 from hearthmark.operators.ordering import rank_randomly
+from hearthmark.operators.profiling import name_features
 from hearthmark.operators.splits import SEED
 from hearthmark.runtime import checkpointed
 from hearthmark.schema import KEY, PRICE
@@ -28,6 +29,9 @@ REPEATS = 5
 _UNSHUFFLED = -1
 _FEATURES_PER_PASS = 8
 
+# A smaller change of a prediction is only the noise of adding the same terms in another order.
+_CHANGE_DECIMALS = 12
+
 
 def pair_with_donors(
     homes: DataFrame, features: Sequence[str], repeats: int, seed: int
@@ -39,11 +43,9 @@ def pair_with_donors(
     donors = rank_randomly(copies, ["fold", "repeat"], KEY, F.lit(seed), F.col("repeat"))
     pairs = donors.withColumnRenamed(KEY, "donor_id").join(receivers, ["fold", "place"])
     offered = homes.selectExpr(f"{KEY} AS donor_id", f"struct({', '.join(features)}) AS donor")
-    return (
-        pairs.join(offered, "donor_id")
-        .select(KEY, "repeat", "donor")
-        .join(homes.hint("merge"), KEY)
-    )
+    # Homes take far more memory than their files suggest, so they must not be broadcast.
+    donated = pairs.join(offered.hint("merge"), "donor_id").select(KEY, "repeat", "donor")
+    return donated.join(homes.hint("merge"), KEY)
 
 
 def permutation_importance(
@@ -61,23 +63,17 @@ def permutation_importance(
     else:
         errors = _errors_of_copies(checkpointed(pairs), predictor, features)
     sums = checkpointed(_add_up(errors, "fold"))
-    require_none(
-        sums,
-        {
-            "homes without one fold and model": F.abs(
-                F.sum("homes") / (repeats * len(features)) - count
-            ),
-            "errors that are not finite": F.count_if(~is_finite(F.col("before") + F.col("growth"))),
-        },
-    )
-    return (
-        _summarise(sums)
-        .select(name_at(features, "position").alias("feature"), "*")
-        .drop("position")
-    )
+    scored = F.sum("homes") / (repeats * len(features))
+    faults = {
+        "homes without one fold and model": F.abs(scored - count),
+        "errors that are not finite": F.count_if(~is_finite(F.col("before") + F.col("growth"))),
+    }
+    require_none(sums, faults)
+    return name_features(_summarise(sums), features)
 
 
 def _add_up(errors: DataFrame, *by: str) -> DataFrame:
+    """Sum the homes, their squared errors ``before`` a shuffle, and those errors' ``growth``."""
     totals = [F.sum(name).alias(name) for name in ("homes", "before", "growth")]
     return errors.groupBy("position", "repeat", *by).agg(*totals)
 
@@ -111,9 +107,7 @@ def _summarise(sums: DataFrame) -> DataFrame:
     )
 
 
-def _errors_in_tasks(
-    pairs: DataFrame, ensemble: Ensemble, features: Sequence[str]
-) -> DataFrame:
+def _errors_in_tasks(pairs: DataFrame, ensemble: Ensemble, features: Sequence[str]) -> DataFrame:
     """For models that travel with tasks: a home is encoded once, and only the inputs that depend
     on the shuffled feature are replaced."""
     recipe, models = ensemble.recipe, ensemble.models
@@ -151,15 +145,9 @@ def _errors_in_tasks(
                     }
                 )
 
-    return (
-        pairs.selectExpr(
-            "fold", "repeat", f"ln({PRICE}) AS actual", *recipe.columns_sql(), *replacements
-        )
-        .mapInArrow(
-            measure,
-            "position int, repeat int, fold bigint, homes bigint, before double, growth double",
-        )
-    )
+    columns = ["fold", "repeat", f"ln({PRICE}) AS actual", *recipe.columns_sql(), *replacements]
+    schema = "position int, repeat int, fold bigint, homes bigint, before double, growth double"
+    return pairs.selectExpr(*columns).mapInArrow(measure, schema)
 
 
 def _shuffled_predictions(
@@ -185,7 +173,7 @@ def _shuffled_predictions(
         changed, predictions = inputs[rows], unshuffled.copy()
         for name, part in donated.items():
             changed[:, columns[name]] = part[rows]
-        predictions[rows] = model.predict(changed)
+        predictions[rows] += np.round(model.predict(changed) - unshuffled[rows], _CHANGE_DECIMALS)
         yield predictions
 
 
@@ -202,8 +190,7 @@ def _errors_of_copies(pairs: DataFrame, predictor: Predictor, features: Sequence
         shuffled = copies.withColumns(swaps).drop("donor")
         priced = predictor.predict(shuffled, PREDICTION, [KEY, "repeat", "position"])
         own = F.first(log_error()).over(Window.partitionBy(KEY, "repeat").orderBy("position"))
-        # Rounding hides the noise of summing the same votes in another order.
-        growth = F.round(log_error() - own, 12) * (log_error() + own)
+        growth = F.round(log_error() - own, _CHANGE_DECIMALS) * (log_error() + own)
         errors = priced.withColumns({"homes": F.lit(1), "before": own * own, "growth": growth})
         return checkpointed(_add_up(errors.where(F.col("position") != _UNSHUFFLED), "fold"))
 

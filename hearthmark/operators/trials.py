@@ -40,7 +40,8 @@ def with_scores(trials: DataFrame) -> DataFrame:
 
 def leading_trials(trials: DataFrame, count: int = LEADERS) -> DataFrame:
     """Each study's best scored trials, with their ``place`` and ``gain`` over trial 0."""
-    score, is_baseline = F.col("mean_cv_rmse"), F.col("trial_no") == 0
+    score = F.col("mean_cv_rmse")
+    is_baseline = F.col("trial_no") == 0
     scored = with_scores(trials).withColumn("mean_cv_rmse", F.round(score, _SCORE_DECIMALS))
     # Trial 0 rides along at the head of the shortlist, which saves joining it back.
     order = [~is_baseline, score, "trial_no"]
@@ -61,7 +62,8 @@ def resume_plan(log: DataFrame) -> DataFrame:
         F.min(settings).alias("first_settings"),
         F.max(settings).alias("last_settings"),
     )
-    left, changed = F.col("budget") - F.col("finished_trials"), F.col("changed")
+    left = F.col("budget") - F.col("finished_trials")
+    changed = F.col("changed")
     return (
         per_trial.groupBy("study")
         .agg(

@@ -69,7 +69,8 @@ def choose_weights(spark: SparkSession, products: ErrorProducts, steps: int) ->
     scopes = [("all", int(products.homes.sum()), pooled, pooled)]
     for fold, homes in zip(products.folds, products.homes.tolist()):
         held = np.equal(products.folds, fold)
-        others, own = products.mean(~held).tolist(), products.mean(held).tolist()
+        others = products.mean(~held).tolist()
+        own = products.mean(held).tolist()
         scopes.append((f"fold_{fold}", homes, others, own))
     schema = "scope string, homes bigint, seen array<array<double>>, held array<array<double>>"
     candidates = _with_candidates(small_frame(spark, scopes, schema), products.components, steps)

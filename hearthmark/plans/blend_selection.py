@@ -16,7 +16,7 @@ from hearthmark.operators.weight_search import (
     weight_grid,
 )
 from hearthmark.runtime import checkpointed, concurrently, small_frame
-from hearthmark.sources.folders import Folder
+from hearthmark.sources.folders import publish
 from hearthmark.sources.tables import read_table
 
 # The saved experiments that the jobs use by default, under the short names of their columns.
@@ -34,9 +34,8 @@ def residual_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the errors of every two experiments; the less alike, the more a blend gains."""
     saved = read_table(spark, data_dir, "saved_oof")
     experiments = blending.experiment_names(saved)
-    return blending.correlate_residuals(
-        blending.side_by_side(evaluation.usable_predictions(saved), experiments), experiments
-    )
+    homes = blending.side_by_side(evaluation.usable_predictions(saved), experiments)
+    return blending.correlate_residuals(homes, experiments)
 
 
 def blend_saved_oof(
@@ -47,7 +46,7 @@ def blend_saved_oof(
 ) -> DataFrame:
     """Blend saved predictions home by home, and report the homes that cannot be lined up."""
     blending.require_weights(weights)
-    with Folder.for_output(spark, output_dir, "saved_blend").new_edition() as edition:
+    with publish(spark, output_dir, "saved_blend") as edition:
         matched = checkpointed(_matched(spark, data_dir, list(weights)))
         edition.write_csv("misaligned", blending.misaligned(matched))
     return (
@@ -61,9 +60,8 @@ def blend_component_summary(
     spark: SparkSession, data_dir: str, weights: Mapping[str, float] = SAVED_WEIGHTS
 ) -> DataFrame:
     """Compare a blend with its components, to see whether blending pays."""
-    return blending.component_summary(
-        blending.aligned(_matched(spark, data_dir, list(weights))), weights
-    )
+    homes = blending.aligned(_matched(spark, data_dir, list(weights)))
+    return blending.component_summary(homes, weights)
 
 
 def blend_holdout_metrics(
@@ -150,12 +148,11 @@ def select_blend_from_saved(
         "fold_scores": evaluation.fold_errors(blended),
         "metrics": evaluation.metrics(blended),
     }
-    with Folder.for_output(spark, output_dir, "blend_selection").new_edition() as edition:
+    with publish(spark, output_dir, "blend_selection") as edition:
         writes = [partial(edition.write_summary, *report) for report in reports.items()]
-        concurrently(
-            spark, [*writes, partial(edition.write_csv, "misaligned", blending.misaligned(matched))]
-        )
-    return _named_choices(small_frame(spark, scopes, choices.schema.toDDL()), experiments)
+        writes.append(partial(edition.write_csv, "misaligned", blending.misaligned(matched)))
+        concurrently(spark, writes)
+    return _named_choices(small_frame(spark, scopes, choices.schema), experiments)
 
 
 def _matched(spark: SparkSession, data_dir: str, experiments: Sequence[str]) -> DataFrame:

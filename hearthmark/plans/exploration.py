@@ -11,7 +11,7 @@ from hearthmark.operators.recipes import TARGET
 from hearthmark.operators.splits import Split, on_side, with_side
 from hearthmark.runtime import concurrently, small_frame
 from hearthmark.schema import CATEGORIES, FEATURES, KEY, NUMBERS, PRICE
-from hearthmark.sources.folders import Folder
+from hearthmark.sources.folders import publish
 from hearthmark.sources.tables import read_table
 
 SALE_TERMS = ("sale_type", "sale_condition")
@@ -157,7 +157,7 @@ def explore_development_set(
         "unexplained_missing": lambda: _unexplained(homes),
         "overview": lambda: profiling.column_overview(homes, FEATURES),
     }
-    with Folder.for_output(spark, output_dir, "exploration").new_edition() as edition:
+    with publish(spark, output_dir, "exploration") as edition:
 
         def write(name: str) -> DataFrame:
             return edition.write_parquet(name, sections[name]())

@@ -3,11 +3,11 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmark.functions.columns import name_at
 from hearthmark.functions.errors import PREDICTION, log_error, rmse
 from hearthmark.learners.linear import ElasticNet, FoldScore, Lasso, Ridge, score_candidates
 from hearthmark.learners.linear_designs import fold_designs
@@ -85,35 +85,29 @@ def penalty_seed_robustness(
 ) -> DataFrame:
     """Cross-validate close candidates under several fold seeds, to see if the winner was luck."""
     homes = on_side(with_side(read_table(spark, data_dir, "homes_sold"), split), "development")
+    labels = [(name, learner.alpha, learner.l1_ratio) for name, learner in candidates.items()]
 
     def score(seed: int) -> list[tuple]:
         designs = fold_designs(with_fold(homes, replace(split, fold_seed=seed)), split.folds)
-        return [(seed, *row) for row in score_candidates(designs, list(candidates.values()))]
-
-    rows = [
-        row
-        for found in concurrently(spark, [partial(score, seed) for seed in seeds])
-        for row in found
-    ]
-    by_seed = summarise_folds(
-        small_frame(spark, rows, f"seed bigint, {_SCORES}"),
-        ["candidate", "seed"],
-        F.avg("nonzero").alias("nonzero"),
-    )
-    summary = by_seed.groupBy("candidate").agg(
-        F.lit(
-            [float(model.alpha) for model in candidates.values()]
-        )[F.col("candidate")].alias("alpha"),
-        F.lit(
-            [float(model.l1_ratio) for model in candidates.values()]
-        )[F.col("candidate")].alias("l1_ratio"),
-        F.avg("mean_cv_rmse").alias("mean_cv_rmse"),
-        F.max("mean_cv_rmse").alias("worst_cv_rmse"),
-        F.stddev_samp("mean_cv_rmse").alias("seeds_std"),
-        F.avg("oof_rmse").alias("mean_oof_rmse"),
-        F.avg("nonzero").alias("mean_nonzero"),
+        scores = score_candidates(designs, list(candidates.values()))
+        return [(*labels[row.candidate], seed, *row) for row in scores]
+
+    rows = chain(*concurrently(spark, [partial(score, seed) for seed in seeds]))
+    label = ["name", "alpha", "l1_ratio"]
+    schema = f"name string, alpha double, l1_ratio double, seed bigint, {_SCORES}"
+    nonzero = F.avg("nonzero").alias("nonzero")
+    return (
+        summarise_folds(small_frame(spark, rows, schema), [*label, "seed"], nonzero)
+        .groupBy(*label)
+        .agg(
+            F.avg("mean_cv_rmse").alias("mean_cv_rmse"),
+            F.max("mean_cv_rmse").alias("worst_cv_rmse"),
+            F.stddev_samp("mean_cv_rmse").alias("seeds_std"),
+            F.avg("oof_rmse").alias("mean_oof_rmse"),
+            F.avg("nonzero").alias("mean_nonzero"),
+        )
+        .withColumnRenamed("name", "candidate")
     )
-    return summary.withColumn("candidate", name_at(list(candidates), "candidate"))
 
 
 def outlier_removal_effect(spark: SparkSession, data_dir: str, split: Split = Split()) -> DataFrame:
@@ -121,23 +115,19 @@ def outlier_removal_effect(spark: SparkSession, data_dir: str, split: Split = Sp
 
     Removing hard homes always flatters cross-validation; only the holdout shows a real gain.
     """
-    sides = with_side(
-        read_table(spark, data_dir, "homes_sold"), replace(split, remove_outliers=True)
-    )
+    sold = read_table(spark, data_dir, "homes_sold")
+    sides = with_side(sold, replace(split, remove_outliers=True))
     variants = {"outliers_removed": ["development"], "outliers_kept": ["development", "removed"]}
 
     def score(variant: str) -> list[tuple]:
         homes = with_fold(sides.where(F.col("side").isin(variants[variant])), split)
         designs = fold_designs(homes, split.folds)
         ensemble = LinearEnsemble({f: d.model(Ridge().solve(d)) for f, d in designs.items()})
-        (held_out,) = (
-            ensemble.predict(on_side(sides, "holdout"), PREDICTION).agg(rmse(log_error())).first()
-        )
+        holdout = ensemble.predict(on_side(sides, "holdout"), PREDICTION)
+        (held_out,) = holdout.agg(rmse(log_error())).first()
         return [(variant, held_out, *row) for row in score_candidates(designs, [Ridge()])]
 
-    rows = [
-        row for found in concurrently(spark, [partial(score, v) for v in variants]) for row in found
-    ]
+    rows = chain(*concurrently(spark, [partial(score, variant) for variant in variants]))
     scores = small_frame(spark, rows, f"variant string, holdout_rmse double, {_SCORES}")
     return summarise_folds(scores, ["variant", "holdout_rmse"]).selectExpr(
         "variant", "homes AS training_homes", "mean_cv_rmse", "cv_std", "holdout_rmse"
@@ -168,21 +158,16 @@ def engineered_feature_trials(
     the variant wins. Whatever a variant fits, it fits on each fold's training homes.
     """
     development = read_development(spark, data_dir, split)
-    derived, folds = feature_ideas.DERIVED_NUMBERS, range(1, split.folds + 1)
-    filled, fits = concurrently(
-        spark,
-        [
-            lambda: feature_ideas.with_group_fills(
-                spread(development), "lot_frontage", "neighborhood", split.folds
-            ),
-            lambda: fit_numbers(
-                LINEAR.training_frame(development), LINEAR.numbers, split.folds, QUANTILE_BINS
-            ),
-        ],
-    )
-    homes = feature_ideas.with_quantile_ranks(
-        feature_ideas.with_derived_numbers(filled), LINEAR.numbers, fits
-    )
+    derived = feature_ideas.DERIVED_NUMBERS
+    folds = range(1, split.folds + 1)
+    homes = feature_ideas.with_derived_numbers(spread(development))
+    prepared = LINEAR.training_frame(development)
+    fitting = [
+        partial(feature_ideas.with_group_fills, homes, "lot_frontage", "neighborhood", split.folds),
+        partial(fit_numbers, prepared, LINEAR.numbers, split.folds, QUANTILE_BINS),
+    ]
+    filled, fits = concurrently(spark, fitting)
+    homes = feature_ideas.with_quantile_ranks(filled, LINEAR.numbers, fits)
 
     def swapped(numbers: Sequence[str], form: str) -> dict[int, list[str]]:
         return {f: [f"{c}_{form}_{f}" if c in numbers else c for c in SELECTED] for f in folds}
@@ -228,10 +213,9 @@ def _compare(
         for variant in variants
         for own, base in zip(scores[variant], baseline)
     ]
+    schema = f"variant string, features int, gain double, {_SCORES}"
     summary = summarise_folds(
-        small_frame(
-            homes.sparkSession, rows, f"variant string, features int, gain double, {_SCORES}"
-        ),
+        small_frame(homes.sparkSession, rows, schema),
         ["variant", "features"],
         F.avg("gain").alias("gain"),
         F.count_if(F.col("gain") > 0).cast("int").alias("folds_improved"),

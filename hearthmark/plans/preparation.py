@@ -26,7 +26,7 @@ from hearthmark.runtime import (
 )
 from hearthmark.schema import CATEGORIES, FEATURES, KEY, NUMBERS
 from hearthmark.sources import deliveries
-from hearthmark.sources.folders import Folder
+from hearthmark.sources.folders import Folder, publish
 from hearthmark.sources.tables import read_table
 
 LIST_LIMIT = 10_000
@@ -100,14 +100,14 @@ def remove_listed_outliers(
     judged = collect_at_most(verdicts, LIST_LIMIT, "lists")
     applied = [row.list_name for row in judged if row.verdict == "applied"]
     remaining = cleaning.homes_off_lists(spread(homes), lists, applied)
-    with Folder.for_output(spark, output_dir, "outlier_removal").new_edition() as edition:
+    with publish(spark, output_dir, "outlier_removal") as edition:
         by_list = remaining.withColumn("list", folder_name("list_name"))
         writes = [
             partial(edition.write_parquet, "homes", by_list, "list"),
             partial(edition.write_parquet, "missing_ids", matched.where("missing").drop("missing")),
         ]
         concurrently(spark, writes)
-    return small_frame(spark, judged, verdicts.schema.toDDL())
+    return small_frame(spark, judged, verdicts.schema)
 
 
 def fill_structural_missing(spark: SparkSession, data_dir: str) -> DataFrame:

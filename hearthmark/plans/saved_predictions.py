@@ -12,7 +12,7 @@ from hearthmark.operators.ordering import rank_rows
 from hearthmark.operators.splits import on_side
 from hearthmark.runtime import DataError, concurrently, small_frame
 from hearthmark.schema import KEY, PRICE, TABLE_SCHEMAS
-from hearthmark.sources.folders import Folder, read_csv
+from hearthmark.sources.folders import Folder, publish, read_csv
 from hearthmark.sources.histories import read_history_files
 from hearthmark.sources.tables import read_table
 
@@ -35,42 +35,28 @@ def gather_experiments(
 
     Publishes ``saved_oof``, ``saved_holdout`` and ``training_histories``, and returns the first.
     """
-    results, predictions = Folder(spark, data_dir), []
-    histories = small_frame(spark, [], TABLE_SCHEMAS["training_histories"])
-    for name in results.children():
-        latest = next((results / name).editions(), None)
-        if latest and (latest / "predictions").exists():
-            own = spark.read.parquet((latest / "predictions").path).withColumn(
-                "experiment", F.lit(name)
-            )
-            predictions.append(
-                own.select(
-                    "side",
-                    "experiment",
-                    KEY,
-                    "neighborhood",
-                    PRICE,
-                    "fold",
-                    F.ln(PRICE).alias("actual_log"),
-                    PREDICTION,
-                )
-            )
-        if latest and (latest / "history").exists():
-            label = F.concat(F.lit(f"{name}/"), F.get_json_object("history_json", "$.model"))
-            histories = histories.union(
-                read_history_files(spark, (latest / "history").path).withColumn("experiment", label)
-            )
-    if not predictions:
+    results = Folder(spark, data_dir)
+    latest = {name: next((results / name).editions(), None) for name in results.children()}
+    runs = {name: run for name, run in latest.items() if run and (run / "predictions").exists()}
+    if not runs:
         raise DataError(f"{data_dir} holds no finished experiment.")
-    oof, holdout = (
-        on_side(reduce(DataFrame.union, predictions), side) for side in ("development", "holdout")
-    )
-    with Folder.for_output(spark, output_dir, "saved").new_edition() as edition:
-        edition.write_parquet("training_histories.parquet", histories)
-        edition.write_parquet(
-            "saved_holdout.parquet", holdout.select("experiment", KEY, PRICE, PREDICTION)
-        )
-        return edition.write_parquet("saved_oof.parquet", oof.drop("side"))
+    columns = [KEY, "neighborhood", PRICE, "fold", F.ln(PRICE).alias("actual_log"), PREDICTION]
+    predictions = []
+    histories = [small_frame(spark, [], TABLE_SCHEMAS["training_histories"])]
+    for name, run in runs.items():
+        own = spark.read.parquet((run / "predictions").path)
+        predictions.append(own.select("side", F.lit(name).alias("experiment"), *columns))
+        if (run / "history").exists():
+            label = F.concat(F.lit(f"{name}/"), F.get_json_object("history_json", "$.model"))
+            documents = read_history_files(spark, (run / "history").path)
+            histories.append(documents.withColumn("experiment", label))
+    predicted = reduce(DataFrame.union, predictions)
+    oof = on_side(predicted, "development").drop("side")
+    holdout = on_side(predicted, "holdout").select("experiment", KEY, PRICE, PREDICTION)
+    with publish(spark, output_dir, "saved") as edition:
+        edition.write_parquet("training_histories.parquet", reduce(DataFrame.union, histories))
+        edition.write_parquet("saved_holdout.parquet", holdout)
+        return edition.write_parquet("saved_oof.parquet", oof)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +129,7 @@ def export_prediction_errors(
         .withColumns(error_columns())
     )
     placed = rank_rows(errors, ["experiment"], evaluation.worst_first())
-    with Folder.for_output(spark, output_dir, "prediction_errors").new_edition() as edition:
+    with publish(spark, output_dir, "prediction_errors") as edition:
         in_order = placed.withColumn("of", folder_name("experiment")).orderBy("of", "place")
         edition.write_csv("errors", in_order, "of")
         written = read_csv(spark, (edition / "errors").path, ERROR_FILE_SCHEMA).drop("of")

@@ -10,7 +10,7 @@ from hearthmark.learners.neighbours import NearestHomes, comparable_sales
 from hearthmark.models.blend import ENSEMBLES, SAVED_MODEL_WEIGHTS, Blend
 from hearthmark.runtime import checkpointed, concurrently
 from hearthmark.schema import KEY, PRICE
-from hearthmark.sources.folders import Folder, read_csv
+from hearthmark.sources.folders import Folder, publish, read_csv
 from hearthmark.sources.tables import read_table
 
 
@@ -46,23 +46,17 @@ def score_saved_blend(
 
     Every price is computed and checked before the submission is begun.
     """
-    priced = Blend.load(spark, models_dir or data_dir, weights).price(
-        read_table(spark, data_dir, "homes_unpriced")
-    )
-    prices = checkpointed(
-        priced.select(
-            KEY, *[f"{kind}_log" for kind in weights], F.col("prediction_price").alias(PRICE)
-        )
-    )
+    blend = Blend.load(spark, models_dir or data_dir, weights)
+    priced = blend.price(read_table(spark, data_dir, "homes_unpriced"))
+    components = [f"{kind}_log" for kind in weights]
+    prices = checkpointed(priced.selectExpr(KEY, *components, f"prediction_price AS {PRICE}"))
     summary = prices.agg(F.count("*").alias("homes"), F.avg(PRICE).alias("mean_price"))
-    with Folder.for_output(spark, output_dir, "prices").new_edition() as edition:
-        concurrently(
-            spark,
-            [
-                lambda: edition.write_csv("submission", prices.select(KEY, PRICE), sep=","),
-                lambda: edition.write_summary("summary", summary),
-            ],
-        )
+    with publish(spark, output_dir, "prices") as edition:
+        writes = [
+            lambda: edition.write_csv("submission", prices.select(KEY, PRICE), sep=","),
+            lambda: edition.write_summary("summary", summary),
+        ]
+        concurrently(spark, writes)
     return prices
 
 
@@ -76,14 +70,12 @@ def approx_nearest_homes(
     spark: SparkSession, data_dir: str, count: int = 5, reach: float = 0.5
 ) -> DataFrame:
     """Find comparable sales for every unpriced home. ``reach`` 1 is exact; less is cheaper."""
-    sold, unpriced = (
-        read_table(spark, data_dir, name) for name in ("homes_sold", "homes_unpriced")
-    )
+    sold = read_table(spark, data_dir, "homes_sold")
+    unpriced = read_table(spark, data_dir, "homes_unpriced")
     return comparable_sales(sold, unpriced, NearestHomes(count, reach))
 
 
 def _score(spark: SparkSession, data_dir: str, kind: str, models_dir: str | None) -> DataFrame:
     alone = Blend({kind: ENSEMBLES[kind].load(spark, models_dir or data_dir)}, {kind: 1.0})
-    return alone.price(read_table(spark, data_dir, "homes_unpriced")).select(
-        KEY, PREDICTION, "prediction_price"
-    )
+    priced = alone.price(read_table(spark, data_dir, "homes_unpriced"))
+    return priced.select(KEY, PREDICTION, "prediction_price")

@@ -14,7 +14,7 @@ from hearthmark.operators import curves, trials
 from hearthmark.operators.splits import Split
 from hearthmark.plans.preparation import read_development
 from hearthmark.sources import histories
-from hearthmark.sources.folders import Folder
+from hearthmark.sources.folders import Folder, publish
 from hearthmark.sources.tables import read_table
 
 _SCORES = ("fold_scores", "mean_cv_rmse", "cv_std")
@@ -113,7 +113,7 @@ def learning_curve_table(
 ) -> DataFrame:
     """Flatten the saved histories into errors per step, and report those that are of no use."""
     parsed = histories.parse_histories(read_table(spark, data_dir, "training_histories"))
-    with Folder.for_output(spark, output_dir, "histories").new_edition() as edition:
+    with publish(spark, output_dir, "histories") as edition:
         edition.write_csv("faulty", histories.faulty_histories(parsed))
     return curves.curve_steps(histories.fold_curves(parsed))
 

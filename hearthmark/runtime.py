@@ -84,9 +84,11 @@ def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def small_frame(spark: SparkSession, rows: Iterable[tuple | dict], schema: str) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Iterable[tuple | dict], schema: str | StructType
+) -> DataFrame:
     """A frame of a few computed rows, held in the plan so that using it starts no Python worker."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
     if not records:
         return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in struct])

@@ -10,7 +10,7 @@ import io
 import logging
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -105,7 +105,7 @@ class Folder:
         csv.writer(text, delimiter=";", lineterminator="\n").writerows([summary.columns, *rows])
         self.write_text(f"{name}.csv", text.getvalue())
         log.info("%s:\n%s", name, "\n".join(text.getvalue().splitlines()[: _LOGGED_ROWS + 1]))
-        return small_frame(self.spark, rows, summary.schema.toDDL())
+        return small_frame(self.spark, rows, summary.schema)
 
     def _edition_numbers(self) -> list[int]:
         return [int(match[1]) for match in map(_EDITION.fullmatch, self.children()) if match]
@@ -118,6 +118,13 @@ class Folder:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+def publish(
+    spark: SparkSession, output_dir: str | None, name: str
+) -> AbstractContextManager[Folder]:
+    """A new edition of the result ``name`` in ``output_dir``."""
+    return Folder.for_output(spark, output_dir, name).new_edition()
+
+
 def read_csv(spark: SparkSession, paths: str | list[str], schema, sep: str = ";") -> DataFrame:
     """Read files written by ``Folder.write_csv``; a field that does not fit the schema fails."""
     # With a null token that never occurs, only a bare empty field is null and "" stays empty text.

@@ -37,7 +37,8 @@ class KeyedTable:
         return latest_per_key(self._scan(self._live_paths()), self.key, self.version)
 
     def upsert(self, rows: DataFrame) -> None:
-        rows, name = rows.to(StructType.fromDDL(self.schema)), "changes"
+        rows = rows.to(StructType.fromDDL(self.schema))
+        name = "changes"
         live = self._live_paths()
         if len(live) >= self.max_changes:
             rows, name = rows.unionByName(self._scan(live)), "snapshot"

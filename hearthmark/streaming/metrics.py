@@ -16,7 +16,8 @@ GROUP = ("experiment", "neighborhood")
 def running_metrics(predictions: DataFrame) -> DataFrame:
     """Metrics per group. The state is a few sums per group, so no row is ever too late."""
     scored = is_scorable()
-    miss, price = F.when(scored, F.abs(price_error())), F.when(scored, F.col(PRICE).cast("double"))
+    miss = F.when(scored, F.abs(price_error()))
+    price = F.when(scored, F.col(PRICE).cast("double"))
     return predictions.groupBy(*GROUP).agg(
         F.count_if(scored).alias("scored_rows"),
         F.count_if(~scored).alias("skipped_rows"),

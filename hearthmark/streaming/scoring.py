@@ -25,8 +25,7 @@ def stream_score_homes(
     folder = Folder.for_output(spark, output_dir, "streamed_prices")
     homes = stream_table(spark, data_dir, "homes_unpriced", files_per_batch)
     priced = Blend.load(spark, models_dir or data_dir, weights).price(homes)
-    prices, path = (
-        priced.select(KEY, F.col("prediction_price").alias(PRICE)), (folder / "prices").path
-    )
+    prices = priced.select(KEY, F.col("prediction_price").alias(PRICE))
+    path = (folder / "prices").path
     run_stream(prices.writeStream.format("parquet").option("path", path), folder, interval)
     return spark.read.schema(prices.schema).parquet(path)

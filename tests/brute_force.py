@@ -111,7 +111,9 @@ def fit_linear(design: np.ndarray, y: np.ndarray, l1: float, l2: float) -> tuple
 
 def _alternating_directions(gram: np.ndarray, pull: np.ndarray, l1: float) -> np.ndarray:
     stiffness = 0.03 * gram.diagonal() + 1e-6
-    inverse, sparse, debt = np.linalg.inv(gram + np.diag(stiffness)), 0 * pull, 0 * pull
+    inverse = np.linalg.inv(gram + np.diag(stiffness))
+    sparse = 0 * pull
+    debt = 0 * pull
     for _ in range(4000):
         free = inverse @ (pull + stiffness * (sparse - debt)) + debt
         debt = np.clip(free, -l1 / stiffness, l1 / stiffness)
@@ -173,7 +175,8 @@ def nearest(training: pd.DataFrame, homes: pd.DataFrame, features, count: int =
 
 
 def linear_terms(saved: dict, homes: pd.DataFrame) -> pd.DataFrame:
-    homes, terms = logged(labelled(homes)), dict.fromkeys(SELECTED, 0.0)
+    homes = logged(labelled(homes))
+    terms = dict.fromkeys(SELECTED, 0.0)
     for n in saved["numbers"]:
         terms[n["feature"]] = (
             n["weight"] * (homes[n["feature"]].fillna(n["fill"]) - n["center"]) / n["spread"]
@@ -197,7 +200,8 @@ def score_network(saved: dict, homes: pd.DataFrame) -> np.ndarray:
         for n in saved["numbers"]
     ]
     for c in saved["categories"]:
-        vectors, zeros = dict(zip(c["levels"], c["vectors"])), [0] * len(c["vectors"][0])
+        vectors = dict(zip(c["levels"], c["vectors"]))
+        zeros = [0] * len(c["vectors"][0])
         inputs.append([vectors.get(level, zeros) for level in homes[c["feature"]]])
     signal = np.column_stack(inputs)
     for layer in saved["layers"]:
@@ -207,7 +211,8 @@ def score_network(saved: dict, homes: pd.DataFrame) -> np.ndarray:
 
 
 def _routed_trees(saved: dict, homes: pd.DataFrame) -> list[dict[int, dict]]:
-    homes, trees = labelled(homes), [{} for _ in range(saved["trees_used"])]
+    homes = labelled(homes)
+    trees = [{} for _ in range(saved["trees_used"])]
     for node in (n for n in saved["nodes"] if n["tree"] <= saved["trees_used"]):
         goes_left = None
         if node["threshold"] is not None:

@@ -12,7 +12,9 @@ import pyarrow.parquet as pq
 from hearthmark.schema import CATEGORIES, FEATURES, NUMBERS, SELECTED, SKEWED, SOLD_TYPES
 
 GRADES = ["Po", "Fa", "TA", "Gd", "Ex"]
-ODD_LEVELS = ["Unknown", "Missing", "None", "N/A", "", "gd", "TA ", "é", "é", "Ａ", "🏠"]
+ODD_LEVELS = ["Unknown", "Missing", "None", "N/A", "", "gd", "TA "]
+# Two spellings of one letter, and two characters that UTF-16 sorts out of code point order.
+ODD_LEVELS += ["\u00e9", "e\u0301", "\uff21", "\U0001f3e0"]
 REMARK = "Shed; \"as seen\", it's ${worth} 5% \\ more=less\n" * 30
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -150,7 +152,7 @@ def csv_lines() -> list[dict]:
     ]
     lines += ["", header]
     files = {
-        ("a.csv", 5): ["﻿" + header, *lines],
+        ("a.csv", 5): ["\ufeff" + header, *lines],
         ("b.csv", 5): [
             header, csv_line(1, sale_price="1"), csv_line(1, sale_price="2", lot_area="")
         ],
@@ -239,9 +241,8 @@ def saved_holdout(homes: list[dict]) -> list[dict]:
 
 def histories() -> list[dict]:
     def fold(number, validation=(0.5, 0.4, 0.4, 0.39995, 0.41, 0.2, 0.3), **changes) -> dict:
-        return {
-            "fold": number, "train_rmse": [0.1] * len(validation), "validation_rmse": validation
-        } | changes
+        curves = {"train_rmse": [0.1] * len(validation), "validation_rmse": validation}
+        return {"fold": number} | curves | changes
 
     def document(*folds, **parameters) -> str:
         return json.dumps({"model": "network", "parameters": parameters, "folds": folds})
@@ -378,7 +379,9 @@ def tree_checkpoint(fold: int, homes: list[dict]) -> dict:
         if depth == 4 or draw.random() < 0.2:
             node = {"cover": draw.randint(1, 50), "leaf_value": draw.gauss(0, 0.1)}
         else:
-            name, left, right = draw.choice(features), 2 * number + 2, 2 * number + 1
+            name = draw.choice(features)
+            left = 2 * number + 2
+            right = 2 * number + 1
             test = {"levels": _levels(draw, 1)} if name in CATEGORIES else {
                 "threshold": float(draw.choice(homes)[name] or 0)
             }

@@ -19,7 +19,8 @@ def test_the_blend_experiment(spark, data_dir, tmp_path):
     result = to_pandas(
         experiments.run_blend_experiment(spark, data_dir, output_dir=str(tmp_path), name="main")
     )
-    homes, edition = brute_force.sides(data_dir), tmp_path / "main/run-000001"
+    homes = brute_force.sides(data_dir)
+    edition = tmp_path / "main/run-000001"
     sides = dict(list(result.groupby("side")))
     assert_same(
         sides["development"][["id", "fold"]].astype(int), homes["development"][["id", "fold"]]
@@ -30,7 +31,8 @@ def test_the_blend_experiment(spark, data_dir, tmp_path):
     assert np.allclose(np.exp(result[components] @ [0.4, 0.275, 0.325]), result["prediction_price"])
     assert all(relative_error(result, name) < 0.6 for name in [*components, "prediction_log"])
 
-    oof, holdout = read_files(edition / "oof"), read_files(edition / "holdout")
+    oof = read_files(edition / "oof")
+    holdout = read_files(edition / "holdout")
     assert list(oof)[:82] == ["id", *FEATURES, "sale_price", "fold"]
     for errors, side in ((oof, "development"), (holdout, "holdout")):
         assert errors["abs_error_log"].is_monotonic_decreasing
@@ -91,7 +93,9 @@ def test_holdout_prices_affect_no_prediction(spark, made_up_dir, tmp_path):
     )
 
 
-@pytest.mark.parametrize("weights", [{}, {"oracle": 1}, {"lasso": 0.5}, {"lasso": 2, "ridge": -1}])
+@pytest.mark.parametrize(
+    "weights", [{}, {"guesswork": 1}, {"lasso": 0.5}, {"lasso": 2, "ridge": -1}]
+)
 def test_unknown_components_and_unsound_weights_are_refused(spark, made_up_dir, weights):
     with pytest.raises(ValueError):
         experiments.run_experiment(spark, made_up_dir, weights)
@@ -110,9 +114,8 @@ def test_the_command_line_passes_its_options_on(spark, made_up_dir, tmp_path):
     assert len(models) == 3 and models["zero_coefficients"].equals(models["width"])
     assert cli.main(["score", *paths]) == 0
     assert cli.main(["run", "worst_errors_overall", *paths, "--set", "count=1"]) == 0
-    assert spark.read.parquet(
-        f"{tmp_path}/results/worst_errors_overall/run-000001/table"
-    ).count() == 7
+    result = spark.read.parquet(f"{tmp_path}/results/worst_errors_overall/run-000001/table")
+    assert result.count() == 7
 
 
 @pytest.mark.parametrize("fault", [{"id": 1}, {"sale_price": 0}, {"lot_area": -1}])

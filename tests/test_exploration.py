@@ -22,6 +22,7 @@ def test_the_findings_are_those_of_the_development_homes_alone(spark, data_dir,
     raw, log = map(section(exploration_sql.TARGET_DISTRIBUTION, "scaling").get, ("raw", "log"))
     number = section(exploration_sql.NUMERIC_TARGET_CORRELATION, "place")[1]
     category = section(exploration_sql.CATEGORY_ETA_SQUARED, "place")[1]
+    pair = section(exploration_sql.CATEGORY_PAIR_ASSOCIATION, "place")[1]
     expected = {
         "homes": len(kept),
         "duplicates_without_id": copies["without_id"]["duplicates"],
@@ -38,9 +39,7 @@ def test_the_findings_are_those_of_the_development_homes_alone(spark, data_dir,
         "top_correlation": number["correlation"],
         "top_category": category["feature"],
         "top_eta_squared": category["eta_squared"],
-        "top_cramers_v": section(
-            exploration_sql.CATEGORY_PAIR_ASSOCIATION, "place"
-        )[1]["cramers_v"],
+        "top_cramers_v": pair["cramers_v"],
     }
     assert_same(exploration.explore_development_set(spark, data_dir, str(tmp_path)), [expected])
     edition = str(tmp_path / "exploration/run-000001")

@@ -48,17 +48,16 @@ def test_curves_are_flattened_and_useless_histories_reported(spark, data_dir, tm
         {r["experiment"] for r in rows}
         for rows in (rows_of(data_dir, "training_histories"), expected)
     )
-    assert set(
-        read_files(tmp_path / "histories/run-000001/faulty")["experiment"]
-    ) == everything - useful
+    reported = read_files(tmp_path / "histories/run-000001/faulty")
+    assert set(reported["experiment"]) == everything - useful
 
 
 def test_early_stopping_is_replayed(spark, data_dir):
     expected = []
     for key, document, points in sound_folds(data_dir):
-        rule, scores, best = document.get("parameters", {}), [
-            p["validation_rmse"] for p in points
-        ], 1
+        rule = document.get("parameters", {})
+        scores = [p["validation_rmse"] for p in points]
+        best = 1
         for step, score in enumerate(scores, 1):
             if score < scores[best - 1] - rule.get("min_delta", 0):
                 best = step

@@ -35,7 +35,8 @@ def test_experiment_equals_a_plain_fit(spark, data_dir, job, penalty, share_with
 
 
 def test_designs_too_wide_to_sum_are_fitted_iteratively(spark, made_up_dir, monkeypatch):
-    homes, learner = read_development(spark, made_up_dir), ElasticNet(0.01, 0.3)
+    homes = read_development(spark, made_up_dir)
+    learner = ElasticNet(0.01, 0.3)
     recipe = Recipe(("lot_frontage", "overall_qual", "neighborhood", "utilities", "garage_type"))
     summed = linear_designs.fold_designs(homes, 5, recipe)[2]
     monkeypatch.setattr(linear_designs, "RAW_COLUMN_LIMIT", 10)
@@ -75,7 +76,8 @@ def test_penalty_sweeps(spark, data_dir):
 
 
 def test_each_seed_refits_on_its_own_folds(spark, data_dir):
-    learner, seeds = linear_learner(alpha=0.0004, l1_ratio=0.9), (42, 777)
+    learner = linear_learner(alpha=0.0004, l1_ratio=0.9)
+    seeds = (42, 777)
     runs = pd.DataFrame(
         cross_validate(brute_force.with_folds(development(data_dir), s), learner) for s in seeds
     )
@@ -87,7 +89,9 @@ def test_each_seed_refits_on_its_own_folds(spark, data_dir):
 
 
 def test_outlier_removal_effect(spark, data_dir):
-    sides, ridge, expected = brute_force.sides(data_dir), linear_learner(ridge=15), []
+    sides = brute_force.sides(data_dir)
+    ridge = linear_learner(ridge=15)
+    expected = []
     kept = brute_force.with_folds(pd.concat([sides["development"], sides["removed"]]))
     for variant, homes in (("outliers_removed", sides["development"]), ("outliers_kept", kept)):
         mean = np.mean(
@@ -141,7 +145,8 @@ def test_engineered_features_are_fitted_per_fold(spark, data_dir):
 def test_attribution_ranking(spark, data_dir, tmp_path):
     by_column = []
     for _, training, held in fold_parts(development(data_dir)):
-        design, scale = brute_force.linear_design(training, training), 0.0004 * len(training)
+        design = brute_force.linear_design(training, training)
+        scale = 0.0004 * len(training)
         _, weights = brute_force.fit_linear(
             design.to_numpy(), training["y"].to_numpy(), 0.9 * scale, 0.1 * scale
         )
@@ -159,9 +164,8 @@ def test_attribution_ranking(spark, data_dir, tmp_path):
     )
     leaders = read_files(tmp_path / "attribution_ranking/run-000001/encoded_columns.csv")
     expected = columns.abs().mean(axis=1).nlargest(20).to_dict()
-    assert dict(
-        zip(leaders["term"], leaders["mean_abs_contribution"])
-    ) == pytest.approx(expected, abs=1e-5)
+    found = dict(zip(leaders["term"], leaders["mean_abs_contribution"]))
+    assert found == pytest.approx(expected, abs=1e-5)
 
 
 def test_selection_stability(spark, data_dir):
@@ -186,8 +190,10 @@ def test_penalised_solution_is_optimal_with_collinear_columns(rows, l1, l2):
     random = np.random.default_rng(rows)
     x = random.normal(size=(rows, 30))
     x = np.column_stack([x, x[:, 0], x[:, 1] + x[:, 2], np.zeros(rows)])
-    gram, pull = x.T @ x, x.T @ (x[:, :4].sum(axis=1) + random.normal(size=rows))
+    gram = x.T @ x
+    pull = x.T @ (x[:, :4].sum(axis=1) + random.normal(size=rows))
     weights = linear_solvers.penalised(gram, pull, l1, l2)
-    slopes, used = pull - gram @ weights - l2 * weights, weights != 0
+    slopes = pull - gram @ weights - l2 * weights
+    used = weights != 0
     assert np.allclose(slopes[used], l1 * np.sign(weights[used]), atol=1e-6)
     assert (np.abs(slopes[~used]) <= l1 + 1e-6).all()

@@ -28,13 +28,15 @@ def all_pairs(points: np.ndarray, queries: np.ndarray) -> list[list[int]]:
 
 
 def test_search_inside_a_cell():
-    points, queries = lattice_points(3000, 1), lattice_points(900, 2) + [0, 0, 1]
+    points = lattice_points(3000, 1)
+    queries = lattice_points(900, 2) + [0, 0, 1]
     _, found, _ = cells.search(np.arange(3000), points, queries, np.full(900, np.inf), SCALE, 5)
     assert found.reshape(-1, 5).tolist() == all_pairs(points, queries)
 
 
 def test_join_over_many_cells_and_lanes(spark):
-    points, queries = lattice_points(1500, 3), lattice_points(600, 4)
+    points = lattice_points(1500, 3)
+    queries = lattice_points(600, 4)
     known = small_frame(
         spark,
         [(1, n, p, 0.0) for n, p in enumerate(points.tolist())],
@@ -45,9 +47,7 @@ def test_join_over_many_cells_and_lanes(spark):
         [(1, *q) for q in enumerate(queries.tolist())],
         "space int, q int, point array<double>",
     )
-    found = NeighbourJoin(cell_rows=50).nearest(
-        known, asking, ["q"], {1: SCALE}, 1500
-    )
+    found = NeighbourJoin(cell_rows=50).nearest(known, asking, ["q"], {1: SCALE}, 1500)
     neighbours = to_pandas(found).sort_values(["q", "place"])["neighbour_id"]
     assert neighbours.to_numpy().reshape(-1, 5).tolist() == all_pairs(points, queries)
 

@@ -53,9 +53,8 @@ def test_importances_equal_those_of_shuffling_the_table(spark, made_up_dir, home
     baseline, expected = scores(table), []
     orders = [pairs.set_index("id")["donor"][table.index] for _, pairs in donors.groupby("repeat")]
     for name in SHUFFLED:
-        growth = [
-            scores(table.assign(**{name: table[name][order].to_numpy()})) for order in orders
-        ] - baseline
+        shuffled = [table.assign(**{name: table[name][order].to_numpy()}) for order in orders]
+        growth = np.array(list(map(scores, shuffled))) - baseline
         pooled = growth[:, 0]
         expected.append(
             {

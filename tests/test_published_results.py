@@ -100,7 +100,8 @@ def test_only_applied_lists_get_homes(spark, made_up_dir, tmp_path):
 
 def test_the_selection_is_published_with_its_evidence(spark, made_up_dir, tmp_path):
     scopes = blend_selection.select_blend_from_saved(spark, made_up_dir, output_dir=str(tmp_path))
-    best, edition = scopes.where("scope = 'all'").first(), tmp_path / "blend_selection/run-000001"
+    best = scopes.where("scope = 'all'").first()
+    edition = tmp_path / "blend_selection/run-000001"
     assert read_files(edition / "weights.csv")["weight"].tolist() == list(best[1:4])
     assert np.allclose(read_files(edition / "metrics.csv")["rmse_log"], best.rmse_log)
     mixes = read_files(edition / "best_mixes.csv")

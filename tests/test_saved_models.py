@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from hearthmark.models.blend import ENSEMBLES, Blend
 from hearthmark.plans import interpretation, scoring
 from hearthmark.runtime import DataError
 from hearthmark.schema import NUMBERS, TABLE_SCHEMAS
@@ -28,7 +29,8 @@ def plain_scores(data_dir: str, kind: str) -> pd.DataFrame:
 
 
 def explained(data_dir: str, kind: str, explain) -> pd.DataFrame:
-    saved, parts = {row["fold"]: row for row in rows_of(data_dir, f"{kind}_checkpoints")}, []
+    saved = {row["fold"]: row for row in rows_of(data_dir, f"{kind}_checkpoints")}
+    parts = []
     for fold, training, held in brute_force.fold_parts(brute_force.development(data_dir)):
         values, base_value = explain(saved[fold], training, held)
         long = values.assign(id=held["id"]).melt(
@@ -75,6 +77,13 @@ def test_unsound_weights_are_refused(spark, made_up_dir, weights):
         scoring.score_saved_blend(spark, made_up_dir, weights=weights)
 
 
+def test_components_must_have_the_same_folds(spark, made_up_dir):
+    components = {kind: ENSEMBLES[kind].load(spark, made_up_dir) for kind in ("linear", "tree")}
+    del components["tree"].models[2]
+    with pytest.raises(DataError, match="different folds"):
+        Blend(components, {"linear": 0.5, "tree": 0.5})
+
+
 def test_scoring_fails_on_unusable_models_or_homes(spark, made_up_dir, tmp_path):
     spark.createDataFrame([], TABLE_SCHEMAS["tree_checkpoints"]).write.parquet(
         f"{tmp_path}/tree_checkpoints.parquet"

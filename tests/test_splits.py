@@ -33,9 +33,8 @@ def test_the_holdout_is_rounded_up(spark, count, share, held):
 def test_outliers_are_removed_only_outside_the_holdout(spark):
     large = homes(spark, 10).withColumn("gr_liv_area", F.lit(4001))
     for split, rest in ((Split(), "removed"), (Split(remove_outliers=False), "development")):
-        assert dict(
-            with_side(large, split).groupBy("side").count().collect()
-        ) == {"holdout": 2, rest: 8}
+        sizes = with_side(large, split).groupBy("side").count()
+        assert dict(sizes.collect()) == {"holdout": 2, rest: 8}
 
 
 def test_unusable_homes_fail(spark):

@@ -27,9 +27,10 @@ def test_scoring_resumes_with_only_the_new_homes(spark, made_up_dir, tmp_path):
 def test_metrics_survive_a_crash_between_storing_and_committing(
     spark, made_up_dir, tmp_path, monkeypatch
 ):
-    rows, folder, upsert, stored = (
-        rows_of(made_up_dir, "saved_oof"), str(tmp_path), KeyedTable.upsert, []
-    )
+    rows = rows_of(made_up_dir, "saved_oof")
+    folder = str(tmp_path)
+    upsert = KeyedTable.upsert
+    stored = []
     for number in range(3):
         made_up.write_file(tmp_path / f"saved_oof.parquet/{number}.parquet", rows[number::3])
 
