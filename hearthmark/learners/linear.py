@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +12,7 @@ from hearthmark.learners.base import Fit
 from hearthmark.learners.linear_designs import FoldDesign, Solution, fold_designs
 from hearthmark.models.linear import LinearEnsemble
 from hearthmark.operators.model_summaries import coefficient_summary
-from hearthmark.runtime import small_frame
+from hearthmark.runtime import concurrently, small_frame
 
 
 @dataclass(frozen=True)
@@ -27,11 +28,15 @@ class LeastSquares:
 
     def fit(self, development: DataFrame, folds: int) -> Fit:
         spark = development.sparkSession
+        designs = fold_designs(development, folds)
+        solutions = concurrently(
+            spark, [partial(self.solve, design) for design in designs.values()]
+        )
         models, facts = {}, []
-        for fold, design in fold_designs(development, folds).items():
-            intercept, weights = solution = self.solve(design)
+        for (fold, design), solution in zip(designs.items(), solutions):
             models[fold] = design.model(solution)
-            facts.append((fold, intercept, len(weights), int((weights == 0).sum()), design.rank()))
+            zeros = int((solution.weights == 0).sum())
+            facts.append((fold, solution.intercept, len(design.columns), zeros, design.rank()))
         ensemble = LinearEnsemble(models)
         coefficients = coefficient_summary(ensemble.checkpoints(spark))
         schema = "fold int, intercept double, width int, zero_coefficients int, design_rank int"

@@ -94,7 +94,10 @@ class SummedDesign(FoldDesign):
     held: np.ndarray
 
     def solve(self, l1: float, l2: float, start: Solution | None = None) -> Solution:
-        weights = linear_solvers.penalised(*self._equations, l1, l2, start and start.weights)
+        if l1 or l2:
+            weights = linear_solvers.penalised(*self._equations, l1, l2, start and start.weights)
+        else:
+            weights = linear_solvers.least_norm(*self._equations, self._lengths)
         means = self.training[_ONE] / self.fit.homes
         offset = float(means[_TARGET] - means[_LEADING:] @ weights)
         return Solution(self.fit.target.center + offset, weights)
@@ -105,13 +108,17 @@ class SummedDesign(FoldDesign):
         return homes, math.sqrt(max(error @ self.held @ error, 0) / homes)
 
     def rank(self) -> int:
-        return linear_solvers.rank(self._equations[0])
+        return linear_solvers.rank(self._equations[0], self._lengths)
 
     def restricted_to(self, features: Collection[str]) -> Self:
         kept = [True] * _LEADING + [column.feature in features for column in self.columns]
         training, held = (sums[np.ix_(kept, kept)] for sums in (self.training, self.held))
         return replace(super().restricted_to(features), training=training, held=held)
 
+    @property
+    def _lengths(self) -> np.ndarray:
+        return np.sqrt(self.training.diagonal()[_LEADING:])
+
     @cached_property
     def _equations(self) -> tuple[np.ndarray, np.ndarray]:
         sums = self.training[_ONE]

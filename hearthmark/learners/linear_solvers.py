@@ -1,6 +1,7 @@
 """Solve linear models from their normal equations, whose size does not grow with the homes.
 
 ``gram`` holds the products of the centred columns and ``pull`` their products with the target.
+``lengths`` are those of the columns before centring, which set the size of the rounding errors.
 """
 
 import numpy as np
@@ -14,33 +15,30 @@ _SWEEPS_PER_ROUND = 4
 _MAX_ROUNDS = 1000
 
 
-def rank(gram: np.ndarray) -> int:
-    _, values, _ = _spectrum(gram)
+def rank(gram: np.ndarray, lengths: np.ndarray) -> int:
+    values, _ = _spectrum(gram, lengths)
     return int((values > _RANK_TOLERANCE).sum())
 
 
-def least_norm(gram: np.ndarray, pull: np.ndarray) -> np.ndarray:
+def least_norm(gram: np.ndarray, pull: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Of all least-squares solutions, that with the least sum of squared coefficients."""
-    lengths, values, vectors = _spectrum(gram)
+    values, directions = _spectrum(gram, lengths)
     real = values > _RANK_TOLERANCE
-    directions = vectors / lengths[:, None]
     solution = directions[:, real] @ (pull @ directions[:, real] / values[real])
     idle, _ = np.linalg.qr(directions[:, ~real])
-    return np.where(gram.diagonal() > 0, solution - idle @ (solution @ idle), 0)
+    return np.where(lengths > 0, solution - idle @ (solution @ idle), 0)
 
 
 def penalised(
     gram: np.ndarray, pull: np.ndarray, l1: float, l2: float, start: np.ndarray | None = None
 ) -> np.ndarray:
-    """Minimise w'Gw / 2 - w'pull + l1 * |w| + l2 * |w|² / 2.
+    """Minimise w'Gw / 2 - w'pull + l1 * |w| + l2 * |w|² / 2, where a penalty is above 0.
 
     Coordinate sweeps choose the columns in use; solving the equations on those columns then does
     at once what would take thousands of sweeps where columns are nearly collinear.
     """
     if not l1:
-        return (
-            np.linalg.solve(gram + l2 * np.eye(len(gram)), pull) if l2 else least_norm(gram, pull)
-        )
+        return np.linalg.solve(gram + l2 * np.eye(len(gram)), pull)
     curvature = gram + np.diag(l2 + _RANK_TOLERANCE * gram.diagonal())
     weights = np.zeros(len(gram)) if start is None else start.copy()
     for _ in range(_MAX_ROUNDS):
@@ -53,10 +51,11 @@ def penalised(
     raise DataError("The penalised fit did not converge.")
 
 
-def _spectrum(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Column lengths, and the eigenvalues and vectors once all columns have length 1."""
-    lengths = np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), 1))
-    return lengths, *np.linalg.eigh(gram / np.outer(lengths, lengths))
+def _spectrum(gram: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The eigenvalues once all columns have length 1, and their directions before that scaling."""
+    scale = np.where(lengths > 0, lengths, 1)
+    values, vectors = np.linalg.eigh(gram / np.outer(scale, scale))
+    return values, vectors / scale[:, None]
 
 
 def _sweep(curvature: np.ndarray, pull: np.ndarray, l1: float, weights: np.ndarray) -> None:

@@ -129,8 +129,8 @@ def cramers_v(frame: DataFrame, categories: Sequence[str]) -> DataFrame:
 
 def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Entry [i, j] of each matrix describes position i over the rows that also have position j."""
-    for table in tables_of(batches, _ROWS_PER_COUNT):
-        values = np.asarray(pc.list_flatten(table[0])).reshape(len(table), -1).T.copy()
+    for batch in filter(len, batches):
+        values = np.asarray(pc.list_flatten(batch[0])).reshape(len(batch), -1).T.copy()
         present = ~np.isnan(values)
         low, high = (
             np.column_stack(

@@ -102,7 +102,7 @@ def match_listed_ids(homes: DataFrame, lists: DataFrame) -> DataFrame:
     return listed.select("list_name", KEY, missing.alias("missing"))
 
 
-def judge_lists(matched: DataFrame, home_count: int) -> DataFrame:
+def list_verdicts(matched: DataFrame, home_count: int) -> DataFrame:
     """Apply or refuse each list of ``match_listed_ids``; one missing id refuses it."""
     applied = F.col("missing_ids") == 0
     return (

@@ -80,7 +80,7 @@ def target_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the homes with an unusually low or high log price, with details to judge them by."""
+    """List the homes with an unusually low or high log price, with details that may explain it."""
     return _outliers(_sold(spark, data_dir))
 
 

@@ -96,9 +96,9 @@ def remove_listed_outliers(
     """
     homes, lists = (read_table(spark, data_dir, name) for name in ("homes_sold", "outlier_lists"))
     matched = cleaning.match_listed_ids(homes, lists)
-    verdicts = cleaning.judge_lists(matched, homes.count())
-    judged = collect_at_most(verdicts, LIST_LIMIT, "lists")
-    applied = [row.list_name for row in judged if row.verdict == "applied"]
+    verdicts = cleaning.list_verdicts(matched, homes.count())
+    decided = collect_at_most(verdicts, LIST_LIMIT, "lists")
+    applied = [row.list_name for row in decided if row.verdict == "applied"]
     remaining = cleaning.homes_off_lists(spread(homes), lists, applied)
     with publish(spark, output_dir, "outlier_removal") as edition:
         by_list = remaining.withColumn("list", folder_name("list_name"))
@@ -107,7 +107,7 @@ def remove_listed_outliers(
             partial(edition.write_parquet, "missing_ids", matched.where("missing").drop("missing")),
         ]
         concurrently(spark, writes)
-    return small_frame(spark, judged, verdicts.schema)
+    return small_frame(spark, decided, verdicts.schema)
 
 
 def fill_structural_missing(spark: SparkSession, data_dir: str) -> DataFrame:

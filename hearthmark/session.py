@@ -3,15 +3,9 @@
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Batch jobs want throughput from the garbage collector, and the code generated for eighty columns
-# has long methods, which the JVM would otherwise interpret.
-_JVM_OPTIONS = "-XX:+UseParallelGC -XX:-DontCompileHugeMethods"
-
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.driver.defaultJavaOptions": _JVM_OPTIONS,
-    "spark.executor.defaultJavaOptions": _JVM_OPTIONS,
     # An experiment runs hundreds of short queries over wide rows: keep their generated code, and
     # spend little on describing their plans and call sites.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -15,15 +15,14 @@ QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default=f"{MADE_UP},sf0.001",
         help=f"Comma-separated tables to test on: '{MADE_UP}' or folders in TEST_DATA_DIR.",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        names = metafunc.config.getoption("--tables").split(",")
-        metafunc.parametrize("data_dir", names, indirect=True)
+        names = metafunc.config.getoption("--tables") or getattr(metafunc.module, "TABLES", MADE_UP)
+        metafunc.parametrize("data_dir", names.split(","), indirect=True)
 
 
 @pytest.fixture(scope="session")

@@ -13,6 +13,7 @@ from hearthmark.schema import NUMBERS, TABLE_SCHEMAS
 from tests import brute_force, made_up
 from tests.support import assert_same, read_files, rows_of
 
+TABLES = "made_up,sf0.001"
 PLAIN_SCORERS = {
     "linear": brute_force.score_linear,
     "tree": brute_force.score_trees,
