@@ -68,7 +68,7 @@ class Fit:
 
 
 class Learner(Protocol):
-    """A frozen dataclass of parameters."""
+    """A frozen dataclass of parameters. Most have ``dropped``, the features to do without."""
 
     def fit(self, development: DataFrame, folds: int) -> Fit:
         """Fit one model of ln(price) per fold, each on the homes of the other folds."""

@@ -1,7 +1,7 @@
 """Least squares, ridge, the lasso and the elastic net, which differ only in their penalties."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
 
@@ -12,13 +12,17 @@ from hearthmark.learners.base import Fit
 from hearthmark.learners.linear_designs import FoldDesign, Solution, fold_designs
 from hearthmark.models.linear import LinearEnsemble
 from hearthmark.operators.model_summaries import coefficient_summary
+from hearthmark.operators.recipes import LINEAR
 from hearthmark.runtime import concurrently, small_frame
+from hearthmark.schema import UNSELECTED
 
 
 @dataclass(frozen=True)
 class LeastSquares:
     """Minimises the squared errors and, among equally good models, the squared coefficients."""
 
+    dropped: Sequence[str] = field(default=UNSELECTED, kw_only=True)
+
     def penalties(self, homes: int) -> tuple[float, float]:
         """The L1 and L2 penalties that go with half the sum of squared errors."""
         return 0.0, 0.0
@@ -28,7 +32,7 @@ class LeastSquares:
 
     def fit(self, development: DataFrame, folds: int) -> Fit:
         spark = development.sparkSession
-        designs = fold_designs(development, folds)
+        designs = fold_designs(development, folds, LINEAR.dropping(self.dropped))
         solutions = concurrently(
             spark, [partial(self.solve, design) for design in designs.values()]
         )

@@ -24,7 +24,7 @@ Block = dict[str, np.ndarray]
 BLOCK_ROWS = 65_536
 
 _ROWS_PER_PARTITION = 1_000_000
-_BYTES_PER_SUM = 64 * 2**20
+_BYTES_PER_SUM = 32 * 2**20
 
 
 def pack(arrays) -> bytes:

@@ -1,7 +1,7 @@
 """Which features each kind of model sees, and the preparation steps that need no fitting."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -32,6 +32,12 @@ class Recipe:
     def categories(self) -> list[str]:
         return [name for name in self.features if name in CATEGORIES]
 
+    def dropping(self, dropped: Collection[str]) -> "Recipe":
+        """The same steps for all of the table's features but the ``dropped`` ones."""
+        if unknown := set(dropped) - set(FEATURES):
+            raise ValueError(f"Unknown features: {sorted(unknown)}.")
+        return replace(self, features=tuple(name for name in FEATURES if name not in dropped))
+
     def sql(self, feature: str, column: Callable[[str], str] = quoted) -> str:
         """SQL for a prepared feature; ``column`` gives the SQL of each raw column."""
         value = column(feature)

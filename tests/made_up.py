@@ -131,6 +131,7 @@ def csv_line(number: int, **fields: str) -> str:
 
 
 def csv_lines() -> list[dict]:
+    """The damage to these lines is made up for the tests."""
     header = ",".join(SOLD_TYPES)
     texts = ["", "NA", '"NA"', '""', "None", "na", " a ", '"a,""b"""', 'a"b', '"a"b', '"a', '""""']
     texts.append('"' + 'long, ""quoted"" remark ' * 400 + '"')
@@ -240,6 +241,8 @@ def saved_holdout(homes: list[dict]) -> list[dict]:
 
 
 def histories() -> list[dict]:
+    """The faulty and cut-off documents are made up for the tests."""
+
     def fold(number, validation=(0.5, 0.4, 0.4, 0.39995, 0.41, 0.2, 0.3), **changes) -> dict:
         curves = {"train_rmse": [0.1] * len(validation), "validation_rmse": validation}
         return {"fold": number} | curves | changes

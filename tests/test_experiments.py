@@ -5,6 +5,7 @@ import pytest
 
 from hearthmark import cli
 from hearthmark.plans import experiments, saved_predictions, scoring, tuning
+from hearthmark.plans.preparation import read_development
 from hearthmark.schema import FEATURES
 from tests import brute_force, made_up
 from tests.support import assert_same, read_files, rows_of, to_pandas
@@ -76,6 +77,23 @@ def test_tree_experiments_are_accurate_and_report_importances(
     assert importance["feature"].str.startswith("neighborhood=").any()
 
 
+def test_every_learner_does_without_its_dropped_features(spark, made_up_dir):
+    homes = read_development(spark, made_up_dir)
+    quick = {
+        "ridge": {},
+        "boosting": {"max_rounds": 40},
+        "forest": {"trees": 4},
+        "network": {"max_epochs": 2},
+    }
+    for kind, size in quick.items():
+        learner = experiments.LEARNERS[kind](dropped=["overall_qual"], **size)
+        predictor = learner.fit(homes, 5).predictor
+        changed = homes.withColumn("overall_qual", 11 - homes["overall_qual"])
+        assert_same(
+            *(predictor.predict(frame, "p").select("id", "p") for frame in (changed, homes))
+        )
+
+
 def test_holdout_prices_affect_no_prediction(spark, made_up_dir, tmp_path):
     held = set(brute_force.sides(made_up_dir)["holdout"]["id"])
     sold = [
