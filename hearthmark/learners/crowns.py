@@ -144,7 +144,7 @@ def _cells_of_block(
     for first, rows in rows_by_label(positions // step * step):
         if first < 0:
             continue
-        paths = frontier.paths[first : first + step]
+        paths, rows = frontier.paths[first : first + step], rows[sums.real[rows] > 0]
         histogram = tally.histogram(sums, rows, positions[rows] - first, len(paths))
         totals = histogram[:, : grower.binning.sizes[0]].sum(axis=1)
         whole_nodes = np.arange(len(paths)), _WHOLE_NODE, totals

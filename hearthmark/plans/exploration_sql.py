@@ -11,6 +11,13 @@ def _skewness(value: str) -> str:
 
 _CORRELATION = "if(regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0, corr(y, x), NULL)"
 
+COLUMN_OVERVIEW = f"""
+SELECT column_name AS feature, if(column_type = 'VARCHAR', 'category', 'number') AS kind,
+    CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' END AS type,
+    (SELECT count(*) FROM homes_sold) AS homes
+FROM (DESCRIBE homes_sold) WHERE column_name IN {FEATURES}
+"""
+
 DUPLICATE_COUNTS = """
 SELECT scope, (SELECT count(*) FROM homes_sold) - kinds AS duplicates
 FROM (

@@ -170,11 +170,9 @@ def prepare_network_features(
 
 def scoring_input_audit(spark: SparkSession, data_dir: str, split: Split = Split()) -> DataFrame:
     """Show where unpriced homes have unknown values, or levels that no model has learned."""
-    sold, unpriced = (
-        read_table(spark, data_dir, name) for name in ("homes_sold", "homes_unpriced")
-    )
-    sides, _ = concurrently(
-        spark, [lambda: with_side(sold, split), lambda: require_sound_homes(unpriced)]
-    )
+    sold = read_table(spark, data_dir, "homes_sold", strict=True)
+    unpriced = read_table(spark, data_dir, "homes_unpriced", strict=True)
+    checks = [partial(with_side, sold, split), partial(require_sound_homes, unpriced)]
+    sides, _ = concurrently(spark, checks)
     development = on_side(sides, "development")
     return audit_scoring_input(*map(cleaning.fill_structural, (development, unpriced)), FEATURES)
