@@ -30,8 +30,12 @@ from hearthmark.operators.blocks import (
 )
 from hearthmark.operators.fold_statistics import FoldFit, development_size, fit_folds
 from hearthmark.operators.recipes import TARGET, Recipe
+from hearthmark.runtime import DataError
 from hearthmark.schema import KEY
 
+# Crowns travel with the tasks. This is twice what 125 full trees of depth 12 need.
+CROWN_NODE_LIMIT = 2_000_000
+
 # The bin that carries a node's totals, and the edge that gives null a bin below every value.
 _WHOLE_NODE = -1
 _BELOW_ALL = -sys.float_info.max
@@ -88,6 +92,10 @@ def grow_crowns(
     saplings = {(fold, number): Sapling(growers[fold]) for fold, number in trees}
     frontiers = dict.fromkeys(saplings, Frontier.root())
     while frontiers:
+        nodes = sum(sapling.size for sapling in saplings.values())
+        children = 2 * sum(len(frontier.nodes) for frontier in frontiers.values())
+        if nodes + children > CROWN_NODE_LIMIT:
+            raise DataError("The trees' crowns are too large: lower max_depth or raise task_rows.")
         growing = {tree: (saplings[tree].tree(), frontier) for tree, frontier in frontiers.items()}
         cells = _sum_cells(blocks, growers, growing, weigh)
         for tree, totals, splits in _choose_splits(cells, growers):
