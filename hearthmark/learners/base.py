@@ -72,3 +72,8 @@ class Learner(Protocol):
 
     def fit(self, development: DataFrame, folds: int) -> Fit:
         """Fit one model of ln(price) per fold, each on the homes of the other folds."""
+
+
+def require_positive(learner: Learner, *parameters: str) -> None:
+    if faulty := [name for name in parameters if not getattr(learner, name) > 0]:
+        raise ValueError(f"{', '.join(faulty)} must be above 0.")

@@ -119,6 +119,20 @@ def test_unknown_components_and_unsound_weights_are_refused(spark, made_up_dir,
         experiments.run_experiment(spark, made_up_dir, weights)
 
 
+@pytest.mark.parametrize(
+    "kind, parameter",
+    [
+        ("boosting", "row_share"),
+        ("forest", "trees"),
+        ("network", "max_epochs"),
+        ("neighbours", "count"),
+    ],
+)
+def test_senseless_parameters_are_refused_before_any_work(kind, parameter):
+    with pytest.raises(ValueError, match=f"{parameter} must be above 0"):
+        experiments.make_learners({kind: 1}, {kind: {parameter: 0}})
+
+
 def test_the_command_line_passes_its_options_on(spark, made_up_dir, tmp_path):
     paths = ["--data", made_up_dir, "--output", str(tmp_path)]
     options = (
