@@ -1,5 +1,6 @@
 """What jobs need from their session: shared storage, parallelism and size-checked transfers."""
 
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -7,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -69,6 +70,16 @@ def spread(frame: DataFrame, by: str = KEY) -> DataFrame:
     return frame.repartition(wanted, by)
 
 
+def shipped[T](spark: SparkSession, value: T) -> Broadcast[T]:
+    """Broadcast an object of this package with its code. A worker unpacks it once for all tasks."""
+    return spark.sparkContext.broadcast(_Packed(cloudpickle.dumps(value)))
+
+
+class _Packed(bytes):
+    def __reduce__(self):
+        return pickle.loads, (bytes(self),)
+
+
 def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

@@ -7,10 +7,12 @@ failed run leaves the previous result in place, and nothing of an earlier run is
 
 import csv
 import io
+import itertools
 import logging
 import re
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -40,6 +42,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its scheme, which means the same folder on every machine."""
+        file_system, path = self._hadoop()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         file_system, path = self._hadoop()
         return file_system.exists(path)
@@ -132,20 +139,23 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema, sep: str = ";"
     return spark.read.csv(paths, schema, sep, mode="FAILFAST", **options)
 
 
-class RollingCheckpoint:
-    """Cuts the lineage of an iterative job, keeping only its newest state in the shared folder."""
+class Scratch:
+    """A job's intermediate tables, in a new shared folder that is removed when the block ends.
+
+    They survive lost executors and cut the lineage. Whatever the job returns must not read them.
+    """
 
     def __init__(self, spark: SparkSession):
-        self._folder = Folder(spark, fresh_dir(spark, "state"))
-        self._saves = 0
+        self._folder = Folder(spark, fresh_dir(spark, "scratch"))
+        self._numbers = itertools.count()
 
-    def save(self, state: DataFrame) -> DataFrame:
-        saved = self._folder.write_parquet(str(self._saves + 1), state)
-        self._remove(self._folder / str(self._saves))
-        self._saves += 1
-        return saved
+    def new_path(self) -> str:
+        return (self._folder / str(next(self._numbers))).path
+
+    def save(self, frame: DataFrame) -> DataFrame:
+        return self._folder.write_parquet(str(next(self._numbers)), frame)
 
-    def __enter__(self) -> "RollingCheckpoint":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error) -> None:
@@ -155,3 +165,13 @@ class RollingCheckpoint:
     def _remove(own: Folder) -> None:
         file_system, path = own._hadoop()
         file_system.delete(path, True)
+
+
+class RollingCheckpoint(Scratch):
+    """Cuts the lineage of an iterative job, keeping only its newest state."""
+
+    def save(self, frame: DataFrame) -> DataFrame:
+        number = next(self._numbers)
+        saved = self._folder.write_parquet(str(number), frame)
+        self._remove(self._folder / str(number - 1))
+        return saved
