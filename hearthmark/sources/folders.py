@@ -45,7 +45,7 @@ class Folder:
     def uri(self) -> str:
         """The path with its scheme, which means the same folder on every machine."""
         file_system, path = self._hadoop()
-        return file_system.makeQualified(path).toUri().toASCIIString()
+        return file_system.makeQualified(path).toString()
 
     def exists(self) -> bool:
         file_system, path = self._hadoop()
