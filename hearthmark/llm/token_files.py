@@ -22,7 +22,7 @@ from hearthmark.llm import pfor
 from hearthmark.llm.batches import bounds_of, cuts, text_slices
 from hearthmark.llm.documents import identified
 from hearthmark.llm.files import claim_folder, created, opened, part_name
-from hearthmark.llm.tokenizing import TOKEN_ID, TextEncoder, TokenIds
+from hearthmark.llm.tokenizing import STEP_BYTES, TOKEN_ID, TextEncoder, TokenIds
 from hearthmark.runtime import shipped
 from hearthmark.sources.folders import Folder
 
@@ -58,7 +58,7 @@ def write_token_files(
     target, shared_encoder = folder.path, shipped(docs.sparkSession, encoder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = text_slices(batches)
+        slices = text_slices(batches, STEP_BYTES)
         for number, first in enumerate(slices):
             name = part_name(number, "pfor")
             with created(target, name) as stream:

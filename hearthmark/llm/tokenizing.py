@@ -13,10 +13,9 @@ from tokenizers import AddedToken, Tokenizer
 from hearthmark.llm.batches import bounds_of, cuts, ranges, split_words
 
 TOKEN_ID = np.dtype("<u4")
-REMEMBERED_BYTES = 160 * 2**20
+REMEMBERED_BYTES = 80 * 2**20
+STEP_BYTES = 8 * 2**20
 
-_BYTES_PER_ENTRY = 120
-_STEP_BYTES = 2**20
 _WORDS_PER_CALL = 256
 _PROBE = " It's a\ttest:  New York,\n\n12 3 -- \r\n ' s \x0b\x0c é ́ 日本 語 ! ! "
 
@@ -45,12 +44,11 @@ class TextEncoder:
         self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
         self._end_id = end_id
         self._by_word = _ignores_white_space(self._load())
-        self._remembered: dict[str, bytes] = {}
-        self._remembered_bytes = 0
+        self._forget()
 
     def encode(self, texts: pa.Array) -> TokenIds:
         encode = self._encode_words if self._by_word else self._encode_whole
-        steps = cuts(pc.binary_length(texts).to_numpy(), _STEP_BYTES)
+        steps = cuts(pc.binary_length(texts).to_numpy(), STEP_BYTES)
         ids, lengths = map(np.concatenate, zip(*(encode(texts[step]) for step in steps)))
         return TokenIds(np.insert(ids, np.cumsum(lengths), self._end_id), lengths + 1)
 
@@ -78,28 +76,36 @@ class TextEncoder:
 
     def _encode_words(self, texts: pa.Array) -> TokenIds:
         vocabulary, codes, per_text = split_words(texts)
-        words = vocabulary.to_numpy(zero_copy_only=False)
-        known = np.fromiter(map(self._remembered.get, words), object)
-        new = np.equal(known, None)
-        known[new] = self._learn(words[new].tolist())
-        sizes = np.fromiter(map(len, known), np.int64) // TOKEN_ID.itemsize
-        ids = np.frombuffer(b"".join(known.tolist()), TOKEN_ID)
-        per_word = sizes[codes]
+        places = self._places_of(vocabulary)
+        starts, ends = self._bounds[places], self._bounds[places + 1]
+        per_word = (ends - starts)[codes]
         lengths = np.diff(bounds_of(per_word)[bounds_of(per_text)])
-        return TokenIds(ids[ranges(bounds_of(sizes)[codes], per_word)], lengths)
-
-    def _learn(self, words: list[str]) -> np.ndarray:
-        """Each word's ids as bytes. They are remembered, after forgetting all if memory is full."""
-        calls = (self._ids_of("\n".join(part) + "\n") for part in batched(words, _WORDS_PER_CALL))
+        return TokenIds(self._ids[ranges(starts[codes], per_word)], lengths)
+
+    def _places_of(self, words: pa.Array) -> np.ndarray:
+        """Where distinct words are among the remembered ones, once the new ones are learned."""
+        if self._words.nbytes + self._ids.nbytes + self._bounds.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        wanted = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[wanted.drop_null()] = np.flatnonzero(wanted.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        self._learn(words.take(new))
+        return places
+
+    def _learn(self, words: pa.Array) -> None:
+        parts = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        calls = (self._ids_of("\n".join(part) + "\n") for part in parts)
         ids = np.fromiter(chain.from_iterable(calls), TOKEN_ID)
-        ends = np.flatnonzero(ids == self._tokenizer.token_to_id("\n")) * TOKEN_ID.itemsize
-        spans, data = zip([0, *(ends + TOKEN_ID.itemsize).tolist()], ends.tolist()), ids.tobytes()
-        encoded = [data[start:end] for start, end in spans]
-        if self._remembered_bytes > REMEMBERED_BYTES:
-            self._remembered, self._remembered_bytes = {}, 0
-        self._remembered.update(zip(words, encoded, strict=True))
-        self._remembered_bytes += _BYTES_PER_ENTRY * len(words) + sum(map(len, words)) + len(data)
-        return np.fromiter(encoded, object)
+        breaks = np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
+        self._bounds = np.append(self._bounds, len(self._ids) + breaks - np.arange(len(words)))
+        self._ids = np.append(self._ids, np.delete(ids, breaks))
+        self._words = pa.concat_arrays([self._words, words.cast(pa.string())])
+
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.string())
+        self._ids, self._bounds = np.empty(0, TOKEN_ID), np.zeros(1, np.int64)
 
 
 def _ignores_white_space(tokenizer: Tokenizer) -> bool:
