@@ -29,7 +29,7 @@ from hearthmark.llm.tokenizing import TOKEN_ID, TextEncoder, TokenIds
 from hearthmark.runtime import cores, shipped
 
 _SEQUENCES_PER_POOL = 2**32
-_POOLS_PER_TASK = 8
+_POOLS_PER_TASK = 4
 _PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint,"
     " offset bigint, cost double, token_ids binary"
