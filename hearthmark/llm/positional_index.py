@@ -10,6 +10,7 @@ A search reads the rows of its own terms only and brings them together by segmen
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,8 @@ from hearthmark.llm.phrases import Phrases, Postings, terms_of
 from hearthmark.runtime import shipped, spread
 
 _DOCUMENTS_TERM = ""
-_SEGMENTS_PER_TASK = 2**24
+# A task numbers its segments from its own number in steps of this prime, which deals them evenly.
+_SEGMENT_STEP = 2**31 - 1
 _SCHEMA = "segment bigint, term string, positions array<int>, doc_ids array<bigint>"
 _MATCH_SCHEMA = (
     "segment bigint, slot bigint, doc_id bigint, item_id string, first_word bigint, end_word bigint"
@@ -49,8 +51,8 @@ class PositionalIndex:
         """Index every word of every row that has an id. Repeated rows are separate documents."""
 
         def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            first = TaskContext.get().partitionId() * _SEGMENTS_PER_TASK
-            for segment, batch in enumerate(text_slices(batches, segment_bytes), first):
+            segments = count(TaskContext.get().partitionId(), _SEGMENT_STEP)
+            for segment, batch in zip(segments, text_slices(batches, segment_bytes)):
                 yield from _segment_rows(segment, batch)
 
         documents = spread(identified(docs, id_col, text_col), "doc_id")
@@ -127,9 +129,12 @@ class PositionalIndex:
             )
 
         terms = pa.table({"term": [_DOCUMENTS_TERM, *phrases.terms.to_pylist()]})
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         return (
             self.postings.join(F.broadcast(spark.createDataFrame(terms)), "term", "left_semi")
-            .groupBy("segment")
+            .withColumn("task", (F.col("segment") % tasks).cast("int"))
+            .repartitionById(tasks, "task")
+            .groupBy("task", "segment")
             .applyInArrow(match, _MATCH_SCHEMA)
         )
 
