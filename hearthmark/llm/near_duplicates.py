@@ -60,7 +60,7 @@ def near_duplicate_groups(
 
         component = F.coalesce("root", "doc_id")
         return checkpointed(
-            sketches.join(lookup(groups), F.col("doc_id") == F.col("node"), "left").select(
+            sketches.join(groups, F.col("doc_id") == F.col("node"), "left").select(
                 "doc_id",
                 "n_shingles",
                 component.alias("component_id"),
@@ -110,7 +110,7 @@ def _copies(sketches: DataFrame, scratch: Scratch) -> DataFrame:
         .where("rows > 1")
         .drop("rows")
     )
-    return scratch.save(texts.join(lookup(originals), "digest").where("doc_id != original"))
+    return scratch.save(texts.join(originals, "digest").where("doc_id != original"))
 
 
 def _bucket_members(distinct: DataFrame, bands: int, width: int, scratch: Scratch) -> DataFrame:
@@ -120,7 +120,7 @@ def _bucket_members(distinct: DataFrame, bands: int, width: int, scratch: Scratc
     shared = scratch.save(
         banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     )
-    return scratch.save(banded.join(lookup(shared), "bucket"))
+    return scratch.save(banded.join(shared, "bucket"))
 
 
 def _with_texts(distinct: DataFrame, documents: DataFrame, ids: DataFrame) -> DataFrame:
@@ -134,11 +134,11 @@ def _with_texts(distinct: DataFrame, documents: DataFrame, ids: DataFrame) -> Da
 def _with_pivots(members: DataFrame, centrality: DataFrame, scratch: Scratch) -> DataFrame:
     """(bucket, doc_id, pivot): the pivot is the member with the fullest buckets."""
     pivots = scratch.save(
-        members.join(lookup(centrality), "doc_id")
+        members.join(centrality, "doc_id")
         .groupBy("bucket")
         .agg(F.max(F.struct("centrality", "doc_id")).alias("pivot"))
     )
-    return members.drop("size").join(lookup(pivots), "bucket")
+    return members.drop("size").join(pivots, "bucket")
 
 
 def _pivot_links(members: DataFrame, candidates: DataFrame, resemblance: Resemblance) -> DataFrame:

@@ -16,14 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmark.llm.batches import text_slices
-from hearthmark.llm.documents import lookup
 from hearthmark.llm.setsketch import JointEstimate
 from hearthmark.llm.shingles import Resemblance
 from hearthmark.sources.folders import Scratch
 
 # A tile is two blocks. A member weighs as its shingles plus a constant, which bounds their number.
 BLOCK_WEIGHT = 200_000
-_MEMBER_WEIGHT = 200
+_MEMBER_WEIGHT = 500
 
 
 def links_in_open_buckets(
@@ -38,11 +37,10 @@ def links_in_open_buckets(
     ``members`` has (bucket, doc_id, pivot), ``groups`` (node, root) and ``candidates``
     (doc_id, n_shingles, registers, text).
     """
-    roots = lookup(groups)
     placed = scratch.save(
-        members.join(roots.toDF("doc_id", "root"), "doc_id", "left")
+        members.join(groups.toDF("doc_id", "root"), "doc_id", "left")
         .withColumn("pivot", F.col("pivot.doc_id"))
-        .join(roots.toDF("pivot", "pivot_root"), "pivot", "left")
+        .join(groups.toDF("pivot", "pivot_root"), "pivot", "left")
         .selectExpr(
             "bucket",
             "doc_id",
@@ -51,7 +49,7 @@ def links_in_open_buckets(
         )
     )
     open_buckets = scratch.save(_open_buckets(placed))
-    undecided = placed.join(lookup(open_buckets), "bucket", "left_semi")
+    undecided = placed.join(open_buckets, "bucket", "left_semi")
     texts = scratch.save(
         candidates.join(undecided.select("doc_id").distinct(), "doc_id", "left_semi").withColumn(
             "text_id", F.monotonically_increasing_id()
@@ -130,7 +128,7 @@ def _with_possible_partners(members: DataFrame, scratch: Scratch) -> DataFrame:
         )
     )
     suited = "NOT inside OR (reach >= smallest AND n_shingles <= furthest)"
-    return members.join(lookup(limits), "bucket").where(suited).select(members.columns)
+    return members.join(limits, "bucket").where(suited).select(members.columns)
 
 
 def _tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
@@ -154,7 +152,7 @@ def _tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
                   pmod(xxhash64(text_id), outer_blocks))"""
     partners = "sequence(0, outer_blocks + if(inside, 0, inner_blocks) - 1)"
     return (
-        members.join(lookup(counts), "bucket")
+        members.join(counts, "bucket")
         .withColumn("block", F.expr(block))
         .withColumn("partner", F.explode(F.expr(partners)))
         .selectExpr(
