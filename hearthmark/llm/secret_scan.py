@@ -17,6 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hearthmark.functions.columns import computed_once
 from hearthmark.llm.documents import text_of
 from hearthmark.llm.secret_features import secret_features, words_in
 from hearthmark.runtime import DataError
@@ -47,7 +48,7 @@ class SecretModel:
         nodes = F.from_json(F.lit(json.dumps(self.nodes)), _NODES)
 
         def descend(node: Column, _: Column) -> Column:
-            is_low = F.col("features")[node["feature"]] <= node["threshold"]
+            is_low = F.col("_features")[node["feature"]] <= node["threshold"]
             return nodes[F.when(is_low, node["low"]).otherwise(node["high"])]
 
         def add_tree(total: Column, root: Column) -> Column:
@@ -55,11 +56,9 @@ class SecretModel:
             return total + F.aggregate(steps, nodes[root], descend)["chance"]
 
         votes = F.aggregate(F.lit(self.roots), F.lit(0.0), add_tree)
-        return (
-            findings.withColumn("features", F.array(*secret_features(self.dictionary).values()))
-            .withColumn("score", votes / len(self.roots))
-            .drop("features")
-        )
+        features = F.array(*secret_features(self.dictionary).values()).alias("_features")
+        described = findings.select("*", computed_once(features))
+        return described.withColumn("score", votes / len(self.roots)).drop("_features")
 
 
 def find_candidates(
@@ -73,17 +72,17 @@ def find_candidates(
     texts = docs.select(
         docs[id_col].alias("doc_id"), path.alias("path"), text_of(docs, text_col).alias("text")
     )
-    cut = texts.select(
-        "doc_id",
-        "path",
-        F.xxhash64("text").alias("version"),
-        F.split("text", _CANDIDATE).alias("gaps"),
-        F.regexp_extract_all("text", F.lit(_CANDIDATE), 0).alias("matches"),
-    ).withColumn("next_gaps", F.expr("slice(gaps, 2, size(gaps))"))
+    found = F.regexp_extract_all("text", F.lit(_CANDIDATE), 0).alias("matches")
+    cut = (
+        texts.select("*", computed_once(found))
+        .where("size(matches) > 0")
+        .withColumn("gaps", F.split("text", _CANDIDATE))
+        .withColumn("next_gaps", F.expr("slice(gaps, 2, size(gaps))"))
+    )
     matches = cut.selectExpr(
         "doc_id",
         "path",
-        "version",
+        "xxhash64(text) AS version",
         "posexplode_outer(arrays_zip(gaps, matches, next_gaps)) AS (place, own)",
     ).where("own.matches IS NOT NULL")
     lead = F.regexp_extract("own.matches", f"^(?:{_ASSIGNMENT})?", 0)
