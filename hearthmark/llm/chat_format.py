@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmark.llm.json_schema import violations
+from hearthmark.runtime import checkpointed
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string>>"
 
@@ -40,11 +41,11 @@ def format_chats(
     is spread over tasks; an ordinary one is its part 0.
     """
     turns = _turns(messages)
-    calls = _calls(turns)
-    links = _links(calls, turns)
+    calls = checkpointed(_checked_calls(turns, tools))
+    links = checkpointed(_links(calls, turns))
     entries = (
         _placed_messages(turns, links)
-        .unionByName(_problems(calls, links, tools), allowMissingColumns=True)
+        .unionByName(_problems(calls, links), allowMissingColumns=True)
         .withColumn("part", F.expr(f"coalesce(turn DIV {turns_per_part}, 0)"))
     )
     chat = F.concat(F.lit('{"messages":['), F.array_join("messages.json", ","), F.lit("]}"))
@@ -121,10 +122,21 @@ def _in_topological_order(calls: Column) -> Column:
     )
 
 
-def _calls(turns: DataFrame) -> DataFrame:
-    """One row per call, with its ``rank`` in the order of its message."""
-    ranked = turns.selectExpr("conv_id", "turn", "caller", "posexplode(calls) AS (rank, call)")
-    return ranked.select("conv_id", "turn", "caller", "rank", "call.*")
+def _checked_calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+    """One row per call: its ``rank`` in its message, its needs, and the verdict on its arguments."""
+    # Null for a tool that is not known.
+    broken = F.lit(None).cast("array<string>")
+    for name, schema in tools.items():
+        own = violations(F.col("parsed"), schema)
+        broken = F.when(F.col("name") == name, own).otherwise(broken)
+    return (
+        turns.selectExpr("conv_id", "turn", "caller", "posexplode_outer(calls) AS (rank, call)")
+        .where("rank IS NOT NULL")
+        .select("conv_id", "turn", "caller", "rank", "call.*")
+        .withColumn("parsed", F.try_parse_json("arguments"))
+        .withColumns({"malformed": F.isnull("parsed"), "broken": broken})
+        .drop("arguments", "parsed")
+    )
 
 
 def _links(calls: DataFrame, turns: DataFrame) -> DataFrame:
@@ -176,7 +188,7 @@ def _canonical_call(call: Column) -> Column:
     )
 
 
-def _problems(calls: DataFrame, links: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+def _problems(calls: DataFrame, links: DataFrame) -> DataFrame:
     """(conv_id, turn, problem) for everything that is wrong with calls, links and references."""
 
     def label(kind: str, *details: Column) -> Column:
@@ -186,20 +198,13 @@ def _problems(calls: DataFrame, links: DataFrame, tools: Mapping[str, Mapping])
         labels = F.array([F.when(F.expr(test), label(kind)) for kind, test in tests.items()])
         return rows.select("conv_id", "turn", F.explode(F.array_compact(labels)).alias("problem"))
 
-    # Null for a tool that is not known.
-    broken = F.lit(None).cast("array<string>")
-    for name, schema in tools.items():
-        broken = F.when(F.col("name") == name, violations(F.col("parsed"), schema)).otherwise(broken)
-    checked = calls.withColumn("parsed", F.try_parse_json("arguments")).withColumns(
-        {"known": F.col("name").isin(list(tools)).eqNullSafe(True), "broken": broken}
-    )
-    invalid = checked.withColumn("rule", F.explode("broken")).select(
+    invalid = calls.withColumn("rule", F.explode("broken")).select(
         "conv_id", "turn", label("invalid_arguments", F.col("rule")).alias("problem")
     )
     of_calls = found(
-        checked,
-        unknown_tool="NOT known",
-        malformed_arguments="parsed IS NULL",
+        calls,
+        unknown_tool="broken IS NULL",
+        malformed_arguments="malformed",
         cyclic_reference="cyclic",
     )
     of_links = found(
