@@ -123,7 +123,7 @@ def _in_topological_order(calls: Column) -> Column:
 
 
 def _checked_calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """One row per call: its ``rank`` in its message, its needs, and the verdict on its arguments."""
+    """Each call with its ``rank`` in its message, its needs, and the verdict on its arguments."""
     # Null for a tool that is not known.
     broken = F.lit(None).cast("array<string>")
     for name, schema in tools.items():

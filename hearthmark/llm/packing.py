@@ -56,7 +56,7 @@ class Packer:
             raise ValueError("capacity and model_width must be at least 1.")
 
     def cost(self, length: int | np.ndarray) -> float | np.ndarray:
-        """A layer's 24·n·w² dense and 4·n²·w attention operations, in tokens' worth of the first."""
+        """A layer's 24·n·w² dense and 4·n²·w attention operations, in units of 24·w²."""
         return length + length * length / (6 * self.model_width)
 
     def assign(self, lengths: Sequence[int]) -> list[Piece]:
@@ -148,7 +148,8 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0)
     padding = F.lit(np.array(pad_id, TOKEN_ID).tobytes())
     return (
         pieces.groupBy("sequence_id")
-        .agg(ordered.alias("pieces"), F.sum("length").alias("n_tokens"), F.sum("cost").alias("cost"))
+        .agg(ordered, F.sum("length"), F.sum("cost"))
+        .toDF("sequence_id", "pieces", "n_tokens", "cost")
         .select(
             "sequence_id",
             "n_tokens",

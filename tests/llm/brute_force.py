@@ -54,7 +54,7 @@ def contamination(rows: list[tuple], items: list[tuple], window: int, slop: int
         for first, term in enumerate(own):
             for item_id, phrase in by_first_term.get(term, ()):
                 ahead = enumerate(own[first : first + len(phrase) + slop], first)
-                places = [next((at for at, word in ahead if word == next_), None) for next_ in phrase]
+                places = [next((at for at, word in ahead if word == due), None) for due in phrase]
                 if None not in places:
                     hit.update(range(first, places[-1] + 1))
                     found.add(item_id)

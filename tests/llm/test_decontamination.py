@@ -36,9 +36,10 @@ def test_odd_documents_and_items(spark):
     docs = with_clashing_columns(corpus(spark, rows))
     expected = brute_force.contamination(rows, items, 10)
     assert [row["n_hit"] for row in expected[10:15]] == [0, 10, 24, 0, 1]
-    assert_same(contamination_report(docs, with_clashing_columns(benchmark(spark, items))), expected)
+    tested = with_clashing_columns(benchmark(spark, items))
+    assert_same(contamination_report(docs, tested), expected)
 
-    kept = drop_contaminated(docs, benchmark(spark, items))
+    kept = drop_contaminated(docs, tested)
     clean = [row["doc_id"] for row in expected if not row["contaminated"]]
     assert kept.dtypes == docs.dtypes and sorted(row.doc_id for row in kept.collect()) == clean
 

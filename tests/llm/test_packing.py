@@ -1,5 +1,6 @@
 import math
 from collections import defaultdict
+from collections.abc import Iterable
 
 import numpy as np
 import pytest
@@ -27,7 +28,7 @@ def encoder() -> TextEncoder:
     return TextEncoder(tokenizer_path(WORD_TOKENIZER), END)
 
 
-def gapless_totals(spans: list[tuple]) -> dict:
+def gapless_totals(spans: Iterable[tuple]) -> dict:
     """The total length per owner, of spans (owner, start, length) that must follow each other."""
     totals = defaultdict(int)
     for owner, start, length in sorted(spans):
@@ -39,8 +40,8 @@ def gapless_totals(spans: list[tuple]) -> dict:
 @given(st.lists(st.integers(1, 70)), st.integers(1, 32))
 def test_every_token_is_placed_once_in_the_fewest_sequences(lengths, capacity):
     pieces = Packer(capacity, model_width=2).assign(lengths)
-    documents = gapless_totals([(piece.document, piece.start, piece.length) for piece in pieces])
-    sequences = gapless_totals([(piece.sequence, piece.offset, piece.length) for piece in pieces])
+    documents = gapless_totals((piece.document, piece.start, piece.length) for piece in pieces)
+    sequences = gapless_totals((piece.sequence, piece.offset, piece.length) for piece in pieces)
     assert documents == dict(enumerate(lengths))
     assert len(sequences) == math.ceil(sum(lengths) / capacity)
     assert all(length <= capacity for length in sequences.values())
@@ -77,8 +78,8 @@ def test_pieces_rebuild_the_documents_whatever_the_partitioning(spark, encoder):
         doc_id: [*library.encode(text or "", add_special_tokens=False).ids, END]
         for doc_id, text in rows
     }
-    documents = gapless_totals([(piece.doc_id, piece.start, piece.length) for piece in pieces])
-    sequences = gapless_totals([(piece.sequence_id, piece.offset, piece.length) for piece in pieces])
+    documents = gapless_totals((piece.doc_id, piece.start, piece.length) for piece in pieces)
+    sequences = gapless_totals((piece.sequence_id, piece.offset, piece.length) for piece in pieces)
     assert all(piece.doc_tokens == documents[piece.doc_id] for piece in pieces)
     assert max(sequences.values()) == 100
     assert 100 * len(sequences) - sum(sequences.values()) < 4 * 100

@@ -79,7 +79,8 @@ def test_candidates_carry_their_surroundings(spark):
 
 
 def test_features_of_one_finding(spark):
-    finding = small_frame(spark, [("myLemon77_", "old sha, apiKey = '", "", "docs/a.env")], FINDINGS)
+    row = "myLemon77_", "old sha, apiKey = '", "", "docs/a.env"
+    finding = small_frame(spark, [row], FINDINGS)
     features = secret_features(["lemon", "lem"])
     found = finding.select([feature.alias(name) for name, feature in features.items()]).first()
     assert {name: value for name, value in found.asDict().items() if value} == {
@@ -105,6 +106,6 @@ def test_the_word_pattern_takes_the_longest_word():
 
 
 def test_training_needs_both_labels(spark):
-    one_label = small_frame(spark, [(None, None, None, None, True), ("a", "", "", "", None)], FINDINGS)
+    rows = [(None, None, None, None, True), ("a", "", "", "", None)]
     with pytest.raises(DataError, match="findings that are not"):
-        train_secret_model(one_label)
+        train_secret_model(small_frame(spark, rows, FINDINGS))
