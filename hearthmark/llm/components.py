@@ -1,12 +1,13 @@
 """Connected components by alternating small and large stars (Kiveris and others, 2014).
 
-A node's smallest neighbour is found by an aggregate and joined back from a stored table, so the
-edges of a hub are combined before the shuffle and their join can be split.
+A node's smallest neighbour is found by an aggregate and brought back by a salted join, so the
+edges of a hub never meet in one task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthmark.llm.skew import salted_join, with_group_facts
 from hearthmark.sources.folders import Scratch
 
 
@@ -17,27 +18,21 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """
     edges = scratch.save(_downwards(links))
     while not _are_stars(edges):
-        edges = _small_stars(edges, scratch)
-        edges = _large_stars(edges, scratch)
+        edges = scratch.save(_large_stars(scratch.save(_small_stars(edges))))
     return edges
 
 
-def _small_stars(edges: DataFrame, scratch: Scratch) -> DataFrame:
+def _small_stars(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    joined = edges.join(_smallest_neighbours(edges, scratch), "node")
-    moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return scratch.save(_downwards(joined.select(moved, "smallest")))
+    joined = with_group_facts(edges, "node", F.min("root").alias("smallest"), by="root")
+    return _downwards(joined.selectExpr("if(root = smallest, node, root)", "smallest"))
 
 
-def _large_stars(edges: DataFrame, scratch: Scratch) -> DataFrame:
+def _large_stars(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest one."""
-    smallest = _smallest_neighbours(edges, scratch).withColumnRenamed("node", "root")
-    joined = edges.join(smallest, "root", "left")
-    return scratch.save(_downwards(joined.select("node", F.coalesce("smallest", "root"))))
-
-
-def _smallest_neighbours(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    return scratch.save(edges.groupBy("node").agg(F.min("root").alias("smallest")))
+    smallest = edges.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
+    joined = salted_join(edges, smallest, "root", "node", "left")
+    return _downwards(joined.select("node", F.coalesce("smallest", "root")))
 
 
 def _downwards(links: DataFrame) -> DataFrame:

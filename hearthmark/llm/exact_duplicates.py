@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmark.llm.documents import identified, lookup, text_of, without_ids
+from hearthmark.llm.skew import with_group_facts
 from hearthmark.runtime import checkpointed
 from hearthmark.sources.folders import Scratch
 
@@ -94,8 +95,8 @@ def _suspect_ids(documents: DataFrame, scratch: Scratch) -> DataFrame:
     hashes = scratch.save(
         documents.select("doc_id", F.xxhash64(_lower_ascii(F.col("text"))).alias("hash"))
     )
-    repeated = scratch.save(hashes.groupBy("hash").count().where("count > 1").select("hash"))
-    return hashes.join(lookup(repeated), "hash", "left_semi").select("doc_id").distinct()
+    repeated = with_group_facts(hashes, "hash", F.count("*").alias("copies"), having="copies > 1")
+    return repeated.select("doc_id").distinct()
 
 
 def _lower_ascii(text: Column) -> Column:

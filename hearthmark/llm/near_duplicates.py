@@ -16,7 +16,6 @@ the links of all of them. Rows without an id are left out, and an empty table gi
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +26,7 @@ from hearthmark.llm.documents import identified, lookup, without_ids
 from hearthmark.llm.open_buckets import links_in_open_buckets, register_matrix
 from hearthmark.llm.setsketch import JointEstimate, SetSketch
 from hearthmark.llm.shingles import Resemblance
+from hearthmark.llm.skew import salted_join, with_group_facts
 from hearthmark.runtime import checkpointed, spread
 from hearthmark.sources.folders import Scratch
 
@@ -43,15 +43,15 @@ def near_duplicate_groups(
     documents = identified(docs, id_col, text_col)
     with Scratch(docs.sparkSession) as scratch:
         sketches = scratch.save(_sketches(documents, resemblance, sketch))
-        copies = _copies(sketches, scratch)
+        copies = scratch.save(_copies(sketches))
         distinct = sketches.where("n_shingles > 0").join(
             lookup(copies), ["doc_id", "digest"], "left_anti"
         )
         width = sketch.band_width(resemblance.threshold, miss_rate)
-        members = _bucket_members(distinct, sketch.size // width, width, scratch)
+        members = scratch.save(_bucket_members(distinct, sketch.size // width, width))
         centrality = scratch.save(members.groupBy("doc_id").agg(F.sum("size").alias("centrality")))
         candidates = scratch.save(_with_texts(distinct, documents, centrality.select("doc_id")))
-        members = _with_pivots(members, centrality, scratch)
+        members = scratch.save(_with_pivots(members, centrality))
 
         links = _pivot_links(members, candidates, resemblance)
         groups = connected_components(links.union(copies.select("doc_id", "original")), scratch)
@@ -101,26 +101,19 @@ def _sketches(documents: DataFrame, resemblance: Resemblance, sketch: SetSketch)
     )
 
 
-def _copies(sketches: DataFrame, scratch: Scratch) -> DataFrame:
+def _copies(sketches: DataFrame) -> DataFrame:
     """(digest, doc_id, original) for each text with words that a smaller id has too."""
     texts = sketches.where("n_shingles > 0").select("digest", "doc_id")
-    originals = scratch.save(
-        texts.groupBy("digest")
-        .agg(F.min("doc_id").alias("original"), F.count("*").alias("rows"))
-        .where("rows > 1")
-        .drop("rows")
-    )
-    return scratch.save(texts.join(originals, "digest").where("doc_id != original"))
+    ends = F.min("doc_id").alias("original"), F.max("doc_id").alias("last")
+    repeated = with_group_facts(texts, "digest", *ends, having="original < last")
+    return repeated.where("doc_id != original").drop("last")
 
 
-def _bucket_members(distinct: DataFrame, bands: int, width: int, scratch: Scratch) -> DataFrame:
+def _bucket_members(distinct: DataFrame, bands: int, width: int) -> DataFrame:
     """(bucket, doc_id, size) for the buckets that hold more than one text."""
     keys = [f"xxhash64({n}, substring(registers, {n * width + 1}, {width}))" for n in range(bands)]
     banded = distinct.selectExpr(f"explode(array({', '.join(keys)})) AS bucket", "doc_id")
-    shared = scratch.save(
-        banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    )
-    return scratch.save(banded.join(shared, "bucket"))
+    return with_group_facts(banded, "bucket", F.count("*").alias("size"), having="size > 1")
 
 
 def _with_texts(distinct: DataFrame, documents: DataFrame, ids: DataFrame) -> DataFrame:
@@ -131,14 +124,11 @@ def _with_texts(distinct: DataFrame, documents: DataFrame, ids: DataFrame) -> Da
     return own.join(texts, ["doc_id", "digest"]).drop("digest")
 
 
-def _with_pivots(members: DataFrame, centrality: DataFrame, scratch: Scratch) -> DataFrame:
+def _with_pivots(members: DataFrame, centrality: DataFrame) -> DataFrame:
     """(bucket, doc_id, pivot): the pivot is the member with the fullest buckets."""
-    pivots = scratch.save(
-        members.join(centrality, "doc_id")
-        .groupBy("bucket")
-        .agg(F.max(F.struct("centrality", "doc_id")).alias("pivot"))
-    )
-    return members.drop("size").join(pivots, "bucket")
+    pivot = F.max(F.struct("centrality", "doc_id")).alias("pivot")
+    ranked = with_group_facts(members.join(centrality, "doc_id"), "bucket", pivot)
+    return ranked.select("bucket", "doc_id", "pivot")
 
 
 def _pivot_links(members: DataFrame, candidates: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -158,11 +148,13 @@ def _pivot_links(members: DataFrame, candidates: DataFrame, resemblance: Resembl
             yield likely.select(["doc_id", "pivot_doc_id"]).filter(pa.array(linked, pa.bool_()))
 
     pivots = candidates.toDF(*(f"pivot_{name}" for name in candidates.columns))
-    return (
+    followers = (
         members.groupBy("doc_id")
         .agg(F.max("pivot")["doc_id"].alias("pivot_doc_id"))
         .where("doc_id != pivot_doc_id")
+    )
+    return (
+        salted_join(followers, pivots, "pivot_doc_id", by="doc_id")
         .join(candidates, "doc_id")
-        .join(pivots, "pivot_doc_id")
         .mapInArrow(verify, "doc_id bigint, pivot_doc_id bigint")
     )

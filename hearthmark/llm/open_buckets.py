@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from hearthmark.llm.batches import text_slices
 from hearthmark.llm.setsketch import JointEstimate
 from hearthmark.llm.shingles import Resemblance
+from hearthmark.llm.skew import salted_join, with_group_facts
 from hearthmark.sources.folders import Scratch
 
 # A tile is two blocks. A member weighs as its shingles plus a constant, which bounds their number.
@@ -37,26 +38,14 @@ def links_in_open_buckets(
     ``members`` has (bucket, doc_id, pivot), ``groups`` (node, root) and ``candidates``
     (doc_id, n_shingles, registers, text).
     """
-    placed = scratch.save(
-        members.join(groups.toDF("doc_id", "root"), "doc_id", "left")
-        .withColumn("pivot", F.col("pivot.doc_id"))
-        .join(groups.toDF("pivot", "pivot_root"), "pivot", "left")
-        .selectExpr(
-            "bucket",
-            "doc_id",
-            "coalesce(root, doc_id) AS component",
-            "component = coalesce(pivot_root, pivot) AS inside",
-        )
-    )
-    open_buckets = scratch.save(_open_buckets(placed))
-    undecided = placed.join(open_buckets, "bucket", "left_semi")
+    undecided = scratch.save(_in_open_buckets(scratch.save(_with_components(members, groups))))
     texts = scratch.save(
         candidates.join(undecided.select("doc_id").distinct(), "doc_id", "left_semi").withColumn(
             "text_id", F.monotonically_increasing_id()
         )
     )
     hopeful = scratch.save(undecided.join(_reaches(texts, resemblance), "doc_id"))
-    tiles = _tiles(_with_possible_partners(hopeful, scratch), scratch)
+    tiles = _tiles(scratch.save(_with_possible_partners(hopeful)))
     return (
         tiles.join(texts.select("text_id", "registers", "text"), "text_id")
         .groupBy("bucket", "first_block", "second_block")
@@ -68,10 +57,25 @@ def register_matrix(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(len(sketches), -1)
 
 
-def _open_buckets(placed: DataFrame) -> DataFrame:
-    """The buckets with an outsider. Of those with the same members, one stands for all."""
+def _with_components(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each member with its component, and whether it is ``inside`` that of its pivot."""
+    plain = members.withColumn("pivot", F.col("pivot.doc_id"))
     return (
-        placed.groupBy("bucket")
+        salted_join(plain, groups.toDF("pivot", "pivot_root"), "pivot", "doc_id", "left")
+        .join(groups.toDF("doc_id", "root"), "doc_id", "left")
+        .selectExpr(
+            "bucket",
+            "doc_id",
+            "coalesce(root, doc_id) AS component",
+            "component = coalesce(pivot_root, pivot) AS inside",
+        )
+    )
+
+
+def _in_open_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with an outsider. Of buckets with the same members, one is enough."""
+    open_buckets = (
+        members.groupBy("bucket")
         .agg(
             F.sum(F.xxhash64("doc_id").cast("decimal(20, 0)")).alias("membership"),
             F.min("doc_id").alias("first"),
@@ -80,8 +84,8 @@ def _open_buckets(placed: DataFrame) -> DataFrame:
         .where("NOT settled")
         .groupBy("first", "membership")
         .agg(F.min("bucket").alias("bucket"))
-        .select("bucket")
     )
+    return salted_join(members, open_buckets.select("bucket"), "bucket", by="doc_id")
 
 
 def _reaches(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -119,19 +123,19 @@ def _reaches(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     )
 
 
-def _with_possible_partners(members: DataFrame, scratch: Scratch) -> DataFrame:
+def _with_possible_partners(members: DataFrame) -> DataFrame:
     """The outsiders, and the insiders whose size and reach may suit an outsider of the bucket."""
-    outsiders = members.where("NOT inside")
-    limits = scratch.save(
-        outsiders.groupBy("bucket").agg(
-            F.min("n_shingles").alias("smallest"), F.max("reach").alias("furthest")
-        )
+    limited = with_group_facts(
+        members,
+        "bucket",
+        F.expr("min(n_shingles) FILTER (WHERE NOT inside) AS smallest"),
+        F.expr("max(reach) FILTER (WHERE NOT inside) AS furthest"),
     )
     suited = "NOT inside OR (reach >= smallest AND n_shingles <= furthest)"
-    return members.join(limits, "bucket").where(suited).select(members.columns)
+    return limited.where(suited).select(members.columns)
 
 
-def _tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
+def _tiles(members: DataFrame) -> DataFrame:
     """Deal members into blocks, the outsiders' first, and pair those with every block."""
 
     def blocks(chosen: Column) -> Column:
@@ -139,21 +143,19 @@ def _tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
         return F.least(F.ceil(F.sum(weight) / BLOCK_WEIGHT), F.count_if(chosen))
 
     inside = F.col("inside")
-    counts = scratch.save(
-        members.groupBy("bucket")
-        .agg(
-            blocks(~inside).alias("outer_blocks"),
-            blocks(inside).alias("inner_blocks"),
-            (F.min("component") < F.max("component")).alias("mixed"),
-        )
-        .where("mixed")
+    counted = with_group_facts(
+        members,
+        "bucket",
+        blocks(~inside).alias("outer_blocks"),
+        blocks(inside).alias("inner_blocks"),
+        (F.min("component") < F.max("component")).alias("mixed"),
+        having="mixed",
     )
     block = """if(inside, outer_blocks + pmod(xxhash64(text_id), inner_blocks),
                   pmod(xxhash64(text_id), outer_blocks))"""
     partners = "sequence(0, outer_blocks + if(inside, 0, inner_blocks) - 1)"
     return (
-        members.join(counts, "bucket")
-        .withColumn("block", F.expr(block))
+        counted.withColumn("block", F.expr(block))
         .withColumn("partner", F.explode(F.expr(partners)))
         .selectExpr(
             *members.columns,

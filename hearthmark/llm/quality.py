@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthmark.llm.documents import identified, text_of
+from hearthmark.llm.skew import hash_sample
 
 CHUNK_BYTES = 512
 DICTIONARY_BYTES = 32_768
@@ -110,16 +111,14 @@ def train_quality_model(
     The sample is drawn by a hash of the id and holds ``sample_rows`` labelled ids and
     ``sample_bytes`` of text at most. Other labels are ignored, and an id with both counts as bad.
     """
-    draw = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = (
+    labelled = (
         labels.select(labels[id_col].cast("long").alias("doc_id"), labels[label_col].alias("label"))
         .where("doc_id IS NOT NULL AND label IN (0, 1)")
         .groupBy("doc_id")
         .agg((F.min("label") == 1).alias("good"))
-        .orderBy(*draw)
-        .limit(sample_rows)
     )
-    so_far = Window.orderBy(*draw, "text").rowsBetween(Window.unboundedPreceding, 0)
+    chosen = hash_sample(labelled, sample_rows, "doc_id")
+    so_far = Window.orderBy(F.xxhash64("doc_id"), "text").rowsBetween(Window.unboundedPreceding, 0)
     sample = (
         identified(docs, id_col, text_col)
         .join(F.broadcast(chosen), "doc_id")

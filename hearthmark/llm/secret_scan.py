@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from hearthmark.functions.columns import computed_once
 from hearthmark.llm.documents import text_of
 from hearthmark.llm.secret_features import secret_features, words_in
+from hearthmark.llm.skew import hash_sample
 from hearthmark.runtime import DataError
 from hearthmark.sources.folders import Scratch
 
@@ -122,7 +123,7 @@ def train_secret_model(
         F.col("is_secret").cast("double").alias("label"),
     )
     with Scratch(findings.sparkSession) as scratch:
-        sample = scratch.save(labelled.orderBy(F.xxhash64(*_FINDING), "label").limit(sample_rows))
+        sample = scratch.save(hash_sample(labelled, sample_rows, *_FINDING))
         if sample.select("label").distinct().count() < 2:
             raise DataError("Training needs findings that are secrets and findings that are not.")
         frequent = (

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from hearthmark.llm.documents import lookup, text_of
 from hearthmark.llm.files import claim_folder, created, opened, part_name
+from hearthmark.llm.skew import with_group_facts
 from hearthmark.llm.warc_records import Capture, captures_in, info_record, page_record
 from hearthmark.runtime import spread
 from hearthmark.sources.folders import Scratch
@@ -65,7 +66,8 @@ def write_archives(
             yield pa.record_batch({"archive": [name], "records": [records], "bytes": [size]})
 
     seconds = F.unix_seconds(pages[time_col].cast("timestamp")) if time_col else F.lit(0)
-    in_utc = F.timestamp_add("second", F.coalesce(seconds, F.lit(0)), F.expr("TIMESTAMP_NTZ '1970'"))
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    in_utc = F.timestamp_add("second", F.coalesce(seconds, F.lit(0)), epoch)
     captured = pages.where(pages[id_col].isNotNull()).select(
         pages[id_col].cast("long").alias("page_id"),
         pages[url_col].cast("string").alias("url"),
@@ -76,9 +78,9 @@ def write_archives(
     with Scratch(pages.sparkSession) as scratch:
         revisits = _revisits(digested.where(F.length("payload") >= min_revisit_bytes), scratch)
         marked = spread(digested, "page_id").join(lookup(revisits), ["page_id", "digest"], "left")
-        archives = marked.drop("digest").mapInArrow(
-            write, "archive string, records bigint, bytes bigint"
-        )
+        # In a fixed order, a repeated task writes the same archives as its first attempt.
+        ordered = marked.sortWithinPartitions("page_id", "date", "url", "digest").drop("digest")
+        archives = ordered.mapInArrow(write, "archive string, records bigint, bytes bigint")
         return folder.write_parquet("manifest", archives)
 
 
@@ -112,11 +114,6 @@ def scan_archives(paths: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Captur
 def _revisits(pages: DataFrame, scratch: Scratch) -> DataFrame:
     """(digest, page_id, refers_to) of the pages whose payload a smaller id has too."""
     digests = scratch.save(pages.select("page_id", "digest"))
-    responses = scratch.save(
-        digests.groupBy("digest")
-        .agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
-        .where("refers_to < last")
-        .drop("last")
-    )
-    later = digests.join(lookup(responses), "digest").where("page_id > refers_to")
-    return scratch.save(later.distinct())
+    ends = F.min("page_id").alias("refers_to"), F.max("page_id").alias("last")
+    repeated = with_group_facts(digests, "digest", *ends, having="refers_to < last", by="page_id")
+    return scratch.save(repeated.where("page_id > refers_to").drop("last").distinct())
