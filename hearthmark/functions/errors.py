@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hearthmark.functions.columns import is_finite
+from hearthmark.functions.statistics import varies
 from hearthmark.schema import PRICE
 
 PREDICTION = "prediction_log"
@@ -46,7 +47,7 @@ def metric_columns() -> list[Column]:
         F.avg(miss).alias("mae"),
         mse.alias("mse"),
         F.sqrt(mse).alias("rmse"),
-        (1 - F.try_divide(mse, F.var_pop(price))).alias("r2"),
+        F.when(varies(price), 1 - F.try_divide(mse, F.var_pop(price))).alias("r2"),
         (100 * F.avg(miss / price)).alias("mape_pct"),
         (100 * F.avg(2 * miss / (price + F.exp(PREDICTION)))).alias("smape_pct"),
         (100 * F.sum(miss) / F.sum(price)).alias("wape_pct"),

@@ -4,16 +4,34 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def sample_skewness(value: Column | str) -> Column:
-    """Bias-corrected skewness: null below three values, 0 for a constant."""
-    n = F.count(value).cast("double")
-    corrected = F.skewness(value) * F.sqrt(n * (n - 1)) / (n - 2)
-    return F.when(n >= 3, F.when(F.min(value) < F.max(value), corrected).otherwise(0.0))
+def varies(value: Column | str) -> Column:
+    """Whether the values differ. A constant's variance may not be 0 once partitions are merged."""
+    return F.min(value) < F.max(value)
+
+
+def homes_where(condition: Column) -> Column:
+    """Of a frequency table, the ``homes`` in the rows that meet the condition."""
+    return F.sum(F.when(condition, F.col("homes")).otherwise(0))
+
+
+def counted_mean(value: Column) -> Column:
+    """Of a frequency table, the mean over the ``homes`` that have a value."""
+    total = F.sum(value.cast("double") * F.col("homes"))
+    return F.try_divide(total, homes_where(value.isNotNull()))
+
+
+def counted_skewness(value: Column, mean: Column) -> Column:
+    """Of a frequency table, the bias-corrected skewness: null below three homes, 0 if constant."""
+    n = homes_where(value.isNotNull()).cast("double")
+    second, third = (counted_mean((value - mean) ** power) for power in (2, 3))
+    corrected = F.try_divide(third * F.sqrt(n * (n - 1)), second**1.5 * (n - 2))
+    return F.when(n >= 3, F.when(varies(value), corrected).otherwise(0.0))
 
 
 def correlation(x: Column | str, y: Column | str) -> Column:
-    """Pearson's coefficient of two columns without nulls; null, not an error, for a constant."""
-    return F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+    """Pearson's coefficient of two columns without nulls; null if either is constant."""
+    coefficient = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+    return F.when(varies(x) & varies(y), coefficient)
 
 
 def agreed(value: Column | str) -> Column:

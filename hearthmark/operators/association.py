@@ -1,6 +1,8 @@
 """How strongly columns relate to the target and to each other."""
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthmark.functions.columns import array_sql, name_at, quoted
-from hearthmark.functions.statistics import correlation
+from hearthmark.functions.statistics import correlation, counted_mean
 from hearthmark.operators.blocks import tables_of
 from hearthmark.operators.ordering import rank_summary
 from hearthmark.operators.profiling import melt, name_features
@@ -39,10 +41,10 @@ def target_correlations(frame: DataFrame, numbers: Sequence[str], target: str) -
 
 def list_correlations(frame: DataFrame, values: Column) -> DataFrame:
     """(i, j, homes, correlation) for all positions of a list of fixed length, over the rows that
-    have both. Batches are reduced to moments by matrix products, so no row is ever expanded."""
+    have both. Partitions are reduced to moments by matrix products, so no row is expanded."""
 
     def offset_sql(side: str) -> str:
-        """How far a batch's mean lies from the mean of all batches."""
+        """How far a partition's mean lies from the mean of all rows."""
         pair = "OVER (PARTITION BY i, j)"
         overall = f"try_divide(sum(homes * mean_{side}) {pair}, sum(homes) {pair})"
         return f"mean_{side} - {overall} AS {side}"
@@ -72,25 +74,47 @@ def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def eta_squared(frame: DataFrame, categories: Sequence[str], target: str) -> DataFrame:
-    """The share of the target's variance that each category's levels explain."""
-    mean, variance = frame.agg(F.avg(target), F.var_pop(target)).first()
-    centred = frame.withColumn(target, F.col(target) - mean)
-    between = F.sum(F.col("total") * F.col("total") / F.col("homes")) / F.sum("homes")
-    shares = (
-        melt(centred, categories, [target])
+def level_moments(frame: DataFrame, categories: Sequence[str], target: str) -> DataFrame:
+    """The frequency table (feature, value, homes) with the target's moments and range per row."""
+    moments = (
+        melt(frame, categories, [target])
         .groupBy("position", "value")
-        .agg(F.count("*").alias("homes"), F.sum(target).alias("total"))
-        .groupBy("position", F.coalesce("value", F.lit(MISSING_LEVEL)))
-        .agg(F.count("*").alias("values"), *[F.sum(c).alias(c) for c in ("homes", "total")])
-        .groupBy("position")
         .agg(
-            F.try_divide(F.least(between, F.lit(variance)), F.lit(variance)).alias("eta_squared"),
+            F.count("*").alias("homes"),
+            F.avg(target).alias("mean"),
+            F.var_pop(target).alias("variance"),
+            F.min(target).alias("low"),
+            F.max(target).alias("high"),
+        )
+    )
+    return name_features(moments, categories)
+
+
+def eta_squared(levels: DataFrame) -> DataFrame:
+    """From ``level_moments``, the share of the target's variance that each category explains."""
+    centers = levels.groupBy("feature").agg(counted_mean(F.col("mean")).alias("center"))
+    offset = F.col("mean") - F.col("center")
+    share = F.try_divide(counted_mean(F.col("offset") ** 2), counted_mean(F.col("squares")))
+    # The centers have one row per feature.
+    shares = (
+        levels.join(F.broadcast(centers), "feature")
+        .groupBy("feature", F.coalesce("value", F.lit(MISSING_LEVEL)))
+        .agg(
+            F.count("*").alias("values"),
+            counted_mean(offset).alias("offset"),
+            counted_mean(F.col("variance") + offset**2).alias("squares"),
+            F.sum("homes").alias("homes"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+        )
+        .groupBy("feature")
+        .agg(
+            F.when(F.min("low") < F.max("high"), F.least(share, F.lit(1.0))).alias("eta_squared"),
             F.sum("values").alias("distinct_values"),
         )
     )
     strength = F.round("eta_squared", _PLACE_DECIMALS).desc_nulls_last()
-    return rank_summary(name_features(shares, categories), strength, "feature")
+    return rank_summary(shares, strength, "feature")
 
 
 def cramers_v(frame: DataFrame, categories: Sequence[str]) -> DataFrame:
@@ -127,9 +151,18 @@ def cramers_v(frame: DataFrame, categories: Sequence[str]) -> DataFrame:
     return rank_summary(strengths, strength, "feature_1", "feature_2")
 
 
-def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class _Moments(NamedTuple):
     """Entry [i, j] of each matrix describes position i over the rows that also have position j."""
-    for batch in filter(len, batches):
+
+    homes: np.ndarray
+    means: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    squares: np.ndarray
+    products: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> "_Moments":
         values = np.asarray(pc.list_flatten(batch[0])).reshape(len(batch), -1).T.copy()
         present = ~np.isnan(values)
         low, high = (
@@ -145,8 +178,25 @@ def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         homes, sums = weights.T @ weights, shifted @ weights
         means = sums / np.maximum(homes, 1)
         squares = np.square(shifted) @ weights - sums * means
-        products = shifted @ shifted.T - sums * means.T
-        means += shift
+        return cls(homes, means + shift, low, high, squares, shifted @ shifted.T - sums * means.T)
+
+    def merged(self, other: "_Moments") -> "_Moments":
+        homes, gap = self.homes + other.homes, other.means - self.means
+        share = other.homes / np.maximum(homes, 1)
+        return _Moments(
+            homes,
+            self.means + share * gap,
+            np.minimum(self.low, other.low),
+            np.maximum(self.high, other.high),
+            self.squares + other.squares + self.homes * share * gap * gap,
+            self.products + other.products + self.homes * share * gap * gap.T,
+        )
+
+
+def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    each = map(_Moments.of, filter(len, batches))
+    if first := next(each, None):
+        homes, means, low, high, squares, products = reduce(_Moments.merged, each, first)
         moments = [means, means.T, low, low.T, high, high.T, squares, squares.T, products]
         columns = [*np.indices(homes.shape, np.int32), homes.astype(np.int64), *moments]
         yield pa.record_batch([c.ravel() for c in columns], ["i", "j", "homes", *_MOMENTS])

@@ -9,10 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthmark.functions.statistics import sample_skewness
+from hearthmark.functions.statistics import counted_mean, counted_skewness, homes_where
 from hearthmark.operators.cleaning import ABSENCE_OF, RANKS, rank_of
 from hearthmark.operators.ordering import quantile, running_counts
-from hearthmark.operators.profiling import value_counts
 from hearthmark.schema import PRICE
 
 FENCE_FACTOR = 1.5
@@ -35,8 +34,8 @@ def fences(counts: DataFrame, group: Sequence[str], scale: str = "double") -> Da
     )
 
 
-def describe_price(homes: DataFrame) -> DataFrame:
-    """Moments, quartiles, fences and outlier counts of the price, 'raw' and 'log'."""
+def describe_price(counts: DataFrame) -> DataFrame:
+    """From ``price_counts``: moments, quartiles, fences and outlier counts, 'raw' and 'log'."""
 
     def on_both_scales(frame: DataFrame) -> DataFrame:
         scaled = frame.withColumns({"raw": F.col("value").cast("double"), "log": F.ln("value")})
@@ -45,33 +44,34 @@ def describe_price(homes: DataFrame) -> DataFrame:
     def in_dollars(fence: str) -> Column:
         return F.when(F.col("scaling") == "log", F.exp(fence)).otherwise(F.col(fence))
 
-    value = F.col("value")
-    bounds = fences(on_both_scales(price_counts(homes)), ["scaling"])
+    value, center, n = F.col("value"), F.col("center"), F.sum("homes")
+    prices = on_both_scales(counts)
+    centers = prices.groupBy("scaling").agg(counted_mean(value).alias("center"))
     # The bounds have one row per scaling.
-    prices = on_both_scales(homes.select(F.col(PRICE).alias("value")))
+    bounds = F.broadcast(fences(prices, ["scaling"]).join(centers, "scaling"))
     return (
-        prices.join(F.broadcast(bounds), "scaling")
+        prices.join(bounds, "scaling")
         .groupBy("scaling")
         .agg(
-            F.count("*").alias("homes"),
-            F.avg(value).alias("mean"),
-            F.stddev_samp(value).alias("std"),
+            n.alias("homes"),
+            F.first(center).alias("mean"),
+            F.sqrt(F.try_divide(n * counted_mean((value - center) ** 2), n - 1)).alias("std"),
             F.min(value).alias("minimum"),
             *[F.first(name).alias(name) for name in ("q1", "median", "q3")],
             F.max(value).alias("maximum"),
-            sample_skewness(value).alias("skewness"),
+            counted_skewness(value, center).alias("skewness"),
             *[F.first(name).alias(name) for name in ("lower_fence", "upper_fence")],
-            F.count_if(value < F.col("lower_fence")).alias("low_outliers"),
-            F.count_if(value > F.col("upper_fence")).alias("high_outliers"),
+            homes_where(value < F.col("lower_fence")).alias("low_outliers"),
+            homes_where(value > F.col("upper_fence")).alias("high_outliers"),
         )
         .withColumn("lower_fence_price", in_dollars("lower_fence"))
         .withColumn("upper_fence_price", in_dollars("upper_fence"))
     )
 
 
-def price_outliers(homes: DataFrame) -> DataFrame:
-    """The homes whose log price lies beyond the fences, with the ``direction``."""
-    bounds = fences(price_counts(homes), [], "ln").first()
+def price_outliers(homes: DataFrame, counts: DataFrame) -> DataFrame:
+    """The homes whose log price lies beyond the fences of ``price_counts``, with the direction."""
+    bounds = fences(counts, [], "ln").first()
     low = F.ln(PRICE) < bounds.lower_fence
     high = F.ln(PRICE) > bounds.upper_fence
     return homes.where(low | high).withColumn("direction", F.when(low, "low").otherwise("high"))
@@ -92,15 +92,14 @@ def price_summary(homes: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def histograms(homes: DataFrame, numbers: Sequence[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Equal-width bins of each number, 'raw' and 'log'; the last bin includes its upper edge."""
+def histograms(frequencies: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Equal-width bins of each counted number, 'raw' and 'log'; the last has its upper edge."""
     group = ["feature", "scaling"]
     value = F.col("value")
     low = F.col("low")
     logged = F.when(F.col("feature") == PRICE, F.ln(value)).when(value >= 0, F.log1p(value))
     counts = (
-        value_counts(homes, numbers)
-        .withColumns({"raw": value.cast("double"), "log": logged})
+        frequencies.withColumns({"raw": value.cast("double"), "log": logged})
         .unpivot(["feature", "homes"], ["raw", "log"], "scaling", "value")
         .where(value.isNotNull())
     )

@@ -1,13 +1,14 @@
 """Column profiles. Each covers all the columns that it is given in one aggregation."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from hearthmark.functions.columns import array_sql, literal_sql, name_at, quoted
-from hearthmark.functions.statistics import sample_skewness
+from hearthmark.functions.statistics import counted_mean, counted_skewness, homes_where
 from hearthmark.operators.cleaning import ABSENCE_OF
 from hearthmark.runtime import collect_at_most, small_frame
 from hearthmark.schema import KEY, PRICE
@@ -70,21 +71,19 @@ def count_duplicates(homes: DataFrame, features: Sequence[str]) -> DataFrame:
     return digests.agg(*counts).unpivot([], list(scopes), "scope", "duplicates")
 
 
-def dominance(homes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each column's most frequent value and share; ties go to null, then to the first text."""
-    numbers, categories = by_kind(homes, columns)
-    counts, *more = [
-        value_counts(homes, kind).withColumn("value", F.col("value").cast("string"))
-        for kind in (numbers, categories)
-        if kind
-    ]
+def dominance(*counts: DataFrame) -> DataFrame:
+    """From frequency tables, each feature's most frequent value and its share.
+
+    Ties go to null, then to the first text.
+    """
+    as_text = [own.selectExpr("feature", "string(value) AS value", "homes") for own in counts]
     verdict = (
         F.when(F.col("distinct_values") == 1, "constant")
         .when(F.col("dominant_pct") >= NEAR_CONSTANT_PCT, "near_constant")
         .otherwise("varied")
     )
     return (
-        (counts.unionByName(*more) if more else counts)
+        reduce(DataFrame.union, as_text)
         .groupBy("feature")
         .agg(
             F.count("*").alias("distinct_values"),
@@ -118,23 +117,26 @@ def missing_values(homes: DataFrame, columns: Sequence[str]) -> DataFrame:
     return name_features(profile, columns)
 
 
-def profile_numbers(homes: DataFrame, numbers: Sequence[str]) -> DataFrame:
-    """Exact distinct counts, nulls and zeros, and the skew before and after ln(1 + value)."""
+def profile_numbers(counts: DataFrame) -> DataFrame:
+    """From a frequency table: distinct values, nulls, zeros, and the skew raw and as ln(1 + x)."""
     value = F.col("value")
-    profile = (
-        melt(homes, numbers)
-        .withColumn("logged", F.when(value >= 0, F.log1p(value)))
-        .groupBy("position")
+    logged = F.when(value >= 0, F.log1p(value))
+    means = counts.groupBy("feature").agg(
+        counted_mean(value).alias("mean"), counted_mean(logged).alias("log_mean")
+    )
+    # The means have one row per feature.
+    return (
+        counts.join(F.broadcast(means), "feature")
+        .groupBy("feature")
         .agg(
-            F.count_distinct(value).alias("distinct_values"),
+            F.count(value).alias("distinct_values"),
             F.min(value).alias("minimum"),
-            F.count_if(value.isNull()).alias("missing_count"),
-            (100 * F.count_if(value == 0) / F.count("*")).alias("zero_pct"),
-            sample_skewness(value).alias("skewness"),
-            sample_skewness("logged").alias("log_skewness"),
+            homes_where(value.isNull()).alias("missing_count"),
+            (100 * homes_where(value == 0) / F.sum("homes")).alias("zero_pct"),
+            counted_skewness(value, F.col("mean")).alias("skewness"),
+            counted_skewness(logged, F.col("log_mean")).alias("log_skewness"),
         )
     )
-    return name_features(profile, numbers)
 
 
 def sketch_numbers(homes: DataFrame, numbers: Sequence[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Exploration of the sold homes: each section as a job of its own, and the whole report."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from hearthmark.operators.recipes import TARGET
 from hearthmark.operators.splits import Split, on_side, with_side
 from hearthmark.runtime import concurrently, small_frame
 from hearthmark.schema import CATEGORIES, FEATURES, KEY, NUMBERS, PRICE
-from hearthmark.sources.folders import publish
+from hearthmark.sources.folders import Scratch, publish
 from hearthmark.sources.tables import read_table
 
 SALE_TERMS = ("sale_type", "sale_condition")
@@ -44,7 +45,9 @@ def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find features that say little because nearly every home has the same value."""
-    return profiling.dominance(_sold(spark, data_dir), FEATURES)
+    homes = _sold(spark, data_dir)
+    counts = (profiling.value_counts(homes, kind) for kind in (NUMBERS, CATEGORIES))
+    return profiling.dominance(*counts)
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +62,12 @@ def unexplained_missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the homes of every level as recorded; null is not the same as 'None' or 'Unknown'."""
-    return _level_counts(_sold(spark, data_dir))
+    return _level_counts(profiling.value_counts(_sold(spark, data_dir), CATEGORIES))
 
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every number, showing whether taking logs would make it less skewed."""
-    return profiling.profile_numbers(_sold(spark, data_dir), NUMBERS)
+    return profiling.profile_numbers(profiling.value_counts(_sold(spark, data_dir), NUMBERS))
 
 
 def approx_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,12 +79,13 @@ def target_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the price and its logarithm, which shows why models learn the logarithm."""
     homes = _sold(spark, data_dir)
     require_positive_prices(homes)
-    return distributions.describe_price(homes)
+    return distributions.describe_price(distributions.price_counts(homes))
 
 
 def price_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the homes with an unusually low or high log price, with details that may explain it."""
-    return _outliers(_sold(spark, data_dir))
+    homes = _sold(spark, data_dir)
+    return _outliers(homes, distributions.price_counts(homes))
 
 
 def large_home_review(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +95,8 @@ def large_home_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distribution_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bin the price and the main areas, as recorded and logged."""
-    return distributions.histograms(_sold(spark, data_dir), HISTOGRAM_NUMBERS)
+    counts = profiling.value_counts(_sold(spark, data_dir), HISTOGRAM_NUMBERS)
+    return distributions.histograms(counts)
 
 
 def sale_terms_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +116,8 @@ def category_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_eta_squared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank categories by how much of the log price's variance they explain."""
-    return association.eta_squared(_sold(spark, data_dir), CATEGORIES, TARGET)
+    levels = association.level_moments(_sold(spark, data_dir), CATEGORIES, TARGET)
+    return association.eta_squared(levels)
 
 
 def category_pair_association(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +132,7 @@ def numeric_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the log price and its most telling numbers with one another."""
-    return _top_matrix(_sold(spark, data_dir))
+    return _top_matrix(_sold(spark, data_dir), numeric_target_correlation(spark, data_dir))
 
 
 def explore_development_set(
@@ -136,34 +142,49 @@ def explore_development_set(
 
     The holdout is left out, so that no decision taken from the report can flatter its score.
     """
-    homes = on_side(with_side(_sold(spark, data_dir), split), "development")
-    sections = {
-        "correlation_matrix": lambda: _top_matrix(homes),
+    development = on_side(with_side(_sold(spark, data_dir), split), "development")
+    with Scratch(spark) as scratch, publish(spark, output_dir, "exploration") as edition:
+        sections = _sections(scratch.save(development), scratch)
+
+        def write(name: str) -> DataFrame:
+            return edition.write_parquet(name, sections[name]())
+
+        written = concurrently(spark, [partial(write, name) for name in sections])
+        return edition.write_parquet("findings", _findings(spark, dict(zip(sections, written))))
+
+
+def _sections(homes: DataFrame, scratch: Scratch) -> dict[str, Callable[[], DataFrame]]:
+    """How each section is made. Most share four summaries, which are computed once."""
+    summaries = [
+        profiling.value_counts(homes, NUMBERS),
+        association.level_moments(homes, CATEGORIES, TARGET),
+        distributions.price_counts(homes),
+        association.target_correlations(homes, NUMBERS, TARGET),
+    ]
+    saving = [partial(scratch.save, summary) for summary in summaries]
+    numbers, levels, prices, correlations = concurrently(homes.sparkSession, saving)
+    binned = numbers.unionByName(prices.withColumn("feature", F.lit(PRICE)))
+    binned = binned.where(F.col("feature").isin(*HISTOGRAM_NUMBERS))
+    return {
+        "correlation_matrix": lambda: _top_matrix(homes, correlations),
         "pair_association": lambda: association.cramers_v(homes, CATEGORIES),
         "box_figures": lambda: distributions.box_figures(homes, BOX_CATEGORIES),
-        "price": lambda: distributions.describe_price(homes),
-        "price_outliers": lambda: _outliers(homes),
-        "eta_squared": lambda: association.eta_squared(homes, CATEGORIES, TARGET),
+        "price": lambda: distributions.describe_price(prices),
+        "price_outliers": lambda: _outliers(homes, prices),
+        "eta_squared": lambda: association.eta_squared(levels),
         "duplicates": lambda: profiling.count_duplicates(homes, FEATURES),
-        "dominance": lambda: profiling.dominance(homes, FEATURES),
+        "dominance": lambda: profiling.dominance(numbers, levels),
         "missing_values": lambda: profiling.missing_values(homes, FEATURES),
-        "numeric_profile": lambda: profiling.profile_numbers(homes, NUMBERS),
-        "histograms": lambda: distributions.histograms(homes, HISTOGRAM_NUMBERS),
-        "correlations": lambda: association.target_correlations(homes, NUMBERS, TARGET),
+        "numeric_profile": lambda: profiling.profile_numbers(numbers),
+        "histograms": lambda: distributions.histograms(binned),
+        "correlations": lambda: correlations,
         "sale_terms_counts": lambda: profiling.crosstab(homes, *SALE_TERMS),
         "sale_terms_prices": lambda: distributions.price_summary(homes, SALE_TERMS),
-        "level_counts": lambda: _level_counts(homes),
+        "level_counts": lambda: _level_counts(levels),
         "large_homes": lambda: _large_homes(homes),
         "unexplained_missing": lambda: _unexplained(homes),
         "overview": lambda: profiling.column_overview(homes, FEATURES),
     }
-    with publish(spark, output_dir, "exploration") as edition:
-
-        def write(name: str) -> DataFrame:
-            return edition.write_parquet(name, sections[name]())
-
-        written = concurrently(spark, [partial(write, name) for name in sections])
-        return edition.write_parquet("findings", _findings(spark, dict(zip(sections, written))))
 
 
 def _findings(spark: SparkSession, sections: dict[str, DataFrame]) -> DataFrame:
@@ -208,12 +229,13 @@ def _unexplained(homes: DataFrame) -> DataFrame:
     return cleaning.unexplained_missing(homes).select(KEY, "finding", *details)
 
 
-def _level_counts(homes: DataFrame) -> DataFrame:
-    return profiling.value_counts(homes, CATEGORIES).withColumnRenamed("value", "level_name")
+def _level_counts(counts: DataFrame) -> DataFrame:
+    return counts.selectExpr("feature", "value AS level_name", "homes")
 
 
-def _outliers(homes: DataFrame) -> DataFrame:
-    return distributions.price_outliers(homes).select(KEY, "direction", PRICE, *REVIEW_COLUMNS)
+def _outliers(homes: DataFrame, prices: DataFrame) -> DataFrame:
+    outliers = distributions.price_outliers(homes, prices)
+    return outliers.select(KEY, "direction", PRICE, *REVIEW_COLUMNS)
 
 
 def _large_homes(homes: DataFrame) -> DataFrame:
@@ -226,7 +248,6 @@ def _large_homes(homes: DataFrame) -> DataFrame:
     )
 
 
-def _top_matrix(homes: DataFrame) -> DataFrame:
-    ranked = association.target_correlations(homes, NUMBERS, TARGET)
+def _top_matrix(homes: DataFrame, ranked: DataFrame) -> DataFrame:
     leaders = ranked.where(F.col("place") <= MATRIX_NUMBERS).collect()
     return association.correlation_matrix(homes, [TARGET, *(row.feature for row in leaders)])

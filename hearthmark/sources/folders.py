@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 
 SUMMARY_LIMIT = 500_000
 
+# With a null token that never occurs, only a bare empty field is null and "" stays empty text.
+CSV_OPTIONS = {"header": True, "escape": '"', "nullValue": "\0null", "multiLine": True}
+
 _LOGGED_ROWS = 20
 _EDITION = re.compile(r"run-(\d+)")
 _COMPLETE = "_COMPLETE"
@@ -57,6 +60,15 @@ class Folder:
             return []
         return [status.getPath().getName() for status in file_system.listStatus(path)]
 
+    def read_text(self) -> str:
+        """The content of the small file at this path."""
+        file_system, path = self._hadoop()
+        stream = file_system.open(path)
+        try:
+            return stream.readAllBytes().decode("utf-8-sig")
+        finally:
+            stream.close()
+
     def write_text(self, name: str, text: str) -> None:
         file_system, path = (self / name)._hadoop()
         stream = file_system.create(path, False)
@@ -134,9 +146,7 @@ def publish(
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema, sep: str = ";") -> DataFrame:
     """Read files written by ``Folder.write_csv``; a field that does not fit the schema fails."""
-    # With a null token that never occurs, only a bare empty field is null and "" stays empty text.
-    options = {"header": True, "escape": '"', "nullValue": "\0null", "multiLine": True}
-    return spark.read.csv(paths, schema, sep, mode="FAILFAST", **options)
+    return spark.read.csv(paths, schema, sep, mode="FAILFAST", **CSV_OPTIONS)
 
 
 class Scratch:
@@ -155,11 +165,14 @@ class Scratch:
     def save(self, frame: DataFrame) -> DataFrame:
         return self._folder.write_parquet(str(next(self._numbers)), frame)
 
+    def close(self) -> None:
+        self._remove(self._folder)
+
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error) -> None:
-        self._remove(self._folder)
+        self.close()
 
     @staticmethod
     def _remove(own: Folder) -> None:

@@ -40,6 +40,14 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """A session that keeps small shuffles in several partitions, as large ones are."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def made_up_dir(tmp_path_factory) -> str:
     """A folder with every table, small and full of odd rows."""

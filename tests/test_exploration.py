@@ -49,6 +49,26 @@ def test_the_findings_are_those_of_the_development_homes_alone(spark, data_dir,
     )
 
 
+def test_the_report_reads_the_source_only_to_split_and_to_copy_it(spark, made_up_dir, monkeypatch):
+    sold, rows_read = exploration._sold(spark, made_up_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(exploration, "_sold", lambda *_: sold.mapInArrow(counted, sold.schema))
+    exploration.explore_development_set(spark, made_up_dir)
+    assert rows_read.value == 4 * sold.count()
+
+
+def test_moments_of_many_batches_give_the_same_correlations(spark, made_up_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    expected = run_sql(made_up_dir, exploration_sql.TOP_CORRELATION_MATRIX)
+    assert_same(exploration.top_correlation_matrix(session, made_up_dir), expected)
+
+
 def test_sketches_stay_within_their_error(spark, data_dir):
     homes = brute_force.read_homes(data_dir)
     profile = records(exploration.approx_numeric_profile(spark, data_dir))
