@@ -4,15 +4,17 @@ Ranks and quantiles share one idea: cut the order into buckets, total each bucke
 bucket's offset to the running count inside it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthmark.runtime import checkpointed
+from hearthmark.runtime import checkpointed, persisted
 
 _BUCKETS_PER_LOG_UNIT = 32
 _HASH_BUCKET_BITS = 12
+_BROADCAST_OFFSETS = 1_000_000
 
 
 def rank_summary(summary: DataFrame, *order: Column | str) -> DataFrame:
@@ -46,6 +48,28 @@ def rank_rows(frame: DataFrame, group: Sequence[str], order: Sequence[Column | s
     return _rank_in_buckets(checkpointed(ranged), group, order)
 
 
+@contextmanager
+def sorted_with_places(
+    frame: DataFrame, group: Sequence[str], order: Sequence[Column | str]
+) -> Iterator[DataFrame]:
+    """``rank_rows`` from a single sort, whose order the rows keep until the block ends."""
+    numbered = frame.orderBy(*group, *order).withColumns(
+        {"_bucket": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    )
+    keys, so_far = [*group, "_bucket"], Window.partitionBy(*group).orderBy("_bucket")
+    with persisted(numbered):
+        offsets = (
+            numbered.groupBy(*keys)
+            .agg(F.count("*").alias("rows"), F.max("_row").alias("last"))
+            .select(*keys, (F.sum("rows").over(so_far) - F.col("last")).alias("_offset"))
+        )
+        # Only a broadcast join leaves the rows in place; after any other they are sorted again.
+        is_small = offsets.count() <= _BROADCAST_OFFSETS
+        joined = numbered.join(F.broadcast(offsets) if is_small else offsets, keys)
+        placed = joined.selectExpr(*frame.columns, "_row + _offset AS place")
+        yield placed if is_small else placed.orderBy(*group, "place")
+
+
 def rank_randomly(frame: DataFrame, group: Sequence[str], key: str, *salt: Column) -> DataFrame:
     """Add ``place``, from 1 within each group, in an order that depends only on key and salt."""
     drawn = frame.withColumn("_draw", F.xxhash64(*salt, key))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearthmark.functions.columns import folder_name
 from hearthmark.functions.errors import PREDICTION, error_columns
 from hearthmark.operators import evaluation
-from hearthmark.operators.ordering import rank_rows
+from hearthmark.operators.ordering import sorted_with_places
 from hearthmark.operators.splits import on_side
 from hearthmark.runtime import DataError, concurrently, small_frame
 from hearthmark.schema import KEY, PRICE, TABLE_SCHEMAS
@@ -126,15 +126,18 @@ def export_prediction_errors(
     errors = (
         read_usable(spark, data_dir)
         .select("experiment", KEY, "fold", PRICE, PREDICTION)
-        .withColumns(error_columns())
+        .withColumns(error_columns() | {"of": folder_name("experiment")})
     )
-    placed = rank_rows(errors, ["experiment"], evaluation.worst_first())
-    with publish(spark, output_dir, "prediction_errors") as edition:
-        in_order = placed.withColumn("of", folder_name("experiment")).orderBy("of", "place")
-        edition.write_csv("errors", in_order, "of")
+    order = evaluation.worst_first()
+    with (
+        sorted_with_places(errors, ["of"], order) as placed,
+        publish(spark, output_dir, "prediction_errors") as edition,
+    ):
+        edition.write_csv("errors", placed.sortWithinPartitions("of", *order), "of")
         written = read_csv(spark, (edition / "errors").path, ERROR_FILE_SCHEMA).drop("of")
         digests = [
-            rows.selectExpr("count(*)", "bit_xor(xxhash64(*))").first for rows in (placed, written)
+            rows.selectExpr("count(*)", "bit_xor(xxhash64(*))").first
+            for rows in (placed.drop("of"), written)
         ]
         if len(set(concurrently(spark, digests))) > 1:
             raise DataError("The error files do not read back as they were written.")

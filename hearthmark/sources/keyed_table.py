@@ -1,60 +1,91 @@
 """A Parquet table that keeps the newest row of each key."""
 
-from collections.abc import Sequence
+import json
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthmark.operators.ordering import latest_per_key
 from hearthmark.runtime import small_frame
 from hearthmark.sources.folders import Folder
 
+_LIVE = "live.json"
 
+
+class _Part(NamedTuple):
+    """A folder with one bucket's rows from so many upserts."""
+
+    path: str
+    upserts: int
+
+
+@dataclass(frozen=True)
 class KeyedTable:
     """Upserts add an edition with just their rows; reading picks each key's greatest version.
 
     That choice does not depend on the order of upserts or on repeats, so a job that stopped can
-    simply send its rows again. After ``max_changes`` upserts the next one writes a full snapshot,
-    which bounds what a reader has to merge.
+    simply send its rows again. Rows are bucketed by key, and each edition lists the live parts of
+    every bucket. Once a bucket has ``fan_in`` parts of equally many upserts, these alone are
+    merged. A row is thus rewritten only a logarithmic number of times.
     """
 
-    def __init__(
-        self,
-        folder: Folder,
-        schema: str,
-        key: Sequence[str],
-        version: Sequence[str],
-        max_changes: int = 32,
-    ):
-        self.folder = folder
-        self.schema = schema
-        self.key = key
-        self.version = version
-        self.max_changes = max_changes
+    folder: Folder
+    schema: str
+    key: Sequence[str]
+    version: Sequence[str]
+    buckets: int = 8
+    fan_in: int = 8
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing has been stored yet."""
-        return latest_per_key(self._scan(self._live_paths()), self.key, self.version)
+        return latest_per_key(self._scan(chain(*self._live().values())), self.key, self.version)
 
     def upsert(self, rows: DataFrame) -> None:
-        rows = rows.to(StructType.fromDDL(self.schema))
-        name = "changes"
-        live = self._live_paths()
-        if len(live) >= self.max_changes:
-            rows, name = rows.unionByName(self._scan(live)), "snapshot"
+        live = self._live()
         with self.folder.new_edition() as edition:
-            edition.write_parquet(name, latest_per_key(rows, self.key, self.version))
-
-    def _live_paths(self) -> list[str]:
-        paths = []
-        for edition in self.folder.editions():
-            if (edition / "snapshot").exists():
-                return [*paths, (edition / "snapshot").path]
-            paths.append((edition / "changes").path)
-        return paths
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        spark = self.folder.spark
+            changes = self._write(edition, "changes", rows.to(StructType.fromDDL(self.schema)))
+            for bucket, path in changes.items():
+                live[bucket].append(_Part(path, 1))
+            due = {bucket: own for bucket in changes if (own := self._pop_due(live[bucket]))}
+            if due:
+                merged = self._write(edition, "merged", self._scan(chain(*due.values())))
+                for bucket, path in merged.items():
+                    live[bucket].append(_Part(path, sum(part.upserts for part in due[bucket])))
+            edition.write_text(_LIVE, json.dumps(live))
+
+    def _live(self) -> defaultdict[str, list[_Part]]:
+        """Each bucket's parts, oldest first."""
+        newest = next(self.folder.editions(), None)
+        listed = json.loads((newest / _LIVE).read_text()) if newest else {}
+        parts = {bucket: [_Part(*part) for part in own] for bucket, own in listed.items()}
+        return defaultdict(list, parts)
+
+    def _pop_due(self, parts: list[_Part]) -> list[_Part]:
+        """Take the parts to merge off a bucket's list, as a counter in base ``fan_in`` carries."""
+        upserts, carried, due = sum(part.upserts for part in parts), 1, []
+        while upserts % (carried * self.fan_in) == 0:
+            carried *= self.fan_in
+        while parts and parts[-1].upserts < carried:
+            due.append(parts.pop())
+        return due
+
+    def _write(self, edition: Folder, name: str, rows: DataFrame) -> dict[str, str]:
+        """Store each key's newest row; return the buckets' paths within the table's folder."""
+        bucket = F.pmod(F.xxhash64(*self.key), F.lit(self.buckets))
+        newest = latest_per_key(rows, self.key, self.version).withColumn("bucket", bucket)
+        target = edition / name
+        newest.write.partitionBy("bucket").parquet(target.path)
+        written = [child for child in target.children() if child.startswith("bucket=")]
+        return {own: (target / own).path.removeprefix(f"{self.folder.path}/") for own in written}
+
+    def _scan(self, parts: Iterable[_Part]) -> DataFrame:
+        spark, paths = self.folder.spark, [(self.folder / part.path).path for part in parts]
         if not paths:
             return small_frame(spark, [], self.schema)
         return spark.read.schema(self.schema).parquet(*paths)
