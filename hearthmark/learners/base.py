@@ -7,6 +7,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from hearthmark.operators.recipes import Recipe
 from hearthmark.runtime import DataError
 from hearthmark.schema import KEY
 
@@ -70,6 +71,9 @@ class Fit:
 class Learner(Protocol):
     """A frozen dataclass of parameters. Most have ``dropped``, the features to do without."""
 
+    def recipe(self, homes: DataFrame) -> Recipe:
+        """The features that it takes from a table of homes, and how it prepares them."""
+
     def fit(self, development: DataFrame, folds: int) -> Fit:
         """Fit one model of ln(price) per fold, each on the homes of the other folds."""
 
@@ -77,3 +81,8 @@ class Learner(Protocol):
 def require_positive(learner: Learner, *parameters: str) -> None:
     if faulty := [name for name in parameters if not getattr(learner, name) > 0]:
         raise ValueError(f"{', '.join(faulty)} must be above 0.")
+
+
+def require_not_negative(learner: Learner, *parameters: str) -> None:
+    if faulty := [name for name in parameters if not 0 <= getattr(learner, name) < math.inf]:
+        raise ValueError(f"{', '.join(faulty)} must be finite and not negative.")

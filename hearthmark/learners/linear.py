@@ -2,18 +2,17 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from hearthmark.learners.base import Fit
+from hearthmark.learners.base import Fit, require_not_negative
 from hearthmark.learners.linear_designs import FoldDesign, Solution, fold_designs
 from hearthmark.models.linear import LinearEnsemble
 from hearthmark.operators.model_summaries import coefficient_summary
-from hearthmark.operators.recipes import LINEAR
-from hearthmark.runtime import concurrently, small_frame
+from hearthmark.operators.recipes import LINEAR, Recipe
+from hearthmark.runtime import small_frame
 from hearthmark.schema import UNSELECTED
 
 
@@ -30,14 +29,13 @@ class LeastSquares:
     def solve(self, design: FoldDesign, start: Solution | None = None) -> Solution:
         return design.solve(*self.penalties(design.fit.homes), start)
 
+    def recipe(self, homes: DataFrame) -> Recipe:
+        return LINEAR.of(homes, self.dropped)
+
     def fit(self, development: DataFrame, folds: int) -> Fit:
-        spark = development.sparkSession
-        designs = fold_designs(development, folds, LINEAR.dropping(self.dropped))
-        solutions = concurrently(
-            spark, [partial(self.solve, design) for design in designs.values()]
-        )
-        models, facts = {}, []
-        for (fold, design), solution in zip(designs.items(), solutions):
+        spark, models, facts = development.sparkSession, {}, []
+        for fold, design in fold_designs(development, folds, self.recipe(development)).items():
+            solution = self.solve(design)
             models[fold] = design.model(solution)
             zeros = int((solution.weights == 0).sum())
             facts.append((fold, solution.intercept, len(design.columns), zeros, design.rank()))
@@ -57,6 +55,9 @@ class Ridge(LeastSquares):
 
     alpha: float = 15.0
 
+    def __post_init__(self):
+        require_not_negative(self, "alpha")
+
     def penalties(self, homes: int) -> tuple[float, float]:
         return 0.0, self.alpha
 
@@ -69,6 +70,11 @@ class ElasticNet(LeastSquares):
     alpha: float = 0.0004
     l1_ratio: float = 0.9
 
+    def __post_init__(self):
+        require_not_negative(self, "alpha")
+        if not 0 <= self.l1_ratio <= 1:
+            raise ValueError("l1_ratio must be from 0 to 1.")
+
     def penalties(self, homes: int) -> tuple[float, float]:
         return homes * self.alpha * self.l1_ratio, homes * self.alpha * (1 - self.l1_ratio)
 

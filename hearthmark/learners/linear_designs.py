@@ -3,37 +3,33 @@
 Spark sums, per fold, the products of the raw columns: each number, its null flag and every level.
 Filling, scaling and dropping levels are linear in those columns, so each fold's normal equations
 follow from the other folds' sums, and its validation error from its own. One pass thus serves all
-folds, penalties and feature subsets. Beyond ``RAW_COLUMN_LIMIT`` columns those sums would be too
-large, and each model is fitted by ``pyspark.ml`` on sparse vectors instead.
+folds, penalties and feature subsets. Only products other than 0 are summed, and the category with
+the most levels comes last, where it may have any number of them.
 """
 
 import math
-from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple, Self
+from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hearthmark.functions.errors import PREDICTION, log_error, rmse
 from hearthmark.learners import linear_solvers
+from hearthmark.learners.linear_solvers import Products
 from hearthmark.models.ensemble import as_numbers, level_positions
-from hearthmark.models.linear import LinearEnsemble, LinearModel
-from hearthmark.operators.blocks import pack, rows_by_label, sum_by_fold
+from hearthmark.models.linear import LinearModel
+from hearthmark.operators.blocks import rows_by_label, tables_of
 from hearthmark.operators.fold_statistics import FoldFit, fit_folds
 from hearthmark.operators.recipes import LINEAR, TARGET, Recipe
 from hearthmark.runtime import spread
 
-RAW_COLUMN_LIMIT = 2000
-
 # Every product matrix starts with a column of ones and the target.
 _ONE, _TARGET, _LEADING = 0, 1, 2
+_CELLS_AT_ONCE = 2**24
 
 
 class DesignColumn(NamedTuple):
@@ -49,26 +45,59 @@ class Solution(NamedTuple):
 
 
 @dataclass(frozen=True)
-class FoldDesign(ABC):
-    """One fold's columns: standardised numbers, then every level but each category's first."""
+class FoldDesign:
+    """One fold's columns: standardised numbers, then every level but each category's first.
+
+    It holds their products over the training homes and over the fold's own.
+    """
 
     fit: FoldFit
     columns: list[DesignColumn]
+    training: Products
+    held: Products
 
-    @abstractmethod
     def solve(self, l1: float, l2: float, start: Solution | None = None) -> Solution:
         """Minimise half the sum of squared errors + l1 * |w| + l2 * |w|² / 2."""
+        if not l1 and not l2:
+            return self._solution(linear_solvers.least_norm(*self._equations))
+        near = start and np.append(start.intercept - self.fit.target.center, start.weights)
+        return self._solution(linear_solvers.penalised(*self._equations, l1, l2, near))
 
-    @abstractmethod
     def held_error(self, solution: Solution) -> tuple[int, float]:
         """The number of the fold's own homes, and the RMSE on them."""
+        error = np.append([solution.intercept - self.fit.target.center, -1], solution.weights)
+        homes = round(self.held.rows[_ONE, _ONE])
+        return homes, math.sqrt(max(error @ self.held.times(error), 0) / homes)
+
+    def held_errors_without(self, features: Sequence[str], l2: float) -> list[float]:
+        """The fold's RMSE under ridge without each one of the ``features`` in turn.
+
+        Forcing a few weights to 0 moves the others along the matching columns of the inverse, so
+        one inversion replaces a refit per feature.
+        """
+        gram, pull = self._equations
+        right_sides = np.column_stack([pull, np.eye(len(pull), gram.leading)])
+        best, inverse = np.hsplit(linear_solvers.with_ridge(gram, l2).solve(right_sides), [1])
+        owners, errors = np.array(["", *(column.feature for column in self.columns)]), []
+        for feature in features:
+            own = np.flatnonzero(owners == feature)
+            if (own < gram.leading).all():
+                move = inverse[:, own] @ np.linalg.solve(inverse[np.ix_(own, own)], best[own])
+                errors.append(self.held_error(self._solution((best - move)[:, 0]))[1])
+            else:
+                rest = self.restricted_to(set(owners) - {feature})
+                errors.append(rest.held_error(rest.solve(0, l2))[1])
+        return errors
 
-    @abstractmethod
-    def rank(self) -> int | None:
-        """The number of independent centred columns, if it is known."""
+    def rank(self) -> int:
+        """The number of independent centred columns."""
+        return linear_solvers.rank(self._equations[0])
 
-    def restricted_to(self, features: Collection[str]) -> Self:
-        return replace(self, columns=[c for c in self.columns if c.feature in features])
+    def restricted_to(self, features: Collection[str]) -> "FoldDesign":
+        wanted = [column.feature in features for column in self.columns]
+        kept = np.array([True] * _LEADING + wanted)
+        columns = list(compress(self.columns, wanted))
+        return FoldDesign(self.fit, columns, self.training.only(kept), self.held.only(kept))
 
     def model(self, solution: Solution) -> LinearModel:
         numbers = []
@@ -85,101 +114,13 @@ class FoldDesign(ABC):
                 categories[name]["weights"].append(weight)
         return LinearModel(solution.intercept, numbers, list(categories.values()))
 
-
-@dataclass(frozen=True)
-class SummedDesign(FoldDesign):
-    """The columns' products over the training homes and over the fold's own."""
-
-    training: np.ndarray
-    held: np.ndarray
-
-    def solve(self, l1: float, l2: float, start: Solution | None = None) -> Solution:
-        if l1 or l2:
-            weights = linear_solvers.penalised(*self._equations, l1, l2, start and start.weights)
-        else:
-            weights = linear_solvers.least_norm(*self._equations, self._lengths)
-        means = self.training[_ONE] / self.fit.homes
-        offset = float(means[_TARGET] - means[_LEADING:] @ weights)
-        return Solution(self.fit.target.center + offset, weights)
-
-    def held_error(self, solution: Solution) -> tuple[int, float]:
-        error = np.array([solution.intercept - self.fit.target.center, -1, *solution.weights])
-        homes = round(self.held[_ONE, _ONE])
-        return homes, math.sqrt(max(error @ self.held @ error, 0) / homes)
-
-    def rank(self) -> int:
-        return linear_solvers.rank(self._equations[0], self._lengths)
-
-    def restricted_to(self, features: Collection[str]) -> Self:
-        kept = [True] * _LEADING + [column.feature in features for column in self.columns]
-        training, held = (sums[np.ix_(kept, kept)] for sums in (self.training, self.held))
-        return replace(super().restricted_to(features), training=training, held=held)
-
-    @property
-    def _lengths(self) -> np.ndarray:
-        return np.sqrt(self.training.diagonal()[_LEADING:])
-
     @cached_property
-    def _equations(self) -> tuple[np.ndarray, np.ndarray]:
-        sums = self.training[_ONE]
-        centred = self.training - np.outer(sums, sums / self.fit.homes)
-        return centred[_LEADING:, _LEADING:], centred[_TARGET, _LEADING:]
-
+    def _equations(self) -> tuple[Products, np.ndarray]:
+        inputs = np.arange(_LEADING + len(self.columns)) != _TARGET
+        return self.training.only(inputs), self.training.rows[_TARGET, inputs]
 
-@dataclass(frozen=True)
-class SparseDesign(FoldDesign):
-    """The homes themselves, encoded on the way into an iterative solver."""
-
-    development: DataFrame
-    recipe: Recipe
-    fold: int
-
-    def solve(self, l1: float, l2: float, start: Solution | None = None) -> Solution:
-        homes = self.fit.homes
-        # Spark divides its L2 penalty by the sample deviation of the label.
-        l2 *= self.fit.target.spread * math.sqrt(homes / (homes - 1))
-        regression = LinearRegression(
-            labelCol=TARGET,
-            regParam=(l1 + l2) / homes,
-            elasticNetParam=l1 and l1 / (l1 + l2),
-            standardization=False,
-            solver="l-bfgs",
-            maxIter=2000,
-            tol=1e-9,
-        )
-        fitted = regression.fit(self._training_vectors())
-        return Solution(fitted.intercept, fitted.coefficients.toArray())
-
-    def held_error(self, solution: Solution) -> tuple[int, float]:
-        held = self.development.where(F.col("fold") == self.fold)
-        predicted = LinearEnsemble({self.fold: self.model(solution)}).predict(held, PREDICTION)
-        return tuple(predicted.agg(F.count("*"), rmse(log_error())).first())
-
-    def rank(self) -> None:
-        return None
-
-    def _training_vectors(self) -> DataFrame:
-        scaled, labels = {}, {}
-        for name, level in self.columns:
-            if level is None:
-                number = self.fit.numbers[name]
-                scaled[name] = (
-                    (F.coalesce(name, F.lit(number.fill)) - number.center) / number.spread
-                )
-            else:
-                # A level may be empty text, which a label may not.
-                labels.setdefault(name, []).append(f"={level}")
-        filled = {c: F.concat(F.lit("="), F.coalesce(c, F.lit(self.fit.modes[c]))) for c in labels}
-        training = self.development.where(F.col("fold") != self.fold)
-        homes = self.recipe.training_frame(training).withColumns(scaled | filled)
-        for name, known in labels.items():
-            # First and unseen levels share the last index, which the encoder drops.
-            indexer = StringIndexerModel.from_labels(known, name, f"{name}_index", "keep")
-            encoder = OneHotEncoder(inputCol=f"{name}_index", outputCol=f"{name}_flags")
-            homes = indexer.transform(homes)
-            homes = encoder.fit(homes).transform(homes)
-        flags = [f"{name}_flags" for name in labels]
-        return VectorAssembler(inputCols=[*scaled, *flags], outputCol="features").transform(homes)
+    def _solution(self, coefficients: np.ndarray) -> Solution:
+        return Solution(self.fit.target.center + float(coefficients[0]), coefficients[1:])
 
 
 def fold_designs(
@@ -188,26 +129,14 @@ def fold_designs(
     prepared = recipe.training_frame(development)
     fits = fit_folds(prepared, recipe, folds)
     raw = _RawColumns(list(fits.values()))
-    if raw.width > RAW_COLUMN_LIMIT:
-        return {
-            fold: SparseDesign(fit, _columns(fit), development, recipe, fold)
-            for fold, fit in fits.items()
-        }
-    partials = spread(prepared, "fold").mapInArrow(raw.sum_products, "fold int, total binary")
-    sums = sum_by_fold(partials, prepared.rdd.getNumPartitions(), 8 * raw.width**2)
-    designs = {}
-    for fold, fit in fits.items():
-        mix = raw.mix(fit, _columns(fit))
-        training = sum(sums[f] for f in fits if f != fold)
-        designs[fold] = SummedDesign(
-            fit, _columns(fit), mix @ training @ mix.T, mix @ sums[fold] @ mix.T
-        )
-    return designs
-
-
-def _columns(fit: FoldFit) -> list[DesignColumn]:
-    levels = [DesignColumn(name, level) for name, own in fit.levels.items() for level in own[1:]]
-    return [*map(DesignColumn, fit.numbers), *levels]
+    cells = spread(prepared).mapInArrow(raw.products, "fold int, i int, j int, total double")
+    fold, i, j, total = map(np.asarray, cells.groupBy("fold", "i", "j").sum("total").toArrow())
+    sums = np.zeros((folds, raw.leading, raw.width))
+    sums[fold - 1, i, j] = total
+    return {
+        fold: raw.design(fit, sum(sums[f - 1] for f in fits if f != fold), sums[fold - 1])
+        for fold, fit in fits.items()
+    }
 
 
 class _RawColumns:
@@ -215,59 +144,87 @@ class _RawColumns:
 
     def __init__(self, fits: Sequence[FoldFit]):
         first = fits[0]
-        self.shifts = {TARGET: first.target.fill} | {n: f.fill for n, f in first.numbers.items()}
-        self.levels = {n: sorted({v for fit in fits for v in fit.levels[n]}) for n in first.levels}
-        # A feature has a column per level, or one for its value, and then its null flag.
+        self.target_shift = first.target.fill
+        self.shifts = {name: number.fill for name, number in first.numbers.items()}
+        levels = {n: sorted({v for fit in fits for v in fit.levels[n]}) for n in first.levels}
+        self.levels = dict(sorted(levels.items(), key=lambda entry: len(entry[1])))
+        # A feature has its null flag, and then a column for its value or one per level.
         sizes = dict.fromkeys(self.shifts, 1) | {n: len(v) for n, v in self.levels.items()}
-        self.start, self.null, self.width = {}, {}, _TARGET
+        self.null, self.width = {}, _LEADING
         for name, size in sizes.items():
-            self.start[name] = self.width
-            self.null[name] = self.width + size
-            self.width += size + 1
+            self.null[name] = self.width
+            self.width += 1 + size
+        self.leading = self.width - max(map(len, levels.values()), default=0)
+
+    def products(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A partition's products of the columns i and j, with i up to j, where they are not 0."""
+
+        def cells(fold: int, columns: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+            place, i = np.nonzero(sums)
+            indices = np.array([np.full(len(i), fold), i, columns[place]], np.int32)
+            return pa.record_batch([*indices, sums[place, i]], ["fold", "i", "j", "total"])
 
-    def sum_products(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
-        for batch in batches:
-            columns, values = self._entries(batch)
-            for fold, rows in rows_by_label(np.asarray(batch["fold"])):
-                matrix = np.zeros((len(rows), self.width))
-                matrix[:, _ONE] = 1
-                np.put_along_axis(matrix, columns[rows], values[rows], axis=1)
+        for table in tables_of(batches, _CELLS_AT_ONCE // self.leading):
+            columns, values = self._entries(table)
+            for fold, rows in rows_by_label(np.asarray(table["fold"])):
+                rows = rows[np.argsort(columns[rows, -1], kind="stable")]
+                # The levels of the last category land in a spare column, which is cut off.
+                matrix = np.zeros((len(rows), self.leading + 1))
+                np.put_along_axis(matrix, columns[rows].clip(max=self.leading), values[rows], 1)
+                matrix = matrix[:, :-1]
                 totals[fold] = totals.get(fold, 0) + matrix.T @ matrix
+                last, firsts = np.unique(columns[rows, -1], return_index=True)
+                is_level = last >= self.leading
+                yield cells(fold, last[is_level], np.add.reduceat(matrix, firsts)[is_level])
         for fold, total in totals.items():
-            yield pa.record_batch({"fold": pa.array([fold], pa.int32()), "total": [pack(total)]})
-
-    def _entries(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            yield cells(fold, np.arange(self.leading), np.tril(total))
+
+    def design(self, fit: FoldFit, training: np.ndarray, held: np.ndarray) -> FoldDesign:
+        """Turn sums of ``products`` into those of a fold's encoded columns."""
+        position = {DesignColumn(name): self.null[name] + 1 for name in self.shifts}
+        for name, levels in self.levels.items():
+            places = dict(zip(levels, range(self.null[name] + 1, self.width)))
+            position |= {DesignColumn(name, level): places[level] for level in fit.levels[name][1:]}
+        leading = {column: at for column, at in position.items() if at < self.leading}
+        last = {column: at for column, at in position.items() if at >= self.leading}
+        mix = self._mix(fit, leading)
+
+        def encoded(upper: np.ndarray) -> Products:
+            own = upper[:, : self.leading] + np.triu(upper[:, : self.leading], 1).T
+            with_levels = upper[:, list(last.values())]
+            for place, (name, level) in enumerate(last):
+                if level == fit.modes[name]:
+                    with_levels[:, place] += own[self.null[name]]
+            return Products(mix @ np.hstack([own @ mix.T, with_levels]), with_levels[_ONE])
+
+        return FoldDesign(fit, list(position), encoded(training), encoded(held))
+
+    def _entries(self, homes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Per home and feature, the one column that may not be 0 and its value."""
-        columns, values = [], []
-        for name, start in self.start.items():
-            null = np.asarray(batch[name].is_null())
+        columns = [np.full(len(homes), _ONE), np.full(len(homes), _TARGET)]
+        values = [np.ones(len(homes)), np.asarray(homes[TARGET]) - self.target_shift]
+        for name, null_flag in self.null.items():
+            null = np.asarray(homes[name].is_null())
             if name in self.levels:
-                column = start + level_positions(batch[name], self.levels[name])
-                value = 1.0
+                place, value = level_positions(homes[name], self.levels[name]), 1.0
             else:
-                column = start
-                value = as_numbers(batch[name], 0.0) - self.shifts[name]
-            columns.append(np.where(null, self.null[name], column))
+                place, value = 0, as_numbers(homes[name], 0.0) - self.shifts[name]
+            columns.append(np.where(null, null_flag, null_flag + 1 + place))
             values.append(np.where(null, 1.0, value))
         return np.column_stack(columns), np.column_stack(values)
 
-    def mix(self, fit: FoldFit, columns: list[DesignColumn]) -> np.ndarray:
-        """How much of each raw column goes into each of a fold's encoded columns."""
-        position = {
-            (name, level): number
-            for name, levels in self.levels.items()
-            for number, level in enumerate(levels, self.start[name])
-        }
-        mix = np.zeros((_LEADING + len(columns), self.width))
+    def _mix(self, fit: FoldFit, position: dict[DesignColumn, int]) -> np.ndarray:
+        """How much of each leading raw column goes into each of a fold's leading columns."""
+        mix = np.zeros((_LEADING + len(position), self.leading))
         mix[_ONE, _ONE] = 1
-        mix[_TARGET, [_ONE, _TARGET]] = self.shifts[TARGET] - fit.target.center, 1
-        for parts, (name, level) in zip(mix[_LEADING:], columns):
+        mix[_TARGET, [_ONE, _TARGET]] = self.target_shift - fit.target.center, 1
+        for parts, ((name, level), at) in zip(mix[_LEADING:], position.items()):
             if level is not None:
-                parts[position[name, level]] = 1
+                parts[at] = 1
                 parts[self.null[name]] = level == fit.modes[name]
             elif (number := fit.numbers[name]).varies:
                 parts[_ONE] = (self.shifts[name] - number.center) / number.spread
-                parts[self.start[name]] = 1 / number.spread
+                parts[at] = 1 / number.spread
                 parts[self.null[name]] = (number.fill - self.shifts[name]) / number.spread
         return mix

@@ -1,9 +1,12 @@
 """Solve linear models from their normal equations, whose size does not grow with the homes.
 
-``gram`` holds the products of the centred columns and ``pull`` their products with the target.
-``lengths`` are those of the columns before centring, which set the size of the rounding errors.
+``gram`` holds the products of the columns and ``pull`` their products with the target. The first
+column is all ones; its coefficient is the intercept, which no penalty or norm counts.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 import numpy as np
 
 from hearthmark.runtime import DataError
@@ -15,22 +18,74 @@ _SWEEPS_PER_ROUND = 4
 _MAX_ROUNDS = 1000
 
 
-def rank(gram: np.ndarray, lengths: np.ndarray) -> int:
-    values, _ = _spectrum(gram, lengths)
-    return int((values > _RANK_TOLERANCE).sum())
+class Products(NamedTuple):
+    """A symmetric matrix of column products whose last columns are the levels of one category.
+
+    No home has two of those, so among themselves they have only a ``diagonal``. The ``rows`` of
+    the other columns hold the rest. Memory and time thus grow only linearly with those levels.
+    """
+
+    rows: np.ndarray
+    diagonal: np.ndarray
+
+    @property
+    def leading(self) -> int:
+        return len(self.rows)
+
+    def squares(self) -> np.ndarray:
+        return np.concatenate([self.rows.diagonal(), self.diagonal])
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        head, tail = np.split(vector, [self.leading])
+        of_levels = head @ self.rows[:, self.leading :] + self.diagonal * tail
+        return np.concatenate([self.rows @ vector, of_levels])
+
+    def only(self, kept: np.ndarray) -> "Products":
+        head, tail = np.split(kept, [self.leading])
+        return Products(self.rows[head][:, kept], self.diagonal[tail])
+
+    def plus_diagonal(self, added: np.ndarray) -> "Products":
+        head, tail = np.split(added, [self.leading])
+        return Products(self.rows + head[:, None] * np.eye(*self.rows.shape), self.diagonal + tail)
 
+    def level_means(self) -> np.ndarray:
+        return self.rows[:, self.leading :] / self.diagonal
 
-def least_norm(gram: np.ndarray, pull: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def reduced(self) -> np.ndarray:
+        """The leading columns' products once the levels are regressed out: a Schur complement."""
+        own, with_levels = np.hsplit(self.rows, [self.leading])
+        return own - self.level_means() @ with_levels.T
+
+    def solve(self, pull: np.ndarray, solve_reduced: Callable = np.linalg.solve) -> np.ndarray:
+        """Solve for one right-hand side, or for each column of several."""
+        means, (head, tail) = self.level_means(), np.split(pull, [self.leading])
+        leading = solve_reduced(self.reduced(), head - means @ tail)
+        return np.concatenate([leading, (tail.T / self.diagonal).T - means.T @ leading])
+
+
+def rank(gram: Products) -> int:
+    """The number of independent columns beside that of ones."""
+    values, _ = _spectrum(gram)
+    return int((values > _RANK_TOLERANCE).sum()) + len(gram.diagonal) - 1
+
+
+def least_norm(gram: Products, pull: np.ndarray) -> np.ndarray:
     """Of all least-squares solutions, that with the least sum of squared coefficients."""
-    values, directions = _spectrum(gram, lengths)
+    values, directions = _spectrum(gram)
     real = values > _RANK_TOLERANCE
-    solution = directions[:, real] @ (pull @ directions[:, real] / values[real])
-    idle, _ = np.linalg.qr(directions[:, ~real])
-    return np.where(lengths > 0, solution - idle @ (solution @ idle), 0)
+    inverse = directions[:, real] / values[real] @ directions[:, real].T
+    solution = gram.solve(pull, lambda _, reduced_pull: inverse @ reduced_pull)
+    idle = np.vstack([directions[:, ~real], -gram.level_means().T @ directions[:, ~real]])
+    solution -= idle @ np.linalg.lstsq(idle[1:], solution[1:])[0]
+    return np.where(gram.squares() > 0, solution, 0)
+
+
+def with_ridge(gram: Products, l2: float) -> Products:
+    return gram.plus_diagonal(_on_coefficients(gram, l2))
 
 
 def penalised(
-    gram: np.ndarray, pull: np.ndarray, l1: float, l2: float, start: np.ndarray | None = None
+    gram: Products, pull: np.ndarray, l1: float, l2: float, start: np.ndarray | None = None
 ) -> np.ndarray:
     """Minimise w'Gw / 2 - w'pull + l1 * |w| + l2 * |w|² / 2, where a penalty is above 0.
 
@@ -38,41 +93,50 @@ def penalised(
     at once what would take thousands of sweeps where columns are nearly collinear.
     """
     if not l1:
-        return np.linalg.solve(gram + l2 * np.eye(len(gram)), pull)
-    curvature = gram + np.diag(l2 + _RANK_TOLERANCE * gram.diagonal())
-    weights = np.zeros(len(gram)) if start is None else start.copy()
+        return with_ridge(gram, l2).solve(pull)
+    curvature = with_ridge(gram, l2).plus_diagonal(_RANK_TOLERANCE * gram.squares())
+    penalties = _on_coefficients(gram, l1)
+    weights = np.zeros(len(pull)) if start is None else start.copy()
     for _ in range(_MAX_ROUNDS):
         for _ in range(_SWEEPS_PER_ROUND):
-            _sweep(curvature, pull, l1, weights)
-        _settle(curvature, pull, l1, weights)
-        slopes = np.abs(pull - curvature @ weights)[weights == 0]
-        if (slopes <= l1 + _OPTIMALITY_TOLERANCE * np.abs(pull).max(initial=0)).all():
+            _sweep(curvature, pull, penalties, weights)
+        _settle(curvature, pull, penalties, weights)
+        slopes = np.abs(pull - curvature.times(weights))[weights == 0]
+        if (slopes <= l1 + _OPTIMALITY_TOLERANCE * np.abs(pull).max()).all():
             return weights
     raise DataError("The penalised fit did not converge.")
 
 
-def _spectrum(gram: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The eigenvalues once all columns have length 1, and their directions before that scaling."""
-    scale = np.where(lengths > 0, lengths, 1)
-    values, vectors = np.linalg.eigh(gram / np.outer(scale, scale))
+def _on_coefficients(gram: Products, penalty: float) -> np.ndarray:
+    return penalty * (np.arange(gram.rows.shape[1]) > 0)
+
+
+def _spectrum(gram: Products) -> tuple[np.ndarray, np.ndarray]:
+    """The reduced eigenvalues once all columns have length 1, and their unscaled directions."""
+    squares = gram.rows.diagonal()
+    scale = np.sqrt(np.where(squares > 0, squares, 1))
+    values, vectors = np.linalg.eigh(gram.reduced() / np.outer(scale, scale))
     return values, vectors / scale[:, None]
 
 
-def _sweep(curvature: np.ndarray, pull: np.ndarray, l1: float, weights: np.ndarray) -> None:
-    slopes = pull - curvature @ weights
-    for j in np.flatnonzero((weights != 0) | (np.abs(slopes) > l1)):
-        free = slopes[j] + curvature[j, j] * weights[j]
-        best = (free - max(-l1, min(l1, free))) / curvature[j, j]
-        slopes -= (best - weights[j]) * curvature[j]
+def _sweep(curvature: Products, pull: np.ndarray, l1: np.ndarray, weights: np.ndarray) -> None:
+    slopes, levels = pull - curvature.times(weights), slice(curvature.leading, None)
+    for j in np.flatnonzero(((weights != 0) | (np.abs(slopes) > l1))[: curvature.leading]):
+        free = slopes[j] + curvature.rows[j, j] * weights[j]
+        best = (free - max(-l1[j], min(l1[j], free))) / curvature.rows[j, j]
+        slopes -= (best - weights[j]) * curvature.rows[j]
         weights[j] = best
+    free = slopes[levels] + curvature.diagonal * weights[levels]
+    weights[levels] = (free - free.clip(-l1[levels], l1[levels])) / curvature.diagonal
 
 
-def _settle(curvature: np.ndarray, pull: np.ndarray, l1: float, weights: np.ndarray) -> None:
+def _settle(curvature: Products, pull: np.ndarray, l1: np.ndarray, weights: np.ndarray) -> None:
     """Move to the minimum for the current signs, dropping each weight that reaches 0 on the way."""
-    while len(used := np.flatnonzero(weights)):
-        now = weights[used]
-        goal = np.linalg.solve(curvature[np.ix_(used, used)], pull[used] - l1 * np.sign(now))
-        crossing = np.flatnonzero(now * goal < 0)
+    while True:
+        in_use = (weights != 0) | (l1 == 0)
+        used, now = np.flatnonzero(in_use), weights[in_use]
+        goal = curvature.only(in_use).solve(pull[used] - l1[used] * np.sign(now))
+        crossing = np.flatnonzero(l1[used] * now * goal < 0)
         if not len(crossing):
             weights[used] = goal
             return

@@ -1,20 +1,18 @@
 """Which candidates the parameter searches try, and how they are scored."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple, Protocol
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from hearthmark.functions.errors import PREDICTION
+from hearthmark.learners.base import Learner
 from hearthmark.learners.boosting import NativeBoosting, OneHotBoosting
-from hearthmark.learners.crowns import BinnedHomes
 from hearthmark.learners.forest import RandomForest
-from hearthmark.models.forest import Pruning
+from hearthmark.models.forest import Forest
 from hearthmark.operators.evaluation import fold_errors
-from hearthmark.schema import KEY, PRICE
 
 
 class Outcome(NamedTuple):
@@ -22,164 +20,90 @@ class Outcome(NamedTuple):
 
     fold_scores: list[float]
     fold_homes: list[int]
-    best_rounds: list[int] | None = None
+    best_rounds: list[int] | None
 
 
-class Search(Protocol):
-    """A frozen dataclass, which is stored as the settings of its study."""
-
-    learner: NativeBoosting | RandomForest
-
-    def stage(self, number: int, leaders: list[dict]) -> list[list[dict]]:
-        """The next candidates, in groups that are evaluated together, given the best so far."""
-
-    def evaluate(
-        self, group: list[dict], homes: BinnedHomes, development: DataFrame
-    ) -> list[Outcome]:
-        """Cross-validate a group's candidates."""
-
-
-class Range(NamedTuple):
-    """The values of one parameter: whole numbers if ``low`` is one. ``baseline`` is for trial 0.
-
-    ``quick`` marks a parameter that mainly trades time for accuracy, and is its fastest value.
-    """
+@dataclass(frozen=True)
+class Interval:
+    """All numbers from ``low`` to ``high``, spaced by ratio if ``logarithmic``."""
 
     low: float
     high: float
-    baseline: float
     logarithmic: bool = False
-    quick: float | None = None
-
-    def draw(self, random: np.random.Generator, near: float | None = None) -> float:
-        """Any value or, given ``near``, one that is typically a fifth of the range away."""
-        forth, back = (math.log, math.exp) if self.logarithmic else (float, float)
-        margin = 0.5 if isinstance(self.low, int) else 0
-        low = forth(self.low - margin)
-        high = forth(self.high + margin)
-        if near is None:
-            drawn = random.uniform(low, high)
-        else:
-            # A step past either end is reflected, so that candidates do not pile up there.
-            step = random.normal(forth(near), (high - low) / 5)
-            drawn = high - abs(high - low - abs(step - low))
-        value = min(max(back(drawn), self.low), self.high)
-        return round(value) if margin else value
+
+    def at(self, share: float) -> float:
+        if self.logarithmic:
+            return self.low ** (1 - share) * self.high**share
+        return self.low * (1 - share) + self.high * share
 
 
 @dataclass(frozen=True)
-class BoostingSearch:
-    """The baseline and random candidates first; later stages look near the best trials.
+class Search:
+    """A Latin hypercube search of any learner, after the ``baseline`` if there is one.
 
-    As is usual for boosting, the shape of the trees is explored at the quick rate, and each stage
-    retries its ``retried`` leaders at a slower one.
+    Every ``sweep`` trials cover each parameter's whole range evenly, both ends included, and the
+    parameters are combined at random. A candidate depends only on its number and the seed.
     """
 
-    learner: NativeBoosting
-    ranges: dict[str, Range]
-    stage_size: int
-    parents: int = 4
-    retried: int = 2
-
-    def stage(self, number: int, leaders: list[dict]) -> list[list[dict]]:
-        random = np.random.default_rng([self.learner.seed, number])
-        ranges = self.ranges
-        quick = {name: ranges[name].quick for name in ranges if ranges[name].quick}
-        candidates = [] if leaders else [{name: ranges[name].baseline for name in ranges}]
-        for leader in leaders[: self.retried if quick else 0]:
-            candidates.append(leader | {name: ranges[name].draw(random) for name in quick})
-        parents = leaders[: self.parents] or [{}]
-        while len(candidates) < self.stage_size:
-            parent = parents[len(candidates) % len(parents)]
-            drawn = {name: ranges[name].draw(random, parent.get(name)) for name in ranges}
-            candidates.append(drawn | quick)
-        return [[candidate] for candidate in candidates]
-
-    def evaluate(
-        self, group: list[dict], homes: BinnedHomes, development: DataFrame
-    ) -> list[Outcome]:
-        (params,) = group
-        folds = replace(self.learner, **params).boost(homes, keep_trees=False).values()
-        outcome = Outcome(
-            [fold.curve.best_rmse for fold in folds],
-            [fold.held_homes for fold in folds],
-            [fold.curve.best_step for fold in folds],
+    learner: Learner
+    ranges: Mapping[str, Interval | Sequence]
+    baseline: Mapping[str, float] | None = None
+    sweep: int = 20
+    seed: int = 0
+
+    def candidate(self, number: int) -> dict:
+        if self.baseline and number == 0:
+            return dict(self.baseline)
+        sweep, place = divmod(number - bool(self.baseline), self.sweep)
+        random, chosen = np.random.default_rng([self.seed, sweep]), {}
+        for name, values in self.ranges.items():
+            inner = (np.arange(self.sweep - 2) + random.random(self.sweep - 2)) / (self.sweep - 2)
+            share = float(random.permutation([0, *inner, 1])[place])
+            if isinstance(values, Interval):
+                chosen[name] = values.at(share)
+            else:
+                chosen[name] = values[round(share * (len(values) - 1))]
+        return chosen
+
+    def evaluate(self, params: Mapping, development: DataFrame, folds: int) -> Outcome:
+        fit = replace(self.learner, **params).fit(development, folds)
+        scores = sorted(fold_errors(fit.predictor.predict(development, PREDICTION)).collect())
+        if isinstance(fit.predictor, Forest):
+            fit.predictor.store.close()
+        return Outcome(
+            [fold.rmse_log for fold in scores],
+            [fold.homes for fold in scores],
+            [curve.best_step for curve in fit.curves.values()] or None,
         )
-        return [outcome]
 
 
-ONEHOT_BOOSTING_SEARCH = BoostingSearch(
+ONEHOT_BOOSTING_SEARCH = Search(
     OneHotBoosting(),
     {
-        "rate": Range(0.05, 0.2, baseline=0.05, logarithmic=True, quick=0.2),
-        "max_depth": Range(2, 6, baseline=4),
-        "min_leaf": Range(1, 15, baseline=1),
-        "row_share": Range(0.65, 1.0, baseline=1.0),
-        "column_share": Range(0.65, 1.0, baseline=1.0),
-        "l2": Range(0.1, 30.0, baseline=1.0, logarithmic=True),
+        "rate": Interval(0.05, 0.2, logarithmic=True),
+        "max_depth": tuple(range(2, 7)),
+        "min_leaf": tuple(range(1, 16)),
+        "row_share": Interval(0.65, 1.0),
+        "column_share": Interval(0.65, 1.0),
+        "l2": Interval(0.1, 30.0, logarithmic=True),
     },
-    stage_size=25,
+    {"rate": 0.05, "max_depth": 4, "min_leaf": 1, "row_share": 1.0, "column_share": 1.0, "l2": 1.0},
 )
 
-NATIVE_BOOSTING_SEARCH = BoostingSearch(
+NATIVE_BOOSTING_SEARCH = Search(
     NativeBoosting(),
-    {"max_depth": Range(4, 8, baseline=6), "l2": Range(1.0, 30.0, baseline=3.0, logarithmic=True)},
-    stage_size=10,
+    {"max_depth": tuple(range(4, 9)), "l2": Interval(1.0, 30.0, logarithmic=True)},
+    {"max_depth": 6, "l2": 3.0},
 )
 
-
-@dataclass(frozen=True)
-class ForestSearch:
-    """Stages alternate: one compares the column shares on the smallest forests, and the next grows
-    the best kind so far larger, up to twice as large as the time before.
-
-    Fewer trees, less depth and larger splits only cut a forest back, so each grown forest is scored
-    under several such prunings.
-    """
-
-    learner: RandomForest = RandomForest()
-    trees: Sequence[int] = tuple(range(200, 1201, 100))
-    max_depth: Sequence[int | None] = (5, 8, 12, 16, 24, 32, None)
-    min_split: Sequence[int] = tuple(range(2, 21))
-    min_leaf: Sequence[int] = tuple(range(1, 11))
-    column_share: Sequence[str] = ("sqrt", "log2", "0.2", "0.4", "0.6", "0.8", "1.0")
-    bootstrap: Sequence[bool] = (False, True)
-    prunings: int = 10
-
-    def stage(self, number: int, leaders: list[dict]) -> list[list[dict]]:
-        random = np.random.default_rng([self.learner.seed, number])
-
-        def pick(values: Sequence):
-            return values[random.integers(len(values))]
-
-        def kind_with(share: str) -> dict:
-            drawn = {"min_leaf": pick(self.min_leaf), "bootstrap": pick(self.bootstrap)}
-            return {"column_share": share, **drawn}
-
-        def pruned(kind: dict, most_trees: int) -> dict:
-            trees = pick([size for size in self.trees if size <= most_trees])
-            return kind | Pruning(trees, pick(self.max_depth), pick(self.min_split))._asdict()
-
-        if number % 2:
-            kinds = leaders[:1]
-            most_trees = self.trees[0] * 2 ** (number // 2 + 1)
-        else:
-            kinds = list(map(kind_with, self.column_share))
-            most_trees = self.trees[0]
-        return [[pruned(kind, most_trees) for _ in range(self.prunings)] for kind in kinds]
-
-    def evaluate(
-        self, group: list[dict], homes: BinnedHomes, development: DataFrame
-    ) -> list[Outcome]:
-        prunings = [Pruning(*(params[name] for name in Pruning._fields)) for params in group]
-        trees, depths, splits = zip(*prunings)
-        largest = Pruning(max(trees), None if None in depths else max(depths), min(splits))
-        forest = replace(self.learner, **group[0] | largest._asdict()).grow(homes, keep_trees=False)
-        predicted = forest.predict_pruned(development, prunings, [KEY, "fold", PRICE])
-        each = f"posexplode(predictions) AS (position, {PREDICTION})"
-        scores = fold_errors(predicted.selectExpr("fold", PRICE, each), ["position"])
-        outcomes = [Outcome([], []) for _ in group]
-        for row in sorted(scores.collect()):
-            outcomes[row.position].fold_scores.append(row.rmse_log)
-            outcomes[row.position].fold_homes.append(row.homes)
-        return outcomes
+FOREST_SEARCH = Search(
+    RandomForest(),
+    {
+        "trees": tuple(range(200, 1201, 100)),
+        "max_depth": (5, 8, 12, 16, 24, 32, None),
+        "min_split": tuple(range(2, 21)),
+        "min_leaf": tuple(range(1, 11)),
+        "column_share": ("log2", "sqrt", "0.2", "0.4", "0.6", "0.8", "1.0"),
+        "bootstrap": (False, True),
+    },
+)

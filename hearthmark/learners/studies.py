@@ -1,8 +1,7 @@
 """Resumable parameter searches on fixed folds.
 
-A search runs in stages. A stage's candidates depend only on the seed and on the trials of earlier
-stages, so a study that is stopped and resumed tries exactly what an unbroken one would. Within a
-stage, trials run as concurrent Spark jobs and are stored as they finish.
+A candidate depends only on its number, so a study that is stopped and resumed tries exactly what an
+unbroken one would. Trials run as concurrent Spark jobs and are stored as they finish.
 """
 
 import json
@@ -12,7 +11,6 @@ from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import asdict
 from datetime import UTC, datetime
 from functools import partial
-from itertools import count
 from statistics import fmean
 
 from pyspark import inheritable_thread_target
@@ -21,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hearthmark.learners.searches import Outcome, Search
 from hearthmark.operators.trials import COMPLETE, trial_store
-from hearthmark.runtime import DataError, collect_at_most, persisted, small_frame
+from hearthmark.runtime import DataError, collect_at_most, small_frame
 from hearthmark.schema import TABLE_SCHEMAS
 from hearthmark.sources.folders import Folder
 
@@ -42,21 +40,15 @@ def run_study(
     stored = collect_at_most(store.read().where(of_study), TRIAL_LIMIT, "trials in one study")
     if any(trial.settings_json != settings for trial in stored):
         raise DataError(f"The study {study} was begun with other settings or homes.")
-    finished = {trial.trial_no: trial.asDict() for trial in stored}
     common = {"study": study, "trial_state": COMPLETE, "budget": budget, "settings_json": settings}
 
-    if set(range(budget)) - set(finished):
-        homes = search.learner.bin(development, folds)
+    def run_trial(number: int) -> dict:
+        params = search.candidate(number)
+        return common | _trial(number, params, search.evaluate(params, development, folds))
 
-        def evaluate(group: dict[int, dict]) -> list[dict]:
-            outcomes = search.evaluate(list(group.values()), homes, development)
-            return [common | _trial(n, group[n], outcome) for n, outcome in zip(group, outcomes)]
-
-        with persisted(homes.blocks):
-            for groups in _due_stages(search, budget, finished):
-                for trials in _as_they_finish(spark, [partial(evaluate, g) for g in groups]):
-                    store.upsert(small_frame(spark, trials, STORE_SCHEMA))
-                    finished.update({trial["trial_no"]: trial for trial in trials})
+    due = sorted(set(range(budget)) - {trial.trial_no for trial in stored})
+    for trials in _as_they_finish(spark, [partial(run_trial, number) for number in due]):
+        store.upsert(small_frame(spark, trials, STORE_SCHEMA))
     return store.read().where(of_study & (F.col("trial_no") < budget))
 
 
@@ -67,28 +59,7 @@ def _settings(development: DataFrame, search: Search) -> str:
     return json.dumps({"kind": kind, **asdict(search), "homes": homes, "digest": digest})
 
 
-def _due_stages(
-    search: Search, budget: int, finished: dict[int, dict]
-) -> Iterator[list[dict[int, dict]]]:
-    """Per stage, the groups of numbered candidates that are still to be tried.
-
-    ``finished`` must have gained a stage's trials before the next stage is asked for.
-    """
-    proposed = 0
-    for stage in count():
-        if proposed >= budget:
-            return
-        earlier = [finished[number] for number in range(proposed)]
-        earlier.sort(key=lambda trial: round(fmean(trial["fold_scores"]), 9))
-        groups = []
-        for group in search.stage(stage, [json.loads(trial["params_json"]) for trial in earlier]):
-            numbered = zip(range(proposed, budget), group)
-            groups.append({n: params for n, params in numbered if n not in finished})
-            proposed += len(group)
-        yield [group for group in groups if group]
-
-
-def _as_they_finish(spark: SparkSession, jobs: list[Callable[[], list]]) -> Iterator[list[dict]]:
+def _as_they_finish(spark: SparkSession, jobs: list[Callable[[], dict]]) -> Iterator[list[dict]]:
     """If a job fails, no other is started, but those under way are kept before it is raised."""
     pool, failures = ThreadPoolExecutor(_CONCURRENT_JOBS), []
     try:
@@ -98,7 +69,7 @@ def _as_they_finish(spark: SparkSession, jobs: list[Callable[[], list]]) -> Iter
             failures += [job.exception() for job in done if job.exception()]
             if failures:
                 running = {job for job in running if not job.cancel()}
-            if trials := [trial for job in done if not job.exception() for trial in job.result()]:
+            if trials := [job.result() for job in done if not job.exception()]:
                 yield trials
     finally:
         pool.shutdown(cancel_futures=True)

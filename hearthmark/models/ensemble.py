@@ -14,7 +14,7 @@ from hearthmark.functions.columns import is_finite
 from hearthmark.operators.guards import checked
 from hearthmark.operators.recipes import Recipe
 from hearthmark.runtime import DataError, small_frame
-from hearthmark.schema import KEY, TABLE_SCHEMAS
+from hearthmark.schema import CATEGORIES, KEY, TABLE_SCHEMAS
 from hearthmark.sources.tables import read_table
 
 FOLD_MODEL_LIMIT = 100
@@ -31,6 +31,10 @@ class FoldModel(Protocol):
     @property
     def features(self) -> list[str]: ...
 
+    @property
+    def levels(self) -> dict[str, list[str]]:
+        """The listed levels of those features that are categories."""
+
     def encode(self, feature: str, values: pa.Array) -> np.ndarray:
         """The feature's input columns, with a row per home."""
 
@@ -84,7 +88,8 @@ class Ensemble:
         self.models = dict(sorted(models.items()))
         used = [name for model in self.models.values() for name in model.features]
         features = tuple(dict.fromkeys([*self.base_recipe.features, *used]))
-        self.recipe = replace(self.base_recipe, features=features)
+        categorical = {*CATEGORIES}.union(*(model.levels for model in self.models.values()))
+        self.recipe = replace(self.base_recipe, features=features, categorical=categorical)
         self._checkpoints = None
 
     @classmethod
@@ -114,9 +119,6 @@ class Ensemble:
             name, checked(F.col(name), is_finite(name), f"{name} is not finite")
         )
 
-    def inputs(self) -> Column:
-        return F.expr(f"struct({', '.join(self.recipe.columns_sql())})")
-
     def _prediction(self, fold: str) -> Column:
         models = self.models
 
@@ -130,4 +132,4 @@ class Ensemble:
                 votes[rows] += 1
             return pa.array(total / np.maximum(votes, 1), mask=votes == 0)
 
-        return predict(self.inputs(), F.expr(fold))
+        return predict(self.recipe.as_struct(), F.expr(fold))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from hearthmark.functions.columns import array_sql, choice_sql, literal_sql
 from hearthmark.models.ensemble import Ensemble, as_numbers, level_positions
 from hearthmark.operators import recipes
-from hearthmark.schema import CATEGORIES
 
 _TERMS = "array<struct<if_null double, slope double, shift double, weights map<string, double>>>"
 
@@ -72,9 +71,13 @@ class LinearModel:
     def features(self) -> list[str]:
         return list(self.terms)
 
+    @cached_property
+    def levels(self) -> dict[str, list[str]]:
+        return {entry["feature"]: entry["levels"] for entry in self.categories}
+
     def encode(self, feature: str, values: pa.Array) -> np.ndarray:
         term = self.terms[feature]
-        if feature in CATEGORIES:
+        if feature in self.levels:
             known = np.array([*term.weights.values(), 0])[
                 level_positions(values, list(term.weights))
             ]
@@ -104,14 +107,14 @@ class LinearEnsemble(Ensemble):
 
     def term_sql(self, features: list[str], position: str, value: str, slot: str) -> str:
         """SQL for the term of a prepared value of the feature at ``position``, from 0."""
-        return _apply_sql(features, f"{self._fitted_sql(features, slot)}[{position}]", value)
+        return self._apply_sql(features, f"{self._fitted_sql(features, slot)}[{position}]", value)
 
     def terms_sql(self, slot: str) -> str:
         """SQL for the list of a home's terms: those of the numbers, then of the categories."""
 
         def terms_of(features: list[str]) -> str:
             values = array_sql(map(self.recipe.sql, features))
-            apply = _apply_sql(features, "t", "x")
+            apply = self._apply_sql(features, "t", "x")
             return f"zip_with({values}, {self._fitted_sql(features, slot)}, (x, t) -> {apply})"
 
         return f"concat({terms_of(self.recipe.numbers)}, {terms_of(self.recipe.categories)})"
@@ -130,9 +133,8 @@ class LinearEnsemble(Ensemble):
         intercept = self.intercept_sql(slot)
         return F.expr(f"aggregate({terms}, {intercept}, (total, term) -> total + term)")
 
-
-def _apply_sql(features: list[str], term: str, value: str) -> str:
-    """SQL that applies a ``Term`` to a value; the features are all numbers or all categories."""
-    if features[0] in CATEGORIES:
-        return f"nvl2({value}, coalesce({term}.weights[{value}], 0D), {term}.if_null)"
-    return f"coalesce({value} * {term}.slope + {term}.shift, {term}.if_null)"
+    def _apply_sql(self, features: list[str], term: str, value: str) -> str:
+        """SQL that applies a ``Term`` to a value; the features are all of one kind."""
+        if features[0] in self.recipe.categorical:
+            return f"nvl2({value}, coalesce({term}.weights[{value}], 0D), {term}.if_null)"
+        return f"coalesce({value} * {term}.slope + {term}.shift, {term}.if_null)"

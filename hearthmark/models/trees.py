@@ -1,6 +1,5 @@
 """Regression trees over binned features, and boosted sums of them."""
 
-import io
 import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
@@ -58,15 +57,6 @@ class Tree:
 
     nodes: np.ndarray
 
-    @classmethod
-    def from_bytes(cls, cell: bytes) -> Self:
-        return cls(np.load(io.BytesIO(cell)))
-
-    def to_bytes(self) -> bytes:
-        cell = io.BytesIO()
-        np.save(cell, self.nodes)
-        return cell.getvalue()
-
     @property
     def splits(self) -> np.ndarray:
         return np.flatnonzero(self.nodes["left"] != np.arange(len(self.nodes)))
@@ -131,6 +121,10 @@ class BoostedTrees:
     def features(self) -> list[str]:
         return self.binning.features
 
+    @property
+    def levels(self) -> dict[str, list[str]]:
+        return self.binning.levels
+
     def encode(self, feature: str, values: pa.Array) -> np.ndarray:
         return self.binning.encode(feature, values)
 

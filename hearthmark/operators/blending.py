@@ -96,10 +96,12 @@ def blend(homes: DataFrame, weights: Mapping[str, float]) -> DataFrame:
     return homes.withColumn(PREDICTION, weighted_sum(parts, weights.values()))
 
 
-def by_component(homes: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+def by_component(
+    homes: DataFrame, weights: Mapping[str, float], keep: Sequence[str] = ("fold",)
+) -> DataFrame:
     """One row per home and ``component``, the blend included, with its weight and prediction."""
     every = F.posexplode(F.array_append("predictions", F.col(PREDICTION)))
-    long = blend(homes, weights).select("fold", PRICE, every.alias("position", PREDICTION))
+    long = blend(homes, weights).select(*keep, PRICE, every.alias("position", PREDICTION))
     return long.withColumns(
         {
             "component": name_at([*weights, BLEND], "position"),

@@ -4,14 +4,14 @@ A block is a dictionary of equally long arrays in one binary cell. Packing homes
 later pass the conversion of eighty columns row by row.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,8 +21,6 @@ from hearthmark.schema import KEY
 
 Block = dict[str, np.ndarray]
 
-BLOCK_ROWS = 65_536
-
 _ROWS_PER_PARTITION = 1_000_000
 _BYTES_PER_SUM = 32 * 2**20
 
@@ -35,14 +33,6 @@ def unpack(cell: bytes):
     return pickle.loads(cell)
 
 
-def select_rows(block: Block, rows: np.ndarray) -> Block:
-    return {name: values[rows] for name, values in block.items()}
-
-
-def join_blocks(blocks: Sequence[Block]) -> Block:
-    return {name: np.concatenate([block[name] for block in blocks]) for name in blocks[0]}
-
-
 def rows_by_label(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct label with the positions that hold it."""
     order = np.argsort(labels, kind="stable")
@@ -70,12 +60,12 @@ def fold_blocks(
     encode: Callable[[int, pa.Table], Block],
     shard_rows: int,
 ) -> DataFrame:
-    """Deal ``count`` homes into random shards and encode each shard for every fold's model.
+    """Deal ``count`` homes into two or more random shards, and encode each for every fold's model.
 
     Rows are (fold, shard, block). A shard's content and order depend only on the ids, so a block
     that is lost with its executor is rebuilt the same.
     """
-    shards = max(1, math.ceil(count / shard_rows))
+    shards = max(2, math.ceil(count / shard_rows))
 
     def encode_shard(table: pa.Table) -> pa.Table:
         ordered = table.sort_by(KEY).combine_chunks()
@@ -105,48 +95,20 @@ def map_records(
 ) -> DataFrame:
     """Run ``work`` on each partition of a frame with few, large rows.
 
-    It reads rows as dictionaries and yields dictionaries. One that holds arrays stands for as many
-    rows, in which its other values are repeated.
+    It reads rows as dictionaries and yields dictionaries.
     """
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    struct = StructType.fromDDL(schema)
+    fields = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker collects garbage after every task. Walking its loaded modules would take longer
+        # than a short task does, so they are exempted once.
+        if not gc.get_freeze_count():
+            gc.freeze()
         records = (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(len(batch)))
-        for result in work(records):
-            arrays = {name for name, value in result.items() if isinstance(value, np.ndarray)}
-            length = max((len(result[name]) for name in arrays), default=1)
-            columns = [
-                pa.array(result[field.name]).cast(field.type)
-                if field.name in arrays
-                else pa.repeat(pa.scalar(result[field.name], field.type), length)
-                for field in fields
-            ]
-            if length:
-                yield pa.record_batch(columns, fields)
-
-    return frame.mapInArrow(run, schema)
-
-
-def map_groups(
-    frame: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    placement: tuple[int, Column],
-    work: Callable[[tuple, Iterator[dict]], Iterable[dict]],
-    schema: str,
-) -> DataFrame:
-    """Stream each group's rows, in ``order``, through ``work``.
-
-    ``placement`` is the number of tasks and each row's task. It is explicit because such groups
-    are small in bytes but costly in time, which adaptive coalescing would misjudge.
-    """
-
-    def each_group(records: Iterator[dict]) -> Iterator[dict]:
-        for key, group in groupby(records, lambda record: tuple(record[name] for name in keys)):
-            yield from work(key, group)
+        return (pa.RecordBatch.from_pylist([result], fields) for result in work(records))
 
-    placed = frame.repartitionById(*placement).sortWithinPartitions(*keys, *order)
-    return map_records(placed, each_group, schema)
+    return frame.mapInArrow(run, struct)
 
 
 def sum_by_fold(partials: DataFrame, partitions: int, array_bytes: int) -> dict[int, np.ndarray]:
@@ -172,6 +134,6 @@ def sum_by_fold(partials: DataFrame, partitions: int, array_bytes: int) -> dict[
         partials = grouped.applyInArrow(add, "fold int, source bigint, total binary")
         partitions = math.ceil(partitions / fan_in)
     totals = {}
-    for row in partials.collect():
-        totals[row.fold] = totals.get(row.fold, 0) + unpack(row.total)
+    for row in partials.toArrow().to_pylist():
+        totals[row["fold"]] = totals.get(row["fold"], 0) + unpack(row["total"])
     return totals

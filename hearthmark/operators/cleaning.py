@@ -71,10 +71,13 @@ def fill_structural(homes: DataFrame) -> DataFrame:
     )
 
 
+def rank_sql(category: str, level: str) -> str:
+    """SQL for the rank of an ordered category's ``level``, null for any other text."""
+    return f"try_element_at({literal_sql(RANKS[category], 'map<string, int>')}, {level})"
+
+
 def rank_of(category: str) -> Column:
-    """The rank of an ordered category's level, null for any other text."""
-    ranks = F.expr(literal_sql(RANKS[category], "map<string, int>"))
-    return F.try_element_at(ranks, F.col(category))
+    return F.expr(rank_sql(category, quoted(category)))
 
 
 def is_large() -> Column:

@@ -78,6 +78,12 @@ def worst_first() -> list[Column]:
     return [F.desc("abs_error_log"), F.asc(KEY)]
 
 
+def error_listing(predictions: DataFrame, *columns: str) -> DataFrame:
+    """The ``columns`` and every kind of error, worst first."""
+    homes = predictions.selectExpr(*columns, f"ln({PRICE}) AS actual_log", PREDICTION)
+    return homes.withColumns(error_columns()).orderBy(*worst_first())
+
+
 def worst_errors(predictions: DataFrame, by: Sequence[str], count: int) -> DataFrame:
     return top_per_group(predictions.withColumns(error_columns()), by, worst_first(), count)
 

@@ -11,7 +11,7 @@ from hearthmark.models.ensemble import as_numbers
 from hearthmark.operators.fold_statistics import FoldFit
 from hearthmark.operators.ordering import quantile, running_counts
 from hearthmark.operators.recipes import LINEAR, Recipe
-from hearthmark.runtime import checkpointed
+from hearthmark.sources.folders import Scratch
 
 # Groups of derived numbers, each as SQL over a home's own columns.
 DERIVED_NUMBERS = {
@@ -62,9 +62,11 @@ def group_medians(development: DataFrame, number: str, group: str, folds: int) -
     )
 
 
-def with_group_fills(homes: DataFrame, number: str, group: str, folds: int) -> DataFrame:
+def with_group_fills(
+    homes: DataFrame, number: str, group: str, folds: int, scratch: Scratch
+) -> DataFrame:
     """Add ``<number>_filled_<fold>``: nulls take that fold's median for the home's ``group``."""
-    medians = checkpointed(group_medians(homes, number, group, folds))
+    medians = scratch.save(group_medians(homes, number, group, folds))
 
     def filled_sql(fold: int) -> str:
         return LINEAR.sql(number, lambda raw: f"coalesce({raw}, medians[{fold}])")
@@ -74,7 +76,7 @@ def with_group_fills(homes: DataFrame, number: str, group: str, folds: int) -> D
 
 
 def with_quantile_ranks(
-    homes: DataFrame, numbers: Sequence[str], fits: dict[int, FoldFit]
+    homes: DataFrame, numbers: Sequence[str], fits: dict[int, FoldFit], scratch: Scratch
 ) -> DataFrame:
     """Add ``<number>_rank_<fold>``: the share of that fold's training values below the home's,
     interpolated between the fitted edges."""
@@ -94,6 +96,6 @@ def with_quantile_ranks(
         return pa.StructArray.from_arrays(columns, list(names))
 
     prepared = ", ".join(Recipe(tuple(numbers)).columns_sql())
-    # Without the checkpoint, the optimiser would copy the call into each of its many fields.
-    ranked = checkpointed(homes.withColumn("ranks", ranks(F.expr(f"struct({prepared})"))))
+    # Unless it is stored, the optimiser would copy the call into each of its many fields.
+    ranked = scratch.save(homes.withColumn("ranks", ranks(F.expr(f"struct({prepared})"))))
     return ranked.selectExpr(*homes.columns, "ranks.*")

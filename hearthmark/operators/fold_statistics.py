@@ -15,10 +15,7 @@ from hearthmark.functions.columns import array_sql
 from hearthmark.operators.ordering import quantile, rank_rows, running_counts
 from hearthmark.operators.profiling import melt, name_features
 from hearthmark.operators.recipes import TARGET, UNKNOWN_LEVEL, Recipe
-from hearthmark.runtime import DataError, collect_at_most, concurrently
-
-# A model holds a parameter per level, so learners refuse vocabularies beyond this size.
-MODEL_LEVEL_LIMIT = 50_000
+from hearthmark.runtime import DataError, concurrently
 
 
 class Scaling(NamedTuple):
@@ -53,6 +50,11 @@ class FoldFit:
     levels: dict[str, list[str]]
     modes: dict[str, str]
 
+    def column_names(self, by_indicator: bool) -> list[str]:
+        """The numbers, and then the categories or an indicator for each of their levels."""
+        indicators = (f"{name}={level}" for name, own in self.levels.items() for level in own)
+        return [*self.numbers, *(indicators if by_indicator else self.levels)]
+
 
 def training_counts(prepared: DataFrame, columns: Sequence[str], folds: int) -> DataFrame:
     """(position, fold, value, homes): how many of a fold's training homes have a column's value."""
@@ -159,13 +161,15 @@ def fit_numbers(
 
 
 def fit_folds(prepared: DataFrame, recipe: Recipe, folds: int, bins: int = 0) -> dict[int, FoldFit]:
-    """Fetch everything that a model needs to encode homes, for every fold."""
+    """Fetch everything that a model needs to encode homes, for every fold.
+
+    That is a row per number and level, as many as the model will have parameters.
+    """
 
     def fetch_levels() -> list:
         if not recipe.categories:
             return []
-        counts = level_counts(prepared, recipe.categories, folds)
-        return collect_at_most(counts, MODEL_LEVEL_LIMIT * folds, "levels in the fold models")
+        return level_counts(prepared, recipe.categories, folds).collect()
 
     fits, levels = concurrently(
         prepared.sparkSession,

@@ -1,10 +1,13 @@
 """Summaries of tables of saved fold models."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthmark.operators.evaluation import SCORE_DECIMALS
 from hearthmark.operators.ordering import rank_summary
+from hearthmark.runtime import small_frame
 
 
 def coefficients(checkpoints: DataFrame) -> DataFrame:
@@ -55,18 +58,28 @@ def selection_stability(checkpoints: DataFrame) -> DataFrame:
     )
 
 
-def mean_shares(gains: DataFrame, folds: int, *more: Column) -> DataFrame:
-    """Rank (fold, feature, gain) by the mean share of its fold's gain; an absent fold counts 0."""
+def mean_shares(
+    gains: DataFrame, folds: int, columns: Collection[str] = (), *more: Column
+) -> DataFrame:
+    """Rank (fold, feature, gain) by the mean share of its fold's gain; an absent fold counts 0.
+
+    Each of the ``columns`` gets a row, even if it has no gain at all.
+    """
     share = F.try_divide("gain", F.sum("gain").over(Window.partitionBy("fold")))
+    listed = small_frame(gains.sparkSession, [(name,) for name in columns], "feature string")
     importances = (
-        gains.withColumn("share", F.coalesce(share, "gain"))
+        gains.withColumn("share", share)
+        .unionByName(listed, allowMissingColumns=True)
         .groupBy("feature")
         .agg((F.sum("share") / folds).alias("importance"), *more)
+        .fillna(0)
     )
     return rank_summary(importances, F.round("importance", SCORE_DECIMALS).desc(), "feature")
 
 
-def gain_importance(checkpoints: DataFrame, folds: int, by_indicator: bool = False) -> DataFrame:
+def gain_importance(
+    checkpoints: DataFrame, folds: int, by_indicator: bool = False, columns: Collection[str] = ()
+) -> DataFrame:
     """Rank features, or indicator columns, by the mean gain of their splits in the used rounds."""
     splits = checkpoints.selectExpr("fold", "trees_used", "inline(nodes)").where(
         "tree <= trees_used AND feature IS NOT NULL"
@@ -76,4 +89,4 @@ def gain_importance(checkpoints: DataFrame, folds: int, by_indicator: bool = Fal
     gains = splits.groupBy("fold", "feature").agg(
         F.avg("gain").alias("gain"), F.count("*").alias("splits")
     )
-    return mean_shares(gains, folds, F.sum("splits").alias("splits"))
+    return mean_shares(gains, folds, columns, F.sum("splits").alias("splits"))

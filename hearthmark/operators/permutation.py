@@ -21,8 +21,8 @@ from hearthmark.operators.guards import require_none
 from hearthmark.operators.ordering import rank_randomly
 from hearthmark.operators.profiling import name_features
 from hearthmark.operators.splits import SEED
-from hearthmark.runtime import checkpointed
 from hearthmark.schema import KEY, PRICE
+from hearthmark.sources.folders import Scratch
 
 REPEATS = 5
 
@@ -56,57 +56,81 @@ def permutation_importance(
     seed: int = SEED,
 ) -> DataFrame:
     """Per feature: the growth of the log RMSE over repeats and folds, and the unshuffled RMSE."""
-    count = homes.count()
-    pairs = pair_with_donors(homes, features, repeats, seed)
-    if isinstance(predictor, Ensemble):
-        errors = _errors_in_tasks(pairs, predictor, features)
-    else:
-        errors = _errors_of_copies(checkpointed(pairs), predictor, features)
-    sums = checkpointed(_add_up(errors, "fold"))
+    return summarise_importances(importance_details(homes, predictor, features, repeats, seed))
+
+
+def importance_details(
+    homes: DataFrame,
+    predictor: Predictor,
+    features: Sequence[str],
+    repeats: int = REPEATS,
+    seed: int = SEED,
+) -> DataFrame:
+    """The log RMSE before and after each shuffle, by ``scope``: 'fold_N', or 'all' folds pooled."""
+    if repeats < 1:
+        raise ValueError("Permutation importance needs at least one repeat.")
+    spark, pairs = homes.sparkSession, pair_with_donors(homes, features, repeats, seed)
+    with Scratch(spark) as scratch:
+        if isinstance(predictor, Ensemble):
+            errors = _errors_in_tasks(pairs, predictor, features)
+        else:
+            errors = _errors_of_copies(scratch.save(pairs), predictor, features, scratch)
+        # There is one row per feature, repeat and fold.
+        sums = spark.createDataFrame(_add_up(errors, "fold").toArrow())
     scored = F.sum("homes") / (repeats * len(features))
     faults = {
-        "homes without one fold and model": F.abs(scored - count),
+        "homes without one fold and model": F.abs(scored - homes.count()),
         "errors that are not finite": F.count_if(~is_finite(F.col("before") + F.col("growth"))),
     }
     require_none(sums, faults)
-    return name_features(_summarise(sums), features)
-
-
-def _add_up(errors: DataFrame, *by: str) -> DataFrame:
-    """Sum the homes, their squared errors ``before`` a shuffle, and those errors' ``growth``."""
-    totals = [F.sum(name).alias(name) for name in ("homes", "before", "growth")]
-    return errors.groupBy("position", "repeat", *by).agg(*totals)
+    scoped = sums.withColumn("scope", F.explode(F.expr("array('all', 'fold_' || fold)")))
+    details = _add_up(scoped, "scope").selectExpr(
+        "position",
+        "repeat AS repeat_no",
+        "scope",
+        "homes",
+        "sqrt(before / homes) AS baseline_rmse",
+        "sqrt((before + growth) / homes) AS shuffled_rmse",
+        "shuffled_rmse - baseline_rmse AS importance",
+    )
+    return name_features(details, features)
 
 
-def _summarise(sums: DataFrame) -> DataFrame:
-    baseline = F.sqrt(F.col("before") / F.col("homes"))
-    importance = F.sqrt((F.col("before") + F.col("growth")) / F.col("homes")) - baseline
+def summarise_importances(details: DataFrame) -> DataFrame:
+    importance = F.col("importance")
     over_folds = (
-        sums.groupBy("position", "fold")
+        details.where("scope != 'all'")
+        .groupBy("feature", "scope")
         .agg((F.avg(importance) > 0).cast("double").alias("positive"))
-        .groupBy("position")
+        .groupBy("feature")
         .agg(F.avg("positive").alias("positive_fold_fraction"))
     )
     over_repeats = (
-        _add_up(sums)
-        .groupBy("position")
+        details.where("scope = 'all'")
+        .groupBy("feature")
         .agg(
             F.avg(importance).alias("importance_mean"),
             F.coalesce(F.stddev_samp(importance), F.lit(0.0)).alias("importance_std"),
             F.min(importance).alias("importance_min"),
             F.max(importance).alias("importance_max"),
             F.avg((importance > 0).cast("double")).alias("positive_repeat_fraction"),
-            F.max(baseline).alias("baseline"),
+            F.max("baseline_rmse").alias("baseline"),
         )
     )
     same_on_every_row = F.max("baseline").over(Window.partitionBy())
     return (
-        over_repeats.join(over_folds, "position")
+        over_repeats.join(over_folds, "feature")
         .withColumn("baseline_rmse", same_on_every_row)
         .drop("baseline")
     )
 
 
+def _add_up(errors: DataFrame, *by: str) -> DataFrame:
+    """Sum the homes, their squared errors ``before`` a shuffle, and those errors' ``growth``."""
+    totals = [F.sum(name).alias(name) for name in ("homes", "before", "growth")]
+    return errors.groupBy("position", "repeat", *by).agg(*totals)
+
+
 def _errors_in_tasks(pairs: DataFrame, ensemble: Ensemble, features: Sequence[str]) -> DataFrame:
     """For models that travel with tasks: a home is encoded once, and only the inputs that depend
     on the shuffled feature are replaced."""
@@ -177,7 +201,9 @@ def _shuffled_predictions(
         yield predictions
 
 
-def _errors_of_copies(pairs: DataFrame, predictor: Predictor, features: Sequence[str]) -> DataFrame:
+def _errors_of_copies(
+    pairs: DataFrame, predictor: Predictor, features: Sequence[str], scratch: Scratch
+) -> DataFrame:
     """For models that are tables: changed copies of the homes are priced, a few per pass."""
 
     def measure(positions: tuple[int, ...]) -> DataFrame:
@@ -192,6 +218,6 @@ def _errors_of_copies(pairs: DataFrame, predictor: Predictor, features: Sequence
         own = F.first(log_error()).over(Window.partitionBy(KEY, "repeat").orderBy("position"))
         growth = F.round(log_error() - own, _CHANGE_DECIMALS) * (log_error() + own)
         errors = priced.withColumns({"homes": F.lit(1), "before": own * own, "growth": growth})
-        return checkpointed(_add_up(errors.where(F.col("position") != _UNSHUFFLED), "fold"))
+        return scratch.save(_add_up(errors.where(F.col("position") != _UNSHUFFLED), "fold"))
 
     return reduce(DataFrame.union, map(measure, batched(range(len(features)), _FEATURES_PER_PASS)))

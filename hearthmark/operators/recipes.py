@@ -3,11 +3,13 @@
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hearthmark.functions.columns import quoted
-from hearthmark.operators.cleaning import ABSENCE_OF, structural_fill_sql
+from hearthmark.operators.cleaning import ABSENCE_OF, rank_sql, structural_fill_sql
 from hearthmark.operators.guards import require_columns
+from hearthmark.operators.profiling import by_kind
 from hearthmark.schema import CATEGORIES, FEATURES, KEY, PRICE, SELECTED, SKEWED
 
 TARGET = "log_price"
@@ -16,35 +18,40 @@ UNKNOWN_LEVEL = "Unknown"
 
 @dataclass(frozen=True)
 class Recipe:
-    """Any feature that is not one of the table's categories is taken as a number."""
+    """Any feature that is not ``categorical`` is a number; a ``ranked`` grade becomes one."""
 
     features: tuple[str, ...]
     label_absences: bool = True
     log_skewed: bool = True
     number_fill: float | None = None
     fill_unknown_level: bool = False
+    categorical: Collection[str] = CATEGORIES
+    ranked: Collection[str] = ()
 
     @property
     def numbers(self) -> list[str]:
-        return [name for name in self.features if name not in CATEGORIES]
+        return [name for name in self.features if name not in self.categorical]
 
     @property
     def categories(self) -> list[str]:
-        return [name for name in self.features if name in CATEGORIES]
+        return [name for name in self.features if name in self.categorical]
 
-    def dropping(self, dropped: Collection[str]) -> "Recipe":
-        """The same steps for all of the table's features but the ``dropped`` ones."""
-        if unknown := set(dropped) - set(FEATURES):
-            raise ValueError(f"Unknown features: {sorted(unknown)}.")
-        return replace(self, features=tuple(name for name in FEATURES if name not in dropped))
+    def of(self, homes: DataFrame, dropped: Collection[str] = ()) -> "Recipe":
+        """The same steps for the features that a table has, less the ``dropped`` ones.
+
+        A column of a numeric type is a number, and any other a category.
+        """
+        unused = {KEY, PRICE, "side", "fold", *dropped}
+        features = tuple(name for name in homes.columns if name not in unused)
+        return replace(self, features=features, categorical=tuple(by_kind(homes, features)[1]))
 
     def sql(self, feature: str, column: Callable[[str], str] = quoted) -> str:
         """SQL for a prepared feature; ``column`` gives the SQL of each raw column."""
-        value = column(feature)
-        if feature in CATEGORIES:
-            if self.label_absences:
-                value = structural_fill_sql(feature, column)
+        value = structural_fill_sql(feature, column) if self._labels(feature) else column(feature)
+        if feature in self.categorical:
             return f"coalesce({value}, '{UNKNOWN_LEVEL}')" if self.fill_unknown_level else value
+        if feature in self.ranked:
+            value = rank_sql(feature, value)
         if self.log_skewed and feature in SKEWED:
             value = f"if({value} < 0, raise_error('{feature} is negative'), log1p({value}))"
         if self.number_fill is not None:
@@ -53,17 +60,32 @@ class Recipe:
 
     def inputs(self, feature: str) -> set[str]:
         """The raw columns that a prepared feature depends on."""
-        labelled = self.label_absences and feature in CATEGORIES and feature in ABSENCE_OF
-        return {feature, *(ABSENCE_OF[feature].witnesses if labelled else ())}
+        return {feature, *(ABSENCE_OF[feature].witnesses if self._labels(feature) else ())}
+
+    def kind(self, feature: str) -> str:
+        if feature not in self.features:
+            return "excluded"
+        if feature in self.ranked:
+            return "grade"
+        return "category" if feature in self.categorical else "number"
+
+    def require_inputs(self, homes: DataFrame) -> None:
+        require_columns(homes, sorted(set().union(*map(self.inputs, self.features))))
 
     def columns_sql(self) -> list[str]:
         return [f"{self.sql(name)} AS {quoted(name)}" for name in self.features]
 
+    def as_struct(self) -> Column:
+        return F.expr(f"struct({', '.join(self.columns_sql())})")
+
     def training_frame(self, development: DataFrame) -> DataFrame:
         """Id, fold, the log price and the prepared features."""
-        require_columns(development, sorted(set().union(*map(self.inputs, self.features))))
+        self.require_inputs(development)
         return development.selectExpr(KEY, "fold", f"ln({PRICE}) AS {TARGET}", *self.columns_sql())
 
+    def _labels(self, feature: str) -> bool:
+        return self.label_absences and feature in CATEGORIES and feature in ABSENCE_OF
+
 
 LINEAR = Recipe(SELECTED)
 FOREST = Recipe(SELECTED, label_absences=False, number_fill=-1.0, fill_unknown_level=True)

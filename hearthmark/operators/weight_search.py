@@ -5,6 +5,7 @@ squared error is w'Gw, where G sums the products of those errors. G is aggregate
 any number of candidates and held-out folds is then scored from it.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -63,25 +64,37 @@ def choose_weights(spark: SparkSession, products: ErrorProducts, steps: int) ->
     'all' chooses and scores on all homes. 'fold_N' chooses on the other folds and scores on fold N.
     'cross_fitted' pools those fold scores: the error to expect from choosing weights this way.
     """
+    everything = range(products.components)
+    return choose_weights_of_each(spark, products, [everything], steps).drop("positions")
+
+
+def choose_weights_of_each(
+    spark: SparkSession, products: ErrorProducts, blends: Sequence[Sequence[int]], steps: int
+) -> DataFrame:
+    """``choose_weights`` for several equally large sets of components, by their ``positions``."""
     if len(products.folds) < 2:
         raise DataError("Confirming blend weights needs at least two folds.")
-    pooled = products.mean().tolist()
-    scopes = [("all", int(products.homes.sum()), pooled, pooled)]
+    scopes = [("all", int(products.homes.sum()), products.mean(), products.mean())]
     for fold, homes in zip(products.folds, products.homes.tolist()):
         held = np.equal(products.folds, fold)
-        others = products.mean(~held).tolist()
-        own = products.mean(held).tolist()
-        scopes.append((f"fold_{fold}", homes, others, own))
-    schema = "scope string, homes bigint, seen array<array<double>>, held array<array<double>>"
-    candidates = _with_candidates(small_frame(spark, scopes, schema), products.components, steps)
-    order = [F.round(_blend_rmse("seen", products.components), SCORE_DECIMALS), "steps"]
-    best = top_per_group(candidates, ["scope"], order, 1).select(
-        "scope", "weights", "homes", _blend_rmse("held", products.components).alias("rmse_log")
+        scopes.append((f"fold_{fold}", homes, products.mean(~held), products.mean(held)))
+    rows = [
+        (list(own), scope, homes, *(g[np.ix_(own, own)].tolist() for g in matrices))
+        for own in blends
+        for scope, homes, *matrices in scopes
+    ]
+    schema = """positions array<int>, scope string, homes bigint,
+        seen array<array<double>>, held array<array<double>>"""
+    size = len(blends[0])
+    candidates = _with_candidates(small_frame(spark, rows, schema), size, steps)
+    order = [F.round(_blend_rmse("seen", size), SCORE_DECIMALS), "steps"]
+    best = top_per_group(candidates, ["positions", "scope"], order, 1).select(
+        "positions", "scope", "weights", "homes", _blend_rmse("held", size).alias("rmse_log")
     )
-    cross_fitted = best.where(F.col("scope") != "all").agg(
-        F.lit("cross_fitted").alias("scope"),
-        F.sum("homes").alias("homes"),
-        pooled_rmse().alias("rmse_log"),
+    cross_fitted = (
+        best.where(F.col("scope") != "all")
+        .groupBy("positions", F.lit("cross_fitted").alias("scope"))
+        .agg(F.sum("homes").alias("homes"), pooled_rmse().alias("rmse_log"))
     )
     return best.unionByName(cross_fitted, allowMissingColumns=True)
 

@@ -1,25 +1,31 @@
 """Controlled comparisons with linear models: penalties, seeds, outliers and feature sets."""
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 from itertools import chain
+from statistics import fmean
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmark.functions.errors import PREDICTION, log_error, rmse
 from hearthmark.learners.linear import ElasticNet, FoldScore, Lasso, Ridge, score_candidates
-from hearthmark.learners.linear_designs import fold_designs
-from hearthmark.models.linear import LinearEnsemble
+from hearthmark.learners.linear_designs import FoldDesign, fold_designs
+from hearthmark.models.ensemble import encode_all
+from hearthmark.models.linear import LinearEnsemble, LinearModel
 from hearthmark.operators import feature_ideas
 from hearthmark.operators.evaluation import summarise_folds
 from hearthmark.operators.fold_statistics import fit_numbers
-from hearthmark.operators.recipes import LINEAR, Recipe
+from hearthmark.operators.recipes import LINEAR, TARGET, Recipe
 from hearthmark.operators.splits import Split, on_side, with_fold, with_side
 from hearthmark.plans.preparation import read_development
-from hearthmark.runtime import concurrently, small_frame, spread
-from hearthmark.schema import FEATURES, SELECTED, UNSELECTED
+from hearthmark.runtime import concurrently, shipped, small_frame, spread
+from hearthmark.schema import FEATURES, PRICE, SELECTED, UNSELECTED
+from hearthmark.sources.folders import Scratch, publish
 from hearthmark.sources.tables import read_table
 
 # The penalties, candidates, fold seeds and dropped groups that are compared by default.
@@ -43,6 +49,8 @@ DROPPED_GROUPS = {
 }
 QUANTILE_BINS = 100
 
+# Scores are compared at this precision, so that rounding noise does not decide what is dropped.
+_DECIMALS = 9
 _SCORES = "candidate int, fold int, homes bigint, rmse_log double, nonzero int"
 FeaturesByFold = Mapping[int, Sequence[str]]
 
@@ -157,17 +165,97 @@ def engineered_feature_trials(
     ``gain`` is the baseline's error less the variant's, and ``folds_improved`` shows how steadily
     the variant wins. Whatever a variant fits, it fits on each fold's training homes.
     """
-    development = read_development(spark, data_dir, split)
+    with Scratch(spark) as scratch:
+        return _try_feature_ideas(read_development(spark, data_dir, split), split, scratch)
+
+
+def eliminate_weak_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    split: Split = Split(),
+    alpha: float = Ridge.alpha,
+) -> DataFrame:
+    """Keep dropping the feature that ridge misses least, until the cross-validated error rises.
+
+    Every step is decided from one pass of summed products; the holdout only reports on it. The
+    dropped features are published as a settings file that an experiment can take.
+    """
+    sides = with_side(read_table(spark, data_dir, "homes_sold"), split)
+    development, ridge = with_fold(on_side(sides, "development"), split), Ridge(alpha, dropped=())
+    recipe, rows, dropped, solutions = ridge.recipe(development), [], [], []
+    designs = fold_designs(development, split.folds, recipe)
+    for step, (name, rest) in enumerate(_eliminate(designs, list(recipe.features), ridge)):
+        dropped.append(name)
+        solutions.append({fold: own.model(ridge.solve(own)) for fold, own in rest.items()})
+        remaining = len(recipe.features) - step
+        rows += [(step, name, remaining, *score) for score in score_candidates(rest, [ridge])]
+    held_out = _holdout_errors(on_side(sides, "holdout"), recipe, solutions)
+    schema = f"step int, dropped_feature string, features int, {_SCORES}"
+    steps = (
+        summarise_folds(small_frame(spark, rows, schema), ["step", "dropped_feature", "features"])
+        .drop("folds", "homes")
+        .withColumn("holdout_rmse", F.lit(held_out).cast("array<double>")[F.col("step")])
+    )
+    settings = {"weights": {"ridge": 1}, "parameters": {"ridge": {"alpha": alpha}}}
+    settings["parameters"]["ridge"]["dropped"] = dropped[1:]
+    with publish(spark, output_dir, "feature_elimination") as edition:
+        edition.write_text("settings.json", json.dumps(settings, indent=2))
+        return edition.write_summary("steps", steps, "step")
+
+
+def _eliminate(
+    designs: dict[int, FoldDesign], features: list[str], ridge: Ridge
+) -> Iterator[tuple[str | None, dict[int, FoldDesign]]]:
+    """The designs at the start, and then each dropped feature with the designs that remain."""
+    yield None, designs
+    score = round(fmean(fold.rmse_log for fold in score_candidates(designs, [ridge])), _DECIMALS)
+    while len(features) > 1:
+        errors = [design.held_errors_without(features, ridge.alpha) for design in designs.values()]
+        best, name = min(zip((round(fmean(own), _DECIMALS) for own in zip(*errors)), features))
+        if best > score:
+            return
+        score, features = best, [other for other in features if other != name]
+        designs = {fold: design.restricted_to(features) for fold, design in designs.items()}
+        yield name, designs
+
+
+def _holdout_errors(
+    holdout: DataFrame, recipe: Recipe, candidates: list[dict[int, LinearModel]]
+) -> list[float | None]:
+    """The log RMSE of each candidate's mean fold model, all from one pass over the holdout."""
+    shared = shipped(holdout.sparkSession, candidates)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for homes in batches:
+            for number, models in enumerate(shared.value):
+                each = [model.predict(encode_all(model, homes)) for model in models.values()]
+                squares = np.square(np.mean(each, axis=0) - homes[TARGET]).sum()
+                yield pa.record_batch({"number": [number], "n": [len(homes)], "squares": [squares]})
+
+    errors = dict(
+        holdout.selectExpr(f"ln({PRICE}) AS {TARGET}", *recipe.columns_sql())
+        .mapInArrow(measure, "number bigint, n bigint, squares double")
+        .groupBy("number")
+        .agg(F.expr("sqrt(sum(squares) / sum(n))"))
+        .collect()
+    )
+    return [errors.get(number) for number in range(len(candidates))]
+
+
+def _try_feature_ideas(development: DataFrame, split: Split, scratch: Scratch) -> DataFrame:
+    spark = development.sparkSession
     derived = feature_ideas.DERIVED_NUMBERS
     folds = range(1, split.folds + 1)
     homes = feature_ideas.with_derived_numbers(spread(development))
     prepared = LINEAR.training_frame(development)
+    group_fill = "lot_frontage", "neighborhood", split.folds, scratch
     fitting = [
-        partial(feature_ideas.with_group_fills, homes, "lot_frontage", "neighborhood", split.folds),
+        partial(feature_ideas.with_group_fills, homes, *group_fill),
         partial(fit_numbers, prepared, LINEAR.numbers, split.folds, QUANTILE_BINS),
     ]
     filled, fits = concurrently(spark, fitting)
-    homes = feature_ideas.with_quantile_ranks(filled, LINEAR.numbers, fits)
+    homes = feature_ideas.with_quantile_ranks(filled, LINEAR.numbers, fits, scratch)
 
     def swapped(numbers: Sequence[str], form: str) -> dict[int, list[str]]:
         return {f: [f"{c}_{form}_{f}" if c in numbers else c for c in SELECTED] for f in folds}

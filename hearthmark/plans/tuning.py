@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmark.learners.searches import (
+    FOREST_SEARCH,
     NATIVE_BOOSTING_SEARCH,
     ONEHOT_BOOSTING_SEARCH,
-    ForestSearch,
     Search,
 )
 from hearthmark.learners.studies import run_study
@@ -48,7 +48,12 @@ def tune(
 
 
 def tune_forest(
-    spark: SparkSession, data_dir: str, budget: int = 80, study: str = "forest", **options
+    spark: SparkSession,
+    data_dir: str,
+    budget: int = 80,
+    study: str = "forest",
+    search: Search = FOREST_SEARCH,
+    **options,
 ) -> DataFrame:
     """Search the random forest's size, depth, leaf size, column share and bootstrap."""
     parameters = (
@@ -56,26 +61,36 @@ def tune_forest(
         "column_share string, bootstrap boolean"
     )
     return _with_parameters(
-        tune(spark, data_dir, ForestSearch(), budget, study, **options), parameters, "oof_rmse"
+        tune(spark, data_dir, search, budget, study, **options), parameters, "oof_rmse"
     )
 
 
 def tune_onehot_boosting(
-    spark: SparkSession, data_dir: str, budget: int = 100, study: str = "onehot_boosting", **options
+    spark: SparkSession,
+    data_dir: str,
+    budget: int = 100,
+    study: str = "onehot_boosting",
+    search: Search = ONEHOT_BOOSTING_SEARCH,
+    **options,
 ) -> DataFrame:
     """Search the rate, tree size, sampling and penalty of boosting on indicator columns."""
     parameters = (
         "rate double, max_depth int, min_leaf int, row_share double, column_share double, l2 double"
     )
-    finished = tune(spark, data_dir, ONEHOT_BOOSTING_SEARCH, budget, study, **options)
+    finished = tune(spark, data_dir, search, budget, study, **options)
     return _with_parameters(finished, parameters, "best_rounds")
 
 
 def tune_native_boosting(
-    spark: SparkSession, data_dir: str, budget: int = 30, study: str = "native_boosting", **options
+    spark: SparkSession,
+    data_dir: str,
+    budget: int = 30,
+    study: str = "native_boosting",
+    search: Search = NATIVE_BOOSTING_SEARCH,
+    **options,
 ) -> DataFrame:
     """Search the depth and leaf penalty of boosting on whole categories."""
-    finished = tune(spark, data_dir, NATIVE_BOOSTING_SEARCH, budget, study, **options)
+    finished = tune(spark, data_dir, search, budget, study, **options)
     return _with_parameters(finished, "max_depth int, l2 double", "oof_rmse", "best_rounds")
 
 

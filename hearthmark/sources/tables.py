@@ -13,12 +13,14 @@ from hearthmark.sources.folders import Folder
 _HOME_TABLES = ("homes_sold", "homes_unpriced")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, strict: bool = False) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with exactly its declared columns.
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, strict: bool = False, further: bool = False
+) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared columns.
 
     Parquet would fill a declared column that the files lack with nulls, so the stored schema is
-    checked first; if ``strict``, further columns fail too. The tables of homes may also be
-    ``<name>.csv``, with the columns in order.
+    checked first. Other columns fail if ``strict``, and are kept if ``further``. The tables of
+    homes may also be ``<name>.csv``, with the declared columns in order.
     """
     declared = StructType.fromDDL(TABLE_SCHEMAS[name])
     csv = Folder(spark, data_dir) / f"{name}.csv"
@@ -39,7 +41,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, strict: bool = Fal
         faults += [f"{column} is not declared" for column in kinds if column not in declared.names]
     if faults:
         raise DataError(f"{name} does not match its schema: {', '.join(faults)}.")
-    return stored.to(declared)
+    kept = [field for field in stored.schema if further and field.name not in declared.names]
+    return stored.to(StructType([*declared, *kept]))
 
 
 def stream_table(

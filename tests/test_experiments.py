@@ -1,9 +1,12 @@
 """What an experiment publishes, what it refuses, and its command line."""
 
+import json
+
 import numpy as np
 import pytest
 
 from hearthmark import cli
+from hearthmark.learners.settings import LEARNERS, Settings
 from hearthmark.plans import experiments, saved_predictions, scoring, tuning
 from hearthmark.plans.preparation import read_development
 from hearthmark.schema import FEATURES
@@ -65,11 +68,17 @@ def test_the_blend_experiment(spark, data_dir, tmp_path):
     )
 
 
-@pytest.mark.parametrize("learner, bound", [("forest", 0.65), ("onehot_boosting", 0.6)])
+@pytest.mark.parametrize(
+    "job, learner, bound",
+    [
+        (experiments.run_forest_experiment, "forest", 0.65),
+        (experiments.run_onehot_boosting_experiment, "onehot_boosting", 0.6),
+    ],
+)
 def test_tree_experiments_are_accurate_and_report_importances(
-    spark, data_dir, tmp_path, learner, bound
+    spark, data_dir, tmp_path, job, learner, bound
 ):
-    result = to_pandas(experiments.run_experiment(spark, data_dir, {learner: 1}, str(tmp_path)))
+    result = to_pandas(job(spark, data_dir, output_dir=str(tmp_path)))
     assert relative_error(result) < bound and np.isfinite(result["prediction_log"]).all()
     importance = read_files(tmp_path / learner / f"run-000001/reports/{learner}_importance.csv")
     assert importance["importance"].sum() == pytest.approx(1)
@@ -77,6 +86,24 @@ def test_tree_experiments_are_accurate_and_report_importances(
     assert importance["feature"].str.startswith("neighborhood=").any()
 
 
+@pytest.mark.parametrize(
+    "job, learner, size",
+    [
+        (experiments.run_native_boosting_experiment, "boosting", {"max_rounds": 25}),
+        (experiments.run_network_experiment, "network", {"max_epochs": 25}),
+    ],
+)
+def test_experiments_with_curves_give_a_row_per_home_and_a_history(
+    spark, made_up_dir, tmp_path, job, learner, size
+):
+    options = {"output_dir": str(tmp_path), "parameters": {learner: size}}
+    result = to_pandas(job(spark, made_up_dir, **options)).set_index(["side", "id"]).sort_index()
+    assert list(result) == ["fold", "sale_price", "prediction_log", "prediction_price"]
+    assert result.index.equals(brute_force.experiment(made_up_dir, lambda *_: 0).index)
+    history = json.loads((tmp_path / learner / f"run-000001/history/{learner}.json").read_text())
+    assert [len(fold["validation_rmse"]) for fold in history["folds"]] == [25] * 5
+
+
 def test_every_learner_does_without_its_dropped_features(spark, made_up_dir):
     homes = read_development(spark, made_up_dir)
     quick = {
@@ -86,7 +113,7 @@ def test_every_learner_does_without_its_dropped_features(spark, made_up_dir):
         "network": {"max_epochs": 2},
     }
     for kind, size in quick.items():
-        learner = experiments.LEARNERS[kind](dropped=["overall_qual"], **size)
+        learner = LEARNERS[kind](dropped=["overall_qual"], **size)
         predictor = learner.fit(homes, 5).predictor
         changed = homes.withColumn("overall_qual", 11 - homes["overall_qual"])
         assert_same(
@@ -130,7 +157,7 @@ def test_unknown_components_and_unsound_weights_are_refused(spark, made_up_dir,
 )
 def test_senseless_parameters_are_refused_before_any_work(kind, parameter):
     with pytest.raises(ValueError, match=f"{parameter} must be above 0"):
-        experiments.make_learners({kind: 1}, {kind: {parameter: 0}})
+        Settings({kind: 1}, parameters={kind: {parameter: 0}})
 
 
 def test_the_command_line_passes_its_options_on(spark, made_up_dir, tmp_path):

@@ -5,14 +5,15 @@ import pandas as pd
 import pytest
 
 from hearthmark.learners import linear_designs, linear_solvers
-from hearthmark.learners.linear import ElasticNet, Lasso
+from hearthmark.learners.linear import ElasticNet, Lasso, Ridge, score_candidates
+from hearthmark.learners.settings import Settings
 from hearthmark.operators.recipes import Recipe
 from hearthmark.plans import experiments, interpretation, linear_studies
 from hearthmark.plans.preparation import read_development
 from hearthmark.schema import FEATURES, SELECTED
 from tests import brute_force
 from tests.brute_force import cross_validate, development, fold_parts, linear_learner
-from tests.support import assert_same, read_files, to_pandas
+from tests.support import assert_same, read_files, records, to_pandas
 
 
 @pytest.mark.parametrize(
@@ -34,17 +35,40 @@ def test_experiment_equals_a_plain_fit(spark, data_dir, job, penalty, share_with
     assert ((actual - expected).abs() < distance).mean() >= share_within
 
 
-def test_designs_too_wide_to_sum_are_fitted_iteratively(spark, made_up_dir, monkeypatch):
-    homes = read_development(spark, made_up_dir)
-    learner = ElasticNet(0.01, 0.3)
-    recipe = Recipe(("lot_frontage", "overall_qual", "neighborhood", "utilities", "garage_type"))
-    summed = linear_designs.fold_designs(homes, 5, recipe)[2]
-    monkeypatch.setattr(linear_designs, "RAW_COLUMN_LIMIT", 10)
-    monkeypatch.setattr("hearthmark.models.linear._SCANNED_LEVELS", 1)
-    sparse = linear_designs.fold_designs(homes, 5, recipe)[2]
-    exact, iterated = learner.solve(summed), learner.solve(sparse)
-    assert sparse.rank() is None and np.allclose(iterated.weights, exact.weights, atol=1e-4)
-    assert sparse.held_error(iterated) == pytest.approx(summed.held_error(exact), abs=1e-5)
+def test_thousands_of_levels_get_the_exact_rank_and_least_norm_solution(spark):
+    draw = np.random.default_rng(0)
+    level = np.append(np.arange(2100), draw.integers(0, 40, 900))
+    table = pd.DataFrame(
+        {
+            "id": np.arange(3000),
+            "fold": np.where(np.arange(3000) < 2800, 2, 1),
+            "sale_price": draw.integers(10**5, 10**6, 3000),
+            "overall_qual": draw.normal(size=3000),
+            # These two are functions of the level, so the design falls short of full rank.
+            "year_built": level % 7.0,
+            "street": (level % 3).astype(str),
+            "misc_feature": level.astype(str),
+        }
+    )
+    recipe = Recipe(tuple(table)[3:])
+    design = linear_designs.fold_designs(spark.createDataFrame(table), 2, recipe)[1]
+    training = table[:2800]
+    columns = [
+        training[name] == level if level else training[name] / training[name].std(ddof=0)
+        for name, level in design.columns
+    ]
+    x, y = np.array(columns, float).T, np.log(training["sale_price"])
+    weights, _, rank, _ = np.linalg.lstsq(x - x.mean(axis=0), y - y.mean(), rcond=1e-10)
+    assert design.rank() == rank == len(weights) - 3 == 2100
+    assert np.allclose(design.solve(0, 0).weights, weights, atol=1e-8)
+
+
+def test_a_category_may_have_a_level_for_every_home(spark):
+    homes = spark.range(110_000).selectExpr(
+        "id", "int(id % 2) + 1 AS fold", "id + 9 AS sale_price", "string(id) AS misc_feature"
+    )
+    design = linear_designs.fold_designs(homes, 2, Recipe(("misc_feature",)))[1]
+    assert design.rank() == len(design.columns) == 54_999
 
 
 def test_design_rank(spark, data_dir):
@@ -114,6 +138,32 @@ def test_ablation_equals_refitting_without_the_group(spark, data_dir):
     assert_same(linear_studies.feature_group_ablation(spark, data_dir), expected)
 
 
+def test_each_eliminated_feature_is_the_one_whose_loss_costs_least(spark, data_dir, tmp_path):
+    steps = records(linear_studies.eliminate_weak_features(spark, data_dir, str(tmp_path)))
+    dropped = [step["dropped_feature"] for step in steps[1:]]
+    designs = linear_designs.fold_designs(read_development(spark, data_dir), 5, Recipe(FEATURES))
+
+    def best_removal(gone: list[str]) -> tuple[float, str]:
+        scores = []
+        for name in set(FEATURES) - set(gone):
+            rest = {f: d.restricted_to({*FEATURES} - {name, *gone}) for f, d in designs.items()}
+            scores.append((np.mean([s.rmse_log for s in score_candidates(rest, [Ridge()])]), name))
+        return min((score.round(9), name) for score, name in scores)
+
+    assert [best_removal(dropped[:step])[1] for step in (0, 20)] == [dropped[0], dropped[20]]
+    assert best_removal(dropped)[0] > steps[-1]["mean_cv_rmse"]
+    homes, holdout = development(data_dir), brute_force.sides(data_dir)["holdout"]
+    for step in (0, len(dropped)):
+        ridge = linear_learner(15, features=[n for n in FEATURES if n not in dropped[:step]])
+        mean = np.mean([ridge(training, holdout) for _, training, _ in fold_parts(homes)], axis=0)
+        expected = {"step": step, "dropped_feature": [None, *dropped][step], "features": 79 - step}
+        expected |= cross_validate(homes, ridge)
+        expected["holdout_rmse"] = brute_force.rmse(mean - holdout["y"])
+        assert_same([steps[step]], [expected])
+    written = (tmp_path / "feature_elimination/run-000001/settings.json").read_text()
+    assert Settings.from_json(written).learners() == {"ridge": Ridge(dropped=dropped)}
+
+
 def test_engineered_features_are_fitted_per_fold(spark, data_dir):
     homes, ridge = development(data_dir), linear_learner(ridge=15)
 
@@ -189,11 +239,14 @@ def test_selection_stability(spark, data_dir):
 def test_penalised_solution_is_optimal_with_collinear_columns(rows, l1, l2):
     random = np.random.default_rng(rows)
     x = random.normal(size=(rows, 30))
-    x = np.column_stack([x, x[:, 0], x[:, 1] + x[:, 2], np.zeros(rows)])
+    levels = np.eye(6)[np.arange(rows) % 6]
+    collinear = [x[:, 0], x[:, 1] + x[:, 2], np.zeros(rows), levels[:, 1]]
+    x = np.column_stack([np.ones(rows), x, *collinear, levels[:, 1:]])
     gram = x.T @ x
-    pull = x.T @ (x[:, :4].sum(axis=1) + random.normal(size=rows))
-    weights = linear_solvers.penalised(gram, pull, l1, l2)
-    slopes = pull - gram @ weights - l2 * weights
-    used = weights != 0
+    pull = x.T @ (x[:, :5].sum(axis=1) + 2 * levels[:, 2] + random.normal(size=rows))
+    products = linear_solvers.Products(gram[:-5], gram.diagonal()[-5:])
+    solution = linear_solvers.penalised(products, pull, l1, l2)
+    (of_intercept, *slopes), weights = pull - gram @ solution, solution[1:]
+    slopes, used = slopes - l2 * weights, weights != 0
     assert np.allclose(slopes[used], l1 * np.sign(weights[used]), atol=1e-6)
-    assert (np.abs(slopes[~used]) <= l1 + 1e-6).all()
+    assert abs(of_intercept) < 1e-6 and (np.abs(slopes[~used]) <= l1 + 1e-6).all()

@@ -1,6 +1,8 @@
 """The neighbour join finds what comparing all pairs finds."""
 
 import numpy as np
+import pandas as pd
+import pytest
 
 from hearthmark.operators import cells
 from hearthmark.operators.neighbours import NeighbourJoin
@@ -34,7 +36,9 @@ def test_search_inside_a_cell():
     assert found.reshape(-1, 5).tolist() == all_pairs(points, queries)
 
 
-def test_join_over_many_cells_and_lanes(spark):
+def test_join_over_many_cells_and_lanes(spark, monkeypatch):
+    # With so small a sample, crowded cells have to be cut again.
+    monkeypatch.setattr("hearthmark.operators.neighbours.SAMPLED_PER_TASK", 100)
     points = lattice_points(1500, 3)
     queries = lattice_points(600, 4)
     known = small_frame(
@@ -68,6 +72,36 @@ def test_experiment_equals_an_exhaustive_search(spark, data_dir):
     )
 
 
+def test_mixed_coordinates_equal_an_exhaustive_search(spark, data_dir):
+    def points(training, homes) -> pd.DataFrame:
+        ranks = dict(zip(made_up.GRADES, range(1, 6)))
+        grades = {name: homes[name].map(ranks) for name in ("exter_qual", "kitchen_qual")}
+        places = brute_force.or_level(homes["neighborhood"], min(training["neighborhood"].mode()))
+        levels = {f"in {own}": places == own for own in set(training["neighborhood"].dropna())}
+        numbers = brute_force.logged(homes)[list(NEIGHBOURS.features)]
+        return numbers.assign(**grades, **levels).astype(float)
+
+    def predict(training, homes) -> list[float]:
+        training = training.sort_values("id")
+        fills = points(training, training).median()
+        known, asked = (points(training, own).fillna(fills).to_numpy() for own in (training, homes))
+        spread = np.where(fills.index.str.startswith("in "), 1, known.std(axis=0))
+        squares = (sum(np.square((known - point) / spread).T) for point in asked)
+        return [training["y"].iloc[np.argsort(own, kind="stable")[:5]].mean() for own in squares]
+
+    actual = to_pandas(experiments.run_mixed_neighbours_experiment(spark, data_dir))
+    expected = brute_force.experiment(data_dir, predict)
+    assert np.allclose(actual.sort_values(["side", "id"])["prediction_log"], expected, rtol=1e-12)
+
+
+@pytest.mark.parametrize(
+    "lists", [{"nominal": ["exter_qual"]}, {"numbers": ["attic"]}, {"ordinal": ["street"]}]
+)
+def test_features_that_are_repeated_absent_or_unordered_are_refused(spark, made_up_dir, lists):
+    with pytest.raises(ValueError, match="listed once|absent|not among"):
+        experiments.run_mixed_neighbours_experiment(spark, made_up_dir, **lists)
+
+
 def test_approximate_neighbours_are_nearly_all_true_ones(spark, data_dir):
     sold = brute_force.read_homes(data_dir).assign(y=lambda homes: np.log(homes["sale_price"]))
     unpriced = brute_force.read_homes(data_dir, "homes_unpriced").sort_values("id")

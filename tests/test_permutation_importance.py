@@ -10,7 +10,7 @@ from hearthmark.operators.permutation import pair_with_donors, permutation_impor
 from hearthmark.plans import interpretation
 from hearthmark.plans.preparation import read_development
 from hearthmark.runtime import DataError
-from hearthmark.schema import UNSELECTED
+from hearthmark.schema import FEATURES, UNSELECTED
 from tests import brute_force
 from tests.support import assert_same, read_files, rows_of, to_pandas
 from tests.test_saved_models import PLAIN_SCORERS
@@ -84,6 +84,33 @@ def test_features_that_the_lasso_never_sees_matter_exactly_nothing(spark, data_d
     assert figures.loc["overall_qual", "positive_fold_fraction"] == 1
 
 
+def test_the_details_add_up_to_the_pooled_errors_and_the_summary(spark, data_dir):
+    details = to_pandas(interpretation.permutation_importance_details(spark, data_dir))
+    assert len(details) == 79 * 5 * 6 and not details.duplicated(list(details)[:3]).any()
+    pooled, folds = (own for _, own in details.groupby(details["scope"] != "all"))
+    for rmse in ("baseline_rmse", "shuffled_rmse"):
+        sums = (
+            (own["homes"] * own[rmse] ** 2).groupby([own["feature"], own["repeat_no"]]).sum()
+            for own in (pooled, folds)
+        )
+        assert np.allclose(*sums, rtol=1e-9)
+    summary = to_pandas(interpretation.run_lasso_permutation_importance(spark, data_dir))
+    means = pooled.groupby("feature")["importance"].mean()
+    assert np.allclose(summary["importance_mean"], means[summary["feature"]], atol=1e-9)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [interpretation.network_permutation_importance, interpretation.tree_permutation_importance],
+)
+def test_saved_models_get_a_row_per_feature(spark, made_up_dir, job):
+    found = to_pandas(job(spark, made_up_dir, repeats=1))
+    assert sorted(found["feature"]) == sorted(FEATURES) and found["importance_mean"].any()
+    assert list(found)[-2:] == ["positive_fold_fraction", "baseline_rmse"]
+    with pytest.raises(ValueError, match="at least one repeat"):
+        job(spark, made_up_dir, repeats=0)
+
+
 def test_models_that_are_tables_have_importances_too(homes):
     forest = RandomForest(trees=8).fit(homes, 5).predictor
     found = (
