@@ -9,10 +9,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthmark.learners.settings import BLEND_WEIGHTS, LEARNERS, Settings
 from hearthmark.models.blend import SAVED_MODEL_WEIGHTS
 from hearthmark.operators.splits import Split
 from hearthmark.plans import (
+    blend_choice,
     blend_selection,
+    configured,
     experiments,
     exploration,
     interpretation,
@@ -33,11 +36,13 @@ _JOB_MODULES = (
     preparation,
     exploration,
     experiments,
+    configured,
     linear_studies,
     tuning,
     interpretation,
     saved_predictions,
     blend_selection,
+    blend_choice,
     scoring,
     deliveries,
     metrics,
@@ -79,21 +84,26 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _run_experiment(spark: SparkSession, options: argparse.Namespace) -> None:
-    weights = dict(options.learner or experiments.BLEND_WEIGHTS)
+    weights = dict(options.learner or BLEND_WEIGHTS)
     experiments.run_experiment(
         spark,
         options.data,
         weights,
         options.output,
-        options.name,
-        _split(options),
-        _parameters(options),
-        not options.skip_holdout,
+        name=options.name,
+        parameters=_parameters(options),
+        split=_split(options),
+        evaluate_holdout=not options.skip_holdout,
+        own_features=options.own_features,
     )
 
 
+def _run_configured(spark: SparkSession, options: argparse.Namespace) -> None:
+    configured.run_configured_experiments(spark, options.data, options.files, options.output).show()
+
+
 def _run_importance(spark: SparkSession, options: argparse.Namespace) -> None:
-    (learner,) = experiments.make_learners({options.learner: 1}, _parameters(options)).values()
+    (learner,) = Settings({options.learner: 1}, parameters=_parameters(options)).learners().values()
     interpretation.run_permutation_importance(
         spark, options.data, learner, options.output, _split(options)
     )
@@ -166,10 +176,15 @@ def _parser() -> argparse.ArgumentParser:
     experiment.add_argument("--learner", metavar="NAME[=WEIGHT]", help="default: the blend", **many)
     experiment.add_argument("--set", metavar="LEARNER.PARAMETER=VALUE", **many)
     experiment.add_argument("--skip-holdout", action="store_true", help="leave it unscored")
+    experiment.add_argument("--own-features", action="store_true", help="use further columns too")
     experiment.set_defaults(run=_run_experiment)
 
+    from_files = commands.add_parser("configured", parents=[paths], help="run settings files")
+    from_files.add_argument("files", nargs="+", metavar="FILE", help="settings, or a run's record")
+    from_files.set_defaults(run=_run_configured)
+
     importance = commands.add_parser("importance", parents=[split], help="permutation importance")
-    importance.add_argument("--learner", required=True, choices=experiments.LEARNERS)
+    importance.add_argument("--learner", required=True, choices=LEARNERS)
     importance.add_argument("--set", metavar="LEARNER.PARAMETER=VALUE", **many)
     importance.set_defaults(run=_run_importance)
 

@@ -16,7 +16,7 @@ from hearthmark.operators.weight_search import (
     weight_grid,
 )
 from hearthmark.runtime import checkpointed, concurrently, small_frame
-from hearthmark.sources.folders import publish
+from hearthmark.sources.folders import Scratch, publish
 from hearthmark.sources.tables import read_table
 
 # The saved experiments that the jobs use by default, under the short names of their columns.
@@ -69,6 +69,7 @@ def blend_holdout_metrics(
 ) -> DataFrame:
     """Score a blend and its components on the holdout, which played no part in choosing it."""
     saved = read_table(spark, data_dir, "saved_holdout").withColumn("fold", F.lit(0))
+    blending.require_experiments(saved, list(weights))
     homes = blending.aligned(blending.match_by_home(saved, list(weights)))
     return evaluation.metrics(blending.by_component(homes, weights), ["component", "weight"])
 
@@ -132,8 +133,15 @@ def select_blend_from_saved(
 ) -> DataFrame:
     """The whole selection: line up the predictions, search the weights, confirm them fold by fold,
     and publish the choice with the evidence for it."""
-    names = list(experiments.values())
-    matched = checkpointed(_matched(spark, data_dir, names))
+    with Scratch(spark) as scratch:
+        matched = scratch.save(_matched(spark, data_dir, list(experiments.values())))
+        return _select_blend(matched, experiments, steps, output_dir)
+
+
+def _select_blend(
+    matched: DataFrame, experiments: Mapping[str, str], steps: int, output_dir: str | None
+) -> DataFrame:
+    spark, names = matched.sparkSession, list(experiments.values())
     homes = blending.aligned(matched)
     products = ErrorProducts.of(homes, len(names))
     choices = choose_weights(spark, products, steps)

@@ -1,16 +1,20 @@
-"""Price the unpriced homes with saved models, or from comparable sales."""
+"""Price homes with saved models or from comparable sales, and check the models on new sales."""
 
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthmark.functions.errors import PREDICTION
+from hearthmark.functions.errors import PREDICTION, log_error, rmse
 from hearthmark.learners.neighbours import NearestHomes, comparable_sales
 from hearthmark.models.blend import ENSEMBLES, SAVED_MODEL_WEIGHTS, Blend
-from hearthmark.runtime import checkpointed, concurrently
-from hearthmark.schema import KEY, PRICE
-from hearthmark.sources.folders import Folder, publish, read_csv
+from hearthmark.operators import blending, evaluation
+from hearthmark.operators.ordering import latest_per_key
+from hearthmark.runtime import checkpointed, concurrently, persisted
+from hearthmark.schema import KEY, PRICE, SKEWED
+from hearthmark.sources import deliveries
+from hearthmark.sources.folders import Folder, Scratch, publish, read_csv
 from hearthmark.sources.tables import read_table
 
 
@@ -60,6 +64,41 @@ def score_saved_blend(
     return prices
 
 
+def evaluate_blend_on_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    models_dir: str | None = None,
+    weights: Mapping[str, float] = SAVED_MODEL_WEIGHTS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Compare the saved blend with its components on delivered sales, overall and by year.
+
+    Each id counts once, by its latest accepted line. Rejected lines, and sales with a negative area
+    that no model can take, are published with their reasons.
+    """
+    blend = Blend.load(spark, models_dir or data_dir, weights)
+    parsed = deliveries.parse_lines(read_table(spark, data_dir, "home_csv_lines"))
+    latest = latest_per_key(deliveries.accepted_homes(parsed), [KEY], deliveries.VERSION)
+    reason = F.concat_ws(", ", *(F.when(F.col(n) < 0, f"{n} is negative") for n in SKEWED))
+    components = F.array(*(f"{kind}_log" for kind in weights)).alias("predictions")
+    with publish(spark, output_dir, "delivery_evaluation") as edition:
+        with persisted(parsed), Scratch(spark) as scratch:
+            edition.write_csv("rejected", deliveries.rejected_lines(parsed))
+            sales = scratch.save(latest.withColumn("reason", reason))
+            set_aside = sales.where("reason != ''").select(KEY, "file_name", "line_no", "reason")
+            edition.write_csv("unscorable", set_aside)
+            priced = blend.price(sales.where("reason = ''"))
+            kept = priced.select(KEY, "yr_sold", PRICE, components, PREDICTION)
+            predicted = edition.write_parquet("predictions", kept)
+        scores = _by_year(predicted, weights)
+        writes = [
+            partial(edition.write_summary, "scores", scores, "scope", "place"),
+            partial(edition.write_summary, "metrics", evaluation.metrics(predicted)),
+            partial(edition.write_csv, "errors", evaluation.error_listing(predicted, KEY, PRICE)),
+        ]
+        return concurrently(spark, writes)[0]
+
+
 def read_submission(spark: SparkSession, output_dir: str, name: str = "prices") -> DataFrame:
     """The current submission of ``score_saved_blend``, or of the experiment ``name``."""
     path = (Folder.for_output(spark, output_dir, name).latest() / "submission").path
@@ -75,6 +114,22 @@ def approx_nearest_homes(
     return comparable_sales(sold, unpriced, NearestHomes(count, reach))
 
 
+def _by_year(predicted: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+    scopes = F.explode(F.expr("array_compact(array('all', 'year_' || yr_sold))"))
+    best_first = Window.partitionBy("scope").orderBy(F.round("rmse_log", 9), "component")
+    return (
+        blending.by_component(predicted.withColumn("scope", scopes), weights, ["scope"])
+        .groupBy("scope", "component")
+        .agg(
+            F.count("*").alias("homes"),
+            rmse(log_error()).alias("rmse_log"),
+            F.avg(F.abs(log_error())).alias("mae_log"),
+            F.avg(log_error()).alias("bias_log"),
+        )
+        .withColumn("place", F.row_number().over(best_first))
+    )
+
+
 def _score(spark: SparkSession, data_dir: str, kind: str, models_dir: str | None) -> DataFrame:
     alone = Blend({kind: ENSEMBLES[kind].load(spark, models_dir or data_dir)}, {kind: 1.0})
     priced = alone.price(read_table(spark, data_dir, "homes_unpriced"))

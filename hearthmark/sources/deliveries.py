@@ -16,6 +16,9 @@ from hearthmark.schema import CATEGORIES, NUMBERS, PRICE, SOLD_TYPES
 # The only texts that mean null. 'None' is a level.
 NULL_TOKENS = ("", "NA")
 
+# Of an id's lines, the last in this order is its current sale.
+VERSION = ("exported_at", "file_name", "line_no")
+
 # One field and the comma after it: quoted, with doubled quotes inside, or free of both.
 _FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
 _WHOLE_NUMBER = r"\A(-?[0-9]++)(?:\.0)?\z"

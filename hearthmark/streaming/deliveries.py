@@ -16,7 +16,7 @@ def current_homes(folder: Folder) -> KeyedTable:
     schema = (
         f"file_name string, line_no bigint, exported_at timestamp, {TABLE_SCHEMAS['homes_sold']}"
     )
-    return KeyedTable(folder / "homes", schema, [KEY], ["exported_at", "file_name", "line_no"])
+    return KeyedTable(folder / "homes", schema, [KEY], deliveries.VERSION)
 
 
 def rejections(folder: Folder) -> KeyedTable:

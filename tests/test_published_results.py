@@ -1,12 +1,20 @@
 """What jobs leave in their output folders, and what a rerun does to it."""
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from hearthmark import runtime
-from hearthmark.plans import blend_selection, preparation, saved_predictions, tuning, tuning_sql
+from hearthmark.plans import (
+    blend_selection,
+    preparation,
+    saved_predictions,
+    scoring,
+    tuning,
+    tuning_sql,
+)
 from hearthmark.runtime import DataError, small_frame
 from hearthmark.sources.folders import Folder, RollingCheckpoint
 from hearthmark.sources.keyed_table import KeyedTable
@@ -54,13 +62,37 @@ def test_a_table_that_does_not_match_its_schema_fails(spark, tmp_path):
         read_table(spark, folder, "outlier_lists")
 
 
-def test_a_keyed_table_keeps_the_newest_rows_across_snapshots(spark, tmp_path):
-    table = KeyedTable(Folder(spark, tmp_path), "k int, v int", ["k"], ["v"], max_changes=2)
-    assert table.read().isEmpty()
-    for rows in ([(1, 5), (2, 1)], [(1, 3)], [(3, 1), (3, 1)], [(2, 9)], [(1, 4)]):
+def test_a_keyed_table_merges_only_the_newer_parts_of_a_changed_bucket(spark, tmp_path):
+    table = KeyedTable(Folder(spark, tmp_path), "k int, v int", ["k"], ["v"], buckets=4, fan_in=2)
+
+    def upsert(*rows: tuple) -> set[str]:
         table.upsert(small_frame(spark, rows, table.schema))
-    assert sorted(table.read().collect()) == [(1, 5), (2, 9), (3, 1)]
-    assert all("run-000005" in path for path in table.read().inputFiles())
+        return set(table.read().inputFiles())
+
+    assert table.read().isEmpty()
+    first = upsert(*((key, 5) for key in range(30)))
+    upsert((1, 3)), upsert((1, 9), (1, 9))
+    fourth = upsert((1, 4))
+    assert len(first) == len(fourth) == 4 and len(first & fourth) == 3
+    upsert((1, 7))
+    (newer,) = upsert((1, 8)) ^ fourth
+    assert "run-000006/merged" in newer
+    assert dict(table.read().collect()) == dict.fromkeys(range(30), 5) | {1: 9}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        saved_predictions.export_prediction_errors,
+        blend_selection.select_blend_from_saved,
+        scoring.evaluate_blend_on_deliveries,
+    ],
+)
+def test_a_job_leaves_no_intermediate_table_behind(spark, made_up_dir, tmp_path, job):
+    shared = Path(runtime.shared_dir(spark))
+    before = set(shared.rglob("*.parquet"))
+    assert job(spark, made_up_dir, output_dir=str(tmp_path)).count()
+    assert set(shared.rglob("*.parquet")) == before
 
 
 def test_the_trial_log_can_be_merged_in_pieces_and_twice(spark, made_up_dir, tmp_path):
@@ -72,8 +104,10 @@ def test_the_trial_log_can_be_merged_in_pieces_and_twice(spark, made_up_dir, tmp
     assert_same(merged, run_sql(made_up_dir, tuning_sql.MERGE_TRIAL_LOG))
 
 
-def test_an_export_replaces_only_its_own_experiments_files(spark, made_up_dir, tmp_path):
-    first = saved_predictions.export_prediction_errors(spark, made_up_dir, str(tmp_path))
+def test_an_export_replaces_only_its_own_experiments_files(
+    spark, uncoalesced, made_up_dir, tmp_path
+):
+    first = saved_predictions.export_prediction_errors(uncoalesced, made_up_dir, str(tmp_path))
     for folder in tmp_path.glob("prediction_errors/run-000001/errors/of=*"):
         files = read_files(folder)
         assert files["place"].tolist() == list(range(1, len(files) + 1))

@@ -9,7 +9,7 @@ import pytest
 from hearthmark.models.blend import ENSEMBLES, Blend
 from hearthmark.plans import interpretation, scoring
 from hearthmark.runtime import DataError
-from hearthmark.schema import NUMBERS, TABLE_SCHEMAS
+from hearthmark.schema import NUMBERS, SOLD_TYPES, TABLE_SCHEMAS
 from tests import brute_force, made_up
 from tests.support import assert_same, read_files, rows_of
 
@@ -141,3 +141,45 @@ def test_tree_contributions_are_shapley_values(spark, data_dir, tmp_path):
     assert_same(interpretation.top_attribution_points(spark, data_dir, str(tmp_path)), points)
     ranking = read_files(tmp_path / "attribution_points/run-000001/importance.csv")
     assert ranking["feature"].tolist() == leaders.index.tolist()
+
+
+def test_the_blend_is_scored_on_each_delivered_home_once(spark, made_up_dir, tmp_path):
+    # The lines are made up: a correction, a repeat, a cut line, a negative area and a null year.
+    texts = [",".join(SOLD_TYPES), made_up.csv_line(1, sale_price="5")]
+    texts += [*map(made_up.csv_line, range(1, 20)), "2,cut", made_up.csv_line(3, lot_area="-1")]
+    texts.append(made_up.csv_line(20, yr_sold="NA"))
+    lines = [
+        {"file_name": "a.csv", "line_no": number, "exported_at": made_up.START, "line_text": text}
+        for number, text in enumerate(texts, 1)
+    ]
+    sold = [made_up.home(n) | {"misc_feature": "Hut"} for n in range(1, 21) if n != 3]
+    sold[-1]["yr_sold"] = None
+    sold = [{name: None if value == "" else value for name, value in row.items()} for row in sold]
+    folder = made_up.write_tables(tmp_path, home_csv_lines=lines + lines[:5], homes_sold=sold)
+    homes = brute_force.read_homes(folder)
+    logs = {
+        kind: np.mean([score(m, homes) for m in rows_of(made_up_dir, f"{kind}_checkpoints")], 0)
+        for kind, score in PLAIN_SCORERS.items()
+    }
+    errors = pd.DataFrame(logs).sub(np.log(homes["sale_price"]), axis=0)
+    errors["blend"] = errors @ [0.4, 0.275, 0.325]
+    scopes = {f"year_{year:.0f}": own for year, own in errors.groupby(homes["yr_sold"])}
+    expected = [
+        {
+            "scope": scope,
+            "component": name,
+            "homes": len(own),
+            "rmse_log": brute_force.rmse(own[name]),
+            "mae_log": float(own[name].abs().mean()),
+            "bias_log": float(own[name].mean()),
+            "place": place,
+        }
+        for scope, own in (scopes | {"all": errors}).items()
+        for place, name in enumerate(own.apply(brute_force.rmse).sort_values().index, 1)
+    ]
+    found = scoring.evaluate_blend_on_deliveries(spark, folder, made_up_dir, output_dir=folder)
+    assert_same(found, expected)
+    edition = tmp_path / "delivery_evaluation/run-000001"
+    assert read_files(edition / "unscorable")["reason"].tolist() == ["lot_area is negative"]
+    assert read_files(edition / "rejected")["line_text"].tolist() == ["2,cut"]
+    assert read_files(edition / "errors")["abs_error_log"].is_monotonic_decreasing
