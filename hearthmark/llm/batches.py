@@ -62,3 +62,5 @@ def text_slices(
                 held, room = [], limit
     if held:
         yield pa.concat_batches(held)
+    # Workers outlive their tasks, and Arrow would keep this one's peak to itself.
+    pa.default_memory_pool().release_unused()

@@ -1,10 +1,12 @@
 """What every operator assumes of a corpus: an integer id and a text per row."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 1_000_000
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * 2**20
+
 
 def text_of(docs: DataFrame, text_col: str) -> Column:
     """The text, with null as the empty text."""
@@ -18,6 +20,15 @@ def identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 2 MB at a time, unless the session has a size of its own.
+
+    By default a batch may hold 64 MB, of which an executor keeps several copies outside its heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def lookup(table: DataFrame) -> DataFrame:
     """A stored table of short rows as a side of a join: broadcast if it is small, else shuffled."""
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table

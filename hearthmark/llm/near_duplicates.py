@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from hearthmark.llm.batches import text_slices
 from hearthmark.llm.components import connected_components
-from hearthmark.llm.documents import identified, lookup, without_ids
+from hearthmark.llm.documents import identified, lookup, use_small_batches, without_ids
 from hearthmark.llm.open_buckets import links_in_open_buckets, register_matrix
 from hearthmark.llm.setsketch import JointEstimate, SetSketch
 from hearthmark.llm.shingles import Resemblance
@@ -40,6 +40,7 @@ def near_duplicate_groups(
     miss_rate: float = 1e-5,
 ) -> DataFrame:
     """For every row: doc_id, n_shingles, component_id (the smallest id it reaches) and kept."""
+    use_small_batches(docs.sparkSession)
     documents = identified(docs, id_col, text_col)
     with Scratch(docs.sparkSession) as scratch:
         sketches = scratch.save(_sketches(documents, resemblance, sketch))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmark.llm.batches import bounds_of, ranges, text_slices
-from hearthmark.llm.documents import identified
+from hearthmark.llm.documents import identified, use_small_batches
 from hearthmark.llm.tokenizing import TOKEN_ID, TextEncoder, TokenIds
 from hearthmark.runtime import cores, shipped
 
@@ -104,6 +104,7 @@ def pack_documents(
     """
     spark, documents = docs.sparkSession, identified(docs, id_col, text_col)
     shared_encoder = shipped(spark, encoder)
+    use_small_batches(spark)
 
     def pack(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_sequence = key[0].as_py() * _SEQUENCES_PER_POOL

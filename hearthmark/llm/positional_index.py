@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmark.llm.batches import bounds_of, text_slices
-from hearthmark.llm.documents import identified, text_of
+from hearthmark.llm.documents import identified, text_of, use_small_batches
 from hearthmark.llm.phrases import Phrases, Postings, terms_of
 from hearthmark.runtime import shipped, spread
 
@@ -55,6 +55,7 @@ class PositionalIndex:
             for segment, batch in zip(segments, text_slices(batches, segment_bytes)):
                 yield from _segment_rows(segment, batch)
 
+        use_small_batches(docs.sparkSession)
         documents = spread(identified(docs, id_col, text_col), "doc_id")
         # Rising positions take little room as differences, and none occurs twice in a segment.
         options = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
@@ -149,7 +150,9 @@ def _segment_rows(segment: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatc
     word_counts = pa.ListArray.from_arrays([0, len(batch)], per_text.astype(np.int32))
     yield rows(pa.array([_DOCUMENTS_TERM]), word_counts, doc_ids)
 
-    by_term = np.sort(codes.astype(np.int64) << 32 | np.arange(len(codes)))
+    by_term = np.left_shift(codes, 32, dtype=np.int64)
+    by_term |= np.arange(len(codes), dtype=np.int32)
+    by_term.sort()
     bounds = bounds_of(np.bincount(codes)).astype(np.int32)
     positions = pa.ListArray.from_arrays(bounds, by_term.astype(np.int32))
     yield rows(terms, positions, pa.nulls(len(terms), doc_ids.type))

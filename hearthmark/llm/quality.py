@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthmark.llm.documents import identified, text_of
+from hearthmark.llm.documents import identified, text_of, use_small_batches
 from hearthmark.llm.skew import hash_sample
 
 CHUNK_BYTES = 512
@@ -42,10 +42,10 @@ class Dictionaries:
     def train(cls, texts: Sequence[bytes], good: Sequence[bool]) -> "Dictionaries":
         """Lines that several texts share are left out: boilerplate says nothing about quality."""
         distinct = dict(zip(texts, good))
-        holders = Counter(line for text in distinct for line in set(text.split(b"\n")))
+        holders = Counter(hash(line) for text in distinct for line in set(text.split(b"\n")))
         samples = {False: [], True: []}
         for text, label in distinct.items():
-            own = b"\n".join(line for line in text.split(b"\n") if holders[line] == 1)
+            own = b"\n".join(line for line in text.split(b"\n") if holders[hash(line)] == 1)
             samples[label] += _chunks(own)
         return cls(_dictionary(samples[False]), _dictionary(samples[True]))
 
@@ -124,9 +124,10 @@ def train_quality_model(
         .join(F.broadcast(chosen), "doc_id")
         .withColumn("bytes", F.sum(F.octet_length("text") + 1).over(so_far))
         .where(F.col("bytes") <= sample_bytes)
+        .selectExpr("binary(text) AS text", "good")
         .collect()
     )
-    return QualityModel.fit([row.text.encode() for row in sample], [row.good for row in sample])
+    return QualityModel.fit([bytes(row.text) for row in sample], [row.good for row in sample])
 
 
 def score_quality(
@@ -137,6 +138,7 @@ def score_quality(
     threshold: float = THRESHOLD,
 ) -> DataFrame:
     """For every row, repeated or without an id too: doc_id, score and predicted (1 or 0)."""
+    use_small_batches(docs.sparkSession)
     score = model.score(text_of(docs, text_col))
     scored = docs.select(docs[id_col].alias("doc_id"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -146,6 +148,7 @@ def drop_low_quality(
     docs: DataFrame, model: QualityModel, text_col: str = "text", threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that score ``threshold`` or more."""
+    use_small_batches(docs.sparkSession)
     return docs.where(model.score(text_of(docs, text_col)) >= threshold)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from hearthmark.llm.documents import text_of
+from hearthmark.llm.documents import text_of, use_small_batches
 from hearthmark.runtime import shipped
 
 REMEMBERED_WORDS = 1_300_000
@@ -37,6 +37,7 @@ def count_tokens(
     ``model_path`` is a SentencePiece byte-pair model with byte fallback. Texts of any length are
     counted whole; a null or empty one has no tokens.
     """
+    use_small_batches(docs.sparkSession)
     counter = shipped(docs.sparkSession, TokenCounter(Path(model_path).read_bytes()))
 
     @F.arrow_udf("bigint")

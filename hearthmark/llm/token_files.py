@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hearthmark.llm import pfor
 from hearthmark.llm.batches import bounds_of, cuts, text_slices
-from hearthmark.llm.documents import identified
+from hearthmark.llm.documents import identified, use_small_batches
 from hearthmark.llm.files import claim_folder, created, opened, part_name
 from hearthmark.llm.tokenizing import STEP_BYTES, TOKEN_ID, TextEncoder, TokenIds
 from hearthmark.runtime import shipped
@@ -54,6 +54,7 @@ def write_token_files(
     """
     if not 0 <= percentile <= 100:
         raise ValueError("percentile must be from 0 to 100.")
+    use_small_batches(docs.sparkSession)
     folder = claim_folder(docs.sparkSession, path)
     target, shared_encoder = folder.path, shipped(docs.sparkSession, encoder)
 

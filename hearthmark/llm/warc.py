@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hearthmark.llm.documents import lookup, text_of
+from hearthmark.llm.documents import lookup, text_of, use_small_batches
 from hearthmark.llm.files import claim_folder, created, opened, part_name
 from hearthmark.llm.skew import with_group_facts
 from hearthmark.llm.warc_records import Capture, captures_in, info_record, page_record
@@ -44,16 +44,12 @@ def write_archives(
     Of pages with equal payloads of ``min_revisit_bytes`` or more, the smallest id is the response
     and the others are revisits of it. A task starts a new archive after ``archive_bytes``.
     """
+    use_small_batches(pages.sparkSession)
     folder = claim_folder(pages.sparkSession, path)
     target = folder.path
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            row
-            for batch in batches
-            for start in range(0, len(batch), _PAGES_AT_ONCE)
-            for row in batch.slice(start, _PAGES_AT_ONCE).to_pylist()
-        )
+        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
         for number, first in enumerate(rows):
             name, records = part_name(number, "warc.gz"), 0
             with created(target, name) as stream:
