@@ -12,8 +12,9 @@ listed in ``problems`` as "kind:call id", with one of these kinds:
 - unanswered_call, repeated_call_id, orphan_result, repeated_result, result_before_call;
 - unknown_reference, forward_reference, cyclic_reference.
 
-Null text is empty, a null role is "unknown", and a null turn comes first. Messages that tie in turn
-are ordered by their content, and repeated rows count once. Rows without a conv_id are left out,
+Null text is empty and long text is kept whole. A null role is "unknown", null arguments are {}, and
+a null turn comes first. Messages that tie in turn are ordered by their content, and repeated rows
+count once. Rows without a conv_id are left out, other columns play no part whatever their names,
 and an empty table gives an empty result.
 """
 

@@ -1,9 +1,10 @@
 """Find and remove documents that hold passages of a benchmark, through a positional index.
 
 A word of a document is hit if it lies within a match of any benchmark item. Null and empty texts
-have no words, on either side. Repeated documents are each reported and repeated items count once.
-Documents without an id are left out; an item without one hits words but is not listed. An empty
-benchmark hits nothing, and an empty corpus gives an empty result.
+have no words, on either side, and long ones are read whole. Repeated documents are each reported
+and repeated items count once. Documents without an id are left out; an item without one hits words
+but is not listed. Other columns play no part whatever their names. An empty benchmark hits nothing,
+and an empty corpus gives an empty result.
 """
 
 from pyspark.sql import DataFrame

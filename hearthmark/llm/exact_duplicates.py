@@ -7,8 +7,9 @@ never merged on a hash alone. A group of any size reaches the last stage as one
 A first scan finds the rows whose hash occurs more than once. Only their texts are shuffled; the
 other rows have nothing to be compared with and pass the stages without theirs.
 
-Texts are equal if they are identical after lower-casing A to Z; null is the empty text. Rows
-without an id are left out, and an empty table gives an empty result.
+Texts of any length are equal if they are identical after lower-casing A to Z; null is the empty
+text. Rows without an id are left out, other columns play no part whatever their names, and an empty
+table gives an empty result.
 """
 
 import string

@@ -10,8 +10,10 @@ A comparison estimates the similarity from both sketches by likelihood and, unle
 link out, verifies it on the full sets of shingles. No link is ever false. A true one is missed
 only if its texts share no band, which has the chance ``miss_rate`` at most.
 
-A null or wordless text is linked with nothing. Rows that share an id are one document, which has
-the links of all of them. Rows without an id are left out, and an empty table gives an empty result.
+A null or wordless text is linked with nothing, a long one is read whole, and a pair exactly at the
+threshold is linked. Rows that share an id are one document, which has the links of all of them.
+Rows without an id are left out, other columns play no part whatever their names, and an empty table
+gives an empty result.
 """
 
 from collections.abc import Iterator

@@ -8,8 +8,8 @@ packed by one task. A pool gets just the sequences that its tokens need, so it p
 The result depends only on the rows, not on their order or partitioning.
 
 A null or empty text is its end id alone, and a long one is cut at the capacity. Repeated rows are
-each packed, and ties in length go by id. Rows without an id are left out, and an empty table gives
-an empty result.
+each packed, and ties in length go by id. Rows without an id are left out, other columns play no
+part whatever their names, and an empty table gives an empty result.
 """
 
 import math

@@ -6,7 +6,8 @@ labels to cross-validated margins turns a margin into the chance that the text i
 
 Whole texts are scored, in short chunks, so the dictionaries matter as much at the end of a long
 text as at its start. Short texts are drawn towards the typical margin, which is the margin of a
-null or empty one.
+null or empty one. A score exactly at the threshold passes. Other columns play no part whatever
+their names, and an empty table gives an empty result.
 """
 
 import math

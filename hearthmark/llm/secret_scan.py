@@ -5,8 +5,9 @@ to a name. A random forest, trained on labelled findings, then tells credentials
 placeholders and long words by the features in ``secret_features``. It is applied as an expression.
 
 Null and empty texts have no candidates, a null path is empty, and texts of any length are scanned
-whole. Repeated rows are reported once, rows without an id under a null id, and an empty table
-gives an empty result.
+whole. Repeated rows are reported once, and rows without an id under a null id. A score exactly at
+the threshold is a secret. Other columns play no part whatever their names, and an empty table gives
+an empty result.
 """
 
 import json

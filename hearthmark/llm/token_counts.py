@@ -35,7 +35,8 @@ def count_tokens(
     """For every row, repeated or without an id too: doc_id, n_bytes, n_tokens and over_limit.
 
     ``model_path`` is a SentencePiece byte-pair model with byte fallback. Texts of any length are
-    counted whole; a null or empty one has no tokens.
+    counted whole; a null or empty one has no tokens. A count equal to ``limit`` is not over it.
+    Other columns play no part whatever their names, and an empty table gives an empty result.
     """
     use_small_batches(docs.sparkSession)
     counter = shipped(docs.sparkSession, TokenCounter(Path(model_path).read_bytes()))

@@ -5,8 +5,9 @@ the byte at which each block starts and the last one ends, the documents' ids, t
 the numbers of blocks and of documents, and a mark. Any stretch of ids can thus be read without
 the blocks before it. The table ``manifest``, written last, lists the files in order.
 
-A null or empty text is its end id alone. Rows that share an id are all written, ordered by their
-text. Rows without an id are left out, and an empty table gives a manifest without files.
+A null or empty text is its end id alone, and a long one is written whole. Rows that share an id are
+all written, ordered by their text. Rows without an id are left out, other columns play no part
+whatever their names, and an empty table gives a manifest without files.
 """
 
 import struct

@@ -1,8 +1,9 @@
 """Write pages as WARC archives in which each payload is stored once, and read archives back.
 
 Null HTML is the empty payload, a null or empty URL is about:blank, and a page without a time is
-dated 1970. Characters that a header cannot hold are percent-encoded in URLs. Repeated rows each
-get a record. Rows without an id are left out, and an empty table gives no archives.
+dated 1970. Characters that a header cannot hold are percent-encoded in URLs. Payloads of any
+length are stored whole, and repeated rows each get a record. Rows without an id are left out, other
+columns play no part whatever their names, and an empty table gives no archives.
 """
 
 from collections.abc import Iterator

@@ -11,7 +11,7 @@ from hearthmark.llm.shingles import Resemblance
 from hearthmark.runtime import small_frame
 from hearthmark.sources.folders import Scratch
 from tests.llm import brute_force
-from tests.llm.support import ODD_TEXTS, corpus, prose, uncoalesced, with_clashing_columns, words
+from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashing_columns, words
 from tests.support import assert_same
 
 
@@ -91,14 +91,13 @@ def test_odd_rows_and_pairs_at_the_threshold(spark):
 
 
 @pytest.mark.parametrize("percent, block_weight", [(85, 4_000), (80, open_buckets.BLOCK_WEIGHT)])
-def test_no_link_is_lost_in_crowded_buckets(spark, monkeypatch, percent, block_weight):
+def test_no_link_is_lost_in_crowded_buckets(uncoalesced, monkeypatch, percent, block_weight):
     monkeypatch.setattr(open_buckets, "BLOCK_WEIGHT", block_weight)
     monkeypatch.setattr("hearthmark.llm.documents.BROADCAST_ROWS", 0)
     rows = list(enumerate([*edited_copies(percent, 250), *[prose(5)] * 100]))
     expected = brute_force.near_duplicates(rows, percent)
     assert 20 < sum(row["kept"] for row in expected) < 200
-    with uncoalesced(spark):
-        groups = near_duplicate_groups(corpus(spark, rows), resemblance=Resemblance(percent))
+    groups = near_duplicate_groups(corpus(uncoalesced, rows), resemblance=Resemblance(percent))
     assert_same(groups, expected)
 
 

@@ -16,7 +16,6 @@ from tests.llm.support import (
     ids_in,
     prose,
     tokenizer_path,
-    uncoalesced,
     with_clashing_columns,
 )
 
@@ -73,13 +72,12 @@ def test_forgetting_words_changes_no_ids(encoder, monkeypatch):
     assert np.array_equal(encoder.encode(texts).ids, first)
 
 
-def test_files_hold_every_document_in_order(spark, tmp_path, encoder):
+def test_files_hold_every_document_in_order(spark, uncoalesced, tmp_path, encoder):
     texts = [prose(0, 400_000), *ODD_TEXTS, *(prose(n, 7 * n) for n in range(60))]
     rows = [*((3 * n - 20, text) for n, text in enumerate(texts)), *[(1000, "a")] * 2, (1000, "b")]
-    docs = with_clashing_columns(corpus(spark, [*reversed(rows), (None, "no id")]))
+    docs = with_clashing_columns(corpus(uncoalesced, [*reversed(rows), (None, "no id")]))
     path = str(tmp_path / "token files")
-    with uncoalesced(spark):
-        manifest = write_token_files(docs, path, encoder, file_tokens=1000).collect()
+    manifest = write_token_files(docs, path, encoder, file_tokens=1000).collect()
     assert len(manifest) > 8
 
     library = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER))
