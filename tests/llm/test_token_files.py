@@ -72,7 +72,9 @@ def test_forgetting_words_changes_no_ids(encoder, monkeypatch):
     assert np.array_equal(encoder.encode(texts).ids, first)
 
 
-def test_files_hold_every_document_in_order(spark, uncoalesced, tmp_path, encoder):
+def test_files_hold_every_document_in_order(spark, uncoalesced, tmp_path, encoder, monkeypatch):
+    # Files end between steps, so small steps make a task write several.
+    monkeypatch.setattr("hearthmark.llm.token_files.STEP_BYTES", 1000)
     texts = [prose(0, 400_000), *ODD_TEXTS, *(prose(n, 7 * n) for n in range(60))]
     rows = [*((3 * n - 20, text) for n, text in enumerate(texts)), *[(1000, "a")] * 2, (1000, "b")]
     docs = with_clashing_columns(corpus(uncoalesced, [*reversed(rows), (None, "no id")]))
