@@ -1,5 +1,6 @@
 """Token ids of whole texts, as the tokenizers library gives them without special tokens."""
 
+import string
 from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
@@ -17,6 +18,8 @@ REMEMBERED_BYTES = 80 * 2**20
 STEP_BYTES = 8 * 2**20
 
 _WORDS_PER_CALL = 256
+# Punctuation, less the brackets that special tokens are written with.
+_MARKS = string.punctuation.translate(str.maketrans("", "", "<>[]"))
 _PROBE = " It's a\ttest:  New York,\n\n12 3 -- \r\n ' s \x0b\x0c é ́ 日本 語 ! ! "
 
 
@@ -38,12 +41,15 @@ class TextEncoder:
 
     A tokenizer that drops white space gives a word the same ids wherever it stands. With such a
     one the library sees each word once and its ids are remembered; any other gets whole texts.
+    If case and trailing punctuation leave a word's ids alone too, its forms share one entry.
     """
 
     def __init__(self, tokenizer_path: str, end_id: int):
         self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
         self._end_id = end_id
-        self._by_word = _ignores_white_space(self._load())
+        tokenizer = self._load()
+        self._by_word = _ignores_white_space(tokenizer)
+        self._by_stem = _keeps_stems_apart(tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> TokenIds:
@@ -66,21 +72,19 @@ class TextEncoder:
             tokenizer.add_tokens([AddedToken("\n", normalized=False)])
         return tokenizer
 
-    def _ids_of(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
     def _encode_whole(self, texts: pa.Array) -> TokenIds:
-        each = [self._ids_of(text) for text in texts.to_pylist()]
+        each = [_ids_of(self._tokenizer, text) for text in texts.to_pylist()]
         lengths = np.fromiter(map(len, each), np.int64)
         return TokenIds(np.fromiter(chain.from_iterable(each), TOKEN_ID), lengths)
 
     def _encode_words(self, texts: pa.Array) -> TokenIds:
         vocabulary, codes, per_text = split_words(texts)
-        places = self._places_of(vocabulary)
-        starts, ends = self._bounds[places], self._bounds[places + 1]
-        per_word = (ends - starts)[codes]
-        lengths = np.diff(bounds_of(per_word)[bounds_of(per_text)])
-        return TokenIds(self._ids[ranges(starts[codes], per_word)], lengths)
+        parts = _stems_and_endings(vocabulary) if self._by_stem else [vocabulary]
+        distinct = pa.concat_arrays(parts).dictionary_encode()
+        places = self._places_of(distinct.dictionary)[distinct.indices.to_numpy()]
+        word_by_word = places.reshape(len(parts), -1).T.ravel()
+        words = _joined(self._ids, self._bounds, word_by_word, np.full(len(vocabulary), len(parts)))
+        return _joined(words.ids, bounds_of(words.lengths), codes, per_text)
 
     def _places_of(self, words: pa.Array) -> np.ndarray:
         """Where distinct words are among the remembered ones, once the new ones are learned."""
@@ -96,7 +100,7 @@ class TextEncoder:
 
     def _learn(self, words: pa.Array) -> None:
         parts = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
-        calls = (self._ids_of("\n".join(part) + "\n") for part in parts)
+        calls = (_ids_of(self._tokenizer, "\n".join(part) + "\n") for part in parts)
         ids = np.fromiter(chain.from_iterable(calls), TOKEN_ID)
         breaks = np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
         self._bounds = np.append(self._bounds, len(self._ids) + breaks - np.arange(len(words)))
@@ -108,13 +112,49 @@ class TextEncoder:
         self._ids, self._bounds = np.empty(0, TOKEN_ID), np.zeros(1, np.int64)
 
 
-def _ignores_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether white space only separates words: it makes no token and is part of none."""
+def _joined(ids: np.ndarray, bounds: np.ndarray, runs: np.ndarray, counts: np.ndarray) -> TokenIds:
+    """Join the chosen ``runs`` of ``ids``, which lie between ``bounds``, ``counts`` at a time."""
+    starts = bounds[runs]
+    sizes = bounds[1:][runs] - starts
+    return TokenIds(ids[ranges(starts, sizes)], np.diff(bounds_of(sizes)[bounds_of(counts)]))
+
+
+def _stems_and_endings(words: pa.Array) -> list[pa.Array]:
+    """Take "Word," as "word" and ",". A word of any other form is its own stem."""
+    if not len(words):
+        return [words]
+    _, offsets, data = words.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(words) + 1)
+    letters = pc.ascii_rtrim(words, _MARKS)
+    ends = bounds[:-1] + pc.binary_length(letters).to_numpy()
+    plain = np.asarray(pc.utf8_is_alpha(letters)) & (np.frombuffer(data, np.uint8)[ends - 1] < 128)
+    around_endings = np.column_stack([np.where(plain, ends, bounds[1:]), bounds[1:]]).ravel()
+    pieces = pa.StringArray.from_buffers(2 * len(words) - 1, pa.py_buffer(around_endings), data)
+    return [pc.if_else(plain, pc.ascii_lower(letters), words), pieces[::2]]
+
+
+def _ids_of(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def ids_of(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
 
+def _ignores_white_space(tokenizer: Tokenizer) -> bool:
+    """Whether white space only separates words: it makes no token and is part of none."""
     added = tokenizer.get_added_tokens_decoder().values()
     if any(own.lstrip or own.rstrip or own.content.split() != [own.content] for own in added):
         return False
-    return ids_of(_PROBE) == [token for word in _PROBE.split() for token in ids_of(word)]
+    by_word = [token for word in _PROBE.split() for token in _ids_of(tokenizer, word)]
+    return _ids_of(tokenizer, _PROBE) == by_word
+
+
+def _keeps_stems_apart(tokenizer: Tokenizer) -> bool:
+    """Whether it lower-cases, splits marks off letters, and has no added token made of those."""
+
+    def splits_off(mark: str) -> bool:
+        apart = _ids_of(tokenizer, string.ascii_lowercase) + _ids_of(tokenizer, mark)
+        is_cut = len(tokenizer.pre_tokenizer.pre_tokenize_str(f"a{mark}")) == 2
+        return is_cut and _ids_of(tokenizer, string.ascii_uppercase + mark) == apart
+
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if any(all(char.isalpha() or char in _MARKS for char in token) for token in added):
+        return False
+    return tokenizer.pre_tokenizer is not None and all(map(splits_off, _MARKS))

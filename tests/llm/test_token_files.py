@@ -20,6 +20,7 @@ from tests.llm.support import (
 )
 
 END = 2
+TRICKY = " \n'sSJa.,|=1Σé\u0301\u030c\u0338"
 
 
 @pytest.fixture(scope="module", params=[WORD_TOKENIZER, "byte_bpe_50k.json"])
@@ -55,8 +56,8 @@ def test_outliers_are_patched_in_rather_than_widening_the_block():
     assert len(data) == 7 + 3 * 32 + 2 * 3
 
 
-@settings(max_examples=200, deadline=None)
-@given(st.lists(st.text() | st.sampled_from(ODD_TEXTS[1:]) | st.text(" \n's1Σé\u0301"), min_size=1))
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.text() | st.sampled_from(ODD_TEXTS[1:]) | st.text(TRICKY), min_size=1))
 def test_texts_get_the_ids_of_the_library(library_and_encoder, texts):
     library, encoder = library_and_encoder
     cells = encoder.encode(pa.array(texts)).to_arrow().to_pylist()
