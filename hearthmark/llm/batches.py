@@ -36,7 +36,9 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``start, start + 1, ...`` for each start and length, joined."""
     bounds = bounds_of(lengths)
-    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+    joined = np.arange(bounds[-1], dtype=np.int32)
+    joined += np.repeat((starts - bounds[:-1]).astype(np.int32), lengths)
+    return joined
 
 
 def cuts(sizes: np.ndarray, limit: int) -> Iterator[slice]:

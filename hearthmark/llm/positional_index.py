@@ -46,7 +46,7 @@ class PositionalIndex:
         path: str,
         id_col: str = "doc_id",
         text_col: str = "text",
-        segment_bytes: int = 16 * 2**20,
+        segment_bytes: int = 8 * 2**20,
     ) -> "PositionalIndex":
         """Index every word of every row that has an id. Repeated rows are separate documents."""
 

@@ -14,7 +14,7 @@ from tokenizers import AddedToken, Tokenizer
 from hearthmark.llm.batches import bounds_of, cuts, ranges, split_words
 
 TOKEN_ID = np.dtype("<u4")
-REMEMBERED_BYTES = 80 * 2**20
+REMEMBERED_BYTES = 48 * 2**20
 STEP_BYTES = 8 * 2**20
 
 _WORDS_PER_CALL = 256
@@ -78,12 +78,15 @@ class TextEncoder:
         return TokenIds(np.fromiter(chain.from_iterable(each), TOKEN_ID), lengths)
 
     def _encode_words(self, texts: pa.Array) -> TokenIds:
+        """Arrow's spare memory is released between the steps, so that their peaks do not add up."""
         vocabulary, codes, per_text = split_words(texts)
+        pa.default_memory_pool().release_unused()
         parts = _stems_and_endings(vocabulary) if self._by_stem else [vocabulary]
         distinct = pa.concat_arrays(parts).dictionary_encode()
         places = self._places_of(distinct.dictionary)[distinct.indices.to_numpy()]
         word_by_word = places.reshape(len(parts), -1).T.ravel()
         words = _joined(self._ids, self._bounds, word_by_word, np.full(len(vocabulary), len(parts)))
+        pa.default_memory_pool().release_unused()
         return _joined(words.ids, bounds_of(words.lengths), codes, per_text)
 
     def _places_of(self, words: pa.Array) -> np.ndarray:
