@@ -22,7 +22,7 @@ from hearthmark.llm.skew import salted_join, with_group_facts
 from hearthmark.sources.folders import Scratch
 
 # A tile is two blocks. A member weighs as its shingles plus a constant, which bounds their number.
-BLOCK_WEIGHT = 200_000
+BLOCK_WEIGHT = 100_000
 _MEMBER_WEIGHT = 500
 
 
