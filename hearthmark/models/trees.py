@@ -71,13 +71,15 @@ class Tree:
 
     def leaves(self, codes: np.ndarray) -> np.ndarray:
         """The leaf that each row of ``codes`` ends in."""
+        if len(self.nodes) == 1:
+            return np.zeros(len(codes), np.intp)
         feature, left = (self.nodes[name].astype(np.intp) for name in ("feature", "left"))
-        sends_right = self.sends_right
+        children = left[:, None] + self.sends_right
         row_starts = np.arange(0, codes.size, codes.shape[1])
-        at = np.zeros(len(codes), np.intp)
-        for _ in range(self.height):
+        at = children[0].take(codes[:, feature[0]])
+        for _ in range(self.height - 1):
             code = codes.take(row_starts + feature.take(at))
-            at = left.take(at) + sends_right.take(at * sends_right.shape[1] + code)
+            at = children.take(at * children.shape[1] + code)
         return at
 
     def predict(self, codes: np.ndarray) -> np.ndarray:
