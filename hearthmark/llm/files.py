@@ -35,8 +35,13 @@ def created(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """A file that gets its name only once it is whole, so a repeated task leaves one good copy."""
     file_system, path = _resolve(folder)
     attempt = f"{path}/_attempt-{uuid.uuid4().hex}"
-    with file_system.open_output_stream(attempt, None, _BUFFER_BYTES) as stream:
-        yield stream
+    stream = file_system.open_output_stream(attempt, None, _BUFFER_BYTES)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        file_system.delete_file(attempt)
+        raise
     file_system.move(attempt, f"{path}/{name}")
 
 
