@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from hearthmark.llm.documents import identified, text_of, use_small_batches
 from hearthmark.llm.skew import hash_sample
+from hearthmark.sources.folders import Scratch
 
 CHUNK_BYTES = 512
-DICTIONARY_BYTES = 32_768
+DICTIONARY_BYTES = 65_536
 THRESHOLD = 0.3
 
 _LEVEL = 3
@@ -110,7 +111,8 @@ def train_quality_model(
     """Fit on whole texts whose id has the label 1 (good) or 0 (bad) in ``labels``.
 
     The sample is drawn by a hash of the id and holds ``sample_rows`` labelled ids and
-    ``sample_bytes`` of text at most. Other labels are ignored, and an id with both counts as bad.
+    ``sample_bytes`` of text at most. Repeated rows count once, and an id with more text than that
+    is passed over. Other labels are ignored, and an id with both counts as bad.
     """
     labelled = (
         labels.select(labels[id_col].cast("long").alias("doc_id"), labels[label_col].alias("label"))
@@ -119,15 +121,11 @@ def train_quality_model(
         .agg((F.min("label") == 1).alias("good"))
     )
     chosen = hash_sample(labelled, sample_rows, "doc_id")
-    so_far = Window.orderBy(F.xxhash64("doc_id"), "text").rowsBetween(Window.unboundedPreceding, 0)
-    sample = (
-        identified(docs, id_col, text_col)
-        .join(F.broadcast(chosen), "doc_id")
-        .withColumn("bytes", F.sum(F.octet_length("text") + 1).over(so_far))
-        .where(F.col("bytes") <= sample_bytes)
-        .selectExpr("binary(text) AS text", "good")
-        .collect()
-    )
+    of_chosen = identified(docs, id_col, text_col).join(F.broadcast(chosen), "doc_id")
+    with Scratch(docs.sparkSession) as scratch:
+        texts = scratch.save(of_chosen.distinct())
+        fitting = texts.join(F.broadcast(_ids_within(texts, sample_bytes)), "doc_id")
+        sample = sorted(fitting.selectExpr("so_far", "binary(text) AS text", "good").collect())
     return QualityModel.fit([bytes(row.text) for row in sample], [row.good for row in sample])
 
 
@@ -175,6 +173,18 @@ def isotonic_curve(
     return tuple(corners), tuple(corners.values())
 
 
+def _ids_within(texts: DataFrame, limit: int) -> DataFrame:
+    """The first ids by hash whose texts have ``limit`` bytes at most, with the bytes ``so_far``."""
+    in_order = Window.orderBy(F.xxhash64("doc_id"), "doc_id")
+    return (
+        texts.groupBy("doc_id")
+        .agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
+        .where(F.col("bytes") <= limit)
+        .select("doc_id", F.sum("bytes").over(in_order).alias("so_far"))
+        .where(F.col("so_far") <= limit)
+    )
+
+
 def _sizes(texts: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(len, texts), np.int64)
 

@@ -68,6 +68,15 @@ def test_the_sample_keeps_its_bounds_and_ignores_partitioning(spark, monkeypatch
     assert by_bytes == by_rows[: len(by_bytes)]
 
 
+def test_long_and_repeated_texts_do_not_crowd_the_others_out_of_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(QualityModel, "fit", lambda texts, good: texts)
+    short = [(n, prose(n, 10)) for n in range(20)]
+    rows = [*short, *[short[0]] * 500, *((n, prose(n, 2000)) for n in range(20, 40))]
+    known = labels(spark, [(n, 1) for n in range(40)])
+    sample = train_quality_model(corpus(spark, rows), known, sample_bytes=4000)
+    assert sorted(sample) == sorted(text.encode() for _, text in short)
+
+
 def test_empty_tables_and_single_classes(spark):
     blank = train_quality_model(corpus(spark, []), labels(spark, []))
     assert blank.scores([b"", b"text"]).tolist() == [0.5, 0.5]
