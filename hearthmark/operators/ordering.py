@@ -88,9 +88,10 @@ def _rank_in_buckets(
         .select(*keys, (F.sum("count").over(so_far) - F.col("count")).alias("_offset"))
     )
     inside = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    # Left to its size estimates, Spark may broadcast the ranked rows rather than the offsets.
     return (
         frame.withColumn("place", inside)
-        .join(offsets, keys)
+        .join(offsets.hint("shuffle_hash"), keys)
         .withColumn("place", F.col("_offset") + F.col("place"))
         .drop("_bucket", "_offset")
     )

@@ -41,9 +41,12 @@ def pair_with_donors(
     receivers = rank_randomly(ids, ["fold"], KEY, F.lit(seed))
     copies = ids.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
     donors = rank_randomly(copies, ["fold", "repeat"], KEY, F.lit(seed), F.col("repeat"))
-    pairs = donors.withColumnRenamed(KEY, "donor_id").join(receivers, ["fold", "place"])
+    # Homes, and even their ids, take far more memory than their files suggest, so they must not be
+    # broadcast.
+    pairs = donors.withColumnRenamed(KEY, "donor_id").join(
+        receivers.hint("merge"), ["fold", "place"]
+    )
     offered = homes.selectExpr(f"{KEY} AS donor_id", f"struct({', '.join(features)}) AS donor")
-    # Homes take far more memory than their files suggest, so they must not be broadcast.
     donated = pairs.join(offered.hint("merge"), "donor_id").select(KEY, "repeat", "donor")
     return donated.join(homes.hint("merge"), KEY)
 

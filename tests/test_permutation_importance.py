@@ -127,3 +127,10 @@ def test_a_fold_without_a_model_fails(spark, made_up_dir, homes):
     del ensemble.models[5]
     with pytest.raises(DataError, match="without one fold and model"):
         permutation_importance(homes, ensemble, SHUFFLED)
+
+
+def test_pairing_broadcasts_nothing_that_grows_with_the_homes(homes, capsys):
+    pairs = pair_with_donors(homes, SHUFFLED, repeats=2, seed=7)
+    assert len(pairs.collect()) == 2 * homes.count()
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
