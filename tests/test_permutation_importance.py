@@ -134,3 +134,23 @@ def test_pairing_broadcasts_nothing_that_grows_with_the_homes(homes, capsys):
     assert len(pairs.collect()) == 2 * homes.count()
     pairs.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+@pytest.fixture
+def pairing_plan_of(spark, made_up_dir, monkeypatch, capsys):
+    def explained(*arguments):
+        pairs = pair_with_donors(*arguments)
+        pairs.explain()
+        return pairs
+
+    def plan(job) -> str:
+        job(spark, made_up_dir, repeats=1)
+        return capsys.readouterr().out
+
+    monkeypatch.setattr("hearthmark.operators.permutation.pair_with_donors", explained)
+    return plan
+
+
+def test_the_details_broadcast_no_homes(pairing_plan_of):
+    plan = pairing_plan_of(interpretation.permutation_importance_details)
+    assert "Join" in plan and "Broadcast" not in plan
