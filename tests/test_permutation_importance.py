@@ -154,3 +154,8 @@ def pairing_plan_of(spark, made_up_dir, monkeypatch, capsys):
 def test_the_details_broadcast_no_homes(pairing_plan_of):
     plan = pairing_plan_of(interpretation.permutation_importance_details)
     assert "Join" in plan and "Broadcast" not in plan
+
+
+def test_the_importances_of_saved_trees_broadcast_no_homes(pairing_plan_of):
+    plan = pairing_plan_of(interpretation.tree_permutation_importance)
+    assert "Join" in plan and "Broadcast" not in plan
