@@ -87,7 +87,8 @@ def worst_errors_overall(spark: SparkSession, data_dir: str, count: int = 10) ->
     homes = read_table(spark, data_dir, "homes_sold").select(KEY, *details)
     worst = evaluation.worst_errors(read_usable(spark, data_dir), ["experiment"], count)
     errors = ["prediction_price", "error_price", "abs_error_log"]
-    return worst.join(homes, KEY, "left").select(
+    # A few columns of a wide table look small enough to broadcast long after they no longer are.
+    return worst.join(homes.hint("merge"), KEY, "left").select(
         "experiment", "place", KEY, PRICE, *errors, *details
     )
 

@@ -40,3 +40,7 @@ def test_top_lists_are_cut_before_the_shuffle(plan_of, job):
 
 def test_linear_scoring_stays_in_the_jvm(plan_of):
     assert "Python" not in plan_of(scoring.score_linear_ensemble)
+
+
+def test_the_worst_errors_get_their_details_without_broadcasting_the_homes(plan_of):
+    assert "Broadcast" not in plan_of(saved_predictions.worst_errors_overall)
