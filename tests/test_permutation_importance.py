@@ -159,3 +159,8 @@ def test_the_details_broadcast_no_homes(pairing_plan_of):
 def test_the_importances_of_saved_trees_broadcast_no_homes(pairing_plan_of):
     plan = pairing_plan_of(interpretation.tree_permutation_importance)
     assert "Join" in plan and "Broadcast" not in plan
+
+
+def test_the_importances_of_the_lasso_broadcast_no_homes(pairing_plan_of):
+    plan = pairing_plan_of(interpretation.run_lasso_permutation_importance)
+    assert "Join" in plan and "Broadcast" not in plan
