@@ -1,7 +1,8 @@
 """Reading tables and comparing results."""
 
 import math
-from collections.abc import Iterable
+import tracemalloc
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
@@ -43,6 +44,15 @@ def read_files(path: Path, sep: str = ";") -> pd.DataFrame:
     return pd.concat([part for part in parts if len(part)] or parts, ignore_index=True)
 
 
+def with_peak_megabytes[T](action: Callable[[], T]) -> tuple[T, float]:
+    """An action's result, and the most memory that Python and NumPy held for it at once."""
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
 def assert_same(actual, expected, rel: float = 1e-8, margin: float = 1e-9) -> None:
     """The same columns and rows, in any order of rows."""
 

@@ -10,7 +10,7 @@ from hearthmark.operators.recipes import NEIGHBOURS
 from hearthmark.plans import experiments, scoring
 from hearthmark.runtime import small_frame
 from tests import brute_force, made_up
-from tests.support import to_pandas
+from tests.support import to_pandas, with_peak_megabytes
 
 SCALE = np.array([1.0, 3.0, 0.7])
 
@@ -120,3 +120,19 @@ def test_with_fewer_than_five_sold_homes_all_are_neighbours(spark, tmp_path):
     )
     found = to_pandas(scoring.approx_nearest_homes(spark, folder))
     assert found.groupby("id")["neighbour_id"].agg(sorted).tolist() == [[1, 2, 3]] * 4
+
+
+def test_a_wide_radius_does_not_gather_all_pairs_in_memory():
+    points, queries = np.random.default_rng(5).normal(size=(2, 1000, 30))
+    arguments = np.arange(1000), points, queries, np.full(1000, 1e6), np.ones(30), 5
+    (_, found, _), megabytes = with_peak_megabytes(lambda: cells.search(*arguments))
+    expected = [np.argsort(np.square(points - q).sum(axis=1))[:5].tolist() for q in queries]
+    assert found.reshape(-1, 5).tolist() == expected and megabytes < 40
+
+
+def test_many_levels_leave_depth_to_cut_every_cell_small():
+    random = np.random.default_rng(6)
+    levels = np.eye(47)[np.arange(47 * 600) % 47]
+    points = np.column_stack([random.normal(0, 0.1, len(levels)), levels])
+    found = cells.Cells.fit(points, np.ones(48), most=8, least=1, root=2**14)
+    assert len(found.cuts) >= len(points) / 8 and max(found.cuts) < 2**60
