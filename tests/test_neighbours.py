@@ -4,11 +4,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from hearthmark.learners.neighbours import NearestHomes
 from hearthmark.operators import cells
 from hearthmark.operators.neighbours import NeighbourJoin
 from hearthmark.operators.recipes import NEIGHBOURS
 from hearthmark.plans import experiments, scoring
+from hearthmark.plans.preparation import read_development
 from hearthmark.runtime import small_frame
+from hearthmark.sources.folders import Scratch
 from tests import brute_force, made_up
 from tests.support import to_pandas, with_peak_megabytes
 
@@ -136,3 +139,17 @@ def test_many_levels_leave_depth_to_cut_every_cell_small():
     points = np.column_stack([random.normal(0, 0.1, len(levels)), levels])
     found = cells.Cells.fit(points, np.ones(48), most=8, least=1, root=2**14)
     assert len(found.cuts) >= len(points) / 8 and max(found.cuts) < 2**60
+
+
+def test_a_home_is_stored_once_for_all_the_folds_that_it_trains(spark, made_up_dir, monkeypatch):
+    stored, save = [], Scratch.save
+
+    def count_and_save(scratch, frame):
+        saved = save(scratch, frame)
+        stored.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(Scratch, "save", count_and_save)
+    homes = read_development(spark, made_up_dir).dropna(subset=list(NEIGHBOURS.features))
+    priced = NearestHomes().fit(homes, 5).predictor.predict(homes, "p")
+    assert 0 < stored[0] <= homes.count() == priced.where("p IS NOT NULL").count()
