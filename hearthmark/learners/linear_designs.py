@@ -8,6 +8,7 @@ the most levels comes last, where it may have any number of them.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -30,6 +31,7 @@ from hearthmark.runtime import spread
 # Every product matrix starts with a column of ones and the target.
 _ONE, _TARGET, _LEADING = 0, 1, 2
 _CELLS_AT_ONCE = 2**24
+_LEVEL_SUMS_PER_FOLD = 2**21
 
 
 class DesignColumn(NamedTuple):
@@ -157,14 +159,19 @@ class _RawColumns:
         self.leading = self.width - max(map(len, levels.values()), default=0)
 
     def products(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A partition's products of the columns i and j, with i up to j, where they are not 0."""
+        """A partition's products of the columns i and j, with i up to j, where they are not 0.
+
+        The last category's sums are kept to the end for as many levels as fit a fixed space. Those
+        of any further levels are handed on at once, for Spark to add.
+        """
 
         def cells(fold: int, columns: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
             place, i = np.nonzero(sums)
             indices = np.array([np.full(len(i), fold), i, columns[place]], np.int32)
             return pa.record_batch([*indices, sums[place, i]], ["fold", "i", "j", "total"])
 
-        totals = {}
+        kept = np.arange(self.leading, self.width)[: _LEVEL_SUMS_PER_FOLD // self.leading]
+        totals, of_levels = {}, defaultdict(lambda: np.zeros((len(kept), self.leading)))
         for table in tables_of(batches, _CELLS_AT_ONCE // self.leading):
             columns, values = self._entries(table)
             for fold, rows in rows_by_label(np.asarray(table["fold"])):
@@ -175,10 +182,14 @@ class _RawColumns:
                 matrix = matrix[:, :-1]
                 totals[fold] = totals.get(fold, 0) + matrix.T @ matrix
                 last, firsts = np.unique(columns[rows, -1], return_index=True)
-                is_level = last >= self.leading
-                yield cells(fold, last[is_level], np.add.reduceat(matrix, firsts)[is_level])
+                sums, level = np.add.reduceat(matrix, firsts), last - self.leading
+                is_further = level >= len(kept)
+                is_kept = (level >= 0) & ~is_further
+                of_levels[fold][level[is_kept]] += sums[is_kept]
+                yield cells(fold, last[is_further], sums[is_further])
         for fold, total in totals.items():
             yield cells(fold, np.arange(self.leading), np.tril(total))
+            yield cells(fold, kept, of_levels.pop(fold))
 
     def design(self, fit: FoldFit, training: np.ndarray, held: np.ndarray) -> FoldDesign:
         """Turn sums of ``products`` into those of a fold's encoded columns."""

@@ -1,7 +1,7 @@
 """Linear models of ln(price), scored by built-in expressions."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from statistics import fmean
@@ -109,7 +109,7 @@ class LinearEnsemble(Ensemble):
         """SQL for the term of a prepared value of the feature at ``position``, from 0."""
         return self._apply_sql(features, f"{self._fitted_sql(features, slot)}[{position}]", value)
 
-    def terms_sql(self, slot: str) -> str:
+    def terms_sql(self, slot: str, without: Collection[str] = ()) -> str:
         """SQL for the list of a home's terms: those of the numbers, then of the categories."""
 
         def terms_of(features: list[str]) -> str:
@@ -117,21 +117,45 @@ class LinearEnsemble(Ensemble):
             apply = self._apply_sql(features, "t", "x")
             return f"zip_with({values}, {self._fitted_sql(features, slot)}, (x, t) -> {apply})"
 
-        return f"concat({terms_of(self.recipe.numbers)}, {terms_of(self.recipe.categories)})"
+        categories = [name for name in self.recipe.categories if name not in without]
+        kinds = filter(None, [self.recipe.numbers, categories])
+        return f"concat({', '.join(map(terms_of, kinds))})"
+
+    def _terms_by_slot(self, feature: str) -> list[Term]:
+        terms = [model.terms.get(feature, Term()) for model in self.models.values()]
+        return [*terms, Term.mean(terms)]
 
     def _fitted_sql(self, features: list[str], slot: str) -> str:
-        terms = [[m.terms.get(name, Term()) for name in features] for m in self.models.values()]
-        terms.append([Term.mean(across_folds) for across_folds in zip(*terms)])
+        terms = zip(*map(self._terms_by_slot, features))
         return choice_sql([[term._asdict() for term in model] for model in terms], _TERMS, slot)
 
     def _prediction(self, fold: str) -> Column:
-        listed = [len(term.weights) for m in self.models.values() for term in m.terms.values()]
-        if max(listed, default=0) > _SCANNED_LEVELS:
-            return super()._prediction(fold)
+        hashed = [
+            name
+            for name in self.recipe.categories
+            if any(len(term.weights) > _SCANNED_LEVELS for term in self._terms_by_slot(name))
+        ]
         slot = self.slot_sql(fold)
-        terms = self.terms_sql(slot)
+        terms = self.terms_sql(slot, without=hashed)
         intercept = self.intercept_sql(slot)
-        return F.expr(f"aggregate({terms}, {intercept}, (total, term) -> total + term)")
+        scanned = F.expr(f"aggregate({terms}, {intercept}, (total, term) -> total + term)")
+        return sum((self._hashed_term(name, slot) for name in hashed), scanned)
+
+    def _hashed_term(self, category: str, slot: str) -> Column:
+        """The term of a category with many levels. No other feature has to leave the JVM for it."""
+        terms = self._terms_by_slot(category)
+        levels = list(terms[-1].weights)
+        # After the listed levels come any other level, and null.
+        weights = np.array(
+            [[*(term.weights.get(level, 0) for level in levels), 0, term.if_null] for term in terms]
+        )
+
+        @F.arrow_udf("double")
+        def look_up(values: pa.Array, slots: pa.Array) -> pa.Array:
+            places = level_positions(values, levels) + np.asarray(values.is_null())
+            return pa.array(weights[np.asarray(slots.fill_null(1)) - 1, places])
+
+        return look_up(F.expr(self.recipe.sql(category)), F.expr(slot))
 
     def _apply_sql(self, features: list[str], term: str, value: str) -> str:
         """SQL that applies a ``Term`` to a value; the features are all of one kind."""

@@ -2,12 +2,14 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from hearthmark.learners import linear_designs, linear_solvers
 from hearthmark.learners.linear import ElasticNet, Lasso, Ridge, score_candidates
 from hearthmark.learners.settings import Settings
-from hearthmark.operators.recipes import Recipe
+from hearthmark.operators.fold_statistics import FoldFit, NumberFit
+from hearthmark.operators.recipes import TARGET, Recipe
 from hearthmark.plans import experiments, interpretation, linear_studies
 from hearthmark.plans.preparation import read_development
 from hearthmark.schema import FEATURES, SELECTED
@@ -250,3 +252,28 @@ def test_penalised_solution_is_optimal_with_collinear_columns(rows, l1, l2):
     slopes, used = slopes - l2 * weights, weights != 0
     assert np.allclose(slopes[used], l1 * np.sign(weights[used]), atol=1e-6)
     assert abs(of_intercept) < 1e-6 and (np.abs(slopes[~used]) <= l1 + 1e-6).all()
+
+
+def raw_columns_and_batch(numbers: int, levels: int, homes: int):
+    """The columns of some numbers and one category, and a batch of homes of one fold."""
+    plain, names = NumberFit(0.0, 0.0, 1.0, 0.0, True, [], []), [f"n{n}" for n in range(numbers)]
+    listed = [f"level {n}" for n in range(levels)]
+    fit = FoldFit(homes, plain, dict.fromkeys(names, plain), {"kind": listed}, {})
+    values = dict.fromkeys([TARGET, *names], np.arange(homes) % 7 + 1.0)
+    kinds = [listed[n % levels] for n in range(homes)]
+    batch = pa.record_batch({"fold": np.ones(homes, np.int32), "kind": kinds, **values})
+    return linear_designs._RawColumns([fit]), batch
+
+
+def test_a_task_hands_on_the_sums_of_a_level_once(monkeypatch):
+    raw, batch = raw_columns_and_batch(numbers=2, levels=50, homes=100)
+
+    def cells(batches: int) -> pd.Series:
+        table = pa.Table.from_batches(raw.products([batch] * batches))
+        return table.to_pandas().set_index(["i", "j"])["total"].sort_index()
+
+    monkeypatch.setattr(linear_designs, "_CELLS_AT_ONCE", 100)
+    expected = 20 * cells(1)
+    assert cells(20).equals(expected)
+    monkeypatch.setattr(linear_designs, "_LEVEL_SUMS_PER_FOLD", 10 * raw.leading)
+    assert cells(20).groupby(["i", "j"]).sum().equals(expected)
