@@ -55,6 +55,8 @@ RANKS = {
 LARGE_LIVING_AREA = 4000
 CHEAP_PRICE = 300_000
 
+_BROADCAST_IDS = 1_000_000
+
 
 def structural_fill_sql(category: str, column: Callable[[str], str] = quoted) -> str:
     """SQL for a category whose structural nulls are labelled; ``column`` gives each input's SQL."""
@@ -100,7 +102,7 @@ def unexplained_missing(homes: DataFrame) -> DataFrame:
 def match_listed_ids(homes: DataFrame, lists: DataFrame) -> DataFrame:
     """The distinct (list_name, id) pairs, with whether the id is ``missing`` from the homes."""
     known = homes.select(KEY, F.lit(True).alias("known"))
-    listed = lists.select("list_name", KEY).distinct().join(known, KEY, "left")
+    listed = lists.select("list_name", KEY).distinct().join(known.hint("merge"), KEY, "left")
     missing = F.col(KEY).isNotNull() & F.col("known").isNull()
     return listed.select("list_name", KEY, missing.alias("missing"))
 
@@ -121,13 +123,20 @@ def list_verdicts(matched: DataFrame, home_count: int) -> DataFrame:
     )
 
 
-def homes_off_lists(homes: DataFrame, lists: DataFrame, names: list[str]) -> DataFrame:
-    """For each named list, the homes that are not on it. The homes are joined only once."""
+def homes_off_lists(
+    homes: DataFrame, lists: DataFrame, names: list[str], listed_ids: int | None = None
+) -> DataFrame:
+    """For each named list, the homes that are not on it. The homes are joined only once.
+
+    They stay in place if those lists are known to have few ``listed_ids``.
+    """
     on_lists = (
         lists.where(F.col("list_name").isin(names))
         .groupBy(KEY)
         .agg(F.collect_set("list_name").alias("_lists"))
     )
+    if listed_ids is not None:
+        on_lists = on_lists.hint("broadcast" if listed_ids <= _BROADCAST_IDS else "merge")
     every_list = F.expr(literal_sql(names, "array<string>"))
     keeping = F.coalesce(F.array_except(every_list, "_lists"), every_list)
     joined = homes.join(on_lists, KEY, "left")

@@ -152,3 +152,16 @@ def test_the_selection_is_published_with_its_evidence(spark, made_up_dir, tmp_pa
         "rows that differ",
     ]
     assert faults[-7] == "e11_lasso has no row, e17_boost has no row"
+
+
+def test_remaining_homes_are_not_sorted_by_list(spark, made_up_dir, tmp_path, monkeypatch):
+    sorted_by, write = [], Folder.write_parquet
+
+    def note_and_write(folder, name, frame, *partition_by):
+        sorted_by.extend(partition_by)
+        return write(folder, name, frame, *partition_by)
+
+    monkeypatch.setattr(Folder, "write_parquet", note_and_write)
+    verdicts = preparation.remove_listed_outliers(spark, made_up_dir, str(tmp_path))
+    folders = list(tmp_path.glob("outlier_removal/run-000001/homes/list=*"))
+    assert len(folders) == verdicts.where("verdict = 'applied'").count() and not sorted_by
