@@ -17,11 +17,13 @@ from hearthmark.functions.errors import (
 from hearthmark.functions.statistics import agreed
 from hearthmark.operators.guards import require_columns
 from hearthmark.operators.ordering import rank_summary, top_per_group
+from hearthmark.runtime import cores
 from hearthmark.schema import KEY, PRICE
 
 # Scores are compared at this precision, so that rounding noise does not decide a place.
 SCORE_DECIMALS = 12
 _SAVED_LOG_TOLERANCE = 1e-10
+_AUDITED_PER_TASK = 500_000
 
 
 def usable_predictions(saved: DataFrame) -> DataFrame:
@@ -103,28 +105,35 @@ def leaderboard(oof: DataFrame, holdout: DataFrame, baseline: str) -> DataFrame:
 
 
 def audit_splits(oof: DataFrame, holdout: DataFrame, homes: DataFrame, folds: int) -> DataFrame:
-    """Per experiment: ids on both sides or in several folds, unknown ids and homes left out."""
+    """Per experiment: ids on both sides or in several folds, unknown ids and homes left out.
+
+    Rows are dealt by id to as many tasks as their number needs; that one shuffle serves both the
+    grouping and the join.
+    """
     fold, in_oof = F.col("fold"), F.col("in_oof")
     # Bit f marks fold f; bit 0 marks a fold that is null or out of range.
     fold_bit = F.expr(f"shiftleft(1L, if(fold BETWEEN 1 AND {folds}, fold, 0))")
     saved = oof.select("experiment", KEY, fold, F.lit(True).alias("in_oof")).unionByName(
         holdout.select("experiment", KEY, F.lit(False).alias("in_oof")), allowMissingColumns=True
     )
-    per_id = saved.groupBy("experiment", KEY).agg(
+    home_count = homes.count()
+    tasks = max(cores(homes.sparkSession), (saved.count() + home_count) // _AUDITED_PER_TASK)
+    sold = homes.select(KEY, F.lit(True).alias("sold")).repartition(tasks, KEY)
+    per_id = saved.repartition(tasks, KEY).groupBy("experiment", KEY).agg(
         F.bool_or(in_oof).alias("oof"),
         F.bool_or(~in_oof).alias("holdout"),
         (F.min(fold) < F.max(fold)).alias("multi_fold"),
         F.bit_or(F.when(in_oof, fold_bit).otherwise(0)).alias("fold_bits"),
     )
     return (
-        per_id.join(homes.select(KEY, F.lit(True).alias("sold")), KEY, "left")
+        per_id.join(sold.hint("merge"), KEY, "left")
         .groupBy("experiment")
         .agg(
             F.count_if("oof").alias("oof_ids"),
             F.count_if("holdout").alias("holdout_ids"),
             F.count_if(F.col("oof") & F.col("holdout")).alias("leaked_ids"),
             F.count_if(F.col("sold").isNull()).alias("unknown_ids"),
-            (homes.count() - F.count("sold")).alias("uncovered_ids"),
+            (home_count - F.count("sold")).alias("uncovered_ids"),
             F.count_if("multi_fold").alias("multi_fold_ids"),
             (F.bit_or("fold_bits") == 2 ** (folds + 1) - 2).alias("folds_complete"),
         )

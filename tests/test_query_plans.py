@@ -44,3 +44,11 @@ def test_linear_scoring_stays_in_the_jvm(plan_of):
 
 def test_the_worst_errors_get_their_details_without_broadcasting_the_homes(plan_of):
     assert "Broadcast" not in plan_of(saved_predictions.worst_errors_overall)
+
+
+def test_the_split_audit_uses_more_tasks_for_more_rows(plan_of, monkeypatch):
+    assert "Broadcast" not in plan_of(saved_predictions.saved_split_audit)
+    monkeypatch.setattr("hearthmark.operators.evaluation._AUDITED_PER_TASK", 2)
+    plan = plan_of(saved_predictions.saved_split_audit)
+    saved, sold = map(int, re.findall(r"hashpartitioning\(id#\w+, (\d+)\)", plan))
+    assert saved == sold > 500
