@@ -30,7 +30,7 @@ from hearthmark.runtime import spread
 
 # Every product matrix starts with a column of ones and the target.
 _ONE, _TARGET, _LEADING = 0, 1, 2
-_CELLS_AT_ONCE = 2**24
+_CELLS_AT_ONCE = 2**21
 _LEVEL_SUMS_PER_FOLD = 2**21
 
 

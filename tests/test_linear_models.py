@@ -15,7 +15,7 @@ from hearthmark.plans.preparation import read_development
 from hearthmark.schema import FEATURES, SELECTED
 from tests import brute_force
 from tests.brute_force import cross_validate, development, fold_parts, linear_learner
-from tests.support import assert_same, read_files, records, to_pandas
+from tests.support import assert_same, read_files, records, to_pandas, with_peak_megabytes
 
 
 @pytest.mark.parametrize(
@@ -277,3 +277,9 @@ def test_a_task_hands_on_the_sums_of_a_level_once(monkeypatch):
     assert cells(20).equals(expected)
     monkeypatch.setattr(linear_designs, "_LEVEL_SUMS_PER_FOLD", 10 * raw.leading)
     assert cells(20).groupby(["i", "j"]).sum().equals(expected)
+
+
+def test_summing_products_takes_little_memory_however_long_the_task():
+    raw, batch = raw_columns_and_batch(numbers=60, levels=5, homes=10_000)
+    _, megabytes = with_peak_megabytes(lambda: list(raw.products([batch] * 12)))
+    assert megabytes < 120
