@@ -20,7 +20,7 @@ MISSING_LEVEL = "Missing"
 
 # Strengths are compared at this precision, so that rounding noise does not decide a place.
 _PLACE_DECIMALS = 9
-_ROWS_PER_COUNT = 131_072
+_ROWS_PER_COUNT = 30_000
 _CELL_COLUMNS = ["i", "j", "a", "b", "homes"]
 _MOMENTS = ("mean_x", "mean_y", "low_x", "low_y", "high_x", "high_y", "xx", "yy", "xy")
 

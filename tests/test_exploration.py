@@ -1,10 +1,12 @@
 """The exploration report, the sketches, and tables too small or too flat for some statistics."""
 
+import pyarrow as pa
 import pytest
 
+from hearthmark.operators import association
 from hearthmark.plans import exploration, exploration_sql
 from tests import brute_force, made_up
-from tests.support import assert_same, records, rows_of, run_sql
+from tests.support import assert_same, records, rows_of, run_sql, with_peak_megabytes
 
 
 def test_the_findings_are_those_of_the_development_homes_alone(spark, data_dir, tmp_path):
@@ -103,3 +105,11 @@ def test_few_homes_at_one_price_are_no_error(spark, tmp_path, job, count):
     homes = [made_up.home(n) | {"sale_price": 123_457, "sale_type": None} for n in range(count)]
     folder = made_up.write_tables(tmp_path, homes_sold=homes)
     assert_same(job(spark, folder), run_sql(folder, getattr(exploration_sql, job.__name__.upper())))
+
+
+def test_counting_level_pairs_takes_little_memory_however_long_the_task():
+    batch = pa.record_batch({f"c{n}": ["a", "b"] * 5000 for n in range(20)})
+    counted, megabytes = with_peak_megabytes(
+        lambda: pa.Table.from_batches(association._count_level_pairs([batch] * 30))
+    )
+    assert sum(counted["homes"].to_pylist()) == 190 * 300_000 and megabytes < 16
