@@ -4,6 +4,7 @@ A shuffle is a join. Within each fold the homes are ranked in one random order a
 another as donors, and equal ranks are paired. That is a uniform permutation of a fold of any size.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import accumulate, batched, pairwise, starmap
@@ -16,18 +17,21 @@ from pyspark.sql import functions as F
 from hearthmark.functions.columns import is_finite
 from hearthmark.functions.errors import PREDICTION, log_error
 from hearthmark.learners.base import Predictor
-from hearthmark.models.ensemble import Ensemble, FoldModel, encode_all, rows_served
-from hearthmark.operators.guards import require_none
+from hearthmark.models.ensemble import Ensemble, rows_served
+from hearthmark.operators.coded_homes import Coding, coded_homes
+from hearthmark.operators.guards import require_columns, require_none
 from hearthmark.operators.ordering import rank_randomly
 from hearthmark.operators.profiling import name_features
 from hearthmark.operators.splits import SEED
-from hearthmark.schema import KEY, PRICE
+from hearthmark.runtime import cores
+from hearthmark.schema import KEY
 from hearthmark.sources.folders import Scratch
 
 REPEATS = 5
 
 _UNSHUFFLED = -1
 _FEATURES_PER_PASS = 8
+_PAIRS_PER_TASK = 500_000
 
 # A smaller change of a prediction is only the noise of adding the same terms in another order.
 _CHANGE_DECIMALS = 12
@@ -36,7 +40,7 @@ _CHANGE_DECIMALS = 12
 def pair_with_donors(
     homes: DataFrame, features: Sequence[str], repeats: int, seed: int
 ) -> DataFrame:
-    """Each home once per ``repeat``, with the raw features of its ``donor`` in that repeat."""
+    """Each home once per ``repeat``, with the ``features`` of its ``donor`` in that repeat."""
     ids = homes.select(KEY, "fold")
     receivers = rank_randomly(ids, ["fold"], KEY, F.lit(seed))
     copies = ids.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
@@ -46,9 +50,14 @@ def pair_with_donors(
     pairs = donors.withColumnRenamed(KEY, "donor_id").join(
         receivers.hint("merge"), ["fold", "place"]
     )
+    tasks = max(cores(homes.sparkSession), math.ceil(ids.count() * repeats / _PAIRS_PER_TASK))
+
+    def joined(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+        return left.repartition(tasks, key).join(right.repartition(tasks, key).hint("merge"), key)
+
     offered = homes.selectExpr(f"{KEY} AS donor_id", f"struct({', '.join(features)}) AS donor")
-    donated = pairs.join(offered.hint("merge"), "donor_id").select(KEY, "repeat", "donor")
-    return donated.join(homes.hint("merge"), KEY)
+    donated = joined(pairs, offered, "donor_id").select(KEY, "repeat", "donor")
+    return joined(donated, homes, KEY)
 
 
 def permutation_importance(
@@ -72,12 +81,16 @@ def importance_details(
     """The log RMSE before and after each shuffle, by ``scope``: 'fold_N', or 'all' folds pooled."""
     if repeats < 1:
         raise ValueError("Permutation importance needs at least one repeat.")
-    spark, pairs = homes.sparkSession, pair_with_donors(homes, features, repeats, seed)
+    require_columns(homes, features)
+    spark = homes.sparkSession
     with Scratch(spark) as scratch:
         if isinstance(predictor, Ensemble):
+            coded = scratch.save(coded_homes(homes, predictor))
+            pairs = pair_with_donors(coded, ["codes"], repeats, seed)
             errors = _errors_in_tasks(pairs, predictor, features)
         else:
-            errors = _errors_of_copies(scratch.save(pairs), predictor, features, scratch)
+            pairs = scratch.save(pair_with_donors(homes, features, repeats, seed))
+            errors = _errors_of_copies(pairs, predictor, features, scratch)
         # There is one row per feature, repeat and fold.
         sums = spark.createDataFrame(_add_up(errors, "fold").toArrow())
     scored = F.sum("homes") / (repeats * len(features))
@@ -137,28 +150,16 @@ def _add_up(errors: DataFrame, *by: str) -> DataFrame:
 def _errors_in_tasks(pairs: DataFrame, ensemble: Ensemble, features: Sequence[str]) -> DataFrame:
     """For models that travel with tasks: a home is encoded once, and only the inputs that depend
     on the shuffled feature are replaced."""
-    recipe, models = ensemble.recipe, ensemble.models
-    affected = [
-        [name for name in recipe.features if raw in recipe.inputs(name)] for raw in features
-    ]
-
-    def donated_sql(name: str, raw: str) -> str:
-        return recipe.sql(name, lambda column: f"donor.{raw}" if column == raw else column)
-
-    replacements = [
-        f"{donated_sql(name, raw)} AS {name}_{position}"
-        for position, raw in enumerate(features)
-        for name in affected[position]
-    ]
+    codings = Coding.by_fold(ensemble)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for fold, rows in rows_served(np.asarray(batch["fold"]), list(models)):
+            for fold, rows in rows_served(np.asarray(batch["fold"]), list(codings)):
                 homes = batch.take(rows)
                 repeats, of_home = np.unique(homes["repeat"], return_inverse=True)
                 errors = (
                     p - np.asarray(homes["actual"])
-                    for p in _shuffled_predictions(models[fold], homes, affected)
+                    for p in _shuffled_predictions(codings[fold], homes, features)
                 )
                 before, *after = (np.bincount(of_home, np.square(error)) for error in errors)
                 yield pa.record_batch(
@@ -172,29 +173,28 @@ def _errors_in_tasks(pairs: DataFrame, ensemble: Ensemble, features: Sequence[st
                     }
                 )
 
-    columns = ["fold", "repeat", f"ln({PRICE}) AS actual", *recipe.columns_sql(), *replacements]
+    columns = ["fold", "repeat", "actual", "codes", "donor.codes AS donated"]
     schema = "position int, repeat int, fold bigint, homes bigint, before double, growth double"
     return pairs.selectExpr(*columns).mapInArrow(measure, schema)
 
 
 def _shuffled_predictions(
-    model: FoldModel, homes: pa.RecordBatch, affected: list[list[str]]
+    coding: Coding, pairs: pa.RecordBatch, features: Sequence[str]
 ) -> Iterator[np.ndarray]:
     """The predictions without a shuffle, and then with each feature's.
 
     A home whose donor has the same value keeps its prediction without being priced again.
     """
-
-    def encode(feature: str, column: str) -> np.ndarray:
-        return model.encode(feature, homes[column]).reshape(len(homes), -1)
-
-    own = {name: encode(name, name) for name in model.features}
+    model = coding.model
+    homes, donors = coding.unpack(pairs["codes"]), coding.unpack(pairs["donated"])
+    own = {name: coding.inputs(name, homes) for name in model.features}
     bounds = accumulate((part.shape[1] for part in own.values()), initial=0)
     columns = dict(zip(own, starmap(slice, pairwise(bounds))))
-    inputs = encode_all(model, homes)
+    inputs = np.hstack(list(own.values())) if own else np.zeros((len(pairs), 1), np.uint8)
     yield (unshuffled := model.predict(inputs))
-    for position, names in enumerate(affected):
-        donated = {name: encode(name, f"{name}_{position}") for name in names if name in own}
+    for raw in features:
+        mixed = homes | {field: donors[field] for field in coding.fields_of(raw)}
+        donated = {name: coding.inputs(name, mixed) for name in coding.affected_by(raw)}
         differs = [(part != own[name]).any(axis=1) for name, part in donated.items()]
         rows = np.flatnonzero(np.any(differs, axis=0))
         changed, predictions = inputs[rows], unshuffled.copy()

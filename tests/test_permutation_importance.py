@@ -164,3 +164,22 @@ def test_the_importances_of_saved_trees_broadcast_no_homes(pairing_plan_of):
 def test_the_importances_of_the_lasso_broadcast_no_homes(pairing_plan_of):
     plan = pairing_plan_of(interpretation.run_lasso_permutation_importance)
     assert "Join" in plan and "Broadcast" not in plan
+
+
+def test_homes_are_shuffled_as_short_records(spark, made_up_dir, homes, monkeypatch):
+    moved = []
+
+    def measured(*arguments):
+        pairs = pair_with_donors(*arguments)
+        moved.append(pairs.toArrow())
+        return pairs
+
+    monkeypatch.setattr("hearthmark.operators.permutation.pair_with_donors", measured)
+    permutation_importance(homes, ENSEMBLES["tree"].load(spark, made_up_dir), FEATURES, repeats=1)
+    assert len(moved[0]) == homes.count() and moved[0].nbytes < 200 * len(moved[0])
+
+
+def test_more_pairs_are_dealt_to_more_tasks(homes, monkeypatch):
+    monkeypatch.setattr("hearthmark.operators.permutation.cores", lambda spark: 2)
+    monkeypatch.setattr("hearthmark.operators.permutation._PAIRS_PER_TASK", homes.count())
+    assert pair_with_donors(homes, ["id"], repeats=11, seed=7).rdd.getNumPartitions() == 11
