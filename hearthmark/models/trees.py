@@ -3,8 +3,10 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import compress
 from typing import Self
 
 import numpy as np
@@ -133,6 +135,16 @@ class BoostedTrees:
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         return sum((tree.predict(inputs) for tree in self.trees), np.full(len(inputs), self.bias))
 
+    def splitting_on(self, features: Collection[str]) -> "BoostedTrees":
+        """The part of the sum that can change with the ``features``."""
+        uses = (not used.isdisjoint(features) for used in self._used_by_tree)
+        return BoostedTrees(0.0, self.binning, list(compress(self.trees, uses)))
+
+    @cached_property
+    def _used_by_tree(self) -> list[set[str]]:
+        positions = (tree.nodes["feature"][tree.splits] for tree in self.trees)
+        return [{self.features[position] for position in own} for own in positions]
+
 
 class TreeEnsemble(Ensemble):
     table = "tree_checkpoints"

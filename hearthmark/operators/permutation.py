@@ -18,6 +18,8 @@ from hearthmark.functions.columns import is_finite
 from hearthmark.functions.errors import PREDICTION, log_error
 from hearthmark.learners.base import Predictor
 from hearthmark.models.ensemble import Ensemble, rows_served
+from hearthmark.models.trees import BoostedTrees
+from hearthmark.operators.blocks import tables_of
 from hearthmark.operators.coded_homes import Coding, coded_homes
 from hearthmark.operators.guards import require_columns, require_none
 from hearthmark.operators.ordering import rank_randomly
@@ -32,6 +34,7 @@ REPEATS = 5
 _UNSHUFFLED = -1
 _FEATURES_PER_PASS = 8
 _PAIRS_PER_TASK = 500_000
+_PAIRS_AT_ONCE = 40_000
 
 # A smaller change of a prediction is only the noise of adding the same terms in another order.
 _CHANGE_DECIMALS = 12
@@ -153,7 +156,8 @@ def _errors_in_tasks(pairs: DataFrame, ensemble: Ensemble, features: Sequence[st
     codings = Coding.by_fold(ensemble)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for table in tables_of(batches, _PAIRS_AT_ONCE):
+            batch = pa.concat_batches(table.to_batches())
             for fold, rows in rows_served(np.asarray(batch["fold"]), list(codings)):
                 homes = batch.take(rows)
                 repeats, of_home = np.unique(homes["repeat"], return_inverse=True)
@@ -200,7 +204,12 @@ def _shuffled_predictions(
         changed, predictions = inputs[rows], unshuffled.copy()
         for name, part in donated.items():
             changed[:, columns[name]] = part[rows]
-        predictions[rows] += np.round(model.predict(changed) - unshuffled[rows], _CHANGE_DECIMALS)
+        if isinstance(model, BoostedTrees):
+            concerned = model.splitting_on(donated)
+            change = concerned.predict(changed) - concerned.predict(inputs[rows])
+        else:
+            change = model.predict(changed) - unshuffled[rows]
+        predictions[rows] += np.round(change, _CHANGE_DECIMALS)
         yield predictions
 
 

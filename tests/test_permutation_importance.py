@@ -183,3 +183,16 @@ def test_more_pairs_are_dealt_to_more_tasks(homes, monkeypatch):
     monkeypatch.setattr("hearthmark.operators.permutation.cores", lambda spark: 2)
     monkeypatch.setattr("hearthmark.operators.permutation._PAIRS_PER_TASK", homes.count())
     assert pair_with_donors(homes, ["id"], repeats=11, seed=7).rdd.getNumPartitions() == 11
+
+
+def test_only_the_trees_that_split_on_a_feature_are_needed_for_its_change(spark, made_up_dir):
+    model = ENSEMBLES["tree"].load(spark, made_up_dir).models[1]
+    sizes, random = model.binning.sizes, np.random.default_rng(0)
+    codes, walked = random.integers(0, sizes, (200, len(sizes))), 0
+    for position, name in enumerate(model.features):
+        changed, part = codes.copy(), model.splitting_on([name])
+        changed[:, position] = random.permutation(codes[:, position])
+        expected = model.predict(changed) - model.predict(codes)
+        assert np.allclose(part.predict(changed) - part.predict(codes), expected, atol=1e-12)
+        walked += len(part.trees)
+    assert 0 < walked < len(model.trees) * len(model.features)
