@@ -153,3 +153,18 @@ def test_a_home_is_stored_once_for_all_the_folds_that_it_trains(spark, made_up_d
     homes = read_development(spark, made_up_dir).dropna(subset=list(NEIGHBOURS.features))
     priced = NearestHomes().fit(homes, 5).predictor.predict(homes, "p")
     assert 0 < stored[0] <= homes.count() == priced.where("p IS NOT NULL").count()
+
+
+def test_the_asking_homes_are_prepared_once(spark):
+    prepared = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            prepared.add(len(batch))
+            yield batch
+
+    known = spark.range(60).selectExpr("1 AS space", "id", "array(1D * id) AS point", "0D AS label")
+    asking = known.selectExpr("space", "id AS q", "point")
+    asking = asking.mapInArrow(counted, asking.schema)
+    found = NeighbourJoin().nearest(known, asking, ["q"], {1: [1.0]}, 60)
+    assert found.count() == 5 * 60 and prepared.value == 60
