@@ -196,3 +196,8 @@ def test_only_the_trees_that_split_on_a_feature_are_needed_for_its_change(spark,
         assert np.allclose(part.predict(changed) - part.predict(codes), expected, atol=1e-12)
         walked += len(part.trees)
     assert 0 < walked < len(model.trees) * len(model.features)
+
+
+def test_the_lasso_shuffles_no_raw_columns(pairing_plan_of):
+    plan = pairing_plan_of(interpretation.run_lasso_permutation_importance)
+    assert "codes" in plan and "gr_liv_area" not in plan
