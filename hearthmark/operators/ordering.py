@@ -123,7 +123,8 @@ def running_counts(counts: DataFrame, group: Sequence[str]) -> DataFrame:
         f"min(low) OVER ({whole}) AS least",
     )
     inside = f"sum(_homes) OVER ({_partition_sql(keys)} ORDER BY value ROWS UNBOUNDED PRECEDING)"
-    return bucketed.join(offsets, keys).selectExpr(
+    # Spark underrates a melted table, and would broadcast the values rather than the offsets.
+    return bucketed.join(offsets.hint("shuffle_hash"), keys).selectExpr(
         *counts.columns, f"_offset + {inside} - _homes AS below", "total", "kinds", "least"
     )
 

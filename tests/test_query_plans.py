@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from hearthmark.operators.fold_statistics import number_statistics
+from hearthmark.operators.recipes import LINEAR
 from hearthmark.plans import exploration, preparation, saved_predictions, scoring, tuning
 
 
@@ -52,3 +54,13 @@ def test_the_split_audit_uses_more_tasks_for_more_rows(plan_of, monkeypatch):
     plan = plan_of(saved_predictions.saved_split_audit)
     saved, sold = map(int, re.findall(r"hashpartitioning\(id#\w+, (\d+)\)", plan))
     assert saved == sold > 500
+
+
+def test_fitting_the_numbers_does_not_broadcast_their_distinct_values(plan_of):
+    def statistics(spark, data_dir):
+        prepared = LINEAR.training_frame(preparation.read_development(spark, data_dir))
+        found = number_statistics(prepared, LINEAR.numbers, 5)
+        assert len(found.collect()) == 5 * len(LINEAR.numbers)
+        return found
+
+    assert "Broadcast" not in plan_of(statistics)
