@@ -16,7 +16,8 @@ def read_prediction_files(spark: SparkSession, files_dir: str, scratch: Scratch)
 
     Columns are found by name, so their order, further columns and a byte order mark change nothing.
     A value that is no number is null. A file without an ``experiment`` column is named after the
-    entry of the folder that it lies in. Of an experiment's own results, the latest ``oof`` is read.
+    entry of the folder that it lies in. Of an experiment's own results, the latest ``oof`` is read,
+    compressed or not.
     """
     folder = Folder(spark, Folder(spark, files_dir).uri())
     entries = [folder / name for name in folder.children() if not name.startswith(("_", "."))]
@@ -25,7 +26,7 @@ def read_prediction_files(spark: SparkSession, files_dir: str, scratch: Scratch)
         raise DataError(f"{files_dir} holds no prediction files.")
 
     def files() -> DataFrameReader:
-        return spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+        return spark.read.options(recursiveFileLookup=True, pathGlobFilter="{*.csv,part-*.csv.gz}")
 
     headers = scratch.save(_headers(files().text(paths)))
     lacking = headers.withColumn("absent", F.array_except(F.lit(list(_REQUIRED)), "names"))
